@@ -27,6 +27,8 @@ from rowguard.sources.csv_files import read_csv_table
 
 log = logging.getLogger(__name__)
 
+SEEDED_TABLES = (*(table.name for table in SOURCE_TABLES), *PROTECTED_COPIES)
+
 # Filters from earlier set-ups: a policy on the whole schema, and one attached directly to a table.
 OLDER_FILTERS = ("patient_crosswalk_abac", "attached_row_filter")
 
@@ -43,9 +45,8 @@ class SeedResult(NamedTuple):
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each of the five tables as the loader reads it."""
-        names = [*(table.name for table in SOURCE_TABLES), *PROTECTED_COPIES]
-        tables = self.schema.read_all(names, self.user)
-        return union_all(labelled(row_count(tables[name]), table_name=name) for name in names)
+        tables = self.schema.read_all(SEEDED_TABLES, self.user)
+        return union_all(labelled(row_count(tables[name]), table_name=name) for name in tables)
 
     def copy_states(self) -> DataFrame:
         """What is now stored for each copy: its rows, the rows the loader sees, its numbers of tags
