@@ -47,9 +47,12 @@ def as_flag(column: Column | str) -> Column:
 
 
 def excludes(flag: Column | str = "is_excluded") -> Column:
-    """Whether a crosswalk flag reads as 1. Never null."""
+    """Whether a crosswalk flag reads as 1. Never null.
+
+    The two usual spellings are decided by comparison, which also reaches the file scan.
+    """
     text = as_column(flag).cast("string")
-    return text.isNotNull() & text.rlike(EXCLUDING_FLAG)
+    return text.isNotNull() & (text != "0") & ((text == "1") | text.rlike(EXCLUDING_FLAG))
 
 
 def money_total(amount: Column | str) -> Column:

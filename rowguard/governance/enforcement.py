@@ -11,12 +11,14 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.operators.access import hidden_patients, without_patients
-from rowguard.operators.policies import filtered_columns
-from rowguard.operators.tags import Tag
+from rowguard.functions.text import as_column
+from rowguard.operators.access import RowFilter
+from rowguard.operators.policies import filtered_columns, tables_without_policy
+from rowguard.operators.rows import union_all
+from rowguard.operators.tags import Tag, tagged_tables
 from rowguard.schemas import CATALOG_TABLES
 from rowguard.sources.literals import literal_rows
 
@@ -39,55 +41,85 @@ def filter_by_tag(
 
     If no column does, or several, the refusal is logged and no rows are returned.
     """
-    hidden = hidden_patients(crosswalk, user)
+    row_filter = RowFilter.for_user(crosswalk, user)
     on_table = (F.col("table_name") == table_name) & F.col("column_name").isin(*rows.columns)
     matching = tags.where(on_table & tag.matches()).select("column_name").collect()
     if len(matching) != 1:
         log.warning("Refusing to read %s: %d columns carry %s", table_name, len(matching), tag)
         return rows.limit(0)
-    return without_patients(rows, hidden, matching[0].column_name)
+    return row_filter.visible(rows, matching[0].column_name)
+
+
+@dataclass(frozen=True)
+class ProtectedTable:
+    """A table, and the filter and subject columns that apply to one user's reads of it."""
+
+    _rows: DataFrame
+    _filter: RowFilter
+    subject_columns: tuple[str, ...]
+
+    def visible(self) -> DataFrame:
+        """The rows that the user may see."""
+        return self._filter.visible(self._rows, *self.subject_columns)
+
+    def counted(self, *columns: str) -> DataFrame:
+        """The visible values of `columns`, each with the `_rows` that it stands for."""
+        narrow = self._rows.select(*map(as_column, dict.fromkeys((*columns, *self.subject_columns))))
+        return self._filter.counted(narrow, *self.subject_columns)
+
+    def row_count(self, name: str = "row_count") -> DataFrame:
+        """The number of visible rows, as a table of one row."""
+        return self.counted().agg(rows_counted().alias(name))
+
+
+def rows_counted(condition: Column | None = None) -> Column:
+    """Aggregate over `ProtectedTable.counted`: the number of rows, or of those with `condition`."""
+    rows = F.col("_rows") if condition is None else F.when(condition, F.col("_rows"))
+    return F.zeroifnull(F.sum(rows))
 
 
 @dataclass(frozen=True)
 class AccessRules:
-    """Everything that decides what a user sees."""
+    """Everything that decides what a user sees.
+
+    A row has to pass every policy that reaches the user, and a table that none reaches is not
+    filtered. Doubt closes a table: it is served without rows if one of those policies matches no
+    column or several, or if it carries `withhold_tag` and has no policy at all.
+    """
 
     tags: DataFrame
     policies: DataFrame
     group_members: DataFrame
     crosswalk: DataFrame
+    withhold_tag: Tag | None = None
 
     def apply(
         self, schema: str, tables: Mapping[str, DataFrame], user: str, *, strict: bool = False
-    ) -> dict[str, DataFrame]:
-        """Each table under all the policies that reach `user`.
-
-        A row has to pass every one of them, and a table that none reaches is not filtered. A policy
-        that matches no column or several removes every row.
-        """
-        hidden = hidden_patients(self.crosswalk, user, strict=strict)
+    ) -> dict[str, ProtectedTable]:
+        """Each of a schema's `tables` as `user` gets it."""
+        row_filter = RowFilter.for_user(self.crosswalk, user, strict=strict)
         columns = self._filtered_columns(schema, tables, user)
-        visible = {}
+        protected = {}
         for name, rows in tables.items():
             subjects = columns[f"{schema}.{name}"]
             if None in subjects:
-                log.warning("Refusing to read %s.%s: a policy matches no one column", schema, name)
-                visible[name] = rows.limit(0)
+                log.warning("Refusing to read %s.%s: its policy is missing or broken", schema, name)
+                protected[name] = ProtectedTable(rows.limit(0), row_filter, ())
             else:
-                visible[name] = without_patients(rows, hidden, *sorted(subjects))
-        return visible
+                protected[name] = ProtectedTable(rows, row_filter, tuple(sorted(subjects)))
+        return protected
 
     def _filtered_columns(
         self, schema: str, tables: Mapping[str, DataFrame], user: str
     ) -> Mapping[str, list[str | None]]:
         names = [f"{schema}.{name}" for name in tables]
-        found = filtered_columns(
-            describe_tables(schema, tables),
-            self.tags.where(F.col("table_name").isin(*names)),
-            self.policies.where(F.col("target_name").isin(schema, *names)),
-            self.group_members,
-            user,
-        )
+        catalog = describe_tables(schema, tables)
+        tags = self.tags.where(F.col("table_name").isin(*names))
+        policies = self.policies.where(F.col("target_name").isin(schema, *names))
+        found = filtered_columns(catalog, tags, policies, self.group_members, user)
+        if self.withhold_tag is not None:
+            tagged = catalog.join(tagged_tables(tags, self.withhold_tag), "table_name", "left_semi")
+            found = union_all([found, tables_without_policy(tagged, policies)])
         columns = defaultdict(list)
         for table_name, subject_column in found.collect():
             columns[table_name].append(subject_column)

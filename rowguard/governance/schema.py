@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.governance.enforcement import AccessRules, describe_tables
+from rowguard.governance.enforcement import AccessRules, ProtectedTable, describe_tables
 from rowguard.governance.sql import run_sql
 from rowguard.operators.access import session_user
 from rowguard.operators.groups import EVERYONE
-from rowguard.operators.policies import (
-    Policy,
-    apply_rollout,
-    drop_policies,
-    plan_rollout,
-    policy_targets,
-)
+from rowguard.operators.policies import Policy, apply_rollout, drop_policies, plan_rollout
 from rowguard.operators.tags import Tag, add_tags, tagged_tables
 from rowguard.schemas import CROSSWALK, GROUP_MEMBERS, ROW_POLICIES, TAG_ASSIGNMENTS, TAGS
 from rowguard.sources.dataset import Dataset
@@ -27,8 +20,6 @@ from rowguard.sources.literals import literal_rows
 from rowguard.sources.versioned import VersionedTable
 from rowguard.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # The only group until others are stored.
 ALL_USERS = {"group_name": "account users", "member_kind": "user", "member_name": EVERYONE}
 
@@ -99,7 +90,9 @@ class ProtectedSchema:
 
     def tagged(self, tables: Sequence[str], tag: Tag) -> list[str]:
         """Those of `tables` that carry `tag` as a table tag."""
-        return self._among(tables, tagged_tables(self.tags(), tag))
+        names = {self.full_name(table): table for table in tables}
+        found = tagged_tables(self.tags(), tag).where(F.col("table_name").isin(*names))
+        return sorted(names[row.table_name] for row in found.collect())
 
     def protect(
         self, tables: Sequence[str], policy: Policy = Policy(), superseding: Sequence[str] = ()
@@ -131,44 +124,29 @@ class ProtectedSchema:
         dropped = self._policy_keys([target], [policy_name])
         self._policies.write(drop_policies(self.policies(), dropped))
 
-    def read(self, table: str, user: str | None = None, *, strict: bool = False) -> DataFrame:
-        """What `user`, by default the session's identity, may see of a table."""
-        return self.read_all([table], user, strict=strict)[table]
-
-    def read_all(
+    def open_tables(
         self, tables: Sequence[str], user: str | None = None, *, strict: bool = False
-    ) -> dict[str, DataFrame]:
-        """Several tables for one user, under one state of the rules."""
-        user = session_user(self._spark) if user is None else user
+    ) -> dict[str, ProtectedTable]:
+        """Tables as `user`, by default the session's identity, gets them under the present rules."""
+        crosswalk = self.source.read(CROSSWALK.name)
         rules = AccessRules(
-            self.tags(), self.policies(), self.group_members(), self.source.read(CROSSWALK.name)
+            self.tags(), self.policies(), self.group_members(), crosswalk, self._withhold_tag
         )
-        rows = self._unfiltered(tables)
-        for table in self._withheld(rows, rules):
-            log.warning("Refusing to read %s: it is tagged but has no policy", self.full_name(table))
-            rows[table] = rows[table].limit(0)
-        return rules.apply(self.source.schema, rows, user, strict=strict)
+        user = session_user(self._spark) if user is None else user
+        return rules.apply(self.source.schema, self._unfiltered(tables), user, strict=strict)
+
+    def read(self, table: str, user: str | None = None, *, strict: bool = False) -> DataFrame:
+        """The rows of a table that `user` may see."""
+        return self.open_tables([table], user, strict=strict)[table].visible()
 
     def sql(self, query: str, tables: Sequence[str], user: str | None = None) -> DataFrame:
         """Run a query in which the bare names of `tables` mean what `user` may see of them."""
-        return run_sql(self._spark, query, self.read_all(tables, user))
+        opened = self.open_tables(tables, user)
+        return run_sql(self._spark, query, {name: opened[name].visible() for name in tables})
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return {table: self.source.read(table) for table in tables}
 
-    def _among(self, tables: Sequence[str], found: DataFrame) -> list[str]:
-        is_wanted = F.col("table_name").isin(*map(self.full_name, tables))
-        names = {row.table_name for row in found.where(is_wanted).collect()}
-        return [table for table in tables if self.full_name(table) in names]
-
-    def _withheld(self, tables: dict[str, DataFrame], rules: AccessRules) -> list[str]:
-        if self._withhold_tag is None:
-            return []
-        targets = policy_targets(describe_tables(self.source.schema, tables))
-        covered = targets.join(rules.policies, "target_name", "left_semi")
-        tagged = tagged_tables(rules.tags, self._withhold_tag)
-        return self._among(list(tables), tagged.join(covered, "table_name", "left_anti"))
-
     def _policy_keys(self, targets: Sequence[str], names: Sequence[str]) -> DataFrame:
         keys = [{"target_name": target, "policy_name": name} for target in targets for name in names]
         return literal_rows(self._spark, keys, "target_name string, policy_name string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.operators.policies import Policy, apply_rollout, plan_rollout
-from rowguard.operators.rows import count_side_by_side, labelled, union_all
+from rowguard.operators.rows import labelled, row_count, side_by_side, union_all
 from rowguard.operators.tags import PROTECTED_TABLE, Tag, tagged_tables
 from rowguard.schemas import ROW_POLICIES
 from rowguard.sources.folders import write_folder
@@ -29,7 +29,7 @@ def protect_tagged(
     of its rows `user` then reads.
     """
     decisions = schema.protect(schema.tagged(tables, table_tag), policy)
-    visible = schema.read_all(tables, user)
+    opened = schema.open_tables(tables, user)
 
     def describe(table: str) -> DataFrame:
         status, column = "untagged", None
@@ -37,8 +37,9 @@ def protect_tagged(
             status, column = "protected", decisions[table].subject_column
         elif table in decisions:
             status = "refused"
+        total_rows = row_count(schema.source.read(table), "total_rows")
         return labelled(
-            count_side_by_side(total_rows=schema.source.read(table), visible_rows=visible[table]),
+            side_by_side(total_rows, opened[table].row_count("visible_rows")),
             table_name=schema.full_name(table),
             status=status,
             subject_column=F.lit(column).cast("string"),

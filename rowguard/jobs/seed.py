@@ -45,15 +45,15 @@ class SeedResult(NamedTuple):
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each of the five tables as the loader reads it."""
-        tables = self.schema.read_all(SEEDED_TABLES, self.user)
-        return union_all(labelled(row_count(tables[name]), table_name=name) for name in tables)
+        tables = self.schema.open_tables(SEEDED_TABLES, self.user)
+        return union_all(labelled(tables[name].row_count(), table_name=name) for name in tables)
 
     def copy_states(self) -> DataFrame:
         """What is now stored for each copy: its rows, the rows the loader sees, its numbers of tags
         and policies, and the value that its column tag has and that its policy asks for."""
         schema = self.schema
         tags, policies = schema.tags(), schema.policies()
-        visible = schema.read_all(list(PROTECTED_COPIES), self.user)
+        copies = schema.open_tables(list(PROTECTED_COPIES), self.user)
         has_key = F.col("tag_key") == self.policy.column_tag.key
         tagged_value = F.when(has_key & F.col("column_name").isNotNull(), F.col("tag_value"))
         wanted_value = F.when(F.col("policy_name") == self.policy.name, F.col("tag_value"))
@@ -63,7 +63,7 @@ class SeedResult(NamedTuple):
             own_policies = policies.where(F.col("target_name") == schema.full_name(copy))
             state = side_by_side(
                 row_count(schema.source.read(copy), "stored_rows"),
-                row_count(visible[copy], "visible_rows"),
+                copies[copy].row_count("visible_rows"),
                 own_tags.agg(F.count("*"), F.max(tagged_value)).toDF("tag_count", "tag_value"),
                 own_policies.agg(F.count("*"), F.max(wanted_value)).toDF(
                     "policy_count", "policy_value"

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.governance.enforcement import rows_counted
 from rowguard.jobs.seed import seed_from_csv
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
 from rowguard.operators.rows import labelled, rows_of_patients, union_all
@@ -34,16 +35,16 @@ def verify_schema(
     """Count the two base tables and their copies, and look one patient up in each."""
     user = settings.user(spark)
     names = [*(base.name for base in PROTECTED_COPIES.values()), *PROTECTED_COPIES]
-    tables = settings.open_schema(spark).read_all(names, user)
+    tables = settings.open_schema(spark).open_tables(names, user)
     measures = (
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("patient_id") == patient_id).alias("lookup_rows"),
+        rows_counted().alias("row_count"),
+        rows_counted(F.col("patient_id") == patient_id).alias("lookup_rows"),
     )
     counts = union_all(
-        labelled(rows.agg(*measures), table_name=name, principal=user)
-        for name, rows in tables.items()
+        labelled(table.counted("patient_id").agg(*measures), table_name=name, principal=user)
+        for name, table in tables.items()
     )
-    lookups = {name: rows_of_patients(rows, [patient_id]) for name, rows in tables.items()}
+    lookups = {name: rows_of_patients(tables[name].visible(), [patient_id]) for name in names}
     return Verification(counts, lookups)
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting, UnreadableFlags
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_flag, excludes
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import broadcast_if_small, lookup_join, mark_matches
+from rowguard.operators.joins import fits_broadcast, lookup_join, mark_matches, sized_keys
+from rowguard.operators.rows import counts_by
 
 PAIR = ("staff_email", "patient_id")
 PLACEHOLDER_STAFF_ID = "S003"
@@ -69,27 +70,57 @@ def unreadable_links(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.where(F.col("is_excluded").isNotNull() & as_flag("is_excluded").isNull())
 
 
-def hidden_patients(crosswalk: DataFrame, user: str, *, strict: bool = False) -> DataFrame:
-    """The distinct `patient_id`s hidden from `user`.
+def _barred_patients(crosswalk: DataFrame) -> DataFrame:
+    return crosswalk.where(excludes()).dropna(subset=list(PAIR)).select("patient_id")
+
+
+def hidden_patients(crosswalk: DataFrame, user: str) -> DataFrame:
+    """The distinct `patient_id`s hidden from `user`."""
+    return _barred_patients(rows_of_user(crosswalk, user)).distinct()
 
-    A flag that is not an integer hides nothing. With `strict` it refuses the read instead.
-    """
-    own_links = rows_of_user(crosswalk, user)
-    if strict and not unreadable_links(own_links).isEmpty():
-        raise UnreadableFlags(f"the crosswalk has unreadable flags for {user}")
-    return exclusions(own_links).select("patient_id")
 
+def _subject_key(column: str) -> dict[str, Column]:
+    return {"patient_id": as_column(column).cast("string")}
 
-def without_patients(rows: DataFrame, patients: DataFrame, *subject_columns: str) -> DataFrame:
-    """Remove the rows that name one of `patients` in any of the subject columns.
 
-    `rows` is not shuffled if the patients fit the broadcast limit, and may be a stream.
+class RowFilter:
+    """A set of hidden patients, looked up once and applied to any number of tables.
+
+    A row is visible if none of its subject columns names one of them. While the set fits the
+    broadcast limit the filtered table is not shuffled; beyond it, a hot patient's rows are split.
     """
-    patients = broadcast_if_small(patients)
-    for column in subject_columns:
-        subject = as_column(column).cast("string")
-        rows = lookup_join(rows, patients, {"patient_id": subject}, "left_anti")
-    return rows
+
+    def __init__(self, patients: DataFrame):
+        self._patients = sized_keys(patients.select("patient_id"))
+
+    @classmethod
+    def for_user(cls, crosswalk: DataFrame, user: str, *, strict: bool = False) -> RowFilter:
+        """A flag that is not an integer hides nothing; with `strict` it refuses the read instead."""
+        own_links = rows_of_user(crosswalk, user)
+        if strict and not unreadable_links(own_links).isEmpty():
+            raise UnreadableFlags(f"the crosswalk has unreadable flags for {user}")
+        return cls(_barred_patients(own_links))
+
+    def visible(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
+        """The visible rows, unchanged and with their repeats. `rows` may be a stream."""
+        for column in subject_columns:
+            rows = lookup_join(rows, self._patients, _subject_key(column), "left_anti")
+        return rows
+
+    def marked(self, rows: DataFrame, subject_column: str) -> DataFrame:
+        """All rows, with the never-null column `is_visible`."""
+        patients = self._patients.distinct()
+        matched = mark_matches(rows, patients, _subject_key(subject_column), "_is_hidden")
+        return matched.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
+
+    def counted(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
+        """The visible ones of a few narrow columns, each with the `_rows` that it stands for.
+
+        If they have to be shuffled, equal rows are merged first, so a hot patient is one row.
+        """
+        if subject_columns and not fits_broadcast(self._patients):
+            return self.visible(counts_by(rows, rows.columns, "_rows"), *subject_columns)
+        return self.visible(rows.withColumn("_rows", F.lit(1)), *subject_columns)
 
 
 def visible_rows(
@@ -100,25 +131,23 @@ def visible_rows(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """The rows that `user` may see, unchanged and with their repeats."""
-    return without_patients(rows, hidden_patients(crosswalk, user, strict=strict), subject_column)
+    """The rows of one table that `user` may see."""
+    return RowFilter.for_user(crosswalk, user, strict=strict).visible(rows, subject_column)
 
 
 def visible_tables(
     tables: Mapping[str, DataFrame], crosswalk: DataFrame, user: str
 ) -> dict[str, DataFrame]:
     """Several tables with a `patient_id` column, by name, each as `user` may see it."""
-    return {name: visible_rows(rows, crosswalk, user) for name, rows in tables.items()}
+    row_filter = RowFilter.for_user(crosswalk, user)
+    return {name: row_filter.visible(rows, "patient_id") for name, rows in tables.items()}
 
 
 def with_visibility(
     rows: DataFrame, crosswalk: DataFrame, user: str, subject_column: str = "patient_id"
 ) -> DataFrame:
-    """All rows, with the never-null column `is_visible` for `user`."""
-    hidden = broadcast_if_small(hidden_patients(crosswalk, user))
-    subject = as_column(subject_column).cast("string")
-    marked = mark_matches(rows, hidden, {"patient_id": subject}, "_is_hidden")
-    return marked.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
+    """All rows of one table, with the never-null column `is_visible` for `user`."""
+    return RowFilter.for_user(crosswalk, user).marked(rows, subject_column)
 
 
 def caseload_rows(
@@ -126,8 +155,7 @@ def caseload_rows(
 ) -> DataFrame:
     """The crosswalk as an allow list: rows of patients `user` is linked to and not barred from."""
     allowed = links(rows_of_user(crosswalk, user)).where(~F.col("is_hidden")).select("patient_id")
-    subject = as_column(subject_column).cast("string")
-    return lookup_join(rows, broadcast_if_small(allowed), {"patient_id": subject}, "left_semi")
+    return lookup_join(rows, sized_keys(allowed), _subject_key(subject_column), "left_semi")
 
 
 def visible_to_group(
@@ -139,7 +167,6 @@ def visible_to_group(
 ) -> DataFrame:
     """The rows that every direct member of `group` may see."""
     members = direct_users(group_members).where(F.col("group_name") == group).select("user_email")
-    barred = exclusions(crosswalk)
     if members.where(F.col("user_email") == EVERYONE).isEmpty():
-        barred = lookup_join(barred, members, {"user_email": "staff_email"}, "left_semi")
-    return without_patients(rows, barred.select("patient_id").distinct(), subject_column)
+        crosswalk = lookup_join(crosswalk, members, {"user_email": "staff_email"}, "left_semi")
+    return RowFilter(_barred_patients(crosswalk)).visible(rows, subject_column)

@@ -29,8 +29,10 @@ def unidentified_records(records: DataFrame) -> DataFrame:
 
 def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The claims after the upsert, each with its `origin`: updated, inserted or kept."""
-    kept = lookup_join(stored, versions.select("claim_id"), "claim_id", "left_anti")
-    delivered = mark_matches(versions, stored.select("claim_id").distinct(), "claim_id", "is_known")
+    ids = versions.select("claim_id")
+    kept = lookup_join(stored, ids, "claim_id", "left_anti")
+    replaced = lookup_join(stored.select("claim_id"), ids, "claim_id", "left_semi").distinct()
+    delivered = mark_matches(versions, replaced, "claim_id", "is_known")
     origin = F.when(F.col("is_known"), "updated").otherwise("inserted")
     return kept.select(*CLAIMS.columns, F.lit("kept").alias("origin")).unionByName(
         delivered.select(*CLAIMS.columns, origin.alias("origin"))

@@ -6,14 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rowguard.functions.text import as_column
+from rowguard.sources.scratch import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 
-_BYTES_PER_FIELD = 16
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Equi-join `rows` to `lookup`, adding the lookup's other columns. Null keys match nothing.
@@ -44,26 +42,24 @@ def mark_matches(rows: DataFrame, keys: DataFrame, on: JoinKeys, name: str) -> D
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a flat lookup for broadcast if it is measured to fit the session's broadcast limit.
-
-    The planner sizes one user's slice of the crosswalk like the whole crosswalk, and adaptive
-    execution corrects that only after it has shuffled the other side. Measuring first spares
-    that shuffle. A lookup over ``spark.sql.autoBroadcastJoinThreshold`` is left to be shuffled.
-    """
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0 or planned_bytes(lookup) <= limit:
-        return lookup
-    return F.broadcast(lookup) if _measured_bytes(lookup) <= limit else lookup
-
-
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's estimate of a table's size, from file sizes and without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark broadcasts such a table by itself. No join in this library forces it to.
+    """
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def sized_keys(keys: DataFrame) -> DataFrame:
+    """Keys for a semi or anti join, in a form from which the planner can tell their true size.
+
+    It takes one user's slice of the crosswalk to be as large as the whole, and adaptive execution
+    corrects that only after the other side has been shuffled. Written out first, the keys are
+    broadcast if they prove small enough, and shuffled if not.
+    """
+    return keys if fits_broadcast(keys) else materialize(keys.distinct())

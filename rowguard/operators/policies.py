@@ -142,6 +142,14 @@ def policy_targets(catalog: DataFrame) -> DataFrame:
     return catalog.select("table_name", F.explode(targets).alias("target_name"))
 
 
+def tables_without_policy(catalog: DataFrame, policies: DataFrame) -> DataFrame:
+    """The `table_name`s on which there is no policy, whatever its grantee, nor on their schema."""
+    targets = policies.select("target_name").distinct()
+    for name in ("table_name", "schema_name"):
+        catalog = lookup_join(catalog, targets, {"target_name": name}, "left_anti")
+    return catalog.select("table_name")
+
+
 def filtered_columns(
     catalog: DataFrame, tags: DataFrame, policies: DataFrame, group_members: DataFrame, user: str
 ) -> DataFrame:

@@ -32,14 +32,10 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def count_side_by_side(**tables: DataFrame) -> DataFrame:
-    """One row that has each table's number of rows under the table's name."""
-    return side_by_side(*(row_count(rows, name) for name, rows in tables.items()))
-
-
 def counts_by(rows: DataFrame, keys: str | Sequence[str], name: str) -> DataFrame:
     """The number of rows for each key, null being a key like any other."""
-    return rows.groupBy(keys if isinstance(keys, str) else list(keys)).agg(F.count("*").alias(name))
+    columns = map(as_column, [keys] if isinstance(keys, str) else keys)
+    return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
 def rows_of_patients(

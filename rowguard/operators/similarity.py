@@ -45,19 +45,26 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     """The pairs that pass the filters; the set of `owner_a` is never the larger one.
 
     The filters depend only on `size` and `remaining`, so they are decided once per item and such
-    shape, and owners are paired only for the shapes that pass.
+    shape, and owners are paired only for the shapes that pass. The many owners of one shape are
+    dealt into shards, so that their pairs are produced by many tasks.
     """
+    shape = ["item", "size", "remaining"]
     prefixes = shared.where(F.col("remaining") >= F.col("size") * threshold)
-    shapes = prefixes.select("item", "size", "remaining").distinct()
+    shapes = prefixes.groupBy(*shape).agg(F.floor(F.sqrt(F.count("*"))).alias("shards"))
     needed = (F.col("size_a") + F.col("size_b")) * threshold / (1 + threshold)
     smaller = shapes.where(F.col("remaining") >= F.col("size") * 2 * threshold / (1 + threshold))
-    pairs = lookup_join(_suffixed(smaller, "_a"), _suffixed(shapes, "_b"), "item", "inner").where(
+    larger = _suffixed(shapes.drop("shards"), "_b")
+    passing = lookup_join(_suffixed(smaller, "_a"), larger, "item", "inner").where(
         F.col("size_a").between(F.col("size_b") * threshold, F.col("size_b"))
         & (F.least("remaining_a", "remaining_b") >= needed)
     )
-    for side in ("_a", "_b"):
-        shape = ["item", "size" + side, "remaining" + side]
-        pairs = lookup_join(pairs, _suffixed(prefixes, side), shape, "inner")
+    halves = lookup_join(passing, _suffixed(prefixes, "_b"), larger.columns, "inner")
+    halves = halves.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    dealt = lookup_join(prefixes, smaller, shape, "inner").select(
+        "owner", *shape, F.pmod(F.xxhash64("owner"), "shards").alias("shard")
+    )
+    own_shard = ["item", "size_a", "remaining_a", "shard"]
+    pairs = lookup_join(halves, _suffixed(dealt, "_a"), own_shard, "inner")
     is_ordered = (F.col("size_a") < F.col("size_b")) | (F.col("owner_a") < F.col("owner_b"))
     return pairs.where(is_ordered).select("owner_a", "owner_b", "size_a", "size_b").distinct()
 

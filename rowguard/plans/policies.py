@@ -13,7 +13,7 @@ from rowguard.governance.enforcement import AccessRules, filter_by_tag
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.jobs.protection import protect_tagged, roll_out_policy
 from rowguard.operators.policies import POLICY_KEY, apply_statements, drop_policies, resolve_grantees
-from rowguard.operators.rows import count_side_by_side, labelled, union_all
+from rowguard.operators.rows import labelled, side_by_side, union_all
 from rowguard.operators.tags import (
     PROTECTED_TABLE,
     SUBJECT_COLUMN,
@@ -255,8 +255,8 @@ def _under_policies_sql(table: Table, policies: str) -> str:
 def stacked_policy_read(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
     """The encounters that pass every policy which reaches a user through their groups."""
     data = Dataset(spark, data_dir)
-    visible = _stored_rules(data).apply(data.schema, {ENCOUNTERS.name: data[ENCOUNTERS]}, user)
-    return visible[ENCOUNTERS.name].select("encounter_id", "subject_ref", "guarantor_ref")
+    tables = _stored_rules(data).apply(data.schema, {ENCOUNTERS.name: data[ENCOUNTERS]}, user)
+    return tables[ENCOUNTERS.name].visible().select("encounter_id", "subject_ref", "guarantor_ref")
 
 
 STACKED_POLICY_READ_SQL = f"""
@@ -283,7 +283,9 @@ def drop_policy(
     )
     return union_all(
         labelled(
-            count_side_by_side(visible_before=before[name], visible_after=after[name]),
+            side_by_side(
+                before[name].row_count("visible_before"), after[name].row_count("visible_after")
+            ),
             table_name=f"{data.schema}.{name}",
         )
         for name in tables

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowguard.governance.enforcement import ProtectedTable
 from rowguard.governance.sandbox import SqlSandbox
 from rowguard.governance.sql import register_access_function, run_sql
 from rowguard.jobs.verify import PROBE_PATIENT
@@ -129,7 +130,9 @@ BASE_COUNT_SQL = "SELECT count(*) AS row_count FROM patient_claims"
 
 def protected_count(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
     """The number of claims that a user may see."""
-    return row_count(row_filter(spark, data_dir, user=user))
+    data = Dataset(spark, data_dir)
+    hidden_from_user = access.RowFilter.for_user(data[CROSSWALK], user)
+    return ProtectedTable(data[CLAIMS], hidden_from_user, ("patient_id",)).row_count()
 
 
 PROTECTED_COUNT_SQL = f"SELECT count(*) AS row_count FROM {VISIBLE_CLAIMS}"

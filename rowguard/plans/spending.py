@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowguard.operators.access import visible_rows
+from rowguard.operators.access import RowFilter
 from rowguard.plans.defaults import READER
 from rowguard.plans.fragments import VISIBLE_CLAIMS, amount, day, filled, hidden, total
 from rowguard.reports import spending as reports
@@ -13,8 +13,8 @@ from rowguard.sources.dataset import Dataset
 
 
 def _visible(data: Dataset, user: str, *tables: Table) -> list[DataFrame]:
-    crosswalk = data[CROSSWALK]
-    return [visible_rows(data[table], crosswalk, user, table.subject_column) for table in tables]
+    row_filter = RowFilter.for_user(data[CROSSWALK], user)
+    return [row_filter.visible(data[table], table.subject_column) for table in tables]
 
 
 _TYPED_CLAIMS = f"""(

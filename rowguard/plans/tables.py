@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.concurrency import run_together
+from rowguard.governance.enforcement import rows_counted
 from rowguard.jobs.crosswalk import edit_stored_crosswalk
 from rowguard.jobs.seed import seed_from_tables
 from rowguard.jobs.verify import verify_schema
@@ -131,9 +132,10 @@ def live_crosswalk_read(
     schema.protect([CLAIMS.name])
 
     def count_visible(phase: str) -> DataFrame:
-        return schema.read(CLAIMS.name, user).agg(
+        claims = schema.open_tables([CLAIMS.name], user)[CLAIMS.name]
+        return claims.counted("patient_id").agg(
             F.lit(phase).alias("phase"),
-            F.count("*").alias("visible_rows"),
+            rows_counted().alias("visible_rows"),
             F.count_distinct("patient_id").alias("visible_patients"),
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.jobs.extracts import export_user_extract
-from rowguard.operators.access import visible_to_group
+from rowguard.operators.access import RowFilter, visible_to_group
 from rowguard.operators.rows import labelled, union_all
 from rowguard.plans.defaults import READER, output_folder
 from rowguard.plans.fragments import (
@@ -29,10 +29,10 @@ from rowguard.sources.folders import write_folder
 def visibility_report(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
     """The total, visible and hidden rows of each patient table for one user."""
     data = Dataset(spark, data_dir)
-    crosswalk = data[CROSSWALK]
+    row_filter = RowFilter.for_user(data[CROSSWALK], user)
     return union_all(
         labelled(
-            reports.table_visibility(data[table], crosswalk, user, table.subject_column),
+            reports.table_visibility(data[table], row_filter, table.subject_column),
             table_name=table.name,
         )
         for table in PATIENT_TABLES

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column, is_filled
@@ -102,41 +102,49 @@ def untagged_descendants(
     return reached.where(F.col("hops") > 0).toDF("table_name", "hops", "origin_table")
 
 
+def _shape(text: str) -> Column:
+    """One of 1,024 classes by length and first letter; equal texts are in the same class."""
+    return F.pmod(F.hash(F.octet_length(text), F.ascii(text)), F.lit(1024))
+
+
 def subject_column_candidates(tables: Mapping[str, DataFrame], demographics: DataFrame) -> DataFrame:
     """For each text column, how many of its values are patient ids, and whether most of them are.
 
-    A value longer than every id cannot be one, so free text is counted without being shuffled.
+    A value that has the shape of no id cannot be one, so most values, free text among them, are
+    counted without being shuffled. The others are compared whole.
     """
-    column = ["table_name", "column_name"]
-    ids = demographics.select("patient_id").distinct()
-    longest_id = demographics.agg(F.max(F.length("patient_id"))).scalar()
-    texts = {
-        table: [name for name, kind in rows.dtypes if kind == "string"]
-        for table, rows in tables.items()
-    }
-    cells = union_all(
-        labelled(
-            tables[table].unpivot([], list(map(as_column, names)), "column_name", "value"),
-            table_name=table,
+    texts = [(table, c) for table, rows in tables.items() for c, t in rows.dtypes if t == "string"]
+    numbered = [
+        {"column_no": number, "table_name": table, "column_name": name}
+        for number, (table, name) in enumerate(texts)
+    ]
+
+    def cells_of(table: str) -> DataFrame:
+        values = (
+            F.struct(F.lit(number).alias("column_no"), as_column(name).alias("value"))
+            for number, (owner, name) in enumerate(texts)
+            if owner == table
         )
-        for table, names in texts.items()
-        if names
-    )
-    possible_id = F.when(F.length("value") <= longest_id, F.col("value"))
-    filled = cells.where(is_filled("value")).withColumn("value", possible_id)
-    values = counts_by(filled, [*column, "value"], "n")
-    matched = mark_matches(values, ids, {"patient_id": "value"}, "is_id")
-    every_column = literal_rows(
-        demographics.sparkSession,
-        ({"table_name": t, "column_name": c, "n": 0} for t, names in texts.items() for c in names),
-        "table_name string, column_name string, n bigint",
-    )
+        return tables[table].select(F.inline(F.array(*values))).where(is_filled("value"))
+
+    id_shapes = demographics.agg(F.collect_set(_shape("patient_id"))).scalar()
+    possible_id = F.when(F.array_contains(id_shapes, _shape("value")), F.col("value"))
+    cells = union_all(map(cells_of, dict(texts))).withColumn("value", possible_id)
+    values = counts_by(cells, ["column_no", "value"], "n")
+    ids = demographics.select("patient_id").distinct()
     counts = (
-        union_all([matched, every_column])
-        .groupBy(*column)
+        mark_matches(values, ids, {"patient_id": "value"}, "is_id")
+        .groupBy("column_no")
         .agg(
             F.sum("n").alias("filled_rows"),
-            F.sum(F.when(F.col("is_id"), F.col("n")).otherwise(0)).alias("matching_rows"),
+            F.sum(F.when(F.col("is_id"), F.col("n"))).alias("matching_rows"),
         )
     )
-    return counts.withColumn("is_candidate", 2 * F.col("matching_rows") > F.col("filled_rows"))
+    ddl = "column_no int, table_name string, column_name string"
+    return (
+        literal_rows(demographics.sparkSession, numbered, ddl)
+        .join(counts, "column_no", "left")
+        .drop("column_no")
+        .fillna(0)
+        .withColumn("is_candidate", 2 * F.col("matching_rows") > F.col("filled_rows"))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_amount, money_total
-from rowguard.operators.access import exclusions, links, unreadable_links, with_visibility
+from rowguard.operators.access import RowFilter, exclusions, links, unreadable_links
 from rowguard.operators.edits import flipped_pairs
 from rowguard.operators.groups import EVERYONE, direct_users
 from rowguard.operators.joins import lookup_join
@@ -24,12 +24,10 @@ def claims_per_patient(claims: DataFrame) -> DataFrame:
     return counts_by(claims, "patient_id", "claim_rows")
 
 
-def table_visibility(
-    rows: DataFrame, crosswalk: DataFrame, user: str, subject_column: str = "patient_id"
-) -> DataFrame:
-    """One row: a table's total, visible and hidden rows for `user`, and its hidden patients."""
+def table_visibility(rows: DataFrame, row_filter: RowFilter, subject_column: str) -> DataFrame:
+    """One row: a table's total, visible and hidden rows under a filter, and its hidden patients."""
     subjects = rows.select(as_column(subject_column).alias("patient_id"))
-    patients = with_visibility(counts_by(subjects, "patient_id", "n"), crosswalk, user)
+    patients = row_filter.marked(counts_by(subjects, "patient_id", "n"), "patient_id")
     is_visible = F.col("is_visible")
     return patients.agg(
         F.sum("n").alias("total_rows"),

@@ -32,9 +32,12 @@ def claim_records(files: DataFrame) -> DataFrame:
     lines = (
         _with_header(files)
         .select("file_id", "sent_at", "lines", positions.alias("positions"))
-        .select("file_id", "sent_at", "positions", F.posexplode("lines").alias("record_no", "line"))
+        .select("*", F.posexplode_outer("lines").alias("record_no", "line"))
     )
-    records = lines.where(F.col("record_no") > 0).withColumn("fields", csv_fields("line"))
+    # As the output of a generator, `fields` is split once. As a plain column, the optimizer would
+    # copy the splitting into every later condition on a claim column.
+    fields = F.explode(F.array(csv_fields("line")))
+    records = lines.where(F.col("record_no") > 0).withColumn("fields", fields)
     return records.select(
         "file_id",
         "sent_at",

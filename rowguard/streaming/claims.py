@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowguard.concurrency import run_together
 from rowguard.functions.text import is_filled
-from rowguard.operators.access import rows_of_user, visible_rows, without_patients
+from rowguard.operators.access import RowFilter, rows_of_user, visible_rows
 from rowguard.operators.corrections import RECORD_ORDER, unidentified_records
 from rowguard.operators.edits import edited_states, starting_states
 from rowguard.operators.rows import labelled, union_all
 from rowguard.schemas import CLAIMS
 from rowguard.sources.claim_files import claim_records
 from rowguard.streaming.exclusions import pair_state_table
-from rowguard.streaming.job import MicroBatchJob, StreamJob
+from rowguard.streaming.job import MicroBatchJob, StreamJob, cached
 from rowguard.streaming.sinks import AppendTable, UpsertTable
 
 
@@ -65,7 +65,7 @@ class LiveVisibleClaims(MicroBatchJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._states.upsert(batch_id, batch.where("is_edit").select(*self._edit_columns))
         claims = batch.where(~F.col("is_edit")).select(*self._claim_columns)
-        visible = without_patients(claims, self.hidden_in(batch_id), "patient_id")
+        visible = RowFilter(self.hidden_in(batch_id)).visible(claims, "patient_id")
         self._passed.append(batch_id, visible.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def hidden_in(self, batch_id: int) -> DataFrame:
@@ -89,11 +89,12 @@ class ClaimUpserts(MicroBatchJob):
         self.unidentified = AppendTable(self.spark, f"{folder}/records_without_id", ddl)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            partial(self._claims.upsert, batch_id, batch.where(is_filled("claim_id"))),
-            partial(self.unidentified.append, batch_id, unidentified_records(batch)),
-        )
+        with cached(batch) as records:
+            run_together(
+                self.spark,
+                partial(self._claims.upsert, batch_id, records.where(is_filled("claim_id"))),
+                partial(self.unidentified.append, batch_id, unidentified_records(records)),
+            )
 
     def result(self) -> DataFrame:
         return self._claims.read().select(*CLAIMS.columns, "file_id")

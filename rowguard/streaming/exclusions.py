@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.operators.access import PAIR, rows_of_user, without_patients
+from rowguard.operators.access import PAIR, RowFilter, rows_of_user
 from rowguard.operators.edits import EDIT_ORDER, PAIR_STATE_DDL, edited_states, starting_states
 from rowguard.operators.joins import planned_bytes
 from rowguard.operators.rows import counts_by
@@ -76,7 +76,7 @@ class ExtractMaintenance(MicroBatchJob):
         if not is_complete(self.spark, self._source):
             write_folder(self._claims.hint("rebalance", self._bucket), self._source, [self._bucket])
         if not (is_complete(self.spark, self._extract) and self._buckets_in(self._extract)):
-            visible = without_patients(self._read(self._source), self._hidden(), "patient_id")
+            visible = RowFilter(self._hidden()).visible(self._read(self._source), "patient_id")
             write_folder(visible, self._extract, [self._bucket])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,7 @@ class ExtractMaintenance(MicroBatchJob):
         touched = self._buckets_of(flipped) & self._buckets_in(self._source)
         if not touched:
             return
-        visible = without_patients(self._read(self._source, touched), after, "patient_id")
+        visible = RowFilter(after).visible(self._read(self._source, touched), "patient_id")
         writer = visible.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._bucket).parquet(self._extract)
         # Overwriting partitions leaves those alone for which there are no new rows.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,10 +51,13 @@ class MicroBatchJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         self.prepare()
-        return self.stream.writeStream.foreachBatch(self._update_cached)
+        return self.stream.writeStream.foreachBatch(self.update)
 
-    def _update_cached(self, batch: DataFrame, batch_id: int) -> None:
-        try:
-            self.update(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are costly to compute while a micro-batch uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

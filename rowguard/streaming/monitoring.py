@@ -16,7 +16,7 @@ from rowguard.operators.joins import lookup_join
 from rowguard.operators.requests import REQUESTED_PAIR, with_hidden_flag
 from rowguard.operators.rows import union_all
 from rowguard.operators.timeline import with_trailing_count
-from rowguard.streaming.job import MicroBatchJob
+from rowguard.streaming.job import MicroBatchJob, cached
 from rowguard.streaming.sinks import DailyLog, UpsertTable
 
 
@@ -27,13 +27,14 @@ class HiddenRequestCounts(MicroBatchJob):
     """
 
     _CELL = ("table_name", "hour_start")
+    _LOGGED = "request_id bigint, table_name string, hour_start timestamp_ntz, is_hidden boolean"
     _COUNTS = "table_name string, hour_start timestamp_ntz, requests bigint, hidden_requests bigint"
 
     def __init__(self, requests: DataFrame, crosswalk: DataFrame, folder: str):
-        hour_start = slot_start("requested_at", timedelta(hours=1)).alias("hour_start")
-        flagged = with_hidden_flag(requests, crosswalk)
-        super().__init__(flagged.select("request_id", "table_name", hour_start, "is_hidden"), folder)
-        self._log = DailyLog(self.spark, f"{folder}/log", self.stream.schema.toDDL(), "hour_start")
+        hourly = requests.withColumn("hour_start", slot_start("requested_at", timedelta(hours=1)))
+        super().__init__(hourly.select("request_id", *self._CELL, "user_email", "patient_id"), folder)
+        self._crosswalk = crosswalk
+        self._log = DailyLog(self.spark, f"{folder}/log", self._LOGGED, "hour_start")
         self._counts = UpsertTable(
             self.spark, f"{folder}/counts", self._COUNTS, self._CELL, order=["requests"]
         )
@@ -41,16 +42,22 @@ class HiddenRequestCounts(MicroBatchJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         logged = self._log.around(batch, F.col("hour_start"), F.col("hour_start"))
         earlier = lookup_join(logged, batch.select(*self._CELL).distinct(), self._CELL, "left_semi")
-        counts = (
-            earlier.unionByName(batch)
-            .groupBy(*self._CELL, "request_id")
+        flagged = with_hidden_flag(batch, self._crosswalk).select(*logged.columns)
+        with cached(flagged) as new:
+            counts = self._count(earlier.unionByName(new))
+            run_together(
+                self.spark,
+                partial(self._log.append, new),
+                partial(self._counts.upsert, batch_id, counts),
+            )
+
+    def _count(self, deliveries: DataFrame) -> DataFrame:
+        return (
+            deliveries.groupBy(*self._CELL, "request_id")
             .agg(F.bool_or("is_hidden").alias("is_hidden"))
             .groupBy(*self._CELL)
             .agg(F.count("*").alias("requests"), F.count_if("is_hidden").alias("hidden_requests"))
         )
-        run_together(
-            self.spark, partial(self._log.append, batch), partial(self._counts.upsert, batch_id, counts)
-        )
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -63,6 +70,8 @@ class RepeatedDenialAlerts(MicroBatchJob):
     the highest for each request.
     """
 
+    _DENIALS = "request_id bigint, user_email string, requested_at timestamp_ntz"
+
     def __init__(
         self,
         requests: DataFrame,
@@ -71,34 +80,40 @@ class RepeatedDenialAlerts(MicroBatchJob):
         threshold: int = 3,
         span: timedelta = timedelta(minutes=10),
     ):
-        flagged = with_hidden_flag(requests.where(is_filled("user_email")), crosswalk)
-        denied = flagged.where("is_hidden").select("request_id", "user_email", "requested_at")
-        super().__init__(denied, folder)
-        self._threshold, self._span = threshold, span
-        ddl = denied.schema.toDDL()
-        self._log = DailyLog(self.spark, f"{folder}/log", ddl, "requested_at")
+        columns = ("request_id", "user_email", "requested_at", "patient_id")
+        super().__init__(requests.where(is_filled("user_email")).select(*columns), folder)
+        self._crosswalk, self._threshold, self._span = crosswalk, threshold, span
+        self._log = DailyLog(self.spark, f"{folder}/log", self._DENIALS, "requested_at")
         self._alerts = UpsertTable(
             self.spark,
             f"{folder}/alerts",
-            f"{ddl}, recent_denials bigint",
+            f"{self._DENIALS}, recent_denials bigint",
             keys=["request_id"],
             order=["recent_denials"],
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        moment, slot = F.col("requested_at"), slot_of("requested_at", self._span)
-        logged = self._log.around(batch, moment - interval(self._span), moment + interval(self._span))
-        near = batch.select("user_email", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        denied = with_hidden_flag(batch, self._crosswalk).where("is_hidden")
+        with cached(denied.drop("patient_id", "is_hidden")) as new:
+            denials = self._logged_near(new).unionByName(new).distinct()
+            counted = with_trailing_count(
+                denials, "recent_denials", ["user_email"], "requested_at", self._span
+            )
+            alerts = counted.where(F.col("recent_denials") >= self._threshold)
+            run_together(
+                self.spark,
+                partial(self._log.append, new),
+                partial(self._alerts.upsert, batch_id, alerts),
+            )
+
+    def _logged_near(self, new: DataFrame) -> DataFrame:
+        """The earlier denials that can share a window with a new one of the same user."""
+        moment, span = F.col("requested_at"), interval(self._span)
+        slot = slot_of(moment, self._span)
+        near = new.select("user_email", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        logged = self._log.around(new, moment - span, moment + span)
         own_slot = {"user_email": "user_email", "slot": slot}
-        earlier = lookup_join(logged, near.distinct(), own_slot, "left_semi")
-        denials = earlier.unionByName(batch).distinct()
-        counted = with_trailing_count(
-            denials, "recent_denials", ["user_email"], "requested_at", self._span
-        )
-        alerts = counted.where(F.col("recent_denials") >= self._threshold)
-        run_together(
-            self.spark, partial(self._log.append, batch), partial(self._alerts.upsert, batch_id, alerts)
-        )
+        return lookup_join(logged, near.distinct(), own_slot, "left_semi")
 
     def result(self) -> DataFrame:
         return self._alerts.read()
