@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, help="rows to print of each result")
 
     schema = argparse.ArgumentParser(add_help=False, parents=[common])
-    schema.add_argument("--catalog", required=True, help="an existing catalog, such as spark_catalog")
+    schema.add_argument("--catalog", required=True, help="an existing one, such as spark_catalog")
     schema.add_argument("--schema", required=True)
     schema.add_argument("--location", help="the schema's folder, if no metastore knows it")
     schema.add_argument("--identity", help="the user's email; default: the session's user")

@@ -64,7 +64,8 @@ class ProtectedTable:
 
     def counted(self, *columns: str) -> DataFrame:
         """The visible values of `columns`, each with the `_rows` that it stands for."""
-        narrow = self._rows.select(*map(as_column, dict.fromkeys((*columns, *self.subject_columns))))
+        needed = dict.fromkeys((*columns, *self.subject_columns))
+        narrow = self._rows.select(*map(as_column, needed))
         return self._filter.counted(narrow, *self.subject_columns)
 
     def row_count(self, name: str = "row_count") -> DataFrame:

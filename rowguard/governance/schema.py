@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,13 @@ from rowguard.governance.enforcement import AccessRules, ProtectedTable, describ
 from rowguard.governance.sql import run_sql
 from rowguard.operators.access import session_user
 from rowguard.operators.groups import EVERYONE
-from rowguard.operators.policies import Policy, apply_rollout, drop_policies, plan_rollout
+from rowguard.operators.policies import (
+    POLICY_KEY,
+    Policy,
+    apply_rollout,
+    drop_policies,
+    plan_rollout,
+)
 from rowguard.operators.tags import Tag, add_tags, tagged_tables
 from rowguard.schemas import CROSSWALK, GROUP_MEMBERS, ROW_POLICIES, TAG_ASSIGNMENTS, TAGS
 from rowguard.sources.dataset import Dataset
@@ -59,7 +66,7 @@ class ProtectedSchema:
 
     def full_name(self, table: str) -> str:
         """The name by which tags and policies know a table."""
-        return f"{self.source.schema}.{table}"
+        return f"{self.source.schema}.{self.source.stored_name(table)}"
 
     def tags(self) -> DataFrame:
         return self._tags.read()
@@ -82,10 +89,8 @@ class ProtectedSchema:
 
     def set_tags(self, tags: Iterable[tuple[str, str | None, Tag]]) -> None:
         """Store (table, column, tag) triples, the column being None for a table tag."""
-        requests = (
-            dict(zip(TAG_ASSIGNMENTS.columns, (n, self.full_name(table), column, tag.key, tag.value)))
-            for n, (table, column, tag) in enumerate(tags)
-        )
+        rows = ((self.full_name(table), column, tag.key, tag.value) for table, column, tag in tags)
+        requests = (dict(zip(TAGS.columns, row), assignment_id=n) for n, row in enumerate(rows))
         self.assign_tags(literal_rows(self._spark, requests, TAG_ASSIGNMENTS.ddl))
 
     def tagged(self, tables: Sequence[str], tag: Tag) -> list[str]:
@@ -127,13 +132,14 @@ class ProtectedSchema:
     def open_tables(
         self, tables: Sequence[str], user: str | None = None, *, strict: bool = False
     ) -> dict[str, ProtectedTable]:
-        """Tables as `user`, by default the session's identity, gets them under the present rules."""
+        """Tables as `user`, by default the session's identity, gets them at this moment."""
         crosswalk = self.source.read(CROSSWALK.name)
         rules = AccessRules(
             self.tags(), self.policies(), self.group_members(), crosswalk, self._withhold_tag
         )
         user = session_user(self._spark) if user is None else user
-        return rules.apply(self.source.schema, self._unfiltered(tables), user, strict=strict)
+        opened = rules.apply(self.source.schema, self._unfiltered(tables), user, strict=strict)
+        return {table: opened[self.source.stored_name(table)] for table in tables}
 
     def read(self, table: str, user: str | None = None, *, strict: bool = False) -> DataFrame:
         """The rows of a table that `user` may see."""
@@ -145,8 +151,8 @@ class ProtectedSchema:
         return run_sql(self._spark, query, {name: opened[name].visible() for name in tables})
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
-        return {table: self.source.read(table) for table in tables}
+        return {self.source.stored_name(table): self.source.read(table) for table in tables}
 
     def _policy_keys(self, targets: Sequence[str], names: Sequence[str]) -> DataFrame:
-        keys = [{"target_name": target, "policy_name": name} for target in targets for name in names]
+        keys = (dict(zip(POLICY_KEY, key)) for key in product(targets, names))
         return literal_rows(self._spark, keys, "target_name string, policy_name string")

@@ -62,10 +62,8 @@ def store_access_function(warehouse: Warehouse, name: str = ACCESS_FUNCTION) ->
 
     The reader defaults to the identity of the session that calls it.
     """
-    rule = _RULE.format(
-        source=warehouse.qualified(CROSSWALK.name),
-        condition=f"AND hidden.staff_email = reader AND hidden.is_excluded RLIKE r'{EXCLUDING_FLAG}'",
-    )
+    is_barred = f"AND hidden.staff_email = reader AND hidden.is_excluded RLIKE r'{EXCLUDING_FLAG}'"
+    rule = _RULE.format(source=warehouse.qualified(CROSSWALK.name), condition=is_barred)
     warehouse.spark.sql(
         f"CREATE OR REPLACE FUNCTION {warehouse.qualified(name)}"
         f"(pid STRING, reader STRING DEFAULT current_user()) RETURNS BOOLEAN RETURN {rule}"

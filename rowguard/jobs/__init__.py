@@ -1 +1 @@
-"""Batch jobs that write: loading and protecting a schema, merging deliveries, exporting extracts."""
+"""Batch jobs that write: loading and protecting a schema, merging deliveries, exporting."""

@@ -64,6 +64,6 @@ def roll_out_policy(
     tagged = catalog.join(tagged_tables(tags, table_tag), "table_name", "left_semi")
     plan = plan_rollout(tagged, tags, policies, group_members, policy)
     rollout = write_folder(plan, f"{output_dir}/rollout")
-    stored = VersionedTable(plan.sparkSession, f"{output_dir}/{ROW_POLICIES.name}", ROW_POLICIES.ddl)
+    stored = VersionedTable(plan.sparkSession, f"{output_dir}/row_policies", ROW_POLICIES.ddl)
     stored.write(apply_rollout(policies, rollout, policy))
     return rollout

@@ -105,35 +105,35 @@ def seed_from_tables(
     *,
     on_step: StepListener = _log_step,
 ) -> SeedResult:
-    """Store the three source tables and two copies, then tag and protect the copies.
+    """Store the three source tables and a tagged, protected copy of the charts and the claims.
 
-    `on_step` hears of each finished step: ``tables``, ``function``, ``tags`` and ``policies``.
+    The copies are tagged before they hold rows, so they are withheld until their policy is stored.
+    `on_step` hears of each finished step: ``tags``, ``tables``, ``function`` and ``policies``.
     """
     user = settings.user(spark)
     schema = settings.open_schema(spark)
     warehouse = schema.source
 
-    def store_with_copy(base: str, copy: str) -> None:
-        warehouse.overwrite(base, tables[base])
-        warehouse.copy(base, copy)
+    schema.set_tags(
+        (copy, column, tag)
+        for copy, base in PROTECTED_COPIES.items()
+        for column, tag in ((None, settings.table_tag), (base.subject_column, settings.column_tag))
+    )
+    on_step("tags")
 
+    bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
     run_together(
         spark,
         partial(warehouse.publish, CROSSWALK.name, bind_identity(tables[CROSSWALK.name], user)),
-        *(partial(store_with_copy, base.name, copy) for copy, base in PROTECTED_COPIES.items()),
+        *(partial(warehouse.overwrite, base, tables[base]) for base in bases.values()),
     )
+    # Only now, so that new rows are never read under the old crosswalk.
+    run_together(spark, *(partial(warehouse.copy, base, copy) for copy, base in bases.items()))
     on_step("tables")
 
     store_access_function(warehouse)
     on_step("function")
 
-    schema.set_tags(
-        (copy, column, tag)
-        for copy, base in PROTECTED_COPIES.items()
-        for column, tag in ((None, settings.table_tag), (base.subject_column, settings.column_tag))
-    )
-    on_step("tags")
-
     policy = Policy(settings.column_tag)
     outcomes = _protect_copies(schema, policy)
     on_step("policies")

@@ -52,7 +52,10 @@ class Classifier:
         model = None
         if 0 < positives < total:
             regression = LogisticRegression(
-                weightCol="weight", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-5
+                weightCol="weight",
+                regParam=_PRIOR_PRECISION / total,
+                standardization=False,
+                tol=1e-5,
             )
             model = regression.fit(_hashed(cells, list(categories)))
         return cls(features, model, (positives + 1) / (total + 2))

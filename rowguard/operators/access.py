@@ -80,9 +80,14 @@ def hidden_patients(crosswalk: DataFrame, user: str) -> DataFrame:
 
 
 def _subject_key(column: str) -> dict[str, Column]:
+    """Ids compare as text, whatever type they are stored in."""
     return {"patient_id": as_column(column).cast("string")}
 
 
+def _patient_keys(patients: DataFrame) -> DataFrame:
+    return sized_keys(patients.select(F.col("patient_id").cast("string")))
+
+
 class RowFilter:
     """A set of hidden patients, looked up once and applied to any number of tables.
 
@@ -91,11 +96,11 @@ class RowFilter:
     """
 
     def __init__(self, patients: DataFrame):
-        self._patients = sized_keys(patients.select("patient_id"))
+        self._patients = _patient_keys(patients)
 
     @classmethod
     def for_user(cls, crosswalk: DataFrame, user: str, *, strict: bool = False) -> RowFilter:
-        """A flag that is not an integer hides nothing; with `strict` it refuses the read instead."""
+        """A flag that is not an integer hides nothing; with `strict` it refuses the read."""
         own_links = rows_of_user(crosswalk, user)
         if strict and not unreadable_links(own_links).isEmpty():
             raise UnreadableFlags(f"the crosswalk has unreadable flags for {user}")
@@ -154,8 +159,8 @@ def caseload_rows(
     rows: DataFrame, crosswalk: DataFrame, user: str, subject_column: str = "patient_id"
 ) -> DataFrame:
     """The crosswalk as an allow list: rows of patients `user` is linked to and not barred from."""
-    allowed = links(rows_of_user(crosswalk, user)).where(~F.col("is_hidden")).select("patient_id")
-    return lookup_join(rows, sized_keys(allowed), _subject_key(subject_column), "left_semi")
+    allowed = links(rows_of_user(crosswalk, user)).where(~F.col("is_hidden"))
+    return lookup_join(rows, _patient_keys(allowed), _subject_key(subject_column), "left_semi")
 
 
 def visible_to_group(

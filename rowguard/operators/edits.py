@@ -80,5 +80,5 @@ def exclusion_periods(crosswalk: DataFrame, changes: DataFrame) -> DataFrame:
     backwards = -F.coalesce(epoch_micros("changed_at"), F.lit(_BEFORE_ALL_TIME))
     ended = with_running(states, "valid_to", "min", lifted_at, PAIR, backwards)
     valid_from = F.when(F.count("changed_at") == F.count("*"), F.min("changed_at"))
-    periods = ended.where("is_hidden").groupBy(*PAIR, "valid_to").agg(valid_from.alias("valid_from"))
-    return periods.select(*PAIR, "valid_from", "valid_to")
+    periods = ended.where("is_hidden").groupBy(*PAIR, "valid_to")
+    return periods.agg(valid_from.alias("valid_from")).select(*PAIR, "valid_from", "valid_to")

@@ -71,7 +71,8 @@ def clusters_by_shared_value(memberships: DataFrame) -> DataFrame:
         F.min("node").alias("cluster"), F.count("*").alias("cluster_size")
     )
     clustered = lookup_join(components, summaries, "component")
-    return lookup_join(memberships.select("member").distinct(), clustered, {"node": "member"}).select(
+    members = memberships.select("member").distinct()
+    return lookup_join(members, clustered, {"node": "member"}).select(
         "member",
         F.coalesce("cluster", "member").alias("cluster"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -135,5 +136,5 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
         nearest = compared.drop("before")
         if compared.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
-            return nearest.select("node", F.col("best.hops").cast("int").alias("hops"), "best.origin")
+            return nearest.select("node", "best.*").withColumn("hops", F.col("hops").cast("int"))
         edges = materialize(_skip_single_parents(edges))

@@ -93,15 +93,19 @@ def _with_policy_ids(created: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def plan_rollout(
-    catalog: DataFrame, tags: DataFrame, policies: DataFrame, group_members: DataFrame, policy: Policy
+    catalog: DataFrame,
+    tags: DataFrame,
+    policies: DataFrame,
+    group_members: DataFrame,
+    policy: Policy,
 ) -> DataFrame:
     """Decide for every table of `catalog` whether `policy` is created, replaced or refused.
 
     It is refused unless exactly one column carries its tag and one of its grantees exists.
     """
-    matchers = column_matchers(tags, catalog).where(
-        (F.col("tag_key") == policy.column_tag.key) & (F.col("tag_value") == policy.column_tag.value)
-    )
+    with_key = tags.where(F.col("tag_key") == policy.column_tag.key)
+    is_wanted = F.col("tag_value") == policy.column_tag.value
+    matchers = column_matchers(with_key, catalog).where(is_wanted)
     candidates = F.lit(list(policy.grantee_candidates)).cast("array<string>")
     grantee = group_members.where(F.col("group_name").isin(*policy.grantee_candidates)).agg(
         F.min_by("group_name", F.array_position(candidates, F.col("group_name")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import is_blank, is_filled
 from rowguard.functions.values import as_amount, as_date, as_flag, read_as
-from rowguard.operators.joins import lookup_join, mark_matches
+from rowguard.operators.joins import mark_matches
 from rowguard.operators.rows import counts_by
 
 
@@ -33,7 +33,8 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values of `column` that no parent has, with their `row_count`."""
     used = counts_by(children.where(F.col(column).isNotNull()), column, "row_count")
-    return used.join(parents.select(F.col(parent_key).alias(column)).distinct(), column, "left_anti")
+    known = parents.select(F.col(parent_key).alias(column)).distinct()
+    return used.join(known, column, "left_anti")
 
 
 def flags_outside_domain(crosswalk: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     """
     instant = [*keys, time]
     payload = [name for name in versions.columns if name not in instant]
-    probes = lookup_join(rows.select(*instant), versions.select(*keys).distinct(), keys, "left_semi")
+    versioned = versions.select(*keys).distinct()
+    probes = lookup_join(rows.select(*instant), versioned, keys, "left_semi")
     instants = (
         versions.select(*instant, F.struct(time, *payload).alias("_version"))
         .unionByName(probes, allowMissingColumns=True)

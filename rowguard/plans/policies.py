@@ -12,7 +12,12 @@ from rowguard.concurrency import run_together
 from rowguard.governance.enforcement import AccessRules, filter_by_tag
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.jobs.protection import protect_tagged, roll_out_policy
-from rowguard.operators.policies import POLICY_KEY, apply_statements, drop_policies, resolve_grantees
+from rowguard.operators.policies import (
+    POLICY_KEY,
+    apply_statements,
+    drop_policies,
+    resolve_grantees,
+)
 from rowguard.operators.rows import labelled, side_by_side, union_all
 from rowguard.operators.tags import (
     PROTECTED_TABLE,
@@ -95,7 +100,7 @@ FILTER_BY_TAG_KEY_SQL = _read_by_tag_sql(DEMOGRAPHICS, "true")
 
 
 def filter_by_tag_value(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
-    """The encounters a user may see, filtered on the column with the subject tag's key and value."""
+    """The encounters a user may see, filtered on the column with the subject tag's value."""
     return _read_by_tag(Dataset(spark, data_dir), ENCOUNTERS, SUBJECT_COLUMN, user)
 
 

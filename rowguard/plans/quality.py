@@ -39,7 +39,9 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and blanks in each required column."""
     data = Dataset(spark, data_dir)
-    return _for_each(SOURCE_TABLES, lambda table: quality.missing_values(data[table], table.required))
+    return _for_each(
+        SOURCE_TABLES, lambda table: quality.missing_values(data[table], table.required)
+    )
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(

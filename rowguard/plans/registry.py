@@ -14,16 +14,18 @@ from rowguard import plans
 Plan = Callable[..., DataFrame]
 
 
+def _is_plan(value: object) -> bool:
+    return inspect.isfunction(value) and inspect.getfullargspec(value).args == ["spark", "data_dir"]
+
+
 def all_plans() -> dict[str, Plan]:
-    """Every function in this package whose first parameters are `spark` and `data_dir`."""
+    """Every function in this package whose positional parameters are `spark` and `data_dir`."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, value in vars(importlib.import_module(entry.name)).items():
-            if inspect.isfunction(value) and inspect.getfullargspec(value).args == ["spark", "data_dir"]:
-                found[name] = value
+        found.update(inspect.getmembers(importlib.import_module(entry.name), _is_plan))
     return found
 
 
 def sql_of(plan: Plan) -> str | None:
-    """The DuckDB statement that gives the same rows as a plan with its defaults, if there is one."""
+    """The DuckDB statement, if any, that gives the same rows as a plan with its defaults."""
     return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)

@@ -36,7 +36,8 @@ def policy_coverage(
     reaching = lookup_join(targets, counts_by(policies, "target_name", "reaching"), "target_name")
     unambiguous = column_matchers(tags, catalog).where(F.col("matching_columns") == 1)
     offered = lookup_join(unambiguous, targets, "table_name", "inner")
-    sound = lookup_join(offered, counts_by(normalised(policies), matcher, "sound"), matcher, "inner")
+    wanted = counts_by(normalised(policies), matcher, "sound")
+    sound = lookup_join(offered, wanted, matcher, "inner")
     policy_count = F.zeroifnull(F.sum("reaching"))
     counts = (
         union_all([reaching, sound, labelled(tagged_tables(tags, table_tag), tagged=True)])
@@ -75,7 +76,8 @@ def _stale_policies(policies: DataFrame, catalog: DataFrame, group_members: Data
     marked = mark_matches(policies, targets, "target_name", "has_target")
     marked = mark_matches(marked, groups, {"group_name": "grantee"}, "has_grantee")
     reason = F.when(~F.col("has_target"), "no_target").when(~F.col("has_grantee"), "no_grantee")
-    return marked.select(F.col("policy_id").alias("entry_id"), "target_name", reason.alias("reason"))
+    entry_id = F.col("policy_id").alias("entry_id")
+    return marked.select(entry_id, "target_name", reason.alias("reason"))
 
 
 def stale_entries(
@@ -107,7 +109,9 @@ def _shape(text: str) -> Column:
     return F.pmod(F.hash(F.octet_length(text), F.ascii(text)), F.lit(1024))
 
 
-def subject_column_candidates(tables: Mapping[str, DataFrame], demographics: DataFrame) -> DataFrame:
+def subject_column_candidates(
+    tables: Mapping[str, DataFrame], demographics: DataFrame
+) -> DataFrame:
     """For each text column, how many of its values are patient ids, and whether most of them are.
 
     A value that has the shape of no id cannot be one, so most values, free text among them, are

@@ -112,7 +112,9 @@ def running_paid(claims: DataFrame) -> DataFrame:
     return days.withColumn("year_paid", year_paid)
 
 
-def unbilled_encounters(encounters: DataFrame, claims: DataFrame, within_days: int = 7) -> DataFrame:
+def unbilled_encounters(
+    encounters: DataFrame, claims: DataFrame, within_days: int = 7
+) -> DataFrame:
     """The encounters whose patient has no claim from that day through `within_days` later.
 
     Days are cut into blocks as long as that window, so a window is the end of one block and the

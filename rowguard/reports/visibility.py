@@ -134,8 +134,8 @@ def patient_restrictions(
 
 def edit_impact(crosswalk: DataFrame, changes: DataFrame, claims: DataFrame) -> DataFrame:
     """Who would lose or gain sight of which patient, and of how many claims, through `changes`."""
-    flipped = lookup_join(flipped_pairs(crosswalk, changes), claims_per_patient(claims), "patient_id")
-    return flipped.select(
+    flipped = flipped_pairs(crosswalk, changes)
+    return lookup_join(flipped, claims_per_patient(claims), "patient_id").select(
         "staff_email",
         "patient_id",
         F.when(F.col("is_hidden"), "hidden").otherwise("revealed").alias("effect"),
@@ -158,7 +158,8 @@ def payer_totals_per_user(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     shards = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = per_payer.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     own_shard = {"shard": F.pmod(F.hash("staff_email"), F.lit(shards))}
-    everything = lookup_join(identified.select("staff_email").distinct(), sharded, own_shard, "inner")
+    users = identified.select("staff_email").distinct()
+    everything = lookup_join(users, sharded, own_shard, "inner")
 
     hidden = lookup_join(exclusions(identified), per_patient, "patient_id", "inner")
     taken_away = hidden.withColumns({"claim_rows": -F.col("claim_rows"), "paid": -F.col("paid")})

@@ -10,6 +10,11 @@ from rowguard.errors import UnusableInput
 from rowguard.sources.folders import exists
 
 
+def _uses_crlf(spark: SparkSession, path: str) -> bool:
+    line = spark.read.text(path, lineSep="\n").first()
+    return line is not None and line.value.endswith("\r")
+
+
 def read_csv_table(
     spark: SparkSession, path: str, needed_columns: Sequence[str] = (), *, multiline: bool = True
 ) -> DataFrame:
@@ -21,7 +26,9 @@ def read_csv_table(
     """
     if not exists(spark, path):
         raise UnusableInput(f"{path} does not exist")
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    # Left to detect CRLF by itself, Spark also turns it into LF inside quoted fields.
+    rows = reader.csv(path, lineSep="\r\n" if multiline and _uses_crlf(spark, path) else None)
     if rows.isEmpty():
         raise UnusableInput(f"{path} has no data rows")
     missing = [name for name in needed_columns if name not in rows.columns]

@@ -20,6 +20,11 @@ class Dataset:
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table.name)
 
+    @staticmethod
+    def stored_name(name: str) -> str:
+        """The one spelling of a name, which is that of its file."""
+        return name
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

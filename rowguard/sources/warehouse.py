@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import InvalidSetting, UnusableInput
@@ -36,16 +38,15 @@ class Warehouse:
     ):
         self.spark = spark
         self.catalog = require_name(catalog, "catalog")
-        self.schema = require_name(schema, "schema")
+        self.schema = self.stored_name(require_name(schema, "schema"))
         self._format = file_format
         self._namespace = f"{quoted(self.catalog)}.{quoted(self.schema)}"
-        create = f"CREATE SCHEMA IF NOT EXISTS {self._namespace}"
-        if location is None:
-            spark.sql(create)
-        else:
-            spark.sql(f"{create} LOCATION :folder", args={"folder": absolute(spark, location)})
-        described = spark.sql(f"DESCRIBE SCHEMA {self._namespace}").collect()
-        self.location: str = dict(described)["Location"]
+        self.location = self._create_schema(location and absolute(spark, location))
+
+    @staticmethod
+    def stored_name(name: str) -> str:
+        """The one spelling of a name. Spark's catalog ignores case; tags and policies do not."""
+        return name.lower()
 
     def qualified(self, name: str) -> str:
         """The three-part SQL name of a table or function in this schema."""
@@ -93,8 +94,20 @@ class Warehouse:
         else:
             self.attach(name, folder)
 
+    def _create_schema(self, wanted: str | None) -> str:
+        create = f"CREATE SCHEMA IF NOT EXISTS {self._namespace}"
+        if wanted:
+            self.spark.sql(f"{create} LOCATION :folder", args={"folder": wanted})
+        else:
+            self.spark.sql(create)
+        described = dict(self.spark.sql(f"DESCRIBE SCHEMA {self._namespace}").collect())
+        location = absolute(self.spark, unquote(described["Location"]))
+        if wanted and wanted != location:
+            raise InvalidSetting(f"the schema {self.schema} already lies in {location}")
+        return location
+
     def _versions(self, name: str) -> Versions:
-        return Versions(self.spark, f"{self.location}/{name}")
+        return Versions(self.spark, f"{self.location}/{self.stored_name(name)}")
 
     def _stored_folder(self, name: str) -> str:
         versions = self._versions(name)

@@ -66,7 +66,8 @@ class LiveVisibleClaims(MicroBatchJob):
         self._states.upsert(batch_id, batch.where("is_edit").select(*self._edit_columns))
         claims = batch.where(~F.col("is_edit")).select(*self._claim_columns)
         visible = RowFilter(self.hidden_in(batch_id)).visible(claims, "patient_id")
-        self._passed.append(batch_id, visible.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        passed = visible.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._passed.append(batch_id, passed)
 
     def hidden_in(self, batch_id: int) -> DataFrame:
         """The `patient_id`s that were hidden when a micro-batch's claims were filtered."""

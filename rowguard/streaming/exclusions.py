@@ -107,7 +107,8 @@ class ExtractMaintenance(MicroBatchJob):
         return {f"{self._bucket}={number}" for (number,) in numbers}
 
     def _buckets_in(self, folder: str) -> set[str]:
-        return {name for name in names_in(self.spark, folder) if name.startswith(f"{self._bucket}=")}
+        names = names_in(self.spark, folder)
+        return {name for name in names if name.startswith(f"{self._bucket}=")}
 
     def _read(self, folder: str, buckets: Collection[str] = ("",)) -> DataFrame:
         reader = self.spark.read.schema(self._claims.schema).option("basePath", folder)

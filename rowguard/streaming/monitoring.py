@@ -32,7 +32,8 @@ class HiddenRequestCounts(MicroBatchJob):
 
     def __init__(self, requests: DataFrame, crosswalk: DataFrame, folder: str):
         hourly = requests.withColumn("hour_start", slot_start("requested_at", timedelta(hours=1)))
-        super().__init__(hourly.select("request_id", *self._CELL, "user_email", "patient_id"), folder)
+        columns = ("request_id", *self._CELL, "user_email", "patient_id")
+        super().__init__(hourly.select(*columns), folder)
         self._crosswalk = crosswalk
         self._log = DailyLog(self.spark, f"{folder}/log", self._LOGGED, "hour_start")
         self._counts = UpsertTable(
@@ -179,7 +180,8 @@ class RequestsAfterExclusion(MicroBatchJob):
         return (
             lookup_join(asks.distinct(), spread, same_slot, "inner")
             .where(F.col("requested_at").between(start, end))
-            .select("change_id", "request_id", "user_email", "patient_id", seconds.alias("seconds_after"))
+            .withColumn("seconds_after", seconds)
+            .select("change_id", "request_id", "user_email", "patient_id", "seconds_after")
         )
 
     def result(self) -> DataFrame:

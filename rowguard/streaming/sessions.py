@@ -35,7 +35,8 @@ class UserSessions(MicroBatchJob):
         columns = ("request_id", "user_email", "patient_id", "requested_at")
         super().__init__(requests.where(is_filled("user_email")).select(*columns), folder)
         self._gap = gap
-        self._log = DailyLog(self.spark, f"{folder}/log", self.stream.schema.toDDL(), "requested_at")
+        logged = self.stream.schema.toDDL()
+        self._log = DailyLog(self.spark, f"{folder}/log", logged, "requested_at")
         self._sessions = UpsertTable(
             self.spark,
             f"{folder}/sessions",
@@ -97,9 +98,8 @@ class UserSessions(MicroBatchJob):
         logged = self._log.around(sessions, F.col("first_at"), F.col("last_at"))
         slots = F.sequence(slot_of("first_at", self._gap), slot_of("last_at", self._gap))
         own_slot = {"user_email": "user_email", "slot": slot_of("requested_at", self._gap)}
-        requests = lookup_join(
-            logged.unionByName(batch), sessions.withColumn("slot", F.explode(slots)), own_slot, "inner"
-        )
+        covered = sessions.withColumn("slot", F.explode(slots))
+        requests = lookup_join(logged.unionByName(batch), covered, own_slot, "inner")
         return (
             requests.distinct()
             .groupBy(*_SESSION)

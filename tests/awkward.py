@@ -97,8 +97,8 @@ def _files(random: Random) -> list:
 
 def _encounter(random: Random, number: int) -> list:
     people = _pick(random, PATIENTS + BLANKS, PATIENTS + BLANKS * 5, TEXTS)
-    vitals = [None, {"pulse": None, "temperature_c": 36.6}]
-    details = _pick(random, [_moment(random)] * 9 + [None], [None, [], ["B", None, "B"]], vitals, TEXTS)
+    codes, vitals = [None, [], ["B", None, "B"]], [None, {"pulse": None, "temperature_c": 36.6}]
+    details = _pick(random, [_moment(random)] * 9 + [None], codes, vitals, TEXTS)
     return [number, *people, *details]
 
 

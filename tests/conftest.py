@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rowguard import open_session
 from tests.awkward import write_awkward_tables
+from tests.practice import write_small_practice
 
 settings.register_profile(
     "spark",
@@ -54,3 +56,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), seed=1, empty=True)
+
+
+@pytest.fixture
+def schema_name() -> str:
+    return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def practice_csv_dir(tmp_path) -> str:
+    return write_small_practice(tmp_path / "csv")

@@ -61,6 +61,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def duckdb_rows(data_dir: str | Path, statement: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """The result has the statement's columns, and exactly its rows."""
     with duckdb_over(data_dir) as connection:
