@@ -18,7 +18,6 @@ from rowguard.jobs.verify import PROBE_PATIENT, seed_and_verify, verify_schema
 from rowguard.operators.tags import PROTECTED_TABLE, SUBJECT_COLUMN, Tag
 from rowguard.plans.registry import Plan, all_plans
 from rowguard.session import open_session
-from rowguard.sources.folders import write_folder
 
 Sections = dict[str, DataFrame]
 
@@ -62,7 +61,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Sections:
 def _run(spark: SparkSession, args: argparse.Namespace) -> Sections:
     options = {name: getattr(args, name) for name in _options_of(args.plan)}
     result = args.plan(spark, args.data_dir, **options)
-    return {"result": write_folder(result, args.save_to) if args.save_to else result}
+    if args.save_to:
+        result.write.parquet(args.save_to)
+        result = spark.read.parquet(args.save_to)
+    return {"result": result}
 
 
 def _options_of(plan: Plan) -> dict[str, object]:
@@ -77,7 +79,7 @@ def _add_plans(run: argparse.ArgumentParser, common: argparse.ArgumentParser) ->
         summary = doc.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=doc)
         command.add_argument("--data-dir", required=True, help="folder of <table>.parquet")
-        command.add_argument("--save-to", help="folder to store the whole result in, as Parquet")
+        command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
         for option, default in _options_of(plan).items():
             command.add_argument(
                 "--" + option.replace("_", "-"),

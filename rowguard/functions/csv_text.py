@@ -11,8 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote is special only at the start of a field; a carriage return only before a line feed.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNFINISHED = rf'\A(?:(?:{_QUOTED}"|[^",]*+),)*+{_QUOTED}\z'
 
 
 def csv_records(text: Column | str) -> Column:
@@ -25,6 +27,11 @@ def csv_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record stops in the middle of a quoted field."""
+    return line.rlike(_UNFINISHED)
+
+
 def unquoted(field: Column) -> Column:
     """The value that a field stands for."""
     inside = field.substr(F.lit(2), F.length(field) - 2)

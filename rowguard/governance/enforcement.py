@@ -58,9 +58,10 @@ class ProtectedTable:
     _filter: RowFilter
     subject_columns: tuple[str, ...]
 
-    def visible(self) -> DataFrame:
-        """The rows that the user may see."""
-        return self._filter.visible(self._rows, *self.subject_columns)
+    def visible(self, condition: Column | None = None) -> DataFrame:
+        """The rows that the user may see, or those of them that meet `condition`."""
+        rows = self._rows if condition is None else self._rows.where(condition)
+        return self._filter.visible(rows, *self.subject_columns)
 
     def counted(self, *columns: str) -> DataFrame:
         """The visible values of `columns`, each with the `_rows` that it stands for."""

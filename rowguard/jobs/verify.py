@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowguard.governance.enforcement import rows_counted
 from rowguard.jobs.seed import seed_from_csv
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
-from rowguard.operators.rows import labelled, rows_of_patients, union_all
+from rowguard.operators.rows import labelled, union_all
 from rowguard.sources.folders import write_folders
 
 # The patient from whom the placeholder staff id is barred, and who should vanish from the copies.
@@ -36,16 +36,13 @@ def verify_schema(
     user = settings.user(spark)
     names = [*(base.name for base in PROTECTED_COPIES.values()), *PROTECTED_COPIES]
     tables = settings.open_schema(spark).open_tables(names, user)
-    measures = (
-        rows_counted().alias("row_count"),
-        rows_counted(F.col("patient_id") == patient_id).alias("lookup_rows"),
-    )
+    is_probed = F.col("patient_id") == patient_id
+    measures = (rows_counted().alias("row_count"), rows_counted(is_probed).alias("lookup_rows"))
     counts = union_all(
         labelled(table.counted("patient_id").agg(*measures), table_name=name, principal=user)
         for name, table in tables.items()
     )
-    lookups = {name: rows_of_patients(tables[name].visible(), [patient_id]) for name in names}
-    return Verification(counts, lookups)
+    return Verification(counts, {name: table.visible(is_probed) for name, table in tables.items()})
 
 
 def seed_and_verify(

@@ -55,7 +55,7 @@ class Classifier:
                 weightCol="weight",
                 regParam=_PRIOR_PRECISION / total,
                 standardization=False,
-                tol=1e-5,
+                tol=1e-4,
             )
             model = regression.fit(_hashed(cells, list(categories)))
         return cls(features, model, (positives + 1) / (total + 2))

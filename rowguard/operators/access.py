@@ -16,7 +16,14 @@ from rowguard.errors import InvalidSetting, UnreadableFlags
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_flag, excludes
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import fits_broadcast, lookup_join, mark_matches, sized_keys
+from rowguard.operators.joins import (
+    Join,
+    fits_broadcast,
+    hot_key_join,
+    lookup_join,
+    mark_matches,
+    sized_keys,
+)
 from rowguard.operators.rows import counts_by
 
 PAIR = ("staff_email", "patient_id")
@@ -92,7 +99,8 @@ class RowFilter:
     """A set of hidden patients, looked up once and applied to any number of tables.
 
     A row is visible if none of its subject columns names one of them. While the set fits the
-    broadcast limit the filtered table is not shuffled; beyond it, a hot patient's rows are split.
+    broadcast limit the filtered table is not shuffled. Beyond it, the table's subjects are scanned
+    for hot patients, whose rows stay where they are, so narrow a table before filtering it.
     """
 
     def __init__(self, patients: DataFrame):
@@ -109,13 +117,13 @@ class RowFilter:
     def visible(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
         """The visible rows, unchanged and with their repeats. `rows` may be a stream."""
         for column in subject_columns:
-            rows = lookup_join(rows, self._patients, _subject_key(column), "left_anti")
+            rows = hot_key_join(rows, self._patients, _subject_key(column), "left_anti")
         return rows
 
-    def marked(self, rows: DataFrame, subject_column: str) -> DataFrame:
+    def marked(self, rows: DataFrame, subject_column: str, join: Join = hot_key_join) -> DataFrame:
         """All rows, with the never-null column `is_visible`."""
-        patients = self._patients.distinct()
-        matched = mark_matches(rows, patients, _subject_key(subject_column), "_is_hidden")
+        patients, subject = self._patients.distinct(), _subject_key(subject_column)
+        matched = mark_matches(rows, patients, subject, "_is_hidden", join)
         return matched.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
 
     def counted(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
@@ -123,9 +131,13 @@ class RowFilter:
 
         If they have to be shuffled, equal rows are merged first, so a hot patient is one row.
         """
-        if subject_columns and not fits_broadcast(self._patients):
-            return self.visible(counts_by(rows, rows.columns, "_rows"), *subject_columns)
-        return self.visible(rows.withColumn("_rows", F.lit(1)), *subject_columns)
+        if not subject_columns or fits_broadcast(self._patients):
+            counts = rows.withColumn("_rows", F.lit(1))
+        else:
+            counts = counts_by(rows, rows.columns, "_rows")
+        for column in subject_columns:
+            counts = lookup_join(counts, self._patients, _subject_key(column), "left_anti")
+        return counts
 
 
 def visible_rows(
@@ -160,7 +172,7 @@ def caseload_rows(
 ) -> DataFrame:
     """The crosswalk as an allow list: rows of patients `user` is linked to and not barred from."""
     allowed = links(rows_of_user(crosswalk, user)).where(~F.col("is_hidden"))
-    return lookup_join(rows, _patient_keys(allowed), _subject_key(subject_column), "left_semi")
+    return hot_key_join(rows, _patient_keys(allowed), _subject_key(subject_column), "left_semi")
 
 
 def visible_to_group(
@@ -173,5 +185,5 @@ def visible_to_group(
     """The rows that every direct member of `group` may see."""
     members = direct_users(group_members).where(F.col("group_name") == group).select("user_email")
     if members.where(F.col("user_email") == EVERYONE).isEmpty():
-        crosswalk = lookup_join(crosswalk, members, {"user_email": "staff_email"}, "left_semi")
+        crosswalk = hot_key_join(crosswalk, members, {"user_email": "staff_email"}, "left_semi")
     return RowFilter(_barred_patients(crosswalk)).visible(rows, subject_column)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import is_blank, is_filled
-from rowguard.operators.joins import lookup_join, mark_matches
+from rowguard.operators.joins import hot_key_join, mark_matches
 from rowguard.operators.rows import latest_per_key
 from rowguard.schemas import CLAIMS
 
@@ -30,8 +30,9 @@ def unidentified_records(records: DataFrame) -> DataFrame:
 def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The claims after the upsert, each with its `origin`: updated, inserted or kept."""
     ids = versions.select("claim_id")
-    kept = lookup_join(stored, ids, "claim_id", "left_anti")
-    replaced = lookup_join(stored.select("claim_id"), ids, "claim_id", "left_semi").distinct()
+    marked = mark_matches(stored, ids, "claim_id", "is_replaced", hot_key_join)
+    kept = marked.where(~F.col("is_replaced"))
+    replaced = marked.where("is_replaced").select("claim_id").distinct()
     delivered = mark_matches(versions, replaced, "claim_id", "is_known")
     origin = F.when(F.col("is_known"), "updated").otherwise("inserted")
     return kept.select(*CLAIMS.columns, F.lit("kept").alias("origin")).unionByName(
@@ -44,7 +45,7 @@ def drifted_claims(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
     content = F.struct(*CLAIMS.columns)
     current = versions.select("claim_id", content.alias("current"))
     counts = (
-        lookup_join(snapshot, current, "claim_id", "inner")
+        hot_key_join(snapshot, current, "claim_id", "inner")
         .groupBy("claim_id")
         .agg(
             F.count("*").alias("snapshot_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.times import epoch_micros
 from rowguard.functions.values import excludes
 from rowguard.operators.access import PAIR, exclusions
-from rowguard.operators.joins import lookup_join, mark_matches
+from rowguard.operators.joins import hot_key_join, mark_matches
 from rowguard.operators.rows import latest_per_key, union_all
 from rowguard.operators.timeline import with_running
 
@@ -55,7 +55,7 @@ def last_per_pair(edits: DataFrame) -> DataFrame:
 def apply_edits(crosswalk: DataFrame, changes: DataFrame) -> DataFrame:
     """The crosswalk after all edits; pairs without one keep all their rows."""
     last = last_per_pair(changes)
-    untouched = lookup_join(crosswalk, last.select(*PAIR), PAIR, "left_anti")
+    untouched = hot_key_join(crosswalk, last.select(*PAIR), PAIR, "left_anti")
     upserts = last.where(F.col("change_kind") != "delete")
     return union_all([untouched, upserts]).select(*crosswalk.columns)
 

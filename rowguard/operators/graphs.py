@@ -7,7 +7,7 @@ each pass is written to shared storage, so lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.joins import lookup_join
@@ -27,13 +27,15 @@ def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the first of itself and its neighbours in a pseudo-random order."""
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
-    return ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("component"))
+    """Map each node to the first of itself and its neighbours: by name for seed 0, else by hash."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    lower_end = F.least(ranked("source"), ranked("target")).alias("lower_end")
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end)
+    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,12 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its lowest
     neighbour, which shrinks each component by a constant factor, so the number of passes is
-    logarithmic. The order comes from a hash, so a retried task repeats its choices.
+    logarithmic. Each order serves for two passes, which is what it takes to collapse a star of any
+    size. The orders come from a hash, so a retried task repeats its choices.
     """
     edges = materialize(_without_loops(edges).distinct())
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges) // 2)))
         contracted = _renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])
         edges = materialize(_without_loops(contracted).distinct())
     components = merges.pop()

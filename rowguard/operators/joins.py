@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ from rowguard.functions.text import as_column
 from rowguard.sources.scratch import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
+Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
+
+# A key is hot if it has at least one in this many rows, so no more than this many keys are.
+_MOST_HOT_KEYS = 100
+
+
+def _key_columns(on: JoinKeys) -> dict[str, Column]:
+    if isinstance(on, Mapping):
+        return {name: as_column(value) for name, value in on.items()}
+    return {name: as_column(name) for name in ([on] if isinstance(on, str) else on)}
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
@@ -25,10 +35,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "le
     Joining on the hash of the key as well gives the join a partitioning of its own, which
     satisfies both.
     """
-    if not isinstance(on, Mapping):
-        on = {name: name for name in ([on] if isinstance(on, str) else on)}
+    on = _key_columns(on)
     aliases = {name: f"_lookup_key_{number}" for number, name in enumerate(on)}
-    row_keys = [as_column(value) for value in on.values()]
+    row_keys = list(on.values())
     lookup_keys = [F.col(alias) for alias in aliases.values()]
     matches = [ours == theirs for ours, theirs in zip(row_keys, lookup_keys)]
     typed_alike = [key.try_cast(lookup.schema[name].dataType) for key, name in zip(row_keys, on)]
@@ -36,9 +45,37 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "le
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def mark_matches(rows: DataFrame, keys: DataFrame, on: JoinKeys, name: str) -> DataFrame:
+def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+    """`lookup_join` for rows that may be exact copies, with a lookup of one row per key.
+
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So if
+    `rows` has to be shuffled, one pass over its keys finds the hot ones. Their rows are joined in
+    place to a broadcast of at most a hundred lookup rows, and only the others are shuffled.
+    """
+    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
+        return lookup_join(rows, lookup, on, how)
+    keys = _key_columns(on)
+    row_hash = F.xxhash64(*(key.try_cast(lookup.schema[n].dataType) for n, key in keys.items()))
+    hot_hashes = _hot_values(rows, row_hash)
+    if not hot_hashes:
+        return lookup_join(rows, lookup, on, how)
+    is_hot = row_hash.isin(hot_hashes)
+    hot_lookup = F.broadcast(lookup.where(F.xxhash64(*keys).isin(hot_hashes)))
+    cold = lookup_join(rows.where(~is_hot), lookup, on, how)
+    return cold.union(lookup_join(rows.where(is_hot), hot_lookup, on, how))
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    commonest = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS))
+    estimates, total = rows.agg(commonest, F.count("*")).first()
+    return [item for item, count in estimates if count * _MOST_HOT_KEYS >= total]
+
+
+def mark_matches(
+    rows: DataFrame, keys: DataFrame, on: JoinKeys, name: str, join: Join = lookup_join
+) -> DataFrame:
     """Add the never-null column `name`: whether the row's key is among the distinct `keys`."""
-    marked = lookup_join(rows, keys.withColumn(name, F.lit(True)), on)
+    marked = join(rows, keys.withColumn(name, F.lit(True)), on)
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
@@ -48,10 +85,7 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark broadcasts such a table by itself. No join in this library forces it to.
-    """
+    """Whether a table is known to be within the size up to which Spark broadcasts by itself."""
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

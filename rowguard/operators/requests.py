@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.access import PAIR, exclusions, links
-from rowguard.operators.joins import fits_broadcast, lookup_join, mark_matches
+from rowguard.operators.joins import fits_broadcast, hot_key_join, lookup_join, mark_matches
 
 # The crosswalk's key, and the columns of a request that hold it.
 REQUESTED_PAIR = {"staff_email": "user_email", "patient_id": "patient_id"}
@@ -18,15 +18,16 @@ def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_hidden_flag(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add `is_hidden`: whether the requested patient is hidden from the user who asked.
+    """Add `is_hidden` to requests as they were delivered: is the patient hidden from the user?
 
     Few requests, such as a micro-batch, pick their links from a large crosswalk as it is scanned,
     so that it is not shuffled.
     """
+    barred = exclusions(crosswalk)
     asked = requests.select("user_email", "patient_id").toDF(*PAIR)
-    if fits_broadcast(asked) and not fits_broadcast(exclusions(crosswalk)):
-        crosswalk = lookup_join(crosswalk, asked, PAIR, "left_semi")
-    return mark_matches(requests, exclusions(crosswalk), REQUESTED_PAIR, "is_hidden")
+    if fits_broadcast(asked) and not fits_broadcast(barred):
+        barred = exclusions(lookup_join(crosswalk, asked, PAIR, "left_semi"))
+    return mark_matches(requests, barred, REQUESTED_PAIR, "is_hidden", hot_key_join)
 
 
 def with_relation(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:

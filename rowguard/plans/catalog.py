@@ -5,20 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.operators.groups import nested_users
+from rowguard.operators.policies import apply_statements
 from rowguard.operators.tags import effective_tags
-from rowguard.plans.fragments import EFFECTIVE_TAGS, TAGGED_TABLES, filled, stripped, tag_value
+from rowguard.plans.fragments import (
+    EFFECTIVE_TAGS,
+    EXCLUSIONS,
+    TAGGED_TABLES,
+    filled,
+    stripped,
+    tag_value,
+)
+from rowguard.plans.policies import APPLY_POLICY_SQL
 from rowguard.reports import catalog as reports
 from rowguard.schemas import (
     ACCESS_REQUESTS,
     CATALOG_TABLES,
     CLAIMS,
+    CROSSWALK,
     DEMOGRAPHICS,
     ENCOUNTERS,
     GROUP_MEMBERS,
+    POLICY_CHANGES,
     ROW_POLICIES,
     TAG_ASSIGNMENTS,
 )
 from rowguard.sources.dataset import Dataset
+from rowguard.sources.scratch import materialize
 
 
 def policy_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +60,64 @@ POLICY_COVERAGE_AUDIT_SQL = f"""
 """
 
 
+def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before policy statements are run, the tables that they would expose, break or protect."""
+    data = Dataset(spark, data_dir)
+    policies, tags = data[ROW_POLICIES], effective_tags(data[TAG_ASSIGNMENTS])
+    changed = apply_statements(policies, data[POLICY_CHANGES], data[GROUP_MEMBERS]).policies
+    return reports.coverage_changes(data[CATALOG_TABLES], tags, policies, materialize(changed))
+
+
+POLICY_CHANGE_IMPACT_SQL = f"""
+    WITH changed AS (SELECT *, (target_name, policy_name) AS policy_id FROM ({APPLY_POLICY_SQL}))
+    SELECT table_name, a.status AS status_before, b.status AS status_after
+    FROM ({POLICY_COVERAGE_AUDIT_SQL}) a
+    JOIN ({POLICY_COVERAGE_AUDIT_SQL.replace('row_policies', 'changed')}) b USING (table_name)
+    WHERE a.status <> b.status
+"""
+
+
+def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the users that each group holds, directly or through member groups."""
+    return nested_users(Dataset(spark, data_dir)[GROUP_MEMBERS])
+
+
+NESTED_GROUP_MEMBERS_SQL = """
+    WITH RECURSIVE held(group_name, user_email, depth) USING KEY (group_name, user_email) AS (
+        SELECT DISTINCT group_name, member_name, 1 FROM group_members WHERE member_kind = 'user'
+        UNION ALL
+        SELECT DISTINCT m.group_name, h.user_email, h.depth + 1
+        FROM held h JOIN group_members m ON m.member_kind = 'group' AND m.member_name = h.group_name
+        WHERE NOT EXISTS (
+            SELECT 1 FROM recurring.held seen
+            WHERE seen.group_name = m.group_name AND seen.user_email = h.user_email)
+    )
+    SELECT * FROM held
+"""
+
+
+def grantee_reach_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each group that policies are granted to, the users whose exclusions it leaves idle."""
+    data = Dataset(spark, data_dir)
+    return reports.grantee_reach(data[ROW_POLICIES], data[GROUP_MEMBERS], data[CROSSWALK])
+
+
+GRANTEE_REACH_AUDIT_SQL = f"""
+    WITH members AS ({NESTED_GROUP_MEMBERS_SQL}),
+    barred AS (SELECT DISTINCT staff_email FROM {EXCLUSIONS} WHERE {filled('staff_email')}),
+    reached AS (
+        SELECT group_name AS grantee, min(depth) AS depth
+        FROM members JOIN barred ON user_email IN (staff_email, '*')
+        GROUP BY group_name, staff_email
+    )
+    SELECT grantee, policy_count, count(*) FILTER (depth = 1) AS filtered_users,
+           (SELECT count(*) FROM barred) - count(*) FILTER (depth = 1) AS unfiltered_users,
+           count(*) FILTER (depth > 1) AS nested_users
+    FROM (SELECT grantee, count(*) AS policy_count FROM row_policies GROUP BY grantee)
+    LEFT JOIN reached USING (grantee) GROUP BY grantee, policy_count
+"""
+
+
 def stale_tags_and_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags and policies that point at dropped tables, columns or groups."""
     data = Dataset(spark, data_dir)
@@ -113,22 +183,3 @@ UNTAGGED_COPY_LINEAGE_SQL = f"""
     )
     SELECT * FROM reached WHERE hops > 0
 """
-
-
-def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All the users that each group holds, directly or through member groups."""
-    return nested_users(Dataset(spark, data_dir)[GROUP_MEMBERS])
-
-
-NESTED_GROUP_MEMBERS_SQL = """
-    WITH RECURSIVE held(group_name, user_email, depth) USING KEY (group_name, user_email) AS (
-        SELECT DISTINCT group_name, member_name, 1 FROM group_members WHERE member_kind = 'user'
-        UNION ALL
-        SELECT DISTINCT m.group_name, h.user_email, h.depth + 1
-        FROM held h JOIN group_members m ON m.member_kind = 'group' AND m.member_name = h.group_name
-        WHERE NOT EXISTS (
-            SELECT 1 FROM recurring.held seen
-            WHERE seen.group_name = m.group_name AND seen.user_email = h.user_email)
-    )
-    SELECT * FROM held
-"""

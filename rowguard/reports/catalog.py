@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column, is_filled
+from rowguard.operators.access import exclusions
 from rowguard.operators.graphs import nearest_origins
+from rowguard.operators.groups import EVERYONE, nested_users
 from rowguard.operators.joins import lookup_join, mark_matches
 from rowguard.operators.policies import policy_targets
-from rowguard.operators.rows import counts_by, labelled, union_all
+from rowguard.operators.rows import counts_by, labelled, row_count, union_all
 from rowguard.operators.tags import (
     PROTECTED_TABLE,
     Tag,
@@ -58,6 +60,46 @@ def policy_coverage(
     return counts.where("is_in_catalog").drop("is_in_catalog").withColumn("status", status)
 
 
+def coverage_changes(
+    catalog: DataFrame, tags: DataFrame, policies: DataFrame, new_policies: DataFrame
+) -> DataFrame:
+    """The tables whose coverage status would change, with `status_before` and `status_after`."""
+    before, after = (
+        policy_coverage(catalog, tags, rows).select("table_name", F.col("status").alias(name))
+        for name, rows in (("status_before", policies), ("status_after", new_policies))
+    )
+    return before.join(after, "table_name").where("status_before <> status_after")
+
+
+def grantee_reach(policies: DataFrame, group_members: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """For each grantee, how many of the users who have exclusions its policies filter.
+
+    A policy filters only the direct members of its grantee. The exclusions of `unfiltered_users`
+    have no effect under it, and `nested_users` of those look covered because they belong to the
+    grantee through a member group.
+    """
+    barred = exclusions(crosswalk).where(is_filled("staff_email")).select("staff_email").distinct()
+    members = mark_matches(
+        nested_users(group_members), barred, {"staff_email": "user_email"}, "is_barred"
+    )
+    is_direct = F.col("depth") == 1
+    groups = members.groupBy(F.col("group_name").alias("grantee")).agg(
+        F.min(F.when(F.col("user_email") == EVERYONE, F.col("depth"))).alias("depth_of_everyone"),
+        F.count_if(F.col("is_barred") & is_direct).alias("direct"),
+        F.count_if("is_barred").alias("held"),
+    )
+    total, everyone = row_count(barred).scalar(), F.col("depth_of_everyone")
+    filtered = F.when(everyone == 1, total).otherwise(F.zeroifnull("direct"))
+    held = F.when(everyone.isNotNull(), total).otherwise(F.zeroifnull("held"))
+    granted = counts_by(policies, "grantee", "policy_count")
+    return granted.join(groups, "grantee", "left").select(
+        *granted.columns,
+        filtered.alias("filtered_users"),
+        (total - filtered).alias("unfiltered_users"),
+        (held - filtered).alias("nested_users"),
+    )
+
+
 def _stale_tags(assignments: DataFrame, catalog: DataFrame) -> DataFrame:
     column = ["table_name", "column_name"]
     marked = mark_matches(assignments, catalog.select("table_name"), "table_name", "has_table")

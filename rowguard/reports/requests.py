@@ -55,7 +55,8 @@ def decide_requests(
     requests: DataFrame, policies: DataFrame, group_members: DataFrame, crosswalk: DataFrame
 ) -> DataFrame:
     """The `decision` for each request: no_identity, unfiltered, hidden or shown."""
-    unique = unique_requests(requests, "user_email", "table_name", "patient_id")
+    flagged = with_hidden_flag(requests, crosswalk)
+    unique = unique_requests(flagged, "user_email", "table_name", "is_hidden")
     filtered = _filtered_readers(requests, policies, group_members)
     marked = mark_matches(unique, filtered, filtered.columns, "is_filtered")
     decision = (
@@ -64,7 +65,7 @@ def decide_requests(
         .when(F.col("is_hidden"), "hidden")
         .otherwise("shown")
     )
-    return with_hidden_flag(marked, crosswalk).select("request_id", decision.alias("decision"))
+    return marked.select("request_id", decision.alias("decision"))
 
 
 def exclusions_at_request_time(

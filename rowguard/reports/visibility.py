@@ -27,7 +27,7 @@ def claims_per_patient(claims: DataFrame) -> DataFrame:
 def table_visibility(rows: DataFrame, row_filter: RowFilter, subject_column: str) -> DataFrame:
     """One row: a table's total, visible and hidden rows under a filter, and its hidden patients."""
     subjects = rows.select(as_column(subject_column).alias("patient_id"))
-    patients = row_filter.marked(counts_by(subjects, "patient_id", "n"), "patient_id")
+    patients = row_filter.marked(counts_by(subjects, "patient_id", "n"), "patient_id", lookup_join)
     is_visible = F.col("is_visible")
     return patients.agg(
         F.sum("n").alias("total_rows"),

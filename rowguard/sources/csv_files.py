@@ -4,34 +4,124 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rowguard.errors import UnusableInput
+from rowguard.functions.csv_text import csv_fields, ends_inside_quotes, unquoted
+from rowguard.functions.text import quoted
+from rowguard.operators.joins import planned_bytes
 from rowguard.sources.folders import exists
+from rowguard.sources.scratch import materialize
 
+# Reading in pieces is several times the work, so it is kept for a file that would hold the job up:
+# one that is large in itself and is that many times a task's fair share of the input.
+_LARGE_FILE_BYTES = 2**30
+_COST_OF_PIECES = 8
 
-def _uses_crlf(spark: SparkSession, path: str) -> bool:
-    line = spark.read.text(path, lineSep="\n").first()
-    return line is not None and line.value.endswith("\r")
+_PIECE = ("file", "piece_start")
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, needed_columns: Sequence[str] = (), *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    needed_columns: Sequence[str] = (),
+    *,
+    multiline: bool = True,
+    large_file_bytes: int | None = None,
 ) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of such files with equal headers.
 
-    Every column is a string, nothing is trimmed and an empty field is ``''``. A file whose quoted
-    fields may span lines is read by a single task, so deliver large tables as many files, or pass
-    ``multiline=False`` to have each file split.
+    Every column is a string, nothing is trimmed and an empty field is ``''``.
+
+    Spark reads a file whose quoted fields may span lines in a single task. If one is larger than
+    `large_file_bytes`, by default if it would hold the job up, the lines are read in parallel and
+    put together again instead. Pass ``multiline=False`` where no field holds a line break.
     """
     if not exists(spark, path):
         raise UnusableInput(f"{path} does not exist")
+    lines = spark.read.text(path, lineSep="\n")
     reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
     # Left to detect CRLF by itself, Spark also turns it into LF inside quoted fields.
-    rows = reader.csv(path, lineSep="\r\n" if multiline and _uses_crlf(spark, path) else None)
-    if rows.isEmpty():
+    rows = reader.csv(path, lineSep="\r\n" if multiline and _uses_crlf(lines) else None)
+    if multiline and _has_file_over(lines, large_file_bytes):
+        rows = _read_in_pieces(lines, rows.columns)
+    elif rows.isEmpty():
         raise UnusableInput(f"{path} has no data rows")
     missing = [name for name in needed_columns if name not in rows.columns]
     if missing:
         raise UnusableInput(f"{path} lacks the columns {', '.join(missing)}")
     return rows.fillna("")
+
+
+def _uses_crlf(lines: DataFrame) -> bool:
+    line = lines.first()
+    return line is not None and line.value.endswith("\r")
+
+
+def _has_file_over(lines: DataFrame, size: int | None) -> bool:
+    total = planned_bytes(lines)
+    if size is None:
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        size = max(_LARGE_FILE_BYTES, _COST_OF_PIECES * total // tasks)
+    return total > size and not lines.where(F.col("_metadata.file_size") > size).isEmpty()
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Each line with the piece of its file that it starts in, its `order` there, and `turn`.
+
+    That is 1 for a line with an odd count of quotes, which turns into or out of a quoted field.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece_start"),
+        F.monotonically_increasing_id().alias("order"),
+        "value",
+        (quotes % 2).alias("turn"),
+    )
+
+
+def _turns_before_pieces(placed: DataFrame, columns: list[str]) -> DataFrame:
+    """A first pass, which checks each file and counts the turns `before` each of its pieces."""
+    names = F.transform(csv_fields(F.btrim("value", F.lit("\N{BYTE ORDER MARK}\r"))), unquoted)
+    may_be_header = (F.col("piece_start") == 0) & F.col("value").contains(columns[-1])
+    is_header = may_be_header & (names == F.lit(columns))
+    header_is_first = F.min(F.when(is_header, F.col("order"))) == F.min("order")
+    pieces = materialize(
+        placed.groupBy(*_PIECE).agg(F.sum("turn").alias("own"), header_is_first.alias("has_header"))
+    )
+    problem = F.when(F.count_if("has_header") == 0, "has another header").when(
+        F.sum("own") % 2 == 1, "has a quote that is never closed"
+    )
+    if faulty := pieces.groupBy("file").agg(problem.alias("problem")).dropna().first():
+        raise UnusableInput(f"{faulty.file} {faulty.problem}")
+    so_far = F.sum("own").over(Window.partitionBy("file").orderBy("piece_start"))
+    return pieces.select(*_PIECE, (so_far - F.col("own")).alias("before"))
+
+
+def _read_in_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The data records. The lines from a file's first turn through its second form one record,
+    those from the third through the fourth another, and so on; all others are records already."""
+    placed = _placed(lines)
+    in_piece = Window.partitionBy(*_PIECE).orderBy("order")
+    numbered = placed.join(_turns_before_pieces(placed, columns), list(_PIECE)).withColumns(
+        {
+            "turns": F.col("before") + F.sum("turn").over(in_piece),
+            "is_header": (F.col("piece_start") == 0) & (F.row_number().over(in_piece) == 1),
+        }
+    )
+    line, is_turn, is_open = F.col("value"), F.col("turn") == 1, F.col("turns") % 2 == 1
+    is_stray = is_turn & is_open & ~ends_inside_quotes(line)
+    complaint = F.concat("file", F.lit(" has a quote inside a plain field"))
+    body = numbered.where(F.when(is_stray, F.raise_error(complaint)).otherwise(~F.col("is_header")))
+    in_order = F.sort_array(F.collect_list(F.struct("piece_start", "order", "value")))
+    joined = (
+        body.where(is_turn | is_open)
+        .groupBy("file", F.shiftright(F.col("turns") + 1, 1))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    records = body.where(~is_turn & ~is_open).select("value").union(joined.select("value"))
+    ddl = ", ".join(f"{quoted(name)} string" for name in columns)
+    fields = F.from_csv(F.rtrim(line, F.lit("\r")), ddl, {"escape": '"'})
+    return records.where(~line.isin("", "\r")).select(F.inline(F.array(fields)))

@@ -99,9 +99,8 @@ class UserSessions(MicroBatchJob):
         slots = F.sequence(slot_of("first_at", self._gap), slot_of("last_at", self._gap))
         own_slot = {"user_email": "user_email", "slot": slot_of("requested_at", self._gap)}
         covered = sessions.withColumn("slot", F.explode(slots))
-        requests = lookup_join(logged.unionByName(batch), covered, own_slot, "inner")
         return (
-            requests.distinct()
+            lookup_join(logged.unionByName(batch).distinct(), covered, own_slot, "inner")
             .groupBy(*_SESSION)
             .agg(F.count("*").alias("requests"), F.count_distinct("patient_id").alias("patients"))
         )

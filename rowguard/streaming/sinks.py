@@ -106,8 +106,8 @@ class DailyLog:
         self._spark, self._folder, self._ddl, self._time = spark, folder, ddl, time
 
     def append(self, events: DataFrame) -> None:
-        dated = events.withColumn("day", F.col(self._time).cast("date")).hint("rebalance", "day")
-        dated.write.mode("append").partitionBy("day").parquet(self._folder)
+        dated = events.distinct().withColumn("day", F.col(self._time).cast("date"))
+        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._folder)
 
     def around(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
         """The logged events of every day from `first` through `last` of any of `rows`."""

@@ -43,9 +43,10 @@ def test_a_refusal_is_one_line_and_status_one(rowguard, practice_csv_dir, mistak
 
 
 def test_a_plan_takes_its_parameters_as_options(spark, rowguard, clinic_dir, tmp_path):
-    options = ("--data-dir", clinic_dir, "--rows", "3", "--save-to", str(tmp_path))
+    saved = str(tmp_path / "preview")
+    options = ("--data-dir", clinic_dir, "--rows", "3", "--save-to", saved)
     assert rowguard("run", "preview", *options)[0] == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert spark.read.parquet(saved).count() == 3
 
 
 def test_the_help_lists_the_plans(capsys):

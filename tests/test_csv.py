@@ -12,7 +12,7 @@ from rowguard.errors import UnusableInput
 from rowguard.schemas import CLAIM_FILES, CLAIMS
 from rowguard.sources.claim_files import claim_records, inspect_files
 from rowguard.sources.csv_files import read_csv_table
-from tests.support import bag, table_of
+from tests.support import bag, executed_plan, session_settings, table_of
 
 # Made-up pieces of text that are hard on a CSV reader.
 PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', " ", "\t", "#", "a", "é", "霧", "null"]
@@ -90,6 +90,42 @@ def test_files_survive_a_round_trip(spark, tmp_path, line_end, quoting):
     assert bag(read_csv_table(spark, str(path))) == bag(rows)
 
 
+@pytest.fixture
+def read_in_small_pieces(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        yield lambda path: read_csv_table(spark, str(path), large_file_bytes=1)
+
+
+@pytest.mark.parametrize(("line_end", "quoting"), DIALECTS)
+def test_large_files_are_cut_into_pieces_even_inside_fields(
+    read_in_small_pieces, tmp_path, line_end, quoting
+):
+    tables = [hard_rows(3, 3), [["spans", "many\n\npieces" * 200, ""], ["a", "b", "c"]]]
+    for number, rows in enumerate(tables):
+        text = as_csv([["a", "b", "c"], [], *rows], line_end, quoting)
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    read = read_in_small_pieces(tmp_path)
+    assert "FileScan csv" not in executed_plan(read)
+    assert bag(read) == bag(tables[0] + tables[1])
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [
+        ('a,b\n"1,2\n', "never closed"),
+        ('a,b\n5" pipe,1\n6" pipe,2\n', "quote inside a plain field"),
+        ("b,a\n1,2\n", "another header"),
+    ],
+)
+def test_pieces_are_not_put_together_by_guessing(
+    read_in_small_pieces, tmp_path, second_file, complaint
+):
+    (tmp_path / "1.csv").write_text("a,b\n" + "1,2\n" * 20)
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises(Exception, match=complaint):
+        read_in_small_pieces(tmp_path).collect()
+
+
 def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('a,b\r\n 1 ,"x, ""y"""\r\n,\r\n')

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowguard.operators.access import visible_rows
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import hot_key_join, lookup_join
 from rowguard.operators.rows import counts_by
 from rowguard.plans import models, reads, spending
 from rowguard.sources.scratch import materialize
-from tests.support import executed_plan, session_settings
+from tests.support import bag, column, executed_plan, session_settings, table_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -20,6 +20,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 SMALL_LIMITS = {
     BROADCAST_LIMIT: "20k",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
 }
@@ -53,15 +54,28 @@ def test_few_exclusions_in_a_large_crosswalk_spare_the_table_a_shuffle(
     assert "hashpartitioning" not in plan
 
 
-def test_many_exclusions_are_not_broadcast_and_the_hot_patient_is_split(
+def test_with_many_exclusions_no_task_gets_all_rows_of_the_hot_patient(
     spark, skewed_claims, large_crosswalk
 ):
-    with session_settings(spark, SMALL_LIMITS):
-        visible = visible_rows(skewed_claims, large_crosswalk, "many")
-        plan = executed_plan(visible)
-        assert visible.count() == 90_000 - sum(n % 3 != 0 for n in range(3, 30_000))
-    assert "Broadcast" not in plan
-    assert "SortMergeJoin(skew=true)" in plan
+    copies = skewed_claims.select("patient_id")
+    with session_settings(spark, {**SMALL_LIMITS, "spark.sql.adaptive.enabled": "false"}):
+        visible = visible_rows(copies, large_crosswalk, "many")
+        rows_per_task = column(visible.select(F.spark_partition_id().alias("task")), "task")
+        assert "SortMergeJoin" in executed_plan(visible)
+    assert rows_per_task.total() == 90_000 - sum(n % 3 != 0 for n in range(3, 30_000))
+    assert max(rows_per_task.values()) < 30_000 / 3
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_taking_hot_keys_aside_changes_no_row(spark, how):
+    hot = [("found", 1), ("absent", 1), (None, 1), ("found", None)] * 50
+    rows = table_of(spark, "a string, b int", [*hot, *(("found", n) for n in range(300))])
+    keys = [(None, 1), *(("found", n) for n in range(1, 100))]
+    lookup = table_of(spark, "a string, b bigint, c int", [(*key, 7) for key in keys])
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        joined = hot_key_join(rows, lookup, ["a", "b"], how)
+        assert "Union" in executed_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup, ["a", "b"], how))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
