@@ -12,11 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import RowguardError
+from rowguard.governance.sql import ACCESS_FUNCTION, register_access_function, without_schema
 from rowguard.jobs.seed import SEEDED_TABLES, seed_from_csv
 from rowguard.jobs.settings import JobSettings
 from rowguard.jobs.verify import PROBE_PATIENT, seed_and_verify, verify_schema
 from rowguard.operators.tags import PROTECTED_TABLE, SUBJECT_COLUMN, Tag
 from rowguard.plans.registry import Plan, all_plans
+from rowguard.schemas import CROSSWALK
 from rowguard.session import open_session
 
 Sections = dict[str, DataFrame]
@@ -54,8 +56,11 @@ def _seed_and_verify(spark: SparkSession, args: argparse.Namespace) -> Sections:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Sections:
-    schema = _settings(args).open_schema(spark)
-    return {"result": schema.sql(args.query, SEEDED_TABLES, args.identity)}
+    settings = _settings(args)
+    schema, user = settings.open_schema(spark), settings.user(spark)
+    register_access_function(schema.source.read(CROSSWALK.name), user)
+    query = without_schema(args.query, schema.source.schema, [ACCESS_FUNCTION])
+    return {"result": schema.sql(query, SEEDED_TABLES, user)}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Sections:

@@ -7,7 +7,6 @@ answer is collected, and it has at most one row per column of the tables being r
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column
 from rowguard.operators.access import RowFilter
-from rowguard.operators.policies import filtered_columns, tables_without_policy
+from rowguard.operators.policies import filtered_columns, granted_to, tables_without_policy
 from rowguard.operators.rows import union_all
 from rowguard.operators.tags import Tag, tagged_tables
 from rowguard.schemas import CATALOG_TABLES
@@ -100,29 +99,32 @@ class AccessRules:
     ) -> dict[str, ProtectedTable]:
         """Each of a schema's `tables` as `user` gets it."""
         row_filter = RowFilter.for_user(self.crosswalk, user, strict=strict)
-        columns = self._filtered_columns(schema, tables, user)
         protected = {}
-        for name, rows in tables.items():
-            subjects = columns[f"{schema}.{name}"]
-            if None in subjects:
+        for name, columns in self.subject_columns(schema, tables, user).items():
+            if columns is None:
                 log.warning("Refusing to read %s.%s: its policy is missing or broken", schema, name)
-                protected[name] = ProtectedTable(rows.limit(0), row_filter, ())
+                protected[name] = ProtectedTable(tables[name].limit(0), row_filter, ())
             else:
-                protected[name] = ProtectedTable(rows, row_filter, tuple(sorted(subjects)))
+                protected[name] = ProtectedTable(tables[name], row_filter, columns)
         return protected
 
-    def _filtered_columns(
-        self, schema: str, tables: Mapping[str, DataFrame], user: str
-    ) -> Mapping[str, list[str | None]]:
-        names = [f"{schema}.{name}" for name in tables]
+    def subject_columns(
+        self, schema: str, tables: Mapping[str, DataFrame], user: str | None
+    ) -> dict[str, tuple[str, ...] | None]:
+        """The columns that each table is filtered on, or None if it is closed.
+
+        Without a `user`, the policies of all grantees count.
+        """
+        names = {f"{schema}.{name}": name for name in tables}
         catalog = describe_tables(schema, tables)
         tags = self.tags.where(F.col("table_name").isin(*names))
         policies = self.policies.where(F.col("target_name").isin(schema, *names))
-        found = filtered_columns(catalog, tags, policies, self.group_members, user)
+        applying = policies if user is None else granted_to(policies, self.group_members, user)
+        found = filtered_columns(catalog, tags, applying)
         if self.withhold_tag is not None:
             tagged = catalog.join(tagged_tables(tags, self.withhold_tag), "table_name", "left_semi")
             found = union_all([found, tables_without_policy(tagged, policies)])
-        columns = defaultdict(list)
+        columns = {name: [] for name in tables}
         for table_name, subject_column in found.collect():
-            columns[table_name].append(subject_column)
-        return columns
+            columns[names[table_name]].append(subject_column)
+        return {name: None if None in c else tuple(sorted(c)) for name, c in columns.items()}

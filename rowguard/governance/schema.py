@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.governance.enforcement import AccessRules, ProtectedTable, describe_tables
-from rowguard.governance.sql import run_sql
+from rowguard.governance.sql import guard_condition, run_sql, store_access_function, without_schema
 from rowguard.operators.access import session_user
 from rowguard.operators.groups import EVERYONE
 from rowguard.operators.policies import (
@@ -121,24 +121,45 @@ class ProtectedSchema:
             rollout = literal_rows(self._spark, decided, plan.schema.toDDL())
             remaining = drop_policies(policies, self._policy_keys(targets, superseding))
             self._policies.write(apply_rollout(remaining, rollout, policy))
+        self.refresh_guards()
         return {table: decisions[self.full_name(table)] for table in tables}
 
     def drop_policy(self, policy_name: str, table: str | None = None) -> None:
-        """Drop a policy from a table, or without one from the schema; absence is no error."""
+        """Drop a policy from a table, or without one from the schema; absence is no error.
+
+        Dropping a table's last policy is a decision to open it, so it loses `withhold_tag` too.
+        """
         target = self.source.schema if table is None else self.full_name(table)
-        dropped = self._policy_keys([target], [policy_name])
-        self._policies.write(drop_policies(self.policies(), dropped))
+        policies, dropped = self.policies(), self._policy_keys([target], [policy_name])
+        if policies.join(dropped, list(POLICY_KEY)).isEmpty():
+            return
+        remaining = self._policies.write(drop_policies(policies, dropped))
+        if self._withhold_tag and remaining.where(F.col("target_name") == target).isEmpty():
+            on_table = (F.col("table_name") == target) & F.col("column_name").isNull()
+            self._tags.write(self.tags().where(~(on_table & self._withhold_tag.matches())))
+        self.refresh_guards()
+
+    def refresh_guards(self) -> None:
+        """Rebuild the catalog views of a warehouse's guarded tables from the stored rules.
+
+        Through them plain SQL is filtered for the identity of the session that runs it. A view
+        applies all of its table's policies, whatever their grantees.
+        """
+        if not isinstance(self.source, Warehouse):
+            return
+        if tables := self._unfiltered(sorted(filter(self.source.has_table, self.source.guarded))):
+            subjects = self._rules().subject_columns(self.source.schema, tables, user=None)
+            store_access_function(self.source)
+            for table, columns in subjects.items():
+                self.source.set_guard(table, guard_condition(self.source, columns))
 
     def open_tables(
         self, tables: Sequence[str], user: str | None = None, *, strict: bool = False
     ) -> dict[str, ProtectedTable]:
         """Tables as `user`, by default the session's identity, gets them at this moment."""
-        crosswalk = self.source.read(CROSSWALK.name)
-        rules = AccessRules(
-            self.tags(), self.policies(), self.group_members(), crosswalk, self._withhold_tag
-        )
         user = session_user(self._spark) if user is None else user
-        opened = rules.apply(self.source.schema, self._unfiltered(tables), user, strict=strict)
+        rows = self._unfiltered(tables)
+        opened = self._rules().apply(self.source.schema, rows, user, strict=strict)
         return {table: opened[self.source.stored_name(table)] for table in tables}
 
     def read(self, table: str, user: str | None = None, *, strict: bool = False) -> DataFrame:
@@ -146,9 +167,15 @@ class ProtectedSchema:
         return self.open_tables([table], user, strict=strict)[table].visible()
 
     def sql(self, query: str, tables: Sequence[str], user: str | None = None) -> DataFrame:
-        """Run a query in which the bare names of `tables` mean what `user` may see of them."""
-        opened = self.open_tables(tables, user)
-        return run_sql(self._spark, query, {name: opened[name].visible() for name in tables})
+        """Run a query in which the names of `tables` mean what `user` may see of them."""
+        visible = {name: table.visible() for name, table in self.open_tables(tables, user).items()}
+        return run_sql(self._spark, without_schema(query, self.source.schema, tables), visible)
+
+    def _rules(self) -> AccessRules:
+        crosswalk = self.source.read(CROSSWALK.name)
+        return AccessRules(
+            self.tags(), self.policies(), self.group_members(), crosswalk, self._withhold_tag
+        )
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return {self.source.stored_name(table): self.source.read(table) for table in tables}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,22 @@ _RULE = """(
     WHERE hidden.patient_id = pid AND hidden.patient_hash = hash(pid) {condition}
 ) IS NULL"""
 
+_STRING_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
+
 
 def as_query(text: str) -> str:
     """SQL in parentheses, where Spark's parser accepts a query and no other kind of statement."""
     return f"(\n{text.strip().removesuffix(';')}\n)"
 
 
+def without_schema(query: str, schema: str, tables: Iterable[str]) -> str:
+    """A query with ``schema.table`` and ``catalog.schema.table`` cut down to the table's name."""
+    names = "|".join(map(re.escape, tables))
+    qualifier = rf"(?:(?:\w+|`[^`]+`)\s*\.\s*)?`?{re.escape(schema)}`?\s*\.\s*"
+    pattern = rf"({_STRING_OR_COMMENT})|(?<![\w`]){qualifier}(?=`?(?:{names})\b)"
+    return re.sub(pattern, r"\1", query, flags=re.IGNORECASE | re.DOTALL)
+
+
 def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a query in which each name of `tables` stands for its DataFrame.
 
@@ -68,3 +79,11 @@ def store_access_function(warehouse: Warehouse, name: str = ACCESS_FUNCTION) ->
         f"CREATE OR REPLACE FUNCTION {warehouse.qualified(name)}"
         f"(pid STRING, reader STRING DEFAULT current_user()) RETURNS BOOLEAN RETURN {rule}"
     )
+
+
+def guard_condition(warehouse: Warehouse, subject_columns: Sequence[str] | None) -> str:
+    """SQL that keeps the rows the calling session may see; None closes the table."""
+    if subject_columns is None:
+        return "false"
+    function = warehouse.qualified(ACCESS_FUNCTION)
+    return " AND ".join(f"{function}({quoted(name)})" for name in subject_columns) or "true"

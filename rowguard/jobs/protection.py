@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.functions.text import quoted
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.operators.policies import Policy, apply_rollout, plan_rollout
 from rowguard.operators.rows import labelled, row_count, side_by_side, union_all
@@ -25,11 +26,14 @@ def protect_tagged(
 ) -> DataFrame:
     """Protect those of `tables` that carry `table_tag`.
 
+    Each becomes readable in this session as the view ``protected_<table>``, filtered for `user`.
     Returns each table's `status` (protected, refused or untagged), its subject column, and how many
     of its rows `user` then reads.
     """
     decisions = schema.protect(schema.tagged(tables, table_tag), policy)
     opened = schema.open_tables(tables, user)
+    for table in decisions:
+        opened[table].visible().createOrReplaceTempView(quoted(f"protected_{table}"))
 
     def describe(table: str) -> DataFrame:
         status, column = "untagged", None

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rowguard.concurrency import run_together
 from rowguard.errors import PolicyRefused
 from rowguard.governance.schema import ProtectedSchema
-from rowguard.governance.sql import store_access_function
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
 from rowguard.operators.access import bind_identity
 from rowguard.operators.policies import Policy
@@ -108,7 +107,8 @@ def seed_from_tables(
     """Store the three source tables and a tagged, protected copy of the charts and the claims.
 
     The copies are tagged before they hold rows, so they are withheld until their policy is stored.
-    `on_step` hears of each finished step: ``tags``, ``tables``, ``function`` and ``policies``.
+    Storing it also registers the function ``check_patient_access`` and the views that call it.
+    `on_step` hears of each finished step: ``tags``, ``tables`` and ``policies``.
     """
     user = settings.user(spark)
     schema = settings.open_schema(spark)
@@ -131,9 +131,6 @@ def seed_from_tables(
     run_together(spark, *(partial(warehouse.copy, base, copy) for copy, base in bases.items()))
     on_step("tables")
 
-    store_access_function(warehouse)
-    on_step("function")
-
     policy = Policy(settings.column_tag)
     outcomes = _protect_copies(schema, policy)
     on_step("policies")

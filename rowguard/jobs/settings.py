@@ -43,7 +43,7 @@ class JobSettings:
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The schema's unfiltered tables; the schema is created if it is absent."""
-        return Warehouse(spark, self.catalog, self.schema, self.location)
+        return Warehouse(spark, self.catalog, self.schema, self.location, PROTECTED_COPIES)
 
     def open_schema(self, spark: SparkSession) -> ProtectedSchema:
         """The schema behind its stored rules."""

@@ -154,17 +154,18 @@ def tables_without_policy(catalog: DataFrame, policies: DataFrame) -> DataFrame:
     return catalog.select("table_name")
 
 
-def filtered_columns(
-    catalog: DataFrame, tags: DataFrame, policies: DataFrame, group_members: DataFrame, user: str
-) -> DataFrame:
-    """The distinct pairs of `table_name` and a `subject_column` on which `user` is filtered.
+def granted_to(policies: DataFrame, group_members: DataFrame, user: str) -> DataFrame:
+    """The policies whose grantee directly holds `user` or everyone."""
+    groups = groups_of(group_members, user)
+    return lookup_join(policies, groups, {"group_name": "grantee"}, "left_semi")
+
+
+def filtered_columns(catalog: DataFrame, tags: DataFrame, policies: DataFrame) -> DataFrame:
+    """The distinct pairs of `table_name` and a `subject_column` that `policies` filter it on.
 
     A null `subject_column` stands for policies that match no column or several.
     """
-    granted = lookup_join(
-        policies, groups_of(group_members, user), {"group_name": "grantee"}, "left_semi"
-    )
-    wanted = normalised(granted).select("target_name", "tag_key", "tag_value")
+    wanted = normalised(policies).select("target_name", "tag_key", "tag_value")
     reaching = lookup_join(wanted, policy_targets(catalog), "target_name", "inner")
     matched = lookup_join(reaching, column_matchers(tags, catalog), MATCHER_KEY)
     return matched.select("table_name", "subject_column").distinct()

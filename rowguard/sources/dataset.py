@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowguard.errors import UnusableInput
 from rowguard.schemas import Table
+from rowguard.sources.folders import exists
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,17 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A whole table, unfiltered."""
+        self._require(name)
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, table: Table, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """A table's files as they arrive, under its declared schema."""
+        self._require(table.name)
         reader = self.spark.readStream.schema(table.ddl)
         # The braces make the path a pattern, which may match one file as well as a folder.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+    def _require(self, name: str) -> None:
+        if not exists(self.spark, self.path(name)):
+            raise UnusableInput(f"{self.path(name)} does not exist")

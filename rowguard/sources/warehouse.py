@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import InvalidSetting, UnusableInput
@@ -26,6 +28,9 @@ class Warehouse:
 
     Each table lies in a folder of its own name under the schema's `location`. A session without a
     lasting metastore finds the tables of earlier runs there and registers them again.
+
+    In the catalog, the name of a `guarded` table belongs to a filtering view, and its rows go by
+    ``<name>_unfiltered``. The methods here take the plain name and always mean all the rows.
     """
 
     def __init__(
@@ -34,11 +39,13 @@ class Warehouse:
         catalog: str,
         schema: str,
         location: str | None = None,
+        guarded: Iterable[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.catalog = require_name(catalog, "catalog")
         self.schema = self.stored_name(require_name(schema, "schema"))
+        self.guarded = frozenset(map(self.stored_name, guarded))
         self._format = file_format
         self._namespace = f"{quoted(self.catalog)}.{quoted(self.schema)}"
         self.location = self._create_schema(location and absolute(spark, location))
@@ -49,23 +56,28 @@ class Warehouse:
         return name.lower()
 
     def qualified(self, name: str) -> str:
-        """The three-part SQL name of a table or function in this schema."""
+        """The three-part SQL name of a table, view or function in this schema."""
         return f"{self._namespace}.{quoted(name)}"
 
     def has_table(self, name: str) -> bool:
-        """Whether the catalog knows the name."""
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """Whether the table exists; one that the catalog has forgotten is registered again."""
+        if self._is_registered(name):
+            return True
+        folder = self._stored_folder(name)
+        if folder is not None:
+            self.attach(name, folder)
+        return folder is not None
 
     def read(self, name: str) -> DataFrame:
         """A whole table as it is stored now, unfiltered."""
         if not self.has_table(name):
-            self.attach(name, self._stored_folder(name))
-        return self.spark.table(self.qualified(name))
+            raise UnusableInput(f"{self.catalog}.{self.schema} has no table {name}")
+        return self.spark.table(self._rows_of(name))
 
     def attach(self, name: str, path: str) -> None:
         """Give existing files a table name without copying them."""
         location = absolute(self.spark, path)
-        self.spark.catalog.createTable(self.qualified(name), location, self._format)
+        self.spark.catalog.createTable(self._rows_of(name), location, self._format)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and columns. Reads fail until the new rows are complete."""
@@ -73,7 +85,7 @@ class Warehouse:
         if not versions.numbers():
             require_replaceable(self.spark, versions.folder)
         writer = rows.write.format(self._format).mode("overwrite").option("path", versions.folder)
-        writer.saveAsTable(self.qualified(name))
+        writer.saveAsTable(self._rows_of(name))
 
     def copy(self, source: str, target: str) -> None:
         """Create or replace `target` as a snapshot that later changes to `source` do not reach."""
@@ -84,22 +96,38 @@ class Warehouse:
 
         The name moves to the new rows only when they are complete, so a stop loses nothing.
         """
-        table = self.qualified(name)
-        if self.has_table(name) and self.spark.table(table).dtypes != rows.dtypes:
+        table = self._rows_of(name)
+        if self._is_registered(name) and self.spark.table(table).dtypes != rows.dtypes:
             self.spark.sql(f"DROP TABLE {table}")
         folder = self._versions(name).next_path()
         rows.write.format(self._format).save(folder)
-        if self.has_table(name):
+        if self._is_registered(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
         else:
             self.attach(name, folder)
 
+    def set_guard(self, name: str, condition: str) -> None:
+        """Make the SQL name of a guarded table show the rows that meet a SQL `condition`."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+            f"AS SELECT * FROM {self._rows_of(name)} WHERE {condition}"
+        )
+
+    def _rows_of(self, name: str) -> str:
+        is_guarded = self.stored_name(name) in self.guarded
+        return self.qualified(f"{name}_unfiltered" if is_guarded else name)
+
+    def _is_registered(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._rows_of(name))
+
     def _create_schema(self, wanted: str | None) -> str:
         create = f"CREATE SCHEMA IF NOT EXISTS {self._namespace}"
-        if wanted:
-            self.spark.sql(f"{create} LOCATION :folder", args={"folder": wanted})
-        else:
-            self.spark.sql(create)
+        try:
+            self.spark.sql(f"{create} LOCATION :folder" if wanted else create, {"folder": wanted})
+        except AnalysisException as error:
+            if error.getCondition() != "REQUIRES_SINGLE_PART_NAMESPACE":
+                raise
+            raise InvalidSetting(f"there is no catalog {self.catalog}") from None
         described = dict(self.spark.sql(f"DESCRIBE SCHEMA {self._namespace}").collect())
         location = absolute(self.spark, unquote(described["Location"]))
         if wanted and wanted != location:
@@ -109,10 +137,8 @@ class Warehouse:
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{self.stored_name(name)}")
 
-    def _stored_folder(self, name: str) -> str:
+    def _stored_folder(self, name: str) -> str | None:
         versions = self._versions(name)
         if (latest := versions.latest()) is not None:
             return versions.path(latest)
-        if is_complete(self.spark, versions.folder):
-            return versions.folder
-        raise UnusableInput(f"{self.catalog}.{self.schema} has no table {name}")
+        return versions.folder if is_complete(self.spark, versions.folder) else None

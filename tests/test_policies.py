@@ -80,7 +80,7 @@ def test_an_ambiguous_tag_is_reported_and_gives_no_rows(data, visit_tags, caplog
     assert f"{matches} columns carry {tag.key}" in caplog.text
 
 
-def test_tagged_tables_are_protected_whatever_their_column_is_called(data, tmp_path):
+def test_tagged_tables_are_protected_whatever_their_column_is_called(spark, data, tmp_path):
     folder, tables = str(tmp_path / "rules"), [ENCOUNTERS.name, CLAIMS.name, CROSSWALK.name]
     schema = ProtectedSchema(data, folder, withhold_tag=PROTECTED_TABLE)
     schema.set_tags(
@@ -96,6 +96,8 @@ def test_tagged_tables_are_protected_whatever_their_column_is_called(data, tmp_p
         ("clinic.staff_patient_crosswalk", "untagged", None, 1, 1),
     ]
     assert bag(protect_tagged(schema, tables, "u")) == bag(expected)
+    views = (spark.table(f"protected_{table}") for table in tables[:2])
+    assert [view.count() for view in views] == [2, 0]
     reopened = ProtectedSchema(data, folder)
     assert column(reopened.policies(), "target_name") == {VISITS: 1}
     query = "SELECT count(*) FROM patient_encounters"

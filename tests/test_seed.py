@@ -65,6 +65,8 @@ def test_names_in_another_case_are_protected_too(spark, settings, practice_csv_d
     seed_from_csv(spark, settings, practice_csv_dir)
     shouted = replace(settings, schema=settings.schema.upper()).open_schema(spark)
     assert shouted.read(CLAIM_COPY.upper(), LOADER).count() == 87
+    query = f"SELECT * FROM spark_catalog.{settings.schema}.{CLAIM_COPY.upper()}"
+    assert shouted.sql(query, [CLAIM_COPY], LOADER).count() == 87
 
 
 def test_without_an_identity_the_session_user_is_bound_and_filtered(
@@ -76,6 +78,15 @@ def test_without_an_identity_the_session_user_is_bound_and_filtered(
     assert claims.where(f"{settings.schema}.check_patient_access(patient_id)").count() == 87
 
 
+def test_plain_sql_on_a_copy_follows_its_policy(spark, settings, practice_csv_dir):
+    schema = seed_from_csv(spark, replace(settings, identity=None), practice_csv_dir).schema
+    copy = f"`spark_catalog`.`{settings.schema}`.`{CLAIM_COPY}`"
+    assert spark.sql(f"SELECT count(*) FROM {copy}").first()[0] == 87
+    assert spark.sql(f"SELECT * FROM {copy} WHERE patient_id = 'P0007'").isEmpty()
+    schema.drop_policy(Policy().name, CLAIM_COPY)
+    assert spark.table(copy).count() == 100
+
+
 def test_an_edit_changes_the_next_read_and_no_protected_file(spark, settings, practice_csv_dir):
     schema = seed_from_csv(spark, settings, practice_csv_dir).schema
     files = schema.source.read(CLAIM_COPY).inputFiles()
@@ -91,13 +102,13 @@ def test_an_edit_changes_the_next_read_and_no_protected_file(spark, settings, pr
     assert schema.source.read(CLAIM_COPY).inputFiles() == files
 
 
-@pytest.mark.parametrize("step", ["tables", "function"])
 def test_a_stopped_load_exposes_nothing_and_is_finished_by_a_rerun(
-    spark, settings, practice_csv_dir, step
+    spark, settings, practice_csv_dir
 ):
     with pytest.raises(Stopped):
-        seed_from_csv(spark, settings, practice_csv_dir, on_step=stop_after(step))
+        seed_from_csv(spark, settings, practice_csv_dir, on_step=stop_after("tables"))
     assert settings.open_schema(spark).read(CLAIM_COPY, LOADER).isEmpty()
+    assert not spark.catalog.tableExists(f"{settings.schema}.{CLAIM_COPY}")
     states = seed_from_csv(spark, settings, practice_csv_dir).copy_states()
     counts = states.select("table_name", "stored_rows", "visible_rows", "tag_count", "policy_count")
     assert bag(counts) == bag([(CHART_COPY, 10, 9, 2, 1), (CLAIM_COPY, 100, 87, 2, 1)])

@@ -6,7 +6,7 @@ import pytest
 
 from rowguard import Dataset, SqlSandbox, Warehouse
 from rowguard.errors import StatementRefused
-from rowguard.governance.sql import run_sql, store_access_function
+from rowguard.governance.sql import run_sql, store_access_function, without_schema
 from rowguard.operators.access import visible_tables
 from rowguard.schemas import CLAIMS, CROSSWALK
 from tests.support import bag, deliver
@@ -45,6 +45,20 @@ def test_users_in_one_session_keep_their_own_view(spark, data):
     assert not spark.catalog.tableExists("claims")
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        ("FROM clinic.claims JOIN main . Clinic . CLAIMS", "FROM claims JOIN CLAIMS"),
+        ("FROM `main`.`clinic`.`claims`", "FROM `claims`"),
+        ("SELECT clinic.claims.payer", "SELECT claims.payer"),
+        ("-- it's\nFROM clinic.claims -- it's", "-- it's\nFROM claims -- it's"),
+        ("SELECT 'clinic.claims' FROM my_clinic.claims, clinic.claims_2", None),
+    ],
+)
+def test_only_the_schemas_own_tables_lose_their_qualifier(query, expected):
+    assert without_schema(query, "clinic", ["claims"]) == (expected or query)
+
+
 def test_a_lazy_filter_alone_leaks_through_errors(spark, data):
     with pytest.raises(Exception, match="C1"):
         run_sql(spark, ERROR_PROBE, seen_by(data, "u")).collect()

@@ -16,7 +16,7 @@ from rowguard.streaming.claims import ClaimUpserts, VisibleClaims
 from rowguard.streaming.exclusions import ExtractMaintenance
 from rowguard.streaming.sinks import DailyLog, UpsertTable
 from tests.awkward import READER, START, awkward_tables
-from tests.support import assert_matches_sql, bag, column, deliver, table_of
+from tests.support import assert_matches_sql, bag, column, deliver, executed_plan, table_of
 
 STREAMED_TABLES = {
     streams.stream_protected_claims: [CLAIMS],
@@ -139,6 +139,14 @@ def test_a_started_job_keeps_taking_in_files(spark, tmp_path):
         query.stop()
 
 
+def test_micro_batches_are_planned_adaptively_so_hot_keys_are_split(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, CLAIM_FILES, [(1, "f.csv", START, "claim_id\nC1")])
+    job, plans = ClaimUpserts(Dataset(spark, str(tmp_path)).stream(CLAIM_FILES), str(tmp_path)), []
+    monkeypatch.setattr(job, "update", lambda rows, _: plans.append(executed_plan(rows.distinct())))
+    job.catch_up()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_snapshots_keep_reads_short_and_history_readable(spark, tmp_path):
     ddl = "key int, version int"
     table = UpsertTable(spark, str(tmp_path), ddl, ["key"], ["version"], deltas_per_snapshot=2)
