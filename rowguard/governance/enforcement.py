@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column
-from rowguard.operators.access import RowFilter
+from rowguard.operators.access import RowFilter, tallied_rows
 from rowguard.operators.policies import filtered_columns, granted_to, tables_without_policy
 from rowguard.operators.rows import union_all
 from rowguard.operators.tags import Tag, tagged_tables
@@ -62,21 +62,15 @@ class ProtectedTable:
         rows = self._rows if condition is None else self._rows.where(condition)
         return self._filter.visible(rows, *self.subject_columns)
 
-    def counted(self, *columns: str) -> DataFrame:
-        """The visible values of `columns`, each with the `_rows` that it stands for."""
+    def tally(self, *columns: str) -> DataFrame:
+        """The visible values of a few narrow `columns`, to be counted with `tallied_rows`."""
         needed = dict.fromkeys((*columns, *self.subject_columns))
         narrow = self._rows.select(*map(as_column, needed))
-        return self._filter.counted(narrow, *self.subject_columns)
+        return self._filter.visible_tally(narrow, *self.subject_columns)
 
     def row_count(self, name: str = "row_count") -> DataFrame:
         """The number of visible rows, as a table of one row."""
-        return self.counted().agg(rows_counted().alias(name))
-
-
-def rows_counted(condition: Column | None = None) -> Column:
-    """Aggregate over `ProtectedTable.counted`: the number of rows, or of those with `condition`."""
-    rows = F.col("_rows") if condition is None else F.when(condition, F.col("_rows"))
-    return F.zeroifnull(F.sum(rows))
+        return self.tally().agg(tallied_rows().alias(name))
 
 
 @dataclass(frozen=True)

@@ -24,17 +24,15 @@ _LOCKED_SETTINGS = {
     "spark.sql.scripting.enabled": "false",
 }
 
-# Built-in functions that call arbitrary Java code, or that tell how the rows were laid out and so
-# how many are missing from each part.
 _BLOCKED_FUNCTIONS = (
-    "reflect",
-    "try_reflect",
-    "java_method",
-    "input_file_name",
-    "input_file_block_start",
-    "input_file_block_length",
-    "spark_partition_id",
-    "monotonically_increasing_id",
+    # These call any Java method.
+    *("reflect", "try_reflect", "java_method"),
+    # These can be told to read a schema from any file.
+    *("from_xml", "schema_of_xml", "from_avro", "to_avro", "schema_of_avro"),
+    *("from_protobuf", "to_protobuf"),
+    # These tell how the rows are laid out, and so how many are missing from each part.
+    *("input_file_name", "input_file_block_start", "input_file_block_length"),
+    *("spark_partition_id", "monotonically_increasing_id"),
 )
 
 _CATALOG_SETTING = "spark.sql.catalog."

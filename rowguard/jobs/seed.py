@@ -108,28 +108,29 @@ def seed_from_tables(
 
     The copies are tagged before they hold rows, so they are withheld until their policy is stored.
     Storing it also registers the function ``check_patient_access`` and the views that call it.
-    `on_step` hears of each finished step: ``tags``, ``tables`` and ``policies``.
+    `on_step` hears of each finished step: ``tables and tags``, ``copies`` and ``policies``.
     """
     user = settings.user(spark)
     schema = settings.open_schema(spark)
     warehouse = schema.source
-
-    schema.set_tags(
+    bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
+    tags = [
         (copy, column, tag)
         for copy, base in PROTECTED_COPIES.items()
         for column, tag in ((None, settings.table_tag), (base.subject_column, settings.column_tag))
-    )
-    on_step("tags")
+    ]
 
-    bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
     run_together(
         spark,
         partial(warehouse.publish, CROSSWALK.name, bind_identity(tables[CROSSWALK.name], user)),
         *(partial(warehouse.overwrite, base, tables[base]) for base in bases.values()),
+        partial(schema.set_tags, tags),
     )
+    on_step("tables and tags")
+
     # Only now, so that new rows are never read under the old crosswalk.
     run_together(spark, *(partial(warehouse.copy, base, copy) for copy, base in bases.items()))
-    on_step("tables")
+    on_step("copies")
 
     policy = Policy(settings.column_tag)
     outcomes = _protect_copies(schema, policy)

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.governance.enforcement import rows_counted
 from rowguard.jobs.seed import seed_from_csv
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
+from rowguard.operators.access import tallied_rows
 from rowguard.operators.rows import labelled, union_all
 from rowguard.sources.folders import write_folders
 
@@ -37,9 +37,9 @@ def verify_schema(
     names = [*(base.name for base in PROTECTED_COPIES.values()), *PROTECTED_COPIES]
     tables = settings.open_schema(spark).open_tables(names, user)
     is_probed = F.col("patient_id") == patient_id
-    measures = (rows_counted().alias("row_count"), rows_counted(is_probed).alias("lookup_rows"))
+    measures = (tallied_rows().alias("row_count"), tallied_rows(is_probed).alias("lookup_rows"))
     counts = union_all(
-        labelled(table.counted("patient_id").agg(*measures), table_name=name, principal=user)
+        labelled(table.tally("patient_id").agg(*measures), table_name=name, principal=user)
         for name, table in tables.items()
     )
     return Verification(counts, {name: table.visible(is_probed) for name, table in tables.items()})

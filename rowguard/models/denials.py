@@ -16,7 +16,7 @@ def score_denials(claims: DataFrame, training_year: int) -> DataFrame:
     """Learn from one year's decided claims and give the next year's a `denial_score`.
 
     Pass only the claims a user may see, and the model holds nothing about the others. The paid
-    amount is no feature, because it gives the outcome away.
+    amount is no feature, because it gives the outcome away. Copies of a claim are one example.
     """
     features = {
         "payer": folded("payer"),
@@ -27,6 +27,7 @@ def score_denials(claims: DataFrame, training_year: int) -> DataFrame:
     year = F.year(as_date("service_date"))
     decided = claims.where(F.col("claim_status").isin(*DECIDED_STATUSES))
     decided = decided.withColumn("is_denied", F.col("claim_status") == "denied")
-    classifier = Classifier.fit(decided.where(year == training_year), features, F.col("is_denied"))
+    examples = decided.where(year == training_year).drop("paid_amount").distinct()
+    classifier = Classifier.fit(examples, features, F.col("is_denied"))
     scored = classifier.score(decided.where(year == training_year + 1), "denial_score")
     return scored.select("claim_id", "patient_id", "is_denied", "denial_score")

@@ -18,27 +18,47 @@ from rowguard.sources.scratch import materialize
 
 _TIE_BREAKS = 2**30
 
+# Votes are whole numbers, which add up alike in any order, so a retried task decides as before.
+_FULL_VOTE = 1000
 
-def _plurality(votes: DataFrame, voter: str) -> DataFrame:
-    """The `team` with the greatest total `weight` for each voter; a hash settles ties."""
-    tallies = votes.groupBy(voter, "team").agg(F.sum("weight").alias("weight"))
+# A user has a full vote up to this many times the average caseload.
+_ORDINARY_CASELOADS = 2
+
+
+def _weighted_ties(caseloads: DataFrame) -> DataFrame:
+    """The links to shared patients, with the user's `say` and the patient's worth as `evidence`.
+
+    Say shrinks for a caseload far above the average, and evidence for a patient with many staff, so
+    neither an account that sees all charts nor a chart that all use merges the teams.
+    """
+    sizes = counts_by(caseloads, "staff_email", "patients")
+    ordinary = sizes.agg(F.avg("patients") * _ORDINARY_CASELOADS).scalar()
+    say = F.ceil(_FULL_VOTE * F.least(ordinary / F.col("patients"), F.lit(1))).alias("say")
+    voters = lookup_join(caseloads, sizes.select("staff_email", say), "staff_email")
+    totals = voters.groupBy("patient_id").agg(F.sum("say").alias("total"))
+    others = F.least(F.col("total") - F.col("say"), F.lit(_FULL_VOTE))
+    evidence = F.ceil(_FULL_VOTE * others / F.col("total")).alias("evidence")
+    ties = lookup_join(voters, totals, "patient_id").select(*PAIR, "say", evidence)
+    return ties.where(F.col("evidence") > 0)
+
+
+def _plurality(votes: DataFrame, node: str, weight: str) -> DataFrame:
+    """The `team` with the greatest total weight for each node; a hash settles ties."""
+    tallies = votes.groupBy(node, "team").agg(F.sum(weight).alias("weight"))
     winner = F.max_by("team", F.struct("weight", F.xxhash64("team")))
-    return tallies.groupBy(voter).agg(winner.alias("team"))
+    return tallies.groupBy(node).agg(winner.alias("team"))
 
 
 def find_teams(caseloads: DataFrame, passes: int = 2) -> DataFrame:
     """The `team` of every `staff_email` that shares a patient with someone.
 
-    Each patient takes the commonest team of their staff, then each user that of their patients. A
-    patient counts for less the more staff they have, so a chart that all use merges no teams.
+    Each patient takes the commonest team of their staff, then each user that of their patients.
     """
-    shared = counts_by(caseloads, "patient_id", "staff").where(F.col("staff") > 1)
-    weights = shared.select("patient_id", F.ceil(1e6 / F.col("staff")).alias("weight"))
-    ties = materialize(lookup_join(caseloads, weights, "patient_id", "inner"))
+    ties = materialize(_weighted_ties(caseloads))
     votes = ties.withColumn("team", F.col("staff_email"))
     for _ in range(passes):
-        patients = _plurality(votes, "patient_id")
-        teams = _plurality(lookup_join(ties, patients, "patient_id"), "staff_email")
+        patients = _plurality(votes, "patient_id", "say")
+        teams = _plurality(lookup_join(ties, patients, "patient_id"), "staff_email", "evidence")
         votes = lookup_join(ties, teams, "staff_email")
     return teams
 

@@ -16,19 +16,17 @@ from rowguard.errors import InvalidSetting, UnreadableFlags
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_flag, excludes
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import (
-    Join,
-    fits_broadcast,
-    hot_key_join,
-    lookup_join,
-    mark_matches,
-    sized_keys,
-)
+from rowguard.operators.joins import fits_broadcast, hot_key_join, lookup_join, mark_matches
 from rowguard.operators.rows import counts_by
+from rowguard.sources.scratch import materialize
 
 PAIR = ("staff_email", "patient_id")
+
+# The staff id whose links belong to whoever loads the tables.
 PLACEHOLDER_STAFF_ID = "S003"
 
+_TALLY = "_rows"
+
 
 def require_user(user: str | None) -> str:
     """Refuse a blank identity, which has no exclusions of its own and would see everything."""
@@ -92,7 +90,14 @@ def _subject_key(column: str) -> dict[str, Column]:
 
 
 def _patient_keys(patients: DataFrame) -> DataFrame:
-    return sized_keys(patients.select(F.col("patient_id").cast("string")))
+    """Ids for a semi or anti join, in a form from which the planner can tell their true size.
+
+    It takes one user's slice of the crosswalk to be as large as the whole, and adaptive execution
+    corrects that only after the other side has been shuffled. Written out first, the ids are
+    broadcast if they prove small enough, and shuffled if not.
+    """
+    ids = patients.select(F.col("patient_id").cast("string"))
+    return ids if fits_broadcast(ids) else materialize(ids.distinct())
 
 
 class RowFilter:
@@ -120,24 +125,35 @@ class RowFilter:
             rows = hot_key_join(rows, self._patients, _subject_key(column), "left_anti")
         return rows
 
-    def marked(self, rows: DataFrame, subject_column: str, join: Join = hot_key_join) -> DataFrame:
+    def marked(self, rows: DataFrame, subject_column: str) -> DataFrame:
         """All rows, with the never-null column `is_visible`."""
         patients, subject = self._patients.distinct(), _subject_key(subject_column)
-        matched = mark_matches(rows, patients, subject, "_is_hidden", join)
+        matched = mark_matches(rows, patients, subject, "_is_hidden", hot_key_join)
         return matched.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
 
-    def counted(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
-        """The visible ones of a few narrow columns, each with the `_rows` that it stands for.
-
-        If they have to be shuffled, equal rows are merged first, so a hot patient is one row.
-        """
-        if not subject_columns or fits_broadcast(self._patients):
-            counts = rows.withColumn("_rows", F.lit(1))
-        else:
-            counts = counts_by(rows, rows.columns, "_rows")
+    def visible_tally(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
+        """The visible rows of a narrow table, in a form that is only fit for `tallied_rows`."""
+        tally = self._tally(rows) if subject_columns else rows.withColumn(_TALLY, F.lit(1))
         for column in subject_columns:
-            counts = lookup_join(counts, self._patients, _subject_key(column), "left_anti")
-        return counts
+            tally = lookup_join(tally, self._patients, _subject_key(column), "left_anti")
+        return tally
+
+    def hidden_tally(self, rows: DataFrame, subject_column: str) -> DataFrame:
+        """The hidden rows of a narrow table, in the same form."""
+        subject = _subject_key(subject_column)
+        return lookup_join(self._tally(rows), self._patients, subject, "left_semi")
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        """If the rows have to be shuffled, equal ones are merged first; a hot patient is one."""
+        if fits_broadcast(self._patients):
+            return rows.withColumn(_TALLY, F.lit(1))
+        return counts_by(rows, rows.columns, _TALLY)
+
+
+def tallied_rows(condition: Column | None = None) -> Column:
+    """Aggregate over a tally: the number of rows, or of those that meet `condition`."""
+    rows = F.col(_TALLY) if condition is None else F.when(condition, F.col(_TALLY))
+    return F.zeroifnull(F.sum(rows))
 
 
 def visible_rows(

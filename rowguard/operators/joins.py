@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column
-from rowguard.sources.scratch import materialize
+from rowguard.session import shuffle_partitions
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
@@ -71,6 +71,15 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     return [item for item, count in estimates if count * _MOST_HOT_KEYS >= total]
 
 
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose result is far larger than its inputs; salt hot keys before calling it.
+
+    Adaptive execution sizes tasks by their input, and would give all the work to a few of them.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
+
+
 def mark_matches(
     rows: DataFrame, keys: DataFrame, on: JoinKeys, name: str, join: Join = lookup_join
 ) -> DataFrame:
@@ -87,13 +96,3 @@ def planned_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is known to be within the size up to which Spark broadcasts by itself."""
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def sized_keys(keys: DataFrame) -> DataFrame:
-    """Keys for a semi or anti join, in a form from which the planner can tell their true size.
-
-    It takes one user's slice of the crosswalk to be as large as the whole, and adaptive execution
-    corrects that only after the other side has been shuffled. Written out first, the keys are
-    broadcast if they prove small enough, and shuffled if not.
-    """
-    return keys if fits_broadcast(keys) else materialize(keys.distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import lookup_join, multiplying_join
 from rowguard.operators.rows import counts_by
 from rowguard.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
         "owner", *shape, F.pmod(F.xxhash64("owner"), "shards").alias("shard")
     )
     own_shard = ["item", "size_a", "remaining_a", "shard"]
-    pairs = lookup_join(halves, _suffixed(dealt, "_a"), own_shard, "inner")
+    pairs = multiplying_join(halves, _suffixed(dealt, "_a"), own_shard)
     is_ordered = (F.col("size_a") < F.col("size_b")) | (F.col("owner_a") < F.col("owner_b"))
     return pairs.where(is_ordered).select("owner_a", "owner_b", "size_a", "size_b").distinct()
 

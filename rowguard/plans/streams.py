@@ -5,6 +5,8 @@ Calling one again with the same `output_dir` resumes from its checkpoint and rea
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.plans.defaults import READER, output_folder
@@ -47,8 +49,9 @@ def stream_filter_live_edits(
 ) -> DataFrame:
     """Filter arriving claims by the crosswalk as the edits received so far have left it."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    claims, changes = data.stream(CLAIMS), data.stream(CROSSWALK_CHANGES)
-    return LiveVisibleClaims(claims, changes, data[CROSSWALK], user, folder).catch_up()
+    # However many edits are waiting, all of them come before the next claim.
+    changes = data.stream(CROSSWALK_CHANGES, bytes_per_batch=sys.maxsize)
+    return LiveVisibleClaims(data.stream(CLAIMS), changes, data[CROSSWALK], user, folder).catch_up()
 
 
 def stream_claim_file_upserts(

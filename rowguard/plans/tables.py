@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.concurrency import run_together
-from rowguard.governance.enforcement import rows_counted
 from rowguard.jobs.crosswalk import edit_stored_crosswalk
 from rowguard.jobs.seed import seed_from_tables
 from rowguard.jobs.verify import verify_schema
+from rowguard.operators.access import tallied_rows
 from rowguard.operators.rows import labelled, union_all
 from rowguard.operators.tags import SUBJECT_COLUMN
 from rowguard.plans.defaults import LOADER, READER, own_schema
@@ -133,9 +133,9 @@ def live_crosswalk_read(
 
     def count_visible(phase: str) -> DataFrame:
         claims = schema.open_tables([CLAIMS.name], user)[CLAIMS.name]
-        return claims.counted("patient_id").agg(
+        return claims.tally("patient_id").agg(
             F.lit(phase).alias("phase"),
-            rows_counted().alias("visible_rows"),
+            tallied_rows().alias("visible_rows"),
             F.count_distinct("patient_id").alias("visible_patients"),
         )
 

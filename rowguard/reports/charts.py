@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from rowguard.functions.text import is_filled
 from rowguard.operators.access import PAIR, exclusions
 from rowguard.operators.graphs import clusters_by_shared_value
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import lookup_join, multiplying_join
 from rowguard.reports.visibility import claims_per_patient
 
 # Two charts belong to one person if they agree, without blanks, in all columns of one of these.
 IDENTIFYING_COLUMNS = (("insurance_member_id",), ("first_name", "last_name", "date_of_birth"))
 
-_CHARTS_PER_SHARD = 1000
-
 
 def persons(demographics: DataFrame) -> DataFrame:
     """Each `patient_id` with its person's smallest id, `person_id`, and number of charts."""
@@ -32,7 +30,7 @@ def exclusion_gaps(demographics: DataFrame, crosswalk: DataFrame, claims: DataFr
     A user's exclusions are reduced to one row per person before they meet that person's charts,
     and a person with very many charts is spread over several join keys.
     """
-    shards = F.ceil(F.col("chart_count") / _CHARTS_PER_SHARD)
+    shards = F.floor(F.sqrt("chart_count"))
     charts = persons(demographics).where(F.col("chart_count") > 1)
     barred = exclusions(crosswalk.where(is_filled("staff_email")))
     barred_persons = (
@@ -44,7 +42,7 @@ def exclusion_gaps(demographics: DataFrame, crosswalk: DataFrame, claims: DataFr
     sharded = charts.select(
         "patient_id", "person_id", F.pmod(F.xxhash64("patient_id"), shards).alias("shard")
     )
-    related = lookup_join(barred_persons, sharded, ["person_id", "shard"], "inner")
+    related = multiplying_join(barred_persons, sharded, ["person_id", "shard"])
     gaps = lookup_join(related, barred, PAIR, "left_anti")
     return lookup_join(gaps, claims_per_patient(claims), "patient_id").select(
         *PAIR, "hidden_patient_id", F.zeroifnull("claim_rows").alias("exposed_claims")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_amount, money_total
-from rowguard.operators.access import RowFilter, exclusions, links, unreadable_links
+from rowguard.operators.access import RowFilter, exclusions, links, tallied_rows, unreadable_links
 from rowguard.operators.edits import flipped_pairs
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import lookup_join
-from rowguard.operators.rows import counts_by, row_count, union_all
+from rowguard.operators.joins import lookup_join, multiplying_join
+from rowguard.operators.rows import counts_by, row_count, side_by_side, union_all
 from rowguard.operators.sketches import set_fingerprint
+from rowguard.session import shuffle_partitions
 
 
 def claims_per_patient(claims: DataFrame) -> DataFrame:
@@ -27,14 +28,12 @@ def claims_per_patient(claims: DataFrame) -> DataFrame:
 def table_visibility(rows: DataFrame, row_filter: RowFilter, subject_column: str) -> DataFrame:
     """One row: a table's total, visible and hidden rows under a filter, and its hidden patients."""
     subjects = rows.select(as_column(subject_column).alias("patient_id"))
-    patients = row_filter.marked(counts_by(subjects, "patient_id", "n"), "patient_id", lookup_join)
-    is_visible = F.col("is_visible")
-    return patients.agg(
-        F.sum("n").alias("total_rows"),
-        F.sum(F.when(is_visible, F.col("n"))).alias("visible_rows"),
-        F.sum(F.when(~is_visible, F.col("n"))).alias("hidden_rows"),
-        F.count_if(~is_visible).alias("hidden_patients"),
-    ).fillna(0)
+    hidden = row_filter.hidden_tally(subjects, "patient_id").agg(
+        tallied_rows().alias("hidden_rows"), F.count_distinct("patient_id").alias("hidden_patients")
+    )
+    visible_rows = (F.col("total_rows") - F.col("hidden_rows")).alias("visible_rows")
+    counts = side_by_side(row_count(rows, "total_rows"), hidden)
+    return counts.select("total_rows", visible_rows, *hidden.columns)
 
 
 def visibility_per_user(
@@ -155,11 +154,11 @@ def payer_totals_per_user(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     per_payer = amounts.groupBy("payer").agg(*measures)
 
     identified = crosswalk.where(is_filled("staff_email"))
-    shards = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(claims.sparkSession)
     sharded = per_payer.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    own_shard = {"shard": F.pmod(F.hash("staff_email"), F.lit(shards))}
-    users = identified.select("staff_email").distinct()
-    everything = lookup_join(users, sharded, own_shard, "inner")
+    own_shard = F.pmod(F.hash("staff_email"), F.lit(shards))
+    users = identified.select("staff_email").distinct().withColumn("shard", own_shard)
+    everything = multiplying_join(users, sharded, ["shard"])
 
     hidden = lookup_join(exclusions(identified), per_patient, "patient_id", "inner")
     taken_away = hidden.withColumns({"claim_rows": -F.col("claim_rows"), "paid": -F.col("paid")})

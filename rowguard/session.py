@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Otherwise plain SQL keeps to the crosswalk it first saw, whatever other sessions publish.
+    "spark.sql.metadataCacheTTLSeconds": "1",
     # Query plans name users and patients, so they are not published on a web page.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,3 +29,8 @@ def open_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large job."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

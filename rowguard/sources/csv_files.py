@@ -11,6 +11,7 @@ from rowguard.errors import UnusableInput
 from rowguard.functions.csv_text import csv_fields, ends_inside_quotes, unquoted
 from rowguard.functions.text import quoted
 from rowguard.operators.joins import planned_bytes
+from rowguard.session import shuffle_partitions
 from rowguard.sources.folders import exists
 from rowguard.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def _uses_crlf(lines: DataFrame) -> bool:
 def _has_file_over(lines: DataFrame, size: int | None) -> bool:
     total = planned_bytes(lines)
     if size is None:
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(lines.sparkSession)
         size = max(_LARGE_FILE_BYTES, _COST_OF_PIECES * total // tasks)
     return total > size and not lines.where(F.col("_metadata.file_size") > size).isEmpty()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rowguard.concurrency import run_together
 from rowguard.errors import InvalidSetting
@@ -43,6 +43,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark `is_complete` looks for, even where that is switched off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that holds anything but the output of a finished or interrupted write."""
     if is_complete(spark, folder):
@@ -68,7 +73,7 @@ def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
         require_replaceable(spark, folder)
         if _reads_from(rows, folder):
             raise InvalidSetting(f"{folder} holds input of the job that would replace it")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = marking_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*map(as_column, rows.columns))
 

@@ -38,6 +38,10 @@ class Versions:
         candidates = (number for number in reversed(self.numbers()) if number <= up_to)
         return next(filter(self.is_complete, candidates), None)
 
+    def latest_path(self) -> str | None:
+        latest = self.latest()
+        return None if latest is None else self.path(latest)
+
     def next_path(self) -> str:
         return self.path(max(self.numbers(), default=-1) + 1)
 
@@ -55,10 +59,9 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the returned DataFrame."""
-        latest = self._versions.latest()
-        if latest is None:
-            return no_rows(self._spark, self._ddl)
-        return self._spark.read.schema(self._ddl).parquet(self._versions.path(latest))
+        if folder := self._versions.latest_path():
+            return self._spark.read.schema(self._ddl).parquet(folder)
+        return no_rows(self._spark, self._ddl)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from `read()`, the current rows, and return them."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import InvalidSetting, UnusableInput
 from rowguard.functions.text import quoted
-from rowguard.sources.folders import absolute, is_complete, require_replaceable
+from rowguard.sources.folders import absolute, is_complete, marking_writer, require_replaceable
 from rowguard.sources.versioned import Versions
 
 SESSION_CATALOG = "spark_catalog"
@@ -69,9 +69,12 @@ class Warehouse:
         return folder is not None
 
     def read(self, name: str) -> DataFrame:
-        """A whole table as it is stored now, unfiltered."""
+        """A whole table, unfiltered, as it is stored now even if another process wrote it."""
         if not self.has_table(name):
             raise UnusableInput(f"{self.catalog}.{self.schema} has no table {name}")
+        if published := self._versions(name).latest_path():
+            return self.spark.read.load(published, self._format)
+        self.spark.catalog.refreshTable(self._rows_of(name))
         return self.spark.table(self._rows_of(name))
 
     def attach(self, name: str, path: str) -> None:
@@ -84,8 +87,8 @@ class Warehouse:
         versions = self._versions(name)
         if not versions.numbers():
             require_replaceable(self.spark, versions.folder)
-        writer = rows.write.format(self._format).mode("overwrite").option("path", versions.folder)
-        writer.saveAsTable(self._rows_of(name))
+        writer = marking_writer(rows).option("path", versions.folder)
+        writer.saveAsTable(self._rows_of(name), self._format, "overwrite")
 
     def copy(self, source: str, target: str) -> None:
         """Create or replace `target` as a snapshot that later changes to `source` do not reach."""
@@ -100,7 +103,7 @@ class Warehouse:
         if self._is_registered(name) and self.spark.table(table).dtypes != rows.dtypes:
             self.spark.sql(f"DROP TABLE {table}")
         folder = self._versions(name).next_path()
-        rows.write.format(self._format).save(folder)
+        marking_writer(rows).save(folder, self._format)
         if self._is_registered(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
         else:
@@ -139,6 +142,5 @@ class Warehouse:
 
     def _stored_folder(self, name: str) -> str | None:
         versions = self._versions(name)
-        if (latest := versions.latest()) is not None:
-            return versions.path(latest)
-        return versions.folder if is_complete(self.spark, versions.folder) else None
+        plain = versions.folder if is_complete(self.spark, versions.folder) else None
+        return versions.latest_path() or plain

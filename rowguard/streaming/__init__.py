@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 In an audit a late row counts however late it is, so no job may set a watermark, and without one
-Spark's state store would grow forever. The jobs keep their history in Parquet instead, and each
-micro-batch reads only the days, users or patients that it touches.
+Spark's state store would grow forever. The jobs keep their history in Parquet instead. Each
+micro-batch goes back only to the days or patients that it touches, and writes only what changed.
 """

@@ -43,6 +43,7 @@ class UserSessions(MicroBatchJob):
             _SESSIONS,
             keys=["user_email", "first_at"],
             order=["is_absorbed", "requests"],
+            clustered_by="last_at",
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +81,8 @@ class UserSessions(MicroBatchJob):
         horizons = batch.groupBy("user_email").agg(earliest.alias("horizon"))
 
         def narrow(sessions: DataFrame) -> DataFrame:
-            of_users = lookup_join(sessions, horizons, "user_email", "inner")
+            recent = sessions.where(F.col("last_at") >= batch.agg(earliest).scalar())
+            of_users = lookup_join(recent, horizons, "user_email", "inner")
             return of_users.where(F.col("last_at") >= F.col("horizon")).drop("horizon")
 
         return self._sessions.read(batch_id, narrow).where(~F.col("is_absorbed")).select(*_SESSION)

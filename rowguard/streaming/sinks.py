@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,42 +34,41 @@ class AppendTable:
         return _scan(self._spark, list(map(self._batches.path, complete)), self._ddl)
 
 
+@dataclass(frozen=True)
 class UpsertTable:
     """One row per key: of all rows upserted for it, the last by the `order` columns.
 
     A micro-batch writes only its own rows, and reads merge them into the latest snapshot. After
-    `deltas_per_snapshot` micro-batches a new snapshot is written, which keeps reads short.
+    `deltas_per_snapshot` micro-batches a new snapshot is written, which keeps reads short. Its
+    files each hold one range of `clustered_by`, so that a condition on it skips most of them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        ddl: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        deltas_per_snapshot: int = 100,
-    ):
-        self._spark, self._ddl, self._keys, self._order = spark, ddl, keys, order
-        self._deltas_per_snapshot = deltas_per_snapshot
-        # Version n is the table after n micro-batches.
-        self._snapshots = Versions(spark, f"{folder}/snapshots")
-        self._deltas = Versions(spark, f"{folder}/deltas")
+    spark: SparkSession
+    folder: str
+    ddl: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    clustered_by: str | None = None
+    deltas_per_snapshot: int = 100
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the rows that precede all micro-batches."""
         self.upsert(-1, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a micro-batch's rows; version n of the table is that after n micro-batches."""
         version = batch_id + 1
         if self._snapshots.is_complete(version) or self._deltas.is_complete(version):
             return
         earlier = self._folders(batch_id)
-        if 0 < len(earlier) <= self._deltas_per_snapshot:
-            write_folder(self._merged(rows), self._deltas.path(version))
-        else:
-            everything = _scan(self._spark, earlier, self._ddl).unionByName(rows)
-            write_folder(self._merged(everything), self._snapshots.path(version))
+        if len(earlier) <= self.deltas_per_snapshot:
+            target = self._deltas if earlier else self._snapshots
+            write_folder(self._merged(rows), target.path(version))
+            return
+        snapshot = self._merged(_scan(self.spark, earlier, self.ddl).unionByName(rows))
+        if self.clustered_by:
+            snapshot = snapshot.repartitionByRange(self.clustered_by, *self.keys)
+        write_folder(snapshot, self._snapshots.path(version))
 
     def read(
         self,
@@ -80,11 +80,21 @@ class UpsertTable:
         `narrow` selects keys before versions are merged, so that only those keys are shuffled.
         """
         folders = self._folders(before_batch)
-        rows = narrow(_scan(self._spark, folders, self._ddl))
+        if not folders:
+            return no_rows(self.spark, self.ddl)
+        rows = narrow(_scan(self.spark, folders, self.ddl))
         return self._merged(rows) if len(folders) > 1 else rows
 
+    @property
+    def _snapshots(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/snapshots")
+
+    @property
+    def _deltas(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/deltas")
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._order)
+        return latest_per_key(rows, self.keys, self.order)
 
     def _folders(self, version: float) -> list[str]:
         base = self._snapshots.latest(up_to=version)

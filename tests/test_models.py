@@ -12,7 +12,7 @@ from rowguard import Dataset, visible_rows, with_visibility
 from rowguard.models.anomalies import score_user_days
 from rowguard.models.denials import score_denials
 from rowguard.models.improper_access import score_requests
-from rowguard.models.link_suggestions import suggest_links
+from rowguard.models.link_suggestions import find_teams, suggest_links
 from rowguard.plans import models
 from rowguard.plans.defaults import READER
 from rowguard.plans.fragments import REQUESTS, VISIBLE_CLAIMS, day, filled
@@ -53,6 +53,17 @@ def test_denials_are_predicted_without_hidden_claims_or_later_outcomes(spark, cl
     assert scores(rescored) == pytest.approx(scores(scored), abs=1e-9)
 
 
+def test_copies_of_a_claim_do_not_sway_the_model(spark):
+    def claim(payer, status, year=2023):
+        return {"service_date": f"{year}-05-05", "payer": payer, "claim_status": status}
+
+    claims = [claim("a", "paid"), claim("b", "denied"), claim("a", "paid", 2024)]
+    once, often = (table_of(spark, CLAIMS, claims + claims[:1] * copies) for copies in (0, 500))
+    assert score_denials(often, 2023).first()[-1] == pytest.approx(
+        score_denials(once, 2023).first()[-1]
+    )
+
+
 def test_with_one_outcome_to_learn_from_all_claims_score_alike(spark):
     dates = ["2023-05-05", "2024-05-05", "2024-06-06"]
     claims = table_of(spark, CLAIMS, [{"service_date": d, "claim_status": "paid"} for d in dates])
@@ -115,6 +126,14 @@ def test_suggested_links_are_new_and_often_wanted(spark, clinic_dir):
     assert suggested.was_requested[ordinary].mean() >= 0.1
 
 
+def test_an_account_that_sees_every_chart_merges_no_teams(spark):
+    wards = [(f"{ward}/{n % 3}", f"{ward}/{n // 3}") for ward in range(20) for n in range(6)]
+    accounts = [(f"account{number}", patient) for number in range(5) for _, patient in wards]
+    caseloads = table_of(spark, "staff_email string, patient_id string", {*wards, *accounts})
+    teams = dict(find_teams(caseloads).collect())
+    assert len({teams[user] for user, _ in wards}) == 20
+
+
 def test_a_held_out_link_comes_first_however_many_the_user_has(spark):
     teams = [
         (None, f"{team}{patient}", "0", f"{team}{user}")

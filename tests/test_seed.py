@@ -106,7 +106,7 @@ def test_a_stopped_load_exposes_nothing_and_is_finished_by_a_rerun(
     spark, settings, practice_csv_dir
 ):
     with pytest.raises(Stopped):
-        seed_from_csv(spark, settings, practice_csv_dir, on_step=stop_after("tables"))
+        seed_from_csv(spark, settings, practice_csv_dir, on_step=stop_after("copies"))
     assert settings.open_schema(spark).read(CLAIM_COPY, LOADER).isEmpty()
     assert not spark.catalog.tableExists(f"{settings.schema}.{CLAIM_COPY}")
     states = seed_from_csv(spark, settings, practice_csv_dir).copy_states()

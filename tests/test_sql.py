@@ -94,6 +94,7 @@ def test_a_sandbox_answers_ordinary_sql(sandbox):
         "SELECT IDENTIFIER('JAVA_' || 'METHOD')('java.lang.System', 'getProperty', 'user.dir')",
         "SELECT TRANSFORM (claim_id) USING 'ls {path}' AS name FROM claims",
         "SELECT (SELECT max(a) FROM (SELECT TRANSFORM (1) USING 'ls' AS a FROM claims))",
+        "SELECT from_xml('<a/>', 'a INT', map('rowValidationXSDPath', '{path}'))",
         "SELECT input_file_name() FROM claims",
         "SELECT _metadata.file_path FROM claims",
         "SET spark.sql.runSQLOnFiles = true",

@@ -51,6 +51,13 @@ def test_a_versioned_table_is_updated_from_itself_and_survives_a_failed_write(sp
     assert column(table.read(), "id") == {0: 2}
 
 
+def test_versions_are_found_where_success_markers_are_switched_off(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.write(spark.range(1))
+    assert table.read().count() == 1
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path, schema_name):
     return Warehouse(spark, "spark_catalog", schema_name, str(tmp_path / "with space"))
@@ -85,6 +92,14 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, wareh
         warehouse.read("absent")
 
 
+def test_a_read_follows_what_another_session_wrote(spark, warehouse):
+    other = Warehouse(spark.newSession(), "spark_catalog", warehouse.schema)
+    for size in (1, 2):
+        other.publish("versioned", other.spark.range(size))
+        other.overwrite("plain", other.spark.range(size))
+        assert [warehouse.read(name).count() for name in ("versioned", "plain")] == [size, size]
+
+
 def test_a_schema_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
     with pytest.raises(InvalidSetting, match="already"):
         Warehouse(spark, "spark_catalog", warehouse.schema, str(tmp_path / "elsewhere"))

@@ -149,7 +149,8 @@ def test_micro_batches_are_planned_adaptively_so_hot_keys_are_split(spark, tmp_p
 
 def test_snapshots_keep_reads_short_and_history_readable(spark, tmp_path):
     ddl = "key int, version int"
-    table = UpsertTable(spark, str(tmp_path), ddl, ["key"], ["version"], deltas_per_snapshot=2)
+    layout = {"clustered_by": "version", "deltas_per_snapshot": 2}
+    table = UpsertTable(spark, str(tmp_path), ddl, ["key"], ["version"], **layout)
     for batch_id in range(5):
         table.upsert(batch_id, table_of(spark, ddl, [(0, batch_id), (1, -batch_id)]))
     assert bag(table.read()) == bag([(0, 4), (1, 0)])
