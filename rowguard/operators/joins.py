@@ -23,6 +23,11 @@ def _key_columns(on: JoinKeys) -> dict[str, Column]:
     return {name: as_column(name) for name in ([on] if isinstance(on, str) else on)}
 
 
+def _key_hash(keys: Mapping[str, Column], lookup: DataFrame) -> Column:
+    """The hash that the lookup's key has if it equals this one."""
+    return F.xxhash64(*(key.try_cast(lookup.schema[name].dataType) for name, key in keys.items()))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Equi-join `rows` to `lookup`, adding the lookup's other columns. Null keys match nothing.
 
@@ -33,15 +38,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "le
     shuffle and nothing afterwards relies on the join's partitioning. A lookup that was just
     aggregated by its key breaks the first rule, and grouping the result by that key the second.
     Joining on the hash of the key as well gives the join a partitioning of its own, which
-    satisfies both.
+    satisfies both. Put first, the hash also decides most comparisons when the sides are sorted.
     """
-    on = _key_columns(on)
-    aliases = {name: f"_lookup_key_{number}" for number, name in enumerate(on)}
-    row_keys = list(on.values())
-    lookup_keys = [F.col(alias) for alias in aliases.values()]
-    matches = [ours == theirs for ours, theirs in zip(row_keys, lookup_keys)]
-    typed_alike = [key.try_cast(lookup.schema[name].dataType) for key, name in zip(row_keys, on)]
-    matches.append(F.hash(*typed_alike) == F.hash(*lookup_keys))
+    keys = _key_columns(on)
+    aliases = {name: f"_lookup_key_{number}" for number, name in enumerate(keys)}
+    matches = [
+        _key_hash(keys, lookup) == F.xxhash64(*aliases.values()),
+        *(key == F.col(aliases[name]) for name, key in keys.items()),
+    ]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -55,7 +59,7 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
     if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
         return lookup_join(rows, lookup, on, how)
     keys = _key_columns(on)
-    row_hash = F.xxhash64(*(key.try_cast(lookup.schema[n].dataType) for n, key in keys.items()))
+    row_hash = _key_hash(keys, lookup)
     hot_hashes = _hot_values(rows, row_hash)
     if not hot_hashes:
         return lookup_join(rows, lookup, on, how)

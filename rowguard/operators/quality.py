@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import is_blank, is_filled
 from rowguard.functions.values import as_amount, as_date, as_flag, read_as
-from rowguard.operators.joins import mark_matches
-from rowguard.operators.rows import counts_by
+from rowguard.operators.joins import hot_key_join, lookup_join, mark_matches
+from rowguard.operators.rows import counts_by, union_all
+from rowguard.sources.scratch import materialize
 
 
 def with_declared_types(rows: DataFrame, declared_types: Mapping[str, str]) -> DataFrame:
@@ -21,20 +22,32 @@ def with_declared_types(rows: DataFrame, declared_types: Mapping[str, str]) -> D
     return rows.withColumns({name: read_as(name, kind) for name, kind in declared_types.items()})
 
 
+def _split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a key of their own, and the distinct others, both with their `copies`.
+
+    Repeats are found from the key alone, so only the few rows that share one are compared whole.
+    """
+    repeated = materialize(counts_by(rows, key, "n").where(F.col("n") > 1).select(key))
+    marked = mark_matches(rows, repeated, key, "_is_repeated", hot_key_join)
+    is_suspect = F.col("_is_repeated") | F.col(key).isNull()
+    single = marked.where(~is_suspect).select(*rows.columns, F.lit(1).alias("copies"))
+    return single, counts_by(marked.where(is_suspect), rows.columns, "copies")
+
+
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The `key_value`s that are null or repeated, with their `row_count` and `distinct_rows`."""
-    variants = counts_by(rows, rows.columns, "copies")
-    keys = variants.groupBy(F.col(key).alias("key_value")).agg(
+    _, variants = _split_by_key(rows, key)
+    return variants.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
-    return keys.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values of `column` that no parent has, with their `row_count`."""
     used = counts_by(children.where(F.col(column).isNotNull()), column, "row_count")
-    known = parents.select(F.col(parent_key).alias(column)).distinct()
-    return used.join(known, column, "left_anti")
+    known = counts_by(parents, parent_key, "n").toDF(column, "parent_rows")
+    # Not an anti join, which the optimizer may move in front of the counting.
+    return used.join(known, column, "left").where("parent_rows IS NULL").drop("parent_rows")
 
 
 def flags_outside_domain(crosswalk: DataFrame) -> DataFrame:
@@ -80,11 +93,11 @@ def judge_claims(claims: DataFrame, demographics: DataFrame) -> DataFrame:
 
     The verdict is the first constraint that the row breaks, or ``loaded``.
     """
-    variants = counts_by(claims, claims.columns, "copies")
-    contested = counts_by(variants, "claim_id", "n").where(F.col("n") > 1).select("claim_id")
-    patients = demographics.select("patient_id").distinct()
-    marked = mark_matches(variants, patients, "patient_id", "has_patient")
-    marked = mark_matches(marked, contested, "claim_id", "is_contested")
+    single, variants = _split_by_key(claims, "claim_id")
+    variants = lookup_join(variants, counts_by(variants, "claim_id", "variants"), "claim_id")
+    unknown = materialize(orphans(claims, "patient_id", demographics, "patient_id"))
+    distinct = union_all([single, variants])
+    marked = mark_matches(distinct, unknown.select("patient_id"), "patient_id", "is_unknown")
 
     def is_bad_amount(name: str) -> Column:
         return is_filled(name) & as_amount(name).isNull()
@@ -93,8 +106,8 @@ def judge_claims(claims: DataFrame, demographics: DataFrame) -> DataFrame:
         F.when(~is_filled("claim_id", "patient_id"), "missing_id")
         .when(as_date("service_date").isNull(), "bad_date")
         .when(is_bad_amount("billed_amount") | is_bad_amount("paid_amount"), "bad_amount")
-        .when(~F.col("has_patient"), "unknown_patient")
-        .when(F.col("is_contested"), "repeated_key")
+        .when(F.col("is_unknown"), "unknown_patient")
+        .when(F.col("variants") > 1, "repeated_key")
         .otherwise("loaded")
     )
-    return marked.select(*variants.columns, verdict.alias("verdict"))
+    return marked.select(*single.columns, verdict.alias("verdict"))

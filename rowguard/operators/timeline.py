@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.functions.times import MICROSECOND, epoch_micros, floor_div
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import hot_key_join, lookup_join
 
 _HOUR = timedelta(hours=1) // MICROSECOND
 
@@ -56,11 +56,10 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     """
     instant = [*keys, time]
     payload = [name for name in versions.columns if name not in instant]
-    versioned = versions.select(*keys).distinct()
-    probes = lookup_join(rows.select(*instant), versioned, keys, "left_semi")
+    relevant = hot_key_join(versions, rows.select(*keys).distinct(), keys, "left_semi")
     instants = (
-        versions.select(*instant, F.struct(time, *payload).alias("_version"))
-        .unionByName(probes, allowMissingColumns=True)
+        relevant.select(*instant, F.struct(time, *payload).alias("_version"))
+        .unionByName(rows.select(*instant), allowMissingColumns=True)
         .groupBy(*instant)
         .agg(F.max("_version").alias("_version"))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rowguard.functions.text import is_blank, is_filled
 from rowguard.functions.times import interval, month_of
 from rowguard.operators.access import PAIR, caseloads
-from rowguard.operators.edits import edited_states, last_per_pair, starting_states
+from rowguard.operators.edits import EDIT_ORDER, edited_states, starting_states
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import lookup_join, mark_matches
+from rowguard.operators.joins import hot_key_join, lookup_join, mark_matches
 from rowguard.operators.requests import (
     REQUESTED_PAIR,
     unique_requests,
@@ -22,6 +22,7 @@ from rowguard.operators.requests import (
 from rowguard.operators.rows import counts_by
 from rowguard.operators.sketches import BloomFilter, distinct_estimates, frequent_values
 from rowguard.operators.timeline import as_of_join
+from rowguard.sources.scratch import materialize
 
 
 def _filtered_readers(
@@ -68,24 +69,49 @@ def decide_requests(
     return marked.select("request_id", decision.alias("decision"))
 
 
+def _pair_outlines(crosswalk: DataFrame, states: DataFrame) -> DataFrame:
+    """Each barred or edited pair: how it began, when it was first edited, and its `last` state."""
+    return (
+        states.unionByName(starting_states(crosswalk))
+        .groupBy(*PAIR)
+        .agg(
+            F.bool_or(F.col("changed_at").isNull()).alias("hidden_at_first"),
+            F.min("changed_at").alias("first_edited_at"),
+            F.max(F.struct(*EDIT_ORDER, "is_hidden")).alias("last"),
+        )
+    )
+
+
 def exclusions_at_request_time(
     requests: DataFrame, crosswalk: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """For each request, the edit then in force and whether its patient was and is excluded."""
+    """For each request, the edit then in force and whether its patient was and is excluded.
+
+    One lookup settles the requests made before a pair's first edit or after its last. Only those in
+    between are placed on the pair's timeline.
+    """
+    instant = ["user_email", "patient_id", "requested_at"]
     states = edited_states(changes)
-    unique = unique_requests(requests, "user_email", "patient_id", "requested_at")
-    versions = states.select(*PAIR, "changed_at", "change_id", "is_hidden").toDF(
-        "user_email", "patient_id", "requested_at", "change_id", "hidden_by_edit"
-    )
-    timed = as_of_join(unique, versions, ["user_email", "patient_id"], "requested_at")
-    first = starting_states(crosswalk).select(*PAIR, F.col("is_hidden").alias("hidden_at_first"))
-    last = last_per_pair(states).select(*PAIR, F.col("is_hidden").alias("hidden_at_last"))
-    return lookup_join(timed, first.join(last, list(PAIR), "full"), REQUESTED_PAIR).select(
-        "request_id",
-        "change_id",
-        F.coalesce("hidden_by_edit", "hidden_at_first", F.lit(False)).alias("excluded_then"),
-        F.coalesce("hidden_at_last", "hidden_at_first", F.lit(False)).alias("excluded_now"),
+    outlines = materialize(_pair_outlines(crosswalk, states))
+    outlined = hot_key_join(requests, outlines, REQUESTED_PAIR)
+    is_after = F.col("requested_at") >= F.col("last.changed_at")
+    is_between = (F.col("requested_at") >= F.col("first_edited_at")) & ~is_after
+    was_hidden = F.when(is_after, F.col("last.is_hidden")).otherwise(F.col("hidden_at_first"))
+    answers = materialize(
+        outlined.select(
+            "request_id",
+            F.when(is_after, F.col("last.change_id")).alias("change_id"),
+            was_hidden.eqNullSafe(True).alias("excluded_then"),
+            F.col("last.is_hidden").eqNullSafe(True).alias("excluded_now"),
+            F.when(is_between, F.struct(*instant)).alias("open"),
+        ).distinct()
     )
+    settled = answers.where("open IS NULL").drop("open")
+    rest = answers.where("open IS NOT NULL").select("request_id", "excluded_now", "open.*")
+    edits = states.select(*PAIR, *EDIT_ORDER, "is_hidden")
+    versions = edits.toDF(*instant, "change_id", "excluded_then")
+    placed = as_of_join(rest, versions, ["user_email", "patient_id"], "requested_at")
+    return settled.unionByName(placed.drop(*instant))
 
 
 def requests_by_relation(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from rowguard.functions.times import floor_div, month_of
 from rowguard.functions.values import as_date, money_total
 from rowguard.operators.joins import lookup_join
 from rowguard.operators.quality import with_declared_types
-from rowguard.operators.rows import union_all
+from rowguard.operators.rows import labelled, union_all
 from rowguard.schemas import CLAIMS
-from rowguard.sources.literals import literal_rows
 
 
 def _typed(claims: DataFrame) -> DataFrame:
@@ -45,37 +44,29 @@ def patient_spend(demographics: DataFrame, claims: DataFrame) -> DataFrame:
 def payer_rollup(claims: DataFrame) -> DataFrame:
     """Totals at three `grain`s: per payer and month, per payer, and overall.
 
-    Claims are reduced to one row per payer, month and patient before that row is repeated for each
-    grain. Unlike with ``rollup``, the overall row is there even if no claim is.
+    Each grain is first reduced to one row per patient, from the finer one before it. That counts
+    distinct patients without repeating every claim three times, as ``rollup`` would.
     """
-    per_patient = (
-        _typed(claims)
-        .groupBy("payer", month_of("service_date").alias("service_month"), "patient_id")
-        .agg(
-            F.count("*").alias("claims"),
-            F.count_if(F.col("claim_status") == "denied").alias("denied"),
-            money_total("paid_amount").alias("paid"),
-        )
+    sums = (
+        F.zeroifnull(F.sum("claim_rows")).alias("claim_rows"),
+        F.zeroifnull(F.sum("denied_rows")).alias("denied_rows"),
+        money_total("paid_total").alias("paid_total"),
     )
-    cell = ["grain", "payer", "service_month"]
-    grain = F.col("grain")
-    repeated = per_patient.withColumn("grain", F.explode(F.lit(["month", "payer", "all"])))
-    repeated = repeated.withColumns(
+    rows = _typed(claims).withColumns(
         {
-            "payer": F.when(grain != "all", F.col("payer")),
-            "service_month": F.when(grain == "month", F.col("service_month")),
+            "service_month": month_of("service_date"),
+            "claim_rows": F.lit(1),
+            "denied_rows": (F.col("claim_status") == "denied").cast("int"),
+            "paid_total": F.col("paid_amount"),
         }
     )
-    overall = literal_rows(claims.sparkSession, [{"grain": "all"}], "grain string")
-    return (
-        union_all([repeated, overall])
-        .groupBy(*cell)
-        .agg(
-            F.zeroifnull(F.sum("claims")).alias("claim_rows"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.zeroifnull(F.sum("denied")).alias("denied_rows"),
-            money_total("paid").alias("paid_total"),
-        )
+    totals = []
+    for grain, keys in (("month", ["payer", "service_month"]), ("payer", ["payer"]), ("all", [])):
+        rows = rows.groupBy(*keys, "patient_id").agg(*sums)
+        total = rows.groupBy(*keys).agg(*sums, F.count("patient_id").alias("patients"))
+        totals.append(labelled(total, grain=grain))
+    return union_all(totals).select(
+        "grain", "payer", "service_month", "claim_rows", "patients", "denied_rows", "paid_total"
     )
 
 

@@ -99,10 +99,11 @@ class UserSessions(MicroBatchJob):
     def _recount(self, sessions: DataFrame, batch: DataFrame) -> DataFrame:
         logged = self._log.around(sessions, F.col("first_at"), F.col("last_at"))
         slots = F.sequence(slot_of("first_at", self._gap), slot_of("last_at", self._gap))
-        own_slot = {"user_email": "user_email", "slot": slot_of("requested_at", self._gap)}
         covered = sessions.withColumn("slot", F.explode(slots))
+        requests = logged.unionByName(batch).distinct()
+        slotted = requests.withColumn("slot", slot_of("requested_at", self._gap))
         return (
-            lookup_join(logged.unionByName(batch).distinct(), covered, own_slot, "inner")
+            lookup_join(slotted, covered, ["user_email", "slot"], "inner")
             .groupBy(*_SESSION)
             .agg(F.count("*").alias("requests"), F.count_distinct("patient_id").alias("patients"))
         )
