@@ -6,6 +6,7 @@ answer is collected, and it has at most one row per column of the tables being r
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -15,24 +16,13 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column
 from rowguard.operators.access import RowFilter, tallied_rows
-from rowguard.operators.policies import filtered_columns, granted_to, tables_without_policy
+from rowguard.operators.policies import filtered_columns, granted_to
 from rowguard.operators.rows import union_all
 from rowguard.operators.tags import Tag, tagged_tables
-from rowguard.schemas import CATALOG_TABLES
-from rowguard.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
 
-def describe_tables(schema: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Catalog rows for some tables of a schema."""
-    entries = [
-        {"table_name": f"{schema}.{name}", "schema_name": schema, "column_names": rows.columns}
-        for name, rows in tables.items()
-    ]
-    return literal_rows(next(iter(tables.values())).sparkSession, entries, CATALOG_TABLES.ddl)
-
-
 def filter_by_tag(
     rows: DataFrame, table_name: str, tags: DataFrame, tag: Tag, crosswalk: DataFrame, user: str
 ) -> DataFrame:
@@ -110,15 +100,26 @@ class AccessRules:
         Without a `user`, the policies of all grantees count.
         """
         names = {f"{schema}.{name}": name for name in tables}
-        catalog = describe_tables(schema, tables)
         tags = self.tags.where(F.col("table_name").isin(*names))
-        policies = self.policies.where(F.col("target_name").isin(schema, *names))
+        policies = _policies_per_table(self.policies, schema, list(names))
         applying = policies if user is None else granted_to(policies, self.group_members, user)
-        found = filtered_columns(catalog, tags, applying)
+        existing = json.dumps({full: tables[name].columns for full, name in names.items()})
+        own_columns = F.from_json(F.lit(existing), "map<string,array<string>>")[F.col("table_name")]
+        column_tags = tags.where(F.array_contains(own_columns, F.col("column_name")))
+        found = filtered_columns(applying, column_tags)
         if self.withhold_tag is not None:
-            tagged = catalog.join(tagged_tables(tags, self.withhold_tag), "table_name", "left_semi")
-            found = union_all([found, tables_without_policy(tagged, policies)])
+            covered = policies.select("table_name").distinct()
+            tagged = tagged_tables(tags, self.withhold_tag)
+            found = union_all([found, tagged.join(covered, "table_name", "left_anti")])
         columns = {name: [] for name in tables}
         for table_name, subject_column in found.collect():
             columns[names[table_name]].append(subject_column)
         return {name: None if None in c else tuple(sorted(c)) for name, c in columns.items()}
+
+
+def _policies_per_table(policies: DataFrame, schema: str, table_names: list[str]) -> DataFrame:
+    """The policies on some tables or on their schema, once for each `table_name` they reach."""
+    target = F.col("target_name")
+    reached = F.when(target == schema, F.lit(table_names)).otherwise(F.array(target))
+    relevant = policies.where(target.isin(schema, *table_names))
+    return relevant.withColumn("table_name", F.explode(reached))

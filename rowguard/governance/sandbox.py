@@ -12,9 +12,10 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowguard.errors import StatementRefused
-from rowguard.functions.text import quoted
+from rowguard.functions.text import as_column, quoted
 from rowguard.governance.sql import as_query
 from rowguard.sources.folders import write_folders
 
@@ -22,17 +23,22 @@ _LOCKED_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.scripting.enabled": "false",
+    # Plans are inspected as text, which must not be cut short.
+    "spark.sql.maxPlanStringLength": str(2**31 - 16),
 }
 
+# Built-in functions that call any Java method, or can be told to read a schema from any file.
 _BLOCKED_FUNCTIONS = (
-    # These call any Java method.
-    *("reflect", "try_reflect", "java_method"),
-    # These can be told to read a schema from any file.
-    *("from_xml", "schema_of_xml", "from_avro", "to_avro", "schema_of_avro"),
-    *("from_protobuf", "to_protobuf"),
-    # These tell how the rows are laid out, and so how many are missing from each part.
-    *("input_file_name", "input_file_block_start", "input_file_block_length"),
-    *("spark_partition_id", "monotonically_increasing_id"),
+    "reflect",
+    "try_reflect",
+    "java_method",
+    "from_xml",
+    "schema_of_xml",
+    "from_avro",
+    "to_avro",
+    "schema_of_avro",
+    "from_protobuf",
+    "to_protobuf",
 )
 
 _CATALOG_SETTING = "spark.sql.catalog."
@@ -53,17 +59,32 @@ def _isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _reshuffled(rows: DataFrame) -> DataFrame:
+    """Rows laid out by their content alone. The source's layout would show where some are gone."""
+    hashable = (as_column(name) for name, kind in rows.dtypes if "map<" not in kind)
+    placed = rows.withColumn("_place", F.xxhash64(*hashable)).hint("rebalance", "_place")
+    return placed.sortWithinPartitions("_place").drop("_place")
+
+
 class SqlSandbox:
     """Answers queries from a private copy of `tables`, which hold what one user may see.
 
-    The copy is a snapshot: open a new sandbox after the crosswalk changes.
+    The copy is a snapshot: open a new sandbox after the crosswalk changes. The user must be able to
+    send nothing but SQL text, and nothing here limits the resources that a query takes.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], folder: str):
         self._session = _isolated_session(spark)
-        for name, rows in write_folders(folder, **tables).items():
+        copies = write_folders(folder, **{name: _reshuffled(rows) for name, rows in tables.items()})
+        for name, rows in copies.items():
             copy = self._session.read.schema(rows.schema).parquet(f"{folder}/{name}")
             copy.createTempView(quoted(name))
+        # What no setting of the session switches off, as it shows in a query's plan.
+        shared_views = self._session.conf.get("spark.sql.globalTempDatabase")
+        self._forbidden_steps = {
+            "scripttransformation": "TRANSFORM, which runs a program,",
+            f"view ({quoted(shared_views)}.": "a global view",
+        }
 
     def sql(self, query: str) -> DataFrame:
         """The result of a query over the sandbox's tables; anything else is refused."""
@@ -71,15 +92,13 @@ class SqlSandbox:
             result = self._session.sql(as_query(query))
         except (PySparkException, Py4JJavaError) as error:
             raise StatementRefused(_first_line(error)) from None
-        plan = result._jdf.queryExecution().analyzed().toJSON()
-        if "logical.ScriptTransformation" in plan:
-            raise StatementRefused("TRANSFORM runs a program and is not available in a sandbox")
-        shared_views = self._session.conf.get("spark.sql.globalTempDatabase")
-        if f'"database":"{shared_views}"' in plan:
-            raise StatementRefused("global views are not available in a sandbox")
+        plan = result._jdf.queryExecution().analyzed().treeString().lower()
+        for step, what in self._forbidden_steps.items():
+            if step in plan:
+                raise StatementRefused(f"{what} is not available in a sandbox")
         return result
 
 
 def _first_line(error: Exception) -> str:
-    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.governance.enforcement import AccessRules, ProtectedTable, describe_tables
+from rowguard.governance.enforcement import AccessRules, ProtectedTable
 from rowguard.governance.sql import guard_condition, run_sql, store_access_function, without_schema
 from rowguard.operators.access import session_user
 from rowguard.operators.groups import EVERYONE
@@ -109,8 +109,7 @@ class ProtectedSchema:
         """
         if not tables:
             return {}
-        catalog = describe_tables(self.source.schema, self._unfiltered(tables))
-        policies = self.policies()
+        catalog, policies = self._catalog(tables), self.policies()
         plan = plan_rollout(catalog, self.tags(), policies, self.group_members(), policy)
         decisions = {row.table_name: Decision(*row) for row in plan.collect()}
         targets = [name for name, decision in decisions.items() if decision.is_accepted]
@@ -180,6 +179,13 @@ class ProtectedSchema:
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return {self.source.stored_name(table): self.source.read(table) for table in tables}
 
+    def _catalog(self, tables: Sequence[str]) -> DataFrame:
+        entries = (
+            {"table_name": self.full_name(name), "column_names": rows.columns}
+            for name, rows in self._unfiltered(tables).items()
+        )
+        return literal_rows(self._spark, entries, "table_name string, column_names array<string>")
+
     def _policy_keys(self, targets: Sequence[str], names: Sequence[str]) -> DataFrame:
         keys = (dict(zip(POLICY_KEY, key)) for key in product(targets, names))
         return literal_rows(self._spark, keys, "target_name string, policy_name string")

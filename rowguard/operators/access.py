@@ -110,6 +110,7 @@ class RowFilter:
 
     def __init__(self, patients: DataFrame):
         self._patients = _patient_keys(patients)
+        self.is_broadcast = fits_broadcast(self._patients)
 
     @classmethod
     def for_user(cls, crosswalk: DataFrame, user: str, *, strict: bool = False) -> RowFilter:
@@ -145,7 +146,7 @@ class RowFilter:
 
     def _tally(self, rows: DataFrame) -> DataFrame:
         """If the rows have to be shuffled, equal ones are merged first; a hot patient is one."""
-        if fits_broadcast(self._patients):
+        if self.is_broadcast:
             return rows.withColumn(_TALLY, F.lit(1))
         return counts_by(rows, rows.columns, _TALLY)
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from rowguard.operators.groups import existing_groups, groups_of
 from rowguard.operators.joins import lookup_join, mark_matches
 from rowguard.operators.rows import latest_per_key, union_all
-from rowguard.operators.tags import SUBJECT_COLUMN, Tag, column_matchers, has_valid_key, normalised
+from rowguard.operators.tags import (
+    SUBJECT_COLUMN,
+    Tag,
+    column_matchers,
+    existing_column_tags,
+    has_valid_key,
+    normalised,
+)
 
 POLICY_KEY = ("target_name", "policy_name")
 MATCHER_KEY = ("table_name", "tag_key", "tag_value")
@@ -105,7 +112,7 @@ def plan_rollout(
     """
     with_key = tags.where(F.col("tag_key") == policy.column_tag.key)
     is_wanted = F.col("tag_value") == policy.column_tag.value
-    matchers = column_matchers(with_key, catalog).where(is_wanted)
+    matchers = column_matchers(existing_column_tags(with_key, catalog)).where(is_wanted)
     candidates = F.lit(list(policy.grantee_candidates)).cast("array<string>")
     grantee = group_members.where(F.col("group_name").isin(*policy.grantee_candidates)).agg(
         F.min_by("group_name", F.array_position(candidates, F.col("group_name")))
@@ -146,26 +153,16 @@ def policy_targets(catalog: DataFrame) -> DataFrame:
     return catalog.select("table_name", F.explode(targets).alias("target_name"))
 
 
-def tables_without_policy(catalog: DataFrame, policies: DataFrame) -> DataFrame:
-    """The `table_name`s on which there is no policy, whatever its grantee, nor on their schema."""
-    targets = policies.select("target_name").distinct()
-    for name in ("table_name", "schema_name"):
-        catalog = lookup_join(catalog, targets, {"target_name": name}, "left_anti")
-    return catalog.select("table_name")
-
-
 def granted_to(policies: DataFrame, group_members: DataFrame, user: str) -> DataFrame:
     """The policies whose grantee directly holds `user` or everyone."""
     groups = groups_of(group_members, user)
     return lookup_join(policies, groups, {"group_name": "grantee"}, "left_semi")
 
 
-def filtered_columns(catalog: DataFrame, tags: DataFrame, policies: DataFrame) -> DataFrame:
-    """The distinct pairs of `table_name` and a `subject_column` that `policies` filter it on.
+def filtered_columns(table_policies: DataFrame, column_tags: DataFrame) -> DataFrame:
+    """The distinct pairs of a policy's `table_name` and the `subject_column` that it filters on.
 
     A null `subject_column` stands for policies that match no column or several.
     """
-    wanted = normalised(policies).select("target_name", "tag_key", "tag_value")
-    reaching = lookup_join(wanted, policy_targets(catalog), "target_name", "inner")
-    matched = lookup_join(reaching, column_matchers(tags, catalog), MATCHER_KEY)
+    matched = lookup_join(normalised(table_policies), column_matchers(column_tags), MATCHER_KEY)
     return matched.select("table_name", "subject_column").distinct()

@@ -101,16 +101,20 @@ def catalog_columns(catalog: DataFrame) -> DataFrame:
     return catalog.select("table_name", column_name)
 
 
-def column_matchers(tags: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each table, the tags that a policy could match its existing columns by.
+def existing_column_tags(tags: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The tags on columns that the catalog has."""
+    return lookup_join(tags, catalog_columns(catalog), ["table_name", "column_name"], "left_semi")
+
+
+def column_matchers(column_tags: DataFrame) -> DataFrame:
+    """For each table, the tags that a policy could match its columns by.
 
     One row per `table_name`, `tag_key` and `tag_value` (``''`` for the key alone), with the number
     of `matching_columns` and the `subject_column`, which is null unless exactly one matches.
     """
-    live = lookup_join(tags, catalog_columns(catalog), ["table_name", "column_name"], "left_semi")
     values = F.explode(F.array_distinct(F.array("tag_value", F.lit("")))).alias("tag_value")
     return (
-        live.select("table_name", "column_name", "tag_key", values)
+        column_tags.select("table_name", "column_name", "tag_key", values)
         .groupBy("table_name", "tag_key", "tag_value")
         .agg(
             F.count("*").alias("matching_columns"),

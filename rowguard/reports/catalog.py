@@ -19,6 +19,7 @@ from rowguard.operators.tags import (
     Tag,
     catalog_columns,
     column_matchers,
+    existing_column_tags,
     normalised,
     tagged_tables,
 )
@@ -36,7 +37,7 @@ def policy_coverage(
     matcher = ["target_name", "tag_key", "tag_value"]
     targets = policy_targets(catalog)
     reaching = lookup_join(targets, counts_by(policies, "target_name", "reaching"), "target_name")
-    unambiguous = column_matchers(tags, catalog).where(F.col("matching_columns") == 1)
+    unambiguous = column_matchers(existing_column_tags(tags, catalog)).where("matching_columns = 1")
     offered = lookup_join(unambiguous, targets, "table_name", "inner")
     wanted = counts_by(normalised(policies), matcher, "sound")
     sound = lookup_join(offered, wanted, matcher, "inner")

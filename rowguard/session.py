@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Query plans name users and patients, so they are not published on a web page.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One load or micro-batch generates more classes than the default 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

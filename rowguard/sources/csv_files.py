@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rowguard.errors import UnusableInput
 from rowguard.functions.csv_text import csv_fields, ends_inside_quotes, unquoted
-from rowguard.functions.text import quoted
 from rowguard.operators.joins import planned_bytes
 from rowguard.session import shuffle_partitions
 from rowguard.sources.folders import exists
@@ -20,6 +19,9 @@ from rowguard.sources.scratch import materialize
 _LARGE_FILE_BYTES = 2**30
 _COST_OF_PIECES = 8
 
+# Quotes are escaped by doubling. Without the second option Spark drops NUL from quoted fields.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _PIECE = ("file", "piece_start")
 
 
@@ -42,7 +44,7 @@ def read_csv_table(
     if not exists(spark, path):
         raise UnusableInput(f"{path} does not exist")
     lines = spark.read.text(path, lineSep="\n")
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False, **DIALECT)
     # Left to detect CRLF by itself, Spark also turns it into LF inside quoted fields.
     rows = reader.csv(path, lineSep="\r\n" if multiline and _uses_crlf(lines) else None)
     if multiline and _has_file_over(lines, large_file_bytes):
@@ -104,7 +106,8 @@ def _turns_before_pieces(placed: DataFrame, columns: list[str]) -> DataFrame:
 def _read_in_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
     """The data records. The lines from a file's first turn through its second form one record,
     those from the third through the fourth another, and so on; all others are records already."""
-    placed = _placed(lines)
+    # Stored, because where Spark cuts a file depends on the executors it has at that moment.
+    placed = materialize(_placed(lines))
     in_piece = Window.partitionBy(*_PIECE).orderBy("order")
     numbered = placed.join(_turns_before_pieces(placed, columns), list(_PIECE)).withColumns(
         {
@@ -123,6 +126,6 @@ def _read_in_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
     records = body.where(~is_turn & ~is_open).select("value").union(joined.select("value"))
-    ddl = ", ".join(f"{quoted(name)} string" for name in columns)
-    fields = F.from_csv(F.rtrim(line, F.lit("\r")), ddl, {"escape": '"'})
-    return records.where(~line.isin("", "\r")).select(F.inline(F.array(fields)))
+    fields = F.explode(F.array(csv_fields(F.rtrim(line, F.lit("\r"))))).alias("fields")
+    values = (unquoted(F.get("fields", number)).alias(name) for number, name in enumerate(columns))
+    return records.where(~line.isin("", "\r")).select(fields).select(*values)

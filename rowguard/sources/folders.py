@@ -57,13 +57,15 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise InvalidSetting(f"{folder} holds {name!r}, which no job wrote; not replacing it")
 
 
-def _reads_from(rows: DataFrame, folder: str) -> bool:
+def require_not_input(rows: DataFrame, folder: str) -> None:
+    """Refuse a folder that `rows` are read from, which Spark would empty before reading it."""
     spark = rows.sparkSession
     file_system, location = _locate(spark, folder)
     # Fetched as one string, because DataFrame.inputFiles makes a call into the JVM for each file.
     files = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
     uri = file_system.makeQualified(location).toUri()
-    return f"//{uri.getRawAuthority() or ''}{uri.getRawPath()}/" in files
+    if f"//{uri.getRawAuthority() or ''}{uri.getRawPath()}/" in files:
+        raise InvalidSetting(f"{folder} holds input of the job that would replace it")
 
 
 def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -71,8 +73,7 @@ def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     if exists(spark, folder):
         require_replaceable(spark, folder)
-        if _reads_from(rows, folder):
-            raise InvalidSetting(f"{folder} holds input of the job that would replace it")
+        require_not_input(rows, folder)
     writer = marking_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*map(as_column, rows.columns))

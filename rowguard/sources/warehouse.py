@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import InvalidSetting, UnusableInput
 from rowguard.functions.text import quoted
-from rowguard.sources.folders import absolute, is_complete, marking_writer, require_replaceable
+from rowguard.sources.folders import (
+    absolute,
+    is_complete,
+    marking_writer,
+    require_not_input,
+    require_replaceable,
+)
 from rowguard.sources.versioned import Versions
 
 SESSION_CATALOG = "spark_catalog"
@@ -87,6 +93,7 @@ class Warehouse:
         versions = self._versions(name)
         if not versions.numbers():
             require_replaceable(self.spark, versions.folder)
+        require_not_input(rows, versions.folder)
         writer = marking_writer(rows).option("path", versions.folder)
         writer.saveAsTable(self._rows_of(name), self._format, "overwrite")
 

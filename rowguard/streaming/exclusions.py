@@ -76,7 +76,7 @@ class ExtractMaintenance(MicroBatchJob):
         if not is_complete(self.spark, self._source):
             write_folder(self._claims.hint("rebalance", self._bucket), self._source, [self._bucket])
         if not (is_complete(self.spark, self._extract) and self._buckets_in(self._extract)):
-            visible = RowFilter(self._hidden()).visible(self._read(self._source), "patient_id")
+            visible = self._without(self._hidden(), self._read(self._source))
             write_folder(visible, self._extract, [self._bucket])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,7 @@ class ExtractMaintenance(MicroBatchJob):
         touched = self._buckets_of(flipped) & self._buckets_in(self._source)
         if not touched:
             return
-        visible = RowFilter(after).visible(self._read(self._source, touched), "patient_id")
+        visible = self._without(after, self._read(self._source, touched))
         writer = visible.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._bucket).parquet(self._extract)
         # Overwriting partitions leaves those alone for which there are no new rows.
@@ -99,6 +99,12 @@ class ExtractMaintenance(MicroBatchJob):
     def _hidden(self, before_batch: float = float("inf")) -> DataFrame:
         return self._states.read(before_batch).where("is_hidden").select("patient_id")
 
+    def _without(self, hidden: DataFrame, claims: DataFrame) -> DataFrame:
+        """The visible claims, gathered by bucket again if the filter had to scatter them."""
+        row_filter = RowFilter(hidden)
+        visible = row_filter.visible(claims, "patient_id")
+        return visible if row_filter.is_broadcast else visible.hint("rebalance", self._bucket)
+
     def _bucket_of_patient(self) -> Column:
         return F.pmod(F.xxhash64("patient_id"), F.lit(self._buckets))
 

@@ -20,7 +20,7 @@ PATIENTS = [*(f"P{n:04}" for n in range(1, 25)), "p0003", " P0007", "P0002\t", "
 READER = "staff2@example.test"
 EMAILS = [*(f"staff{n}@example.test" for n in range(1, 8)), READER, READER, READER.upper(), "*"]
 FLAGS = ["1", "1", "0", "0", "0", "01", "+1", " 1 ", "\t1\n", "\v1", "-0", "2", "-1", "40000"]
-BAD_FLAGS = ["1.0", "true", "+", "1 1", "١", "1 ", "4294967297", *BLANKS]
+BAD_FLAGS = ["1.0", "true", "+", "1 1", "١", "1\xa0", "4294967297", *BLANKS]
 DATES = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-03-09", "2024-03-16", "2024-03-18"]
 RARE_DATES = ["0001-01-01", "1582-10-10", "9999-12-31", "2024-08-01"]
 BAD_DATES = ["2023-02-29", "0000-01-01", "2024-3-9", "2024-03-09\n", " 2024-03-09", *BLANKS]

@@ -15,7 +15,7 @@ from rowguard.sources.csv_files import read_csv_table
 from tests.support import bag, executed_plan, session_settings, table_of
 
 # Made-up pieces of text that are hard on a CSV reader.
-PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', " ", "\t", "#", "a", "é", "霧", "null"]
+PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', *" \t\0\uffff#aé霧", "null"]
 
 
 def hard_rows(seed: int, width: int, count: int = 300) -> list[list[str]]:
@@ -98,15 +98,16 @@ def read_in_small_pieces(spark):
 
 @pytest.mark.parametrize(("line_end", "quoting"), DIALECTS)
 def test_large_files_are_cut_into_pieces_even_inside_fields(
-    read_in_small_pieces, tmp_path, line_end, quoting
+    spark, read_in_small_pieces, tmp_path, line_end, quoting
 ):
     tables = [hard_rows(3, 3), [["spans", "many\n\npieces" * 200, ""], ["a", "b", "c"]]]
     for number, rows in enumerate(tables):
         text = as_csv([["a", "b", "c"], [], *rows], line_end, quoting)
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     read = read_in_small_pieces(tmp_path)
-    assert "FileScan csv" not in executed_plan(read)
-    assert bag(read) == bag(tables[0] + tables[1])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert "FileScan csv" not in executed_plan(read)
+        assert bag(read) == bag(tables[0] + tables[1])
 
 
 @pytest.mark.parametrize(

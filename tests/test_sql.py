@@ -95,7 +95,8 @@ def test_a_sandbox_answers_ordinary_sql(sandbox):
         "SELECT TRANSFORM (claim_id) USING 'ls {path}' AS name FROM claims",
         "SELECT (SELECT max(a) FROM (SELECT TRANSFORM (1) USING 'ls' AS a FROM claims))",
         "SELECT from_xml('<a/>', 'a INT', map('rowValidationXSDPath', '{path}'))",
-        "SELECT input_file_name() FROM claims",
+        "SELECT 1 FROM claims GROUP BY ROLLUP ((SELECT max(payer) FROM global_temp.all_claims))",
+        "WITH c AS (FROM global_temp.all_claims) SELECT * FROM claims, LATERAL (FROM c)",
         "SELECT _metadata.file_path FROM claims",
         "SET spark.sql.runSQLOnFiles = true",
         "CREATE TEMPORARY VIEW raw USING parquet OPTIONS (path '{path}')",
@@ -109,5 +110,19 @@ def test_a_sandbox_refuses_what_reaches_outside(sandbox, data, attack):
         sandbox.sql(attack.format(path=data.path(CLAIMS.name)))
 
 
+def test_table_options_cannot_redirect_a_sandbox_table(sandbox, data):
+    redirected = f"SELECT claim_id FROM claims WITH ('path' = '{data.path(CLAIMS.name)}')"
+    assert bag(sandbox.sql(redirected)) == bag([("C2",)])
+
+
+def test_the_layout_of_a_sandbox_does_not_depend_on_hidden_rows(spark, tmp_path):
+    layouts = []
+    for hidden_rows in (0, 900):
+        source = spark.range(-hidden_rows, 100, numPartitions=4)
+        sandbox = SqlSandbox(spark, {"t": source.where("id >= 0")}, f"{tmp_path}/{hidden_rows}")
+        layouts.append(bag(sandbox.sql("SELECT id, monotonically_increasing_id(), rand(1) FROM t")))
+    assert layouts[0] == layouts[1]
+
+
 def test_a_sandbox_does_not_expand_settings(sandbox):
     assert sandbox.sql("SELECT '${system:user.dir}'").first()[0] == "${system:user.dir}"

@@ -80,6 +80,13 @@ def test_a_failed_publication_leaves_the_table_as_it_was(spark, warehouse):
     assert bag(warehouse.read("links")) == bag([(1,)])
 
 
+def test_a_table_is_not_overwritten_from_itself(spark, warehouse):
+    warehouse.publish("links", spark.range(2))
+    with pytest.raises(InvalidSetting, match="input"):
+        warehouse.copy("links", "links")
+    assert warehouse.read("links").count() == 2
+
+
 def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, warehouse, tmp_path):
     warehouse.overwrite("plain", spark.range(1))
     for size in (5, 2):
