@@ -2,7 +2,7 @@
 
 from rowguard.governance.sandbox import SqlSandbox
 from rowguard.governance.schema import ProtectedSchema
-from rowguard.jobs.seed import seed_from_csv, seed_from_tables
+from rowguard.jobs.seed import seed_from_csv, seed_from_tables, seed_in_place
 from rowguard.jobs.settings import JobSettings
 from rowguard.jobs.verify import seed_and_verify, verify_schema
 from rowguard.operators.access import hidden_patients, visible_rows, with_visibility
@@ -25,6 +25,7 @@ __all__ = [
     "seed_and_verify",
     "seed_from_csv",
     "seed_from_tables",
+    "seed_in_place",
     "verify_schema",
     "visible_rows",
     "with_visibility",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.functions.text import quoted
 from rowguard.functions.values import EXCLUDING_FLAG
-from rowguard.operators.access import hidden_patients
+from rowguard.operators.access import RowFilter
 from rowguard.schemas import CROSSWALK
 from rowguard.sources.warehouse import Warehouse
 
@@ -59,9 +59,13 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
 
 
 def register_access_function(crosswalk: DataFrame, user: str, name: str = ACCESS_FUNCTION) -> None:
-    """Create or replace the session function ``name(pid)``: may `user` see this patient?"""
+    """Create or replace the session function ``name(pid)``: may `user` see this patient?
+
+    It answers by `crosswalk` as it is now. The hidden patients are looked up first, so that a table
+    is not shuffled where they are few. `store_access_function` follows later edits instead.
+    """
     view = quoted(f"{name}_hidden_patients")
-    hidden_patients(crosswalk, user).createOrReplaceTempView(view)
+    RowFilter.for_user(crosswalk, user).patients.createOrReplaceTempView(view)
     crosswalk.sparkSession.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(pid STRING) RETURNS BOOLEAN "
         f"RETURN {_RULE.format(source=view, condition='')}"

@@ -14,6 +14,7 @@ from rowguard.operators.corrections import (
     merge_versions,
     unidentified_records,
 )
+from rowguard.operators.joins import one_to_one_join
 from rowguard.operators.quality import judge_claims, with_declared_types
 from rowguard.schemas import CLAIMS
 from rowguard.sources.claim_files import claim_records, files_without_records
@@ -32,18 +33,22 @@ def ingest_claim_files(files: DataFrame, output_dir: str) -> DataFrame:
 def load_valid_claims(claims: DataFrame, demographics: DataFrame, output_dir: str) -> DataFrame:
     """Store each valid claim once and typed in ``claims``, and the rest in ``quarantine``.
 
-    A quarantined row keeps its text and gains its `verdict` and number of `copies`. Returns every
-    distinct row with those two columns.
+    A quarantined row keeps its text and gains its `verdict` and number of `copies`. Returns those
+    two columns with the `claim_id` and `patient_id` of every distinct row, as read back.
     """
-    judged = materialize(judge_claims(claims, demographics))
-    is_valid = F.col("verdict") == "loaded"
-    valid = judged.where(is_valid).select(*claims.columns)
-    write_folders(
+    sound, others = judge_claims(claims, demographics)
+    others, is_valid = materialize(others), F.col("verdict") == "loaded"
+    repeated = others.where(is_valid)
+    valid = sound.unionByName(repeated.select(*claims.columns))
+    stored = write_folders(
         output_dir,
         claims=with_declared_types(valid, CLAIMS.declared_types),
-        quarantine=judged.where(~is_valid),
+        quarantine=others.where(~is_valid),
     )
-    return judged
+    columns = ("claim_id", "patient_id", "copies", "verdict")
+    loaded = one_to_one_join(stored["claims"], repeated.select("claim_id", "copies"), "claim_id")
+    loaded = loaded.fillna({"copies": 1}).withColumn("verdict", F.lit("loaded"))
+    return loaded.select(*columns).union(stored["quarantine"].select(*columns))
 
 
 def upsert_claim_files(claims: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:

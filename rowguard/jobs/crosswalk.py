@@ -9,9 +9,18 @@ from rowguard.schemas import CROSSWALK
 from rowguard.sources.warehouse import Warehouse
 
 
+def store_crosswalk(warehouse: Warehouse, crosswalk: DataFrame) -> None:
+    """Replace the stored crosswalk in one step.
+
+    Every protected read looks one user up in it. Each file is therefore sorted by user, which
+    takes no shuffle and lets Parquet's statistics skip the pages of all others.
+    """
+    warehouse.publish(CROSSWALK.name, crosswalk.sortWithinPartitions("staff_email"))
+
+
 def edit_stored_crosswalk(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply a feed of edits in one step; the next read of any protected table follows them.
 
     Readers never meet a half-written crosswalk, which would hide too little.
     """
-    warehouse.publish(CROSSWALK.name, apply_edits(warehouse.read(CROSSWALK.name), changes))
+    store_crosswalk(warehouse, apply_edits(warehouse.read(CROSSWALK.name), changes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowguard.concurrency import run_together
 from rowguard.functions.times import month_of
 from rowguard.functions.values import as_date
-from rowguard.operators.access import visible_rows
+from rowguard.operators.access import RowFilter
 from rowguard.operators.rows import counts_by, labelled, union_all
 from rowguard.schemas import CLAIMS, DEMOGRAPHICS
 from rowguard.sources.folders import write_folder
@@ -24,8 +24,9 @@ def export_user_extract(
     Returns the manifest: the `row_count` read back for each `table_name` and `service_month`.
     """
     month = F.coalesce(month_of(as_date("service_date")), F.lit("unknown"))
-    charts = visible_rows(demographics, crosswalk, user)
-    monthly = visible_rows(claims, crosswalk, user).withColumn("service_month", month)
+    row_filter = RowFilter.for_user(crosswalk, user)
+    charts = row_filter.visible(demographics, DEMOGRAPHICS.subject_column)
+    monthly = row_filter.visible(claims, CLAIMS.subject_column).withColumn("service_month", month)
     # Rebalancing gathers small months into few files and splits a large one over many tasks.
     monthly = monthly.hint("rebalance", "service_month")
     charts, monthly = run_together(

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from rowguard.concurrency import run_together
 from rowguard.errors import PolicyRefused
 from rowguard.governance.schema import ProtectedSchema
+from rowguard.jobs.crosswalk import store_crosswalk
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
 from rowguard.operators.access import bind_identity
 from rowguard.operators.policies import Policy
 from rowguard.operators.rows import labelled, row_count, side_by_side, union_all
 from rowguard.schemas import CROSSWALK, SOURCE_TABLES
 from rowguard.sources.csv_files import read_csv_table
+from rowguard.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -114,17 +116,12 @@ def seed_from_tables(
     schema = settings.open_schema(spark)
     warehouse = schema.source
     bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
-    tags = [
-        (copy, column, tag)
-        for copy, base in PROTECTED_COPIES.items()
-        for column, tag in ((None, settings.table_tag), (base.subject_column, settings.column_tag))
-    ]
 
     run_together(
         spark,
-        partial(warehouse.publish, CROSSWALK.name, bind_identity(tables[CROSSWALK.name], user)),
+        partial(store_crosswalk, warehouse, bind_identity(tables[CROSSWALK.name], user)),
         *(partial(warehouse.overwrite, base, tables[base]) for base in bases.values()),
-        partial(schema.set_tags, tags),
+        partial(_tag_copies, schema, settings),
     )
     on_step("tables and tags")
 
@@ -138,6 +135,35 @@ def seed_from_tables(
     return SeedResult(schema, user, policy, outcomes)
 
 
+def seed_in_place(spark: SparkSession, settings: JobSettings, data: Dataset) -> SeedResult:
+    """Set the same schema up over existing Parquet tables, without reading or writing their rows.
+
+    A base table and its protected twin are two names for the same files, so the twin is no
+    snapshot. Only the crosswalk is stored anew. Without a lasting metastore, call it per session.
+    """
+    user = settings.user(spark)
+    schema = settings.open_schema(spark)
+    warehouse = schema.source
+    run_together(
+        spark,
+        partial(store_crosswalk, warehouse, bind_identity(data[CROSSWALK], user)),
+        partial(_tag_copies, schema, settings),
+    )
+    for copy, base in PROTECTED_COPIES.items():
+        for name in (base.name, copy):
+            warehouse.attach(name, data.path(base.name))
+    policy = Policy(settings.column_tag)
+    return SeedResult(schema, user, policy, _protect_copies(schema, policy))
+
+
+def _tag_copies(schema: ProtectedSchema, settings: JobSettings) -> None:
+    schema.set_tags(
+        (copy, column, tag)
+        for copy, base in PROTECTED_COPIES.items()
+        for column, tag in ((None, settings.table_tag), (base.subject_column, settings.column_tag))
+    )
+
+
 def _protect_copies(schema: ProtectedSchema, policy: Policy) -> dict[str, str]:
     """A refusal is a warning if the copy keeps its previous policy, and fails the job if not."""
     decisions = schema.protect(list(PROTECTED_COPIES), policy, superseding=OLDER_FILTERS)

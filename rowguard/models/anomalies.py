@@ -46,7 +46,8 @@ def _daily_signals(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     cells = materialize(counts_by(described, [*_DAY, *_TRAITS], "n"))
     observed = cells.unpivot([*_DAY, "n"], list(_TRAITS), "trait", "value")
-    rated = lookup_join(observed, _excess_surprise(observed), ["trait", "value"])
+    # Stored, so that the planner sees how few values there are and shuffles no day by them.
+    rated = lookup_join(observed, materialize(_excess_surprise(observed)), ["trait", "value"])
     trait, surprise = F.col("trait"), F.col("n") * F.col("excess")
     count = F.sum(F.when(trait == _TRAITS[0], F.col("n")))
     means = (

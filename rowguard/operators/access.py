@@ -109,8 +109,8 @@ class RowFilter:
     """
 
     def __init__(self, patients: DataFrame):
-        self._patients = _patient_keys(patients)
-        self.is_broadcast = fits_broadcast(self._patients)
+        self.patients = _patient_keys(patients)
+        self.is_broadcast = fits_broadcast(self.patients)
 
     @classmethod
     def for_user(cls, crosswalk: DataFrame, user: str, *, strict: bool = False) -> RowFilter:
@@ -123,12 +123,12 @@ class RowFilter:
     def visible(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
         """The visible rows, unchanged and with their repeats. `rows` may be a stream."""
         for column in subject_columns:
-            rows = hot_key_join(rows, self._patients, _subject_key(column), "left_anti")
+            rows = hot_key_join(rows, self.patients, _subject_key(column), "left_anti")
         return rows
 
     def marked(self, rows: DataFrame, subject_column: str) -> DataFrame:
         """All rows, with the never-null column `is_visible`."""
-        patients, subject = self._patients.distinct(), _subject_key(subject_column)
+        patients, subject = self.patients.distinct(), _subject_key(subject_column)
         matched = mark_matches(rows, patients, subject, "_is_hidden", hot_key_join)
         return matched.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
 
@@ -136,13 +136,13 @@ class RowFilter:
         """The visible rows of a narrow table, in a form that is only fit for `tallied_rows`."""
         tally = self._tally(rows) if subject_columns else rows.withColumn(_TALLY, F.lit(1))
         for column in subject_columns:
-            tally = lookup_join(tally, self._patients, _subject_key(column), "left_anti")
+            tally = lookup_join(tally, self.patients, _subject_key(column), "left_anti")
         return tally
 
     def hidden_tally(self, rows: DataFrame, subject_column: str) -> DataFrame:
         """The hidden rows of a narrow table, in the same form."""
         subject = _subject_key(subject_column)
-        return lookup_join(self._tally(rows), self._patients, subject, "left_semi")
+        return lookup_join(self._tally(rows), self.patients, subject, "left_semi")
 
     def _tally(self, rows: DataFrame) -> DataFrame:
         """If the rows have to be shuffled, equal ones are merged first; a hot patient is one."""

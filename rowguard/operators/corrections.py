@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import is_blank, is_filled
-from rowguard.operators.joins import hot_key_join, mark_matches
+from rowguard.operators.joins import (
+    fits_broadcast,
+    hot_key_join,
+    lookup_join,
+    mark_matches,
+    one_to_one_join,
+)
 from rowguard.operators.rows import latest_per_key
 from rowguard.schemas import CLAIMS
 
@@ -33,7 +39,7 @@ def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
     marked = mark_matches(stored, ids, "claim_id", "is_replaced", hot_key_join)
     kept = marked.where(~F.col("is_replaced"))
     replaced = marked.where("is_replaced").select("claim_id").distinct()
-    delivered = mark_matches(versions, replaced, "claim_id", "is_known")
+    delivered = mark_matches(versions, replaced, "claim_id", "is_known", one_to_one_join)
     origin = F.when(F.col("is_known"), "updated").otherwise("inserted")
     return kept.select(*CLAIMS.columns, F.lit("kept").alias("origin")).unionByName(
         delivered.select(*CLAIMS.columns, origin.alias("origin"))
@@ -41,7 +47,13 @@ def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def drifted_claims(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
-    """The claims for which the snapshot holds anything but exactly their current version."""
+    """The claims for which the snapshot holds anything but exactly their current version.
+
+    If the delivered ids can be broadcast, only the snapshot's rows with those ids are shuffled.
+    """
+    ids = versions.select("claim_id")
+    if fits_broadcast(ids) and not fits_broadcast(versions):
+        snapshot = lookup_join(snapshot, ids, "claim_id", "left_semi")
     content = F.struct(*CLAIMS.columns)
     current = versions.select("claim_id", content.alias("current"))
     counts = (

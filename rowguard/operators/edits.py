@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.times import epoch_micros
 from rowguard.functions.values import excludes
 from rowguard.operators.access import PAIR, exclusions
-from rowguard.operators.joins import hot_key_join, mark_matches
+from rowguard.operators.joins import hot_key_join, mark_matches, one_to_one_join
 from rowguard.operators.rows import latest_per_key, union_all
 from rowguard.operators.timeline import with_running
 
@@ -64,7 +64,7 @@ def flipped_pairs(crosswalk: DataFrame, changes: DataFrame) -> DataFrame:
     """The pairs that are hidden before all edits or after them, but not both, with `is_hidden`
     as it is afterwards."""
     after = last_per_pair(edited_states(changes))
-    compared = mark_matches(after, exclusions(crosswalk), PAIR, "was_hidden")
+    compared = mark_matches(after, exclusions(crosswalk), PAIR, "was_hidden", one_to_one_join)
     return compared.where(F.col("is_hidden") != F.col("was_hidden")).select(*PAIR, "is_hidden")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import lookup_join, one_to_one_join
 from rowguard.sources.scratch import materialize
 
 _LONGEST_PATH = 2**31 - 1
@@ -75,7 +75,7 @@ def clusters_by_shared_value(memberships: DataFrame) -> DataFrame:
     )
     clustered = lookup_join(components, summaries, "component")
     members = memberships.select("member").distinct()
-    return lookup_join(members, clustered, {"node": "member"}).select(
+    return one_to_one_join(members, clustered, {"node": "member"}).select(
         "member",
         F.coalesce("cluster", "member").alias("cluster"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

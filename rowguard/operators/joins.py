@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import as_column
-from rowguard.session import shuffle_partitions
+from rowguard.session import in_bounded_tasks, shuffle_partitions
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
@@ -16,6 +16,9 @@ Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
 # A key is hot if it has at least one in this many rows, so no more than this many keys are.
 _MOST_HOT_KEYS = 100
 
+# A sketch that tracks this many keys miscounts by at most 0.35% of the rows, so it lists them all.
+_TRACKED_KEYS = 500
+
 
 def _key_columns(on: JoinKeys) -> dict[str, Column]:
     if isinstance(on, Mapping):
@@ -28,6 +31,27 @@ def _key_hash(keys: Mapping[str, Column], lookup: DataFrame) -> Column:
     return F.xxhash64(*(key.try_cast(lookup.schema[name].dataType) for name, key in keys.items()))
 
 
+def _equi_join(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, *, by_hash: bool
+) -> DataFrame:
+    keys = _key_columns(on)
+    aliases = {name: f"_lookup_key_{number}" for number, name in enumerate(keys)}
+    matches = [key == F.col(aliases[name]) for name, key in keys.items()]
+    if by_hash:
+        matches.insert(0, _key_hash(keys, lookup) == F.xxhash64(*aliases.values()))
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def one_to_one_join(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left"
+) -> DataFrame:
+    """`lookup_join` for two tables that each have one row per key.
+
+    No key can be hot, so a side that was just aggregated by the key is not shuffled again.
+    """
+    return _equi_join(rows, lookup, on, how, by_hash=False)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Equi-join `rows` to `lookup`, adding the lookup's other columns. Null keys match nothing.
 
@@ -40,13 +64,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "le
     Joining on the hash of the key as well gives the join a partitioning of its own, which
     satisfies both. Put first, the hash also decides most comparisons when the sides are sorted.
     """
-    keys = _key_columns(on)
-    aliases = {name: f"_lookup_key_{number}" for number, name in enumerate(keys)}
-    matches = [
-        _key_hash(keys, lookup) == F.xxhash64(*aliases.values()),
-        *(key == F.col(aliases[name]) for name, key in keys.items()),
-    ]
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return _equi_join(rows, lookup, on, how, by_hash=True)
 
 
 def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
@@ -70,8 +88,8 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    commonest = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS))
-    estimates, total = rows.agg(commonest, F.count("*")).first()
+    commonest = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS))
+    estimates, total = in_bounded_tasks(rows).agg(commonest, F.count("*")).first()
     return [item for item, count in estimates if count * _MOST_HOT_KEYS >= total]
 
 

@@ -6,6 +6,7 @@ Parquet enforces no keys or domains, and rejecting a whole load for one bad row
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.text import is_blank, is_filled
 from rowguard.functions.values import as_amount, as_date, as_flag, read_as
 from rowguard.operators.joins import hot_key_join, lookup_join, mark_matches
-from rowguard.operators.rows import counts_by, union_all
+from rowguard.operators.rows import counts_by
 from rowguard.sources.scratch import materialize
 
 
@@ -22,21 +23,24 @@ def with_declared_types(rows: DataFrame, declared_types: Mapping[str, str]) -> D
     return rows.withColumns({name: read_as(name, kind) for name, kind in declared_types.items()})
 
 
-def _split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that have a key of their own, and the distinct others, both with their `copies`.
+def _set_aside(
+    rows: DataFrame, key: str, doubtful_keys: DataFrame, is_faulty: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with neither a doubtful key nor a fault, and the distinct others with `copies`.
 
-    Repeats are found from the key alone, so only the few rows that share one are compared whole.
+    Doubts are found from narrow columns, so only the few rows that they touch are compared whole.
     """
-    repeated = materialize(counts_by(rows, key, "n").where(F.col("n") > 1).select(key))
-    marked = mark_matches(rows, repeated, key, "_is_repeated", hot_key_join)
-    is_suspect = F.col("_is_repeated") | F.col(key).isNull()
-    single = marked.where(~is_suspect).select(*rows.columns, F.lit(1).alias("copies"))
-    return single, counts_by(marked.where(is_suspect), rows.columns, "copies")
+    keys = materialize(doubtful_keys.select(key))
+    marked = mark_matches(rows, keys, key, "_is_doubtful", hot_key_join)
+    is_suspect = F.col("_is_doubtful") | is_faulty
+    sound = marked.where(~is_suspect).select(*rows.columns)
+    return sound, counts_by(marked.where(is_suspect), rows.columns, "copies")
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The `key_value`s that are null or repeated, with their `row_count` and `distinct_rows`."""
-    _, variants = _split_by_key(rows, key)
+    repeated = counts_by(rows, key, "n").where(F.col("n") > 1)
+    _, variants = _set_aside(rows, key, repeated, F.col(key).isNull())
     return variants.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
@@ -88,26 +92,49 @@ def type_conformance(rows: DataFrame, declared_types: Mapping[str, str]) -> Data
     return _per_column(rows, measures)
 
 
-def judge_claims(claims: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Each distinct claim row with its number of `copies` and its `verdict`.
+class JudgedClaims(NamedTuple):
+    """The `sound` claims, which are valid and occur once, and the distinct `others`.
 
-    The verdict is the first constraint that the row breaks, or ``loaded``.
+    Each of those has its number of `copies` and a `verdict`: the first constraint that it breaks,
+    or ``loaded`` if it is merely repeated.
     """
-    single, variants = _split_by_key(claims, "claim_id")
-    variants = lookup_join(variants, counts_by(variants, "claim_id", "variants"), "claim_id")
-    unknown = materialize(orphans(claims, "patient_id", demographics, "patient_id"))
-    distinct = union_all([single, variants])
-    marked = mark_matches(distinct, unknown.select("patient_id"), "patient_id", "is_unknown")
+
+    sound: DataFrame
+    others: DataFrame
+
+
+def _own_fault() -> Column:
+    """The first constraint that a claim breaks whatever other rows exist, or null."""
 
     def is_bad_amount(name: str) -> Column:
         return is_filled(name) & as_amount(name).isNull()
 
-    verdict = (
+    return (
         F.when(~is_filled("claim_id", "patient_id"), "missing_id")
         .when(as_date("service_date").isNull(), "bad_date")
         .when(is_bad_amount("billed_amount") | is_bad_amount("paid_amount"), "bad_amount")
+    )
+
+
+def judge_claims(claims: DataFrame, demographics: DataFrame) -> JudgedClaims:
+    """Check every claim's required columns, types, patient and key."""
+    unknown = orphans(claims, "patient_id", demographics, "patient_id")
+    unknown = materialize(unknown.select("patient_id"))
+    ids = claims.select("claim_id", "patient_id")
+    doubtful = (
+        mark_matches(ids, unknown, "patient_id", "is_unknown", hot_key_join)
+        .groupBy("claim_id")
+        .agg(((F.count("*") > 1) | F.bool_or("is_unknown")).alias("is_doubtful"))
+        .where("is_doubtful")
+    )
+    sound, others = _set_aside(claims, "claim_id", doubtful, _own_fault().isNotNull())
+    others = materialize(others)
+    compared = lookup_join(others, counts_by(others, "claim_id", "variants"), "claim_id")
+    compared = mark_matches(compared, unknown, "patient_id", "is_unknown")
+    verdict = (
+        _own_fault()
         .when(F.col("is_unknown"), "unknown_patient")
         .when(F.col("variants") > 1, "repeated_key")
         .otherwise("loaded")
     )
-    return marked.select(*single.columns, verdict.alias("verdict"))
+    return JudgedClaims(sound, compared.select(*others.columns, verdict.alias("verdict")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.access import PAIR, exclusions, links
-from rowguard.operators.joins import fits_broadcast, hot_key_join, lookup_join, mark_matches
+from rowguard.operators.joins import Join, fits_broadcast, hot_key_join, lookup_join, mark_matches
 
 # The crosswalk's key, and the columns of a request that hold it.
 REQUESTED_PAIR = {"staff_email": "user_email", "patient_id": "patient_id"}
@@ -30,9 +30,9 @@ def with_hidden_flag(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return mark_matches(requests, barred, REQUESTED_PAIR, "is_hidden", hot_key_join)
 
 
-def with_relation(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def with_relation(requests: DataFrame, crosswalk: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add the `relation` of the user to the requested patient: hidden, linked or unlinked."""
     is_hidden = F.col("is_hidden")
     relation = F.when(is_hidden, "hidden").when(~is_hidden, "linked").otherwise("unlinked")
-    related = lookup_join(requests, links(crosswalk), REQUESTED_PAIR)
+    related = join(requests, links(crosswalk), REQUESTED_PAIR)
     return related.select(*requests.columns, relation.alias("relation"))

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.operators.joins import lookup_join
+from rowguard.session import in_bounded_tasks
 from rowguard.sources.folders import write_folder
 
 # Two keys per 64-bit word and seven bits per key let about one absent key in 2,000 through.
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 7
 
+# A list of this many commonest values is sure to hold all that have this share of the rows.
+_LISTED_VALUES = 2000
+_SURELY_LISTED_SHARE = 0.001
+
 
 def distinct_estimates(
     rows: DataFrame, key: str, period: Column, value: str, precision: int = 14
@@ -41,12 +46,20 @@ def frequent_values(
 ) -> DataFrame:
     """The values whose `estimate`d number of events is at least `min_share` of all events.
 
-    Sketching the event ids counts a redelivered event once without a shuffle to remove copies, and
-    a hot value costs each task one sketch. The default's standard error is 0.1% of a count.
+    A first pass lists the values with enough rows, and a second sketches only their event ids,
+    which counts a redelivered event once. No event is shuffled. If copies swamp the first pass,
+    every value is sketched. The default's standard error is 0.1% of a count.
     """
+    events = in_bounded_tasks(events)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(event_id, precision))
+    commonest = F.call_function("approx_top_k", F.col(value), F.lit(_LISTED_VALUES))
+    listed, deliveries, total = events.agg(commonest, F.count("*"), estimate).first()
+    needed = total * min_share
+    if needed >= deliveries * _SURELY_LISTED_SHARE:
+        candidates = [item for item, rows in listed if rows >= needed / 2]
+        events = events.where(F.col(value).isin(candidates))
     counts = events.groupBy(value).agg(estimate.alias("estimate"))
-    return counts.where(F.col("estimate") >= counts.agg(F.sum("estimate")).scalar() * min_share)
+    return counts.where(F.col("estimate") >= needed)
 
 
 def set_fingerprint(member: Column | str) -> Column:

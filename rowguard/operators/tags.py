@@ -21,7 +21,7 @@ KEY_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
 CASELESS_VALUES = ("true", "false")
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_TAG_SLOT = ("table_name", "column_name", "tag_key")
+TAG_SLOT = ("table_name", "column_name", "tag_key")
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def effective_tags(assignments: DataFrame) -> DataFrame:
     """The tags that result from a log of requests, and how many later requests each ignored."""
     return (
         normalised(assignments)
-        .groupBy(*_TAG_SLOT)
+        .groupBy(*TAG_SLOT)
         .agg(
             F.min_by("tag_value", "assignment_id").alias("tag_value"),
             F.min("assignment_id").alias("assignment_id"),
@@ -87,7 +87,7 @@ def add_tags(stored: DataFrame, assignments: DataFrame) -> DataFrame:
     candidates = stored.select(*TAGS.columns, F.lit(True).alias("is_stored")).unionByName(
         requested.select(*TAGS.columns, F.lit(False).alias("is_stored"))
     )
-    return latest_per_key(candidates, _TAG_SLOT, ["is_stored"]).drop("is_stored")
+    return latest_per_key(candidates, TAG_SLOT, ["is_stored"]).drop("is_stored")
 
 
 def tagged_tables(tags: DataFrame, tag: Tag) -> DataFrame:

@@ -48,17 +48,21 @@ def with_running(
     return joined.select(*rows.columns, combine(within, F.col("_carried")).alias(name))
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, *, greatest: bool = False
+) -> DataFrame:
     """Add the other columns of the key's last version at or before each row's `time`, or nulls.
 
     Both tables have the `keys` and `time` columns. Of versions at one instant the greatest wins,
-    comparing the other columns in order. Ties on either side collapse before anything is sorted.
+    comparing the other columns in order; with `greatest`, it also wins over later ones. Ties on
+    either side collapse before anything is sorted.
     """
     instant = [*keys, time]
     payload = [name for name in versions.columns if name not in instant]
     relevant = hot_key_join(versions, rows.select(*keys).distinct(), keys, "left_semi")
+    version = F.struct(*payload) if greatest else F.struct(time, *payload)
     instants = (
-        relevant.select(*instant, F.struct(time, *payload).alias("_version"))
+        relevant.select(*instant, version.alias("_version"))
         .unionByName(rows.select(*instant), allowMissingColumns=True)
         .groupBy(*instant)
         .agg(F.max("_version").alias("_version"))

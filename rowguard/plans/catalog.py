@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowguard.operators.access import require_user
 from rowguard.operators.groups import nested_users
-from rowguard.operators.policies import apply_statements
+from rowguard.operators.policies import apply_statements, granted_to
 from rowguard.operators.tags import effective_tags
+from rowguard.plans.defaults import READER
 from rowguard.plans.fragments import (
     EFFECTIVE_TAGS,
     EXCLUSIONS,
@@ -14,6 +16,7 @@ from rowguard.plans.fragments import (
     filled,
     stripped,
     tag_value,
+    valid_key,
 )
 from rowguard.plans.policies import APPLY_POLICY_SQL
 from rowguard.reports import catalog as reports
@@ -40,11 +43,12 @@ def policy_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.policy_coverage(data[CATALOG_TABLES], tags, data[ROW_POLICIES])
 
 
-POLICY_COVERAGE_AUDIT_SQL = f"""
+def _coverage_sql(policies: str) -> str:
+    return f"""
     WITH matches AS (
         SELECT c.table_name, count(t.column_name) AS n
         FROM catalog_tables c
-        JOIN row_policies p ON p.target_name IN (c.table_name, c.schema_name)
+        JOIN {policies} p ON p.target_name IN (c.table_name, c.schema_name)
         LEFT JOIN {EFFECTIVE_TAGS} t
           ON t.table_name = c.table_name AND list_contains(c.column_names, t.column_name)
          AND t.tag_key = {stripped('p.tag_key')} AND {tag_value('p.tag_value')} IN ('', t.tag_value)
@@ -60,6 +64,48 @@ POLICY_COVERAGE_AUDIT_SQL = f"""
 """
 
 
+POLICY_COVERAGE_AUDIT_SQL = _coverage_sql("row_policies")
+
+
+def user_policy_coverage(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
+    """Each table's coverage for one user, counting only the policies that reach them.
+
+    It explains their reads: a protected table is filtered, a broken one is served without rows,
+    and an exposed one is tagged but shows them everything.
+    """
+    data = Dataset(spark, data_dir)
+    tags = effective_tags(data[TAG_ASSIGNMENTS])
+    policies = granted_to(data[ROW_POLICIES], data[GROUP_MEMBERS], require_user(user))
+    return reports.policy_coverage(data[CATALOG_TABLES], tags, policies)
+
+
+USER_POLICY_COVERAGE_SQL = _coverage_sql(
+    f"""(
+        SELECT * FROM row_policies WHERE grantee IN (
+            SELECT group_name FROM group_members
+            WHERE member_kind = 'user' AND member_name IN ('{READER}', '*'))
+    )"""
+)
+
+
+def ignored_tag_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that someone tried to change in vain, since the first value stays."""
+    return reports.ignored_corrections(Dataset(spark, data_dir)[TAG_ASSIGNMENTS])
+
+
+IGNORED_TAG_CORRECTIONS_SQL = f"""
+    SELECT *, if(column_name IS NULL, tag_key = 'abac' AND requested_value = 'true',
+                 tag_key = 'abac_pii_types' AND requested_value = 'ssn') AS blocks_protection
+    FROM (
+        SELECT table_name, column_name, {stripped('a.tag_key')} AS tag_key,
+               arg_min({tag_value('a.tag_value')}, a.assignment_id) AS kept_value,
+               arg_max({tag_value('a.tag_value')}, a.assignment_id) AS requested_value,
+               max(a.assignment_id) AS assignment_id
+        FROM tag_assignments a WHERE {valid_key('a.tag_key')} GROUP BY 1, 2, 3
+    ) WHERE kept_value <> requested_value
+"""
+
+
 def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before policy statements are run, the tables that they would expose, break or protect."""
     data = Dataset(spark, data_dir)
@@ -72,7 +118,7 @@ POLICY_CHANGE_IMPACT_SQL = f"""
     WITH changed AS (SELECT *, (target_name, policy_name) AS policy_id FROM ({APPLY_POLICY_SQL}))
     SELECT table_name, a.status AS status_before, b.status AS status_after
     FROM ({POLICY_COVERAGE_AUDIT_SQL}) a
-    JOIN ({POLICY_COVERAGE_AUDIT_SQL.replace('row_policies', 'changed')}) b USING (table_name)
+    JOIN ({_coverage_sql('changed')}) b USING (table_name)
     WHERE a.status <> b.status
 """
 

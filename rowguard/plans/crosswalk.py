@@ -106,9 +106,13 @@ def _match_status_sql(value: str, known: str) -> str:
         ELSE 'unknown' END"""
 
 
+_KNOWN_NAMES = """
+    users AS (SELECT member_name AS name FROM group_members WHERE member_kind = 'user'),
+    patients AS (SELECT patient_id AS name FROM patient_demographics)
+"""
+
 INEFFECTIVE_EXCLUSIONS_SQL = f"""
-    WITH users AS (SELECT member_name AS name FROM group_members WHERE member_kind = 'user'),
-         patients AS (SELECT patient_id AS name FROM patient_demographics)
+    WITH {_KNOWN_NAMES}
     SELECT *, count(*) AS row_count FROM (
         SELECT staff_email, patient_id, {_match_status_sql('staff_email', 'users')} AS email_status,
                {_match_status_sql('patient_id', 'patients')} AS patient_status
@@ -117,6 +121,32 @@ INEFFECTIVE_EXCLUSIONS_SQL = f"""
 """
 
 
+def exclusion_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exclusions to add so that those mistyped in case or padding take effect."""
+    data = Dataset(spark, data_dir)
+    return reports.intended_exclusions(data[CROSSWALK], data[GROUP_MEMBERS], data[DEMOGRAPHICS])
+
+
+def _meant_sql(value: str, known: str) -> str:
+    return f"""if({value} IN (SELECT name FROM {known}), {value}, (
+        SELECT if(count(DISTINCT name) = 1, min(name), NULL) FROM {known}
+        WHERE lower(trim(name, ' ')) = lower(trim({value}, ' '))))"""
+
+
+EXCLUSION_REPAIRS_SQL = f"""
+    WITH {_KNOWN_NAMES}
+    SELECT *, count(*) AS mistyped_rows FROM (
+        SELECT {_meant_sql('x.staff_email', 'users')} AS staff_email,
+               {_meant_sql('x.patient_id', 'patients')} AS patient_id
+        FROM staff_patient_crosswalk x
+        WHERE {excluding()} AND {filled('x.staff_email', 'x.patient_id')}
+    ) m
+    WHERE staff_email IS NOT NULL AND patient_id IS NOT NULL
+      AND NOT {hidden('m.patient_id', 'm.staff_email')}
+    GROUP BY ALL
+"""
+
+
 def similar_caseload_pairs(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.3
 ) -> DataFrame:

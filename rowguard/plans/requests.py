@@ -41,6 +41,23 @@ REQUEST_DECISIONS_SQL = f"""
 """
 
 
+def unenforced_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables on which users asked for barred patients and no policy filtered them."""
+    data = Dataset(spark, data_dir)
+    return reports.unenforced_requests(
+        data[ACCESS_REQUESTS], data[ROW_POLICIES], data[GROUP_MEMBERS], data[CROSSWALK]
+    )
+
+
+UNENFORCED_EXCLUSIONS_SQL = f"""
+    SELECT table_name, count(*) AS requests, count(DISTINCT user_email) AS users,
+           count(DISTINCT patient_id) AS patients, max(requested_at) AS last_requested_at
+    FROM {REQUESTS} asked JOIN ({REQUEST_DECISIONS_SQL}) USING (request_id)
+    WHERE decision = 'unfiltered' AND {hidden('asked.patient_id', 'asked.user_email')}
+    GROUP BY table_name
+"""
+
+
 def point_in_time_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's patient was excluded for its user at the time, and is now."""
     data = Dataset(spark, data_dir)
@@ -61,6 +78,31 @@ POINT_IN_TIME_ACCESS_AUDIT_SQL = f"""
 """
 
 
+def late_exclusion_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that got through because the edit barring their patient arrived late."""
+    data = Dataset(spark, data_dir)
+    return reports.requests_ahead_of_exclusions(
+        data[ACCESS_REQUESTS], data[CROSSWALK], data[CROSSWALK_CHANGES]
+    )
+
+
+LATE_EXCLUSION_EXPOSURE_SQL = f"""
+    WITH edits AS (
+        SELECT *, struct_pack(
+            changed_at, change_id, bars := change_kind <> 'delete' AND {excluding()}) AS edit
+        FROM crosswalk_changes
+    ), states AS (
+        SELECT request_id, user_email, r.patient_id, requested_at, max(edit) AS due,
+               max(edit) FILTER (e.received_at <= requested_at) AS known
+        FROM access_requests r JOIN edits e
+          ON staff_email = user_email AND e.patient_id = r.patient_id AND changed_at <= requested_at
+        GROUP BY request_id, user_email, r.patient_id, requested_at
+    )
+    SELECT request_id, user_email, patient_id, requested_at, due.change_id FROM states s
+    WHERE due.bars AND NOT coalesce(known.bars, {hidden('s.patient_id', 's.user_email')})
+"""
+
+
 def unlinked_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user asked for patients that they have no link to."""
     data = Dataset(spark, data_dir)

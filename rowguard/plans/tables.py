@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.concurrency import run_together
-from rowguard.jobs.crosswalk import edit_stored_crosswalk
-from rowguard.jobs.seed import seed_from_tables
+from rowguard.jobs.crosswalk import edit_stored_crosswalk, store_crosswalk
+from rowguard.jobs.seed import seed_from_tables, seed_in_place
 from rowguard.jobs.verify import verify_schema
 from rowguard.operators.access import tallied_rows
 from rowguard.operators.rows import labelled, union_all
@@ -67,16 +67,13 @@ TABLE_COPY_SQL = """
 """
 
 
-def _source_tables(data: Dataset) -> dict[str, DataFrame]:
-    return {table.name: data[table] for table in SOURCE_TABLES}
-
-
 def seed_summary(
     spark: SparkSession, data_dir: str, *, user: str = LOADER, output_dir: str | None = None
 ) -> DataFrame:
     """Load and protect a schema from Parquet tables, and count its five tables as the loader."""
-    settings = own_schema(spark, output_dir, user)
-    return seed_from_tables(spark, settings, _source_tables(Dataset(spark, data_dir))).row_counts()
+    data = Dataset(spark, data_dir)
+    tables = {table.name: data[table] for table in SOURCE_TABLES}
+    return seed_from_tables(spark, own_schema(spark, output_dir, user), tables).row_counts()
 
 
 _AS_LOADER_SEES = {
@@ -97,12 +94,12 @@ SEED_SUMMARY_SQL = " UNION ALL ".join(
 def verify_protected_tables(
     spark: SparkSession, data_dir: str, *, user: str = LOADER, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a schema and show that its user sees all base rows but fewer in the protected copies.
+    """Show that a user sees all rows of the base tables but fewer under their protected names.
 
     The counts are returned; they and the rows of the four lookups are stored in ``verification``.
     """
     settings = own_schema(spark, output_dir, user)
-    seed_from_tables(spark, settings, _source_tables(Dataset(spark, data_dir)))
+    seed_in_place(spark, settings, Dataset(spark, data_dir))
     sections = verify_schema(spark, settings).sections()
     return write_folders(f"{settings.location}/verification", **sections)["verified_counts"]
 
@@ -125,8 +122,8 @@ def live_crosswalk_read(
     schema = own_schema(spark, output_dir).open_schema(spark)
     run_together(
         spark,
-        partial(schema.source.overwrite, CLAIMS.name, data[CLAIMS]),
-        partial(schema.source.publish, CROSSWALK.name, data[CROSSWALK]),
+        partial(schema.source.attach, CLAIMS.name, data.path(CLAIMS.name)),
+        partial(store_crosswalk, schema.source, data[CROSSWALK]),
         partial(schema.set_tags, [(CLAIMS.name, CLAIMS.subject_column, SUBJECT_COLUMN)]),
     )
     schema.protect([CLAIMS.name])

@@ -16,10 +16,13 @@ from rowguard.operators.policies import policy_targets
 from rowguard.operators.rows import counts_by, labelled, row_count, union_all
 from rowguard.operators.tags import (
     PROTECTED_TABLE,
+    SUBJECT_COLUMN,
+    TAG_SLOT,
     Tag,
     catalog_columns,
     column_matchers,
     existing_column_tags,
+    has_valid_key,
     normalised,
     tagged_tables,
 )
@@ -132,6 +135,26 @@ def stale_entries(
     return tags.unionByName(filters).where(F.col("reason").isNotNull())
 
 
+def ignored_corrections(
+    assignments: DataFrame, table_tag: Tag = PROTECTED_TABLE, column_tag: Tag = SUBJECT_COLUMN
+) -> DataFrame:
+    """The tags whose last request, `assignment_id`, asked for another value than the one kept.
+
+    A second value is ignored without an error, so its author may believe that it holds. It
+    `blocks_protection` if it would have marked a table to protect, or its subject column.
+    """
+    is_table_tag = F.col("column_name").isNull()
+    protects = F.when(is_table_tag, table_tag.matches()).otherwise(column_tag.matches())
+    blocks = F.max_by(protects, "assignment_id") & ~F.min_by(protects, "assignment_id")
+    slots = normalised(assignments.where(has_valid_key())).groupBy(*TAG_SLOT)
+    return slots.agg(
+        F.min_by("tag_value", "assignment_id").alias("kept_value"),
+        F.max_by("tag_value", "assignment_id").alias("requested_value"),
+        F.max("assignment_id").alias("assignment_id"),
+        blocks.alias("blocks_protection"),
+    ).where(F.col("kept_value") != F.col("requested_value"))
+
+
 def untagged_descendants(
     catalog: DataFrame, tags: DataFrame, table_tag: Tag = PROTECTED_TABLE
 ) -> DataFrame:

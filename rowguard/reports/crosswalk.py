@@ -10,7 +10,7 @@ from rowguard.functions.values import as_flag, excludes
 from rowguard.operators.access import PAIR, caseloads, exclusions
 from rowguard.operators.graphs import clusters_by_shared_value
 from rowguard.operators.groups import direct_users
-from rowguard.operators.joins import lookup_join, mark_matches
+from rowguard.operators.joins import lookup_join, mark_matches, one_to_one_join
 from rowguard.operators.rows import counts_by
 from rowguard.operators.similarity import similar_sets
 
@@ -61,6 +61,35 @@ def misdirected_exclusions(
     return misses.select(*PAIR, "email_status", "patient_status", "row_count")
 
 
+def _respelled(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Replace `column` by the value of `known` that it means, or by null if that is in doubt.
+
+    It means itself if it is known, and else the only value that differs just in case and padding.
+    """
+    known = known.toDF("value").where(is_filled("value"))
+    only_spelling = F.when(F.min("value") == F.max("value"), F.min("value")).alias("spelling")
+    spellings = known.groupBy(folded("value").alias("loosely")).agg(only_spelling)
+    marked = mark_matches(rows, known.distinct(), {"value": column}, "is_exact")
+    marked = lookup_join(marked, spellings, {"loosely": folded(column)})
+    meant = F.when(F.col("is_exact"), F.col(column)).otherwise(F.col("spelling"))
+    return marked.withColumn(column, meant).select(*rows.columns)
+
+
+def intended_exclusions(
+    crosswalk: DataFrame, group_members: DataFrame, demographics: DataFrame
+) -> DataFrame:
+    """The exclusions to add so that mistyped ones take effect, with their `mistyped_rows`.
+
+    Nothing is guessed where several users or patients could be meant.
+    """
+    written = counts_by(crosswalk.where(excludes()), PAIR, "n")
+    meant = _respelled(written, "staff_email", direct_users(group_members).select("user_email"))
+    meant = _respelled(meant, "patient_id", demographics.select("patient_id")).dropna()
+    pairs = meant.groupBy(*PAIR).agg(F.sum("n").alias("mistyped_rows"))
+    marked = mark_matches(pairs, exclusions(crosswalk), PAIR, "is_hidden", one_to_one_join)
+    return marked.where(~F.col("is_hidden")).drop("is_hidden")
+
+
 def similar_caseloads(crosswalk: DataFrame, threshold: float = 0.3) -> DataFrame:
     """All pairs of users whose caseloads have a Jaccard similarity of at least `threshold`."""
     pairs = similar_sets(caseloads(crosswalk).toDF("owner", "item"), threshold)

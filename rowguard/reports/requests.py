@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rowguard.functions.text import is_blank, is_filled
 from rowguard.functions.times import interval, month_of
-from rowguard.operators.access import PAIR, caseloads
-from rowguard.operators.edits import EDIT_ORDER, edited_states, starting_states
+from rowguard.operators.access import PAIR, caseloads, exclusions
+from rowguard.operators.edits import EDIT_ORDER, edited_states, is_barring, starting_states
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import hot_key_join, lookup_join, mark_matches
+from rowguard.operators.joins import hot_key_join, lookup_join, mark_matches, one_to_one_join
 from rowguard.operators.requests import (
     REQUESTED_PAIR,
     unique_requests,
@@ -69,6 +69,26 @@ def decide_requests(
     return marked.select("request_id", decision.alias("decision"))
 
 
+def unenforced_requests(
+    requests: DataFrame, policies: DataFrame, group_members: DataFrame, crosswalk: DataFrame
+) -> DataFrame:
+    """Per table, the requests for a barred patient that no policy stood in the way of.
+
+    These are the tables to protect first. Only requests for barred patients meet the policies.
+    """
+    barred = with_hidden_flag(requests.where(is_filled("user_email")), crosswalk).where("is_hidden")
+    columns = ("user_email", "table_name", "patient_id", "requested_at")
+    barred = materialize(unique_requests(barred, *columns))
+    filtered = _filtered_readers(barred, policies, group_members)
+    served = lookup_join(barred, filtered, filtered.columns, "left_anti")
+    return served.groupBy("table_name").agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("user_email").alias("users"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
+
+
 def _pair_outlines(crosswalk: DataFrame, states: DataFrame) -> DataFrame:
     """Each barred or edited pair: how it began, when it was first edited, and its `last` state."""
     return (
@@ -114,6 +134,44 @@ def exclusions_at_request_time(
     return settled.unionByName(placed.drop(*instant))
 
 
+def _during_delays(requests: DataFrame, edits: DataFrame) -> DataFrame:
+    """The requests between a pair's first late bar taking effect and its last one arriving."""
+    pair, asked_at = ["user_email", "patient_id"], F.col("requested_at")
+    late_bars = edits.where(F.col("is_hidden") & (F.col("received_at") > F.col("changed_at")))
+    delays = late_bars.groupBy(*pair).agg(
+        F.min("changed_at").alias("since"), F.max("received_at").alias("until")
+    )
+    joined = hot_key_join(requests, materialize(delays), pair, "inner")
+    during = joined.where((asked_at >= F.col("since")) & (asked_at < F.col("until")))
+    return materialize(unique_requests(during, *pair, "requested_at"))
+
+
+def requests_ahead_of_exclusions(
+    requests: DataFrame, crosswalk: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The requests let through because the edit barring them, `change_id`, had not yet arrived.
+
+    Each is compared with two states of its pair: the one that was due at that moment, and the one
+    that the edits received by then gave.
+    """
+    pair, time = ["user_email", "patient_id"], "requested_at"
+    edits = changes.withColumns({"user_email": F.col("staff_email"), "is_hidden": is_barring()})
+    taking_effect = edits.select(
+        *pair, F.col("changed_at").alias(time), "change_id", "is_hidden", "received_at"
+    )
+    arriving = edits.select(
+        *pair,
+        F.greatest("changed_at", "received_at").alias(time),
+        F.struct(*EDIT_ORDER, "is_hidden").alias("known"),
+    )
+    due = as_of_join(_during_delays(requests, edits), taking_effect, pair, time)
+    overdue = materialize(due.where(F.col("is_hidden") & (F.col("received_at") > F.col(time))))
+    compared = as_of_join(overdue, arriving, pair, time, greatest=True)
+    compared = mark_matches(compared, exclusions(crosswalk), REQUESTED_PAIR, "hidden_at_first")
+    let_through = compared.where(~F.coalesce("known.is_hidden", "hidden_at_first"))
+    return let_through.select("request_id", *pair, time, "change_id")
+
+
 def requests_by_relation(requests: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each user's requests for hidden, unlinked and linked patients.
 
@@ -121,7 +179,7 @@ def requests_by_relation(requests: DataFrame, crosswalk: DataFrame) -> DataFrame
     """
     pair = ["user_email", "patient_id"]
     unique = unique_requests(requests.where(is_filled(*pair)), *pair)
-    pairs = with_relation(counts_by(unique, pair, "n"), crosswalk)
+    pairs = with_relation(counts_by(unique, pair, "n"), crosswalk, one_to_one_join)
     totals = (
         F.sum(F.when(F.col("relation") == kind, F.col("n")).otherwise(0)).alias(f"{kind}_requests")
         for kind in ("hidden", "unlinked", "linked")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Adaptive execution is what splits the partition of a hot patient or user in a join.
@@ -36,3 +36,12 @@ def open_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large job."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """All rows, read by at most that many tasks and without a shuffle.
+
+    Each task of a sketching aggregate sends a whole sketch to the one task that merges them, so
+    their number must not grow with the number of input files.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

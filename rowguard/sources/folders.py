@@ -11,6 +11,9 @@ from rowguard.concurrency import run_together
 from rowguard.errors import InvalidSetting
 from rowguard.functions.text import as_column
 
+# How the entries that Spark and its committers leave in an output folder begin.
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic", ".spark-")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,10 +53,8 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that holds anything but the output of a finished or interrupted write."""
-    if is_complete(spark, folder):
-        return
     for name in names_in(spark, folder):
-        if not name.startswith(("part-", "_temporary", ".part-", ".spark-")) and "=" not in name:
+        if not name.startswith(_WRITTEN_BY_SPARK) and "=" not in name:
             raise InvalidSetting(f"{folder} holds {name!r}, which no job wrote; not replacing it")
 
 

@@ -84,9 +84,18 @@ class Warehouse:
         return self.spark.table(self._rows_of(name))
 
     def attach(self, name: str, path: str) -> None:
-        """Give existing files a table name without copying them."""
-        location = absolute(self.spark, path)
-        self.spark.catalog.createTable(self._rows_of(name), location, self._format)
+        """Make `name` stand for existing files, which are not copied and never changed."""
+        table, location = self._rows_of(name), absolute(self.spark, path)
+        if self._is_registered(name):
+            # Spark deletes the files of a managed table together with its name.
+            if self.spark.catalog.getTable(table).tableType == "MANAGED":
+                raise InvalidSetting(f"{self.schema}.{name} is a managed table; drop it first")
+            stored = self.spark.read.load(location, self._format)
+            if stored.dtypes == self.spark.table(table).dtypes:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": location})
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, location, self._format)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and columns. Reads fail until the new rows are complete."""
@@ -106,15 +115,9 @@ class Warehouse:
 
         The name moves to the new rows only when they are complete, so a stop loses nothing.
         """
-        table = self._rows_of(name)
-        if self._is_registered(name) and self.spark.table(table).dtypes != rows.dtypes:
-            self.spark.sql(f"DROP TABLE {table}")
         folder = self._versions(name).next_path()
         marking_writer(rows).save(folder, self._format)
-        if self._is_registered(name):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
-        else:
-            self.attach(name, folder)
+        self.attach(name, folder)
 
     def set_guard(self, name: str, condition: str) -> None:
         """Make the SQL name of a guarded table show the rows that meet a SQL `condition`."""

@@ -93,6 +93,13 @@ def test_sketches_stay_accurate_on_a_million_redelivered_events(spark):
     assert dict(estimates.drop("value").collect()) == pytest.approx(expected, rel=0.05)
 
 
+def test_a_frequent_value_is_found_among_far_more_copies_of_other_events(spark):
+    event = F.when(F.col("id") < 50, -F.col("id") - 1).otherwise(F.col("id") % 3000)
+    value = F.greatest(event, F.lit(-1))
+    events = spark.range(300_000).select(event.alias("event"), value.alias("value"))
+    assert dict(frequent_values(events, "value", "event", 0.01).collect()) == {-1: 50}
+
+
 def test_a_preview_is_five_rows_of_the_table(spark, data_dir):
     shown = bag(reads.preview(spark, data_dir))
     assert shown.total() == 5

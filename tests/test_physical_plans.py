@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rowguard.governance.sql import register_access_function
 from rowguard.operators.access import visible_rows
-from rowguard.operators.joins import hot_key_join, lookup_join
+from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join
 from rowguard.operators.rows import counts_by
 from rowguard.plans import models, reads, spending
 from rowguard.sources.scratch import materialize
@@ -54,6 +55,25 @@ def test_few_exclusions_in_a_large_crosswalk_spare_the_table_a_shuffle(
     assert "hashpartitioning" not in plan
 
 
+def test_the_sql_function_spares_the_table_a_shuffle_too(spark, skewed_claims, large_crosswalk):
+    with session_settings(spark, SMALL_LIMITS):
+        register_access_function(large_crosswalk, "few", "may_see")
+        visible = skewed_claims.where("may_see(patient_id)")
+        plan = executed_plan(visible)
+        rows_per_task = column(visible.select(F.spark_partition_id().alias("task")), "task")
+    assert rows_per_task.total() == 90_000 - 2
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange" not in plan.partition("BroadcastQueryStage")[0]
+
+
+def test_two_aggregates_by_one_key_are_joined_without_another_shuffle(spark, skewed_claims):
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        sizes = counts_by(skewed_claims, "patient_id", "n")
+        some = skewed_claims.select("patient_id").where("patient_id < '2'").distinct()
+        plan = executed_plan(one_to_one_join(sizes, some.withColumn("m", F.lit(1)), "patient_id"))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_with_many_exclusions_no_task_gets_all_rows_of_the_hot_patient(
     spark, skewed_claims, large_crosswalk
 ):

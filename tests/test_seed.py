@@ -7,13 +7,22 @@ from pathlib import Path
 
 import pytest
 
-from rowguard import JobSettings, Policy, Tag, seed_and_verify, seed_from_csv, verify_schema
+from rowguard import (
+    Dataset,
+    JobSettings,
+    Policy,
+    Tag,
+    seed_and_verify,
+    seed_from_csv,
+    seed_in_place,
+    verify_schema,
+)
 from rowguard.errors import InvalidSetting, PolicyRefused, UnusableInput
 from rowguard.jobs.crosswalk import edit_stored_crosswalk
-from rowguard.schemas import CROSSWALK_CHANGES, GROUP_MEMBERS
+from rowguard.schemas import CLAIMS, CROSSWALK, CROSSWALK_CHANGES, DEMOGRAPHICS, GROUP_MEMBERS
 from tests.awkward import START
 from tests.practice import CLERK, LOADER, NURSE
-from tests.support import bag, column, table_of
+from tests.support import bag, column, deliver, table_of
 
 CHART_COPY, CLAIM_COPY = "patient_demographics_with_abac", "patient_claims_with_abac"
 
@@ -102,6 +111,22 @@ def test_an_edit_changes_the_next_read_and_no_protected_file(spark, settings, pr
     assert schema.source.read(CLAIM_COPY).inputFiles() == files
 
 
+def test_existing_tables_are_protected_where_they_lie(spark, settings, practice_csv_dir, tmp_path):
+    source = tmp_path / "source"
+    deliver(source, DEMOGRAPHICS, [("a",), ("b",)])
+    deliver(source, CLAIMS, [("C1", "a"), ("C2", "b"), ("C3", None)])
+    deliver(source, CROSSWALK, [("S003", "a", "1", None)])
+    data, settings = Dataset(spark, str(source)), replace(settings, identity=None)
+    for _ in range(2):
+        schema = seed_in_place(spark, settings, data).schema
+    assert schema.source.read(CLAIM_COPY).inputFiles() == data[CLAIMS].inputFiles()
+    for visible in (schema.read(CLAIM_COPY), spark.table(f"{settings.schema}.{CLAIM_COPY}")):
+        assert column(visible, "claim_id") == {"C2": 1, "C3": 1}
+
+    seed_from_csv(spark, settings, practice_csv_dir)
+    assert (schema.read(CLAIM_COPY).count(), data[CLAIMS].count()) == (87, 3)
+
+
 def test_a_stopped_load_exposes_nothing_and_is_finished_by_a_rerun(
     spark, settings, practice_csv_dir
 ):

@@ -34,6 +34,14 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_files_added_to_a_finished_output_keep_it_from_being_replaced(spark, tmp_path):
+    stored = write_folder(spark.range(3), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(InvalidSetting, match="notes.txt"):
+        write_folder(spark.range(1), str(tmp_path))
+    assert stored.count() == 3
+
+
 def test_a_folder_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
     stored = write_folder(spark.range(3), str(tmp_path))
     with pytest.raises(InvalidSetting, match="input"):
@@ -80,6 +88,23 @@ def test_a_failed_publication_leaves_the_table_as_it_was(spark, warehouse):
     assert bag(warehouse.read("links")) == bag([(1,)])
 
 
+def test_attached_files_outlive_their_name(spark, warehouse, tmp_path):
+    sources = [spark.range(1), spark.range(2), spark.range(3).toDF("other")]
+    stored = [write_folder(rows, f"{tmp_path}/{n}") for n, rows in enumerate(sources)]
+    for number, rows in enumerate(sources):
+        warehouse.attach("links", f"{tmp_path}/{number}")
+        assert bag(warehouse.read("links").select(*rows.columns)) == bag(rows)
+    warehouse.overwrite("links", spark.range(4))
+    assert [rows.count() for rows in (*stored, warehouse.read("links"))] == [1, 2, 3, 4]
+
+
+def test_a_managed_table_is_not_pointed_at_other_files(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.qualified("managed"))
+    with pytest.raises(InvalidSetting, match="managed table"):
+        warehouse.attach("managed", materialize(spark.range(1)).inputFiles()[0])
+    assert warehouse.read("managed").count() == 2
+
+
 def test_a_table_is_not_overwritten_from_itself(spark, warehouse):
     warehouse.publish("links", spark.range(2))
     with pytest.raises(InvalidSetting, match="input"):
