@@ -1,7 +1,7 @@
 """Turning tags and policies into filters on actual tables.
 
 Which columns to filter is worked out by Spark from tag and policy tables of any size. Only the
-answer is collected, and it has at most one row per column of the tables being read.
+answer is collected, and it has at most one name per column of the tables being read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.text import as_column
 from rowguard.operators.access import RowFilter, tallied_rows
 from rowguard.operators.policies import filtered_columns, granted_to
-from rowguard.operators.rows import union_all
+from rowguard.operators.rows import labelled, union_all
 from rowguard.operators.tags import Tag, tagged_tables
 
 log = logging.getLogger(__name__)
@@ -106,15 +106,25 @@ class AccessRules:
         existing = json.dumps({full: tables[name].columns for full, name in names.items()})
         own_columns = F.from_json(F.lit(existing), "map<string,array<string>>")[F.col("table_name")]
         column_tags = tags.where(F.array_contains(own_columns, F.col("column_name")))
-        found = filtered_columns(applying, column_tags)
+        findings = [
+            labelled(filtered_columns(applying, column_tags), finding="filter"),
+            labelled(policies.select("table_name"), finding="policy"),
+        ]
         if self.withhold_tag is not None:
-            covered = policies.select("table_name").distinct()
-            tagged = tagged_tables(tags, self.withhold_tag)
-            found = union_all([found, tagged.join(covered, "table_name", "left_anti")])
-        columns = {name: [] for name in tables}
-        for table_name, subject_column in found.collect():
-            columns[names[table_name]].append(subject_column)
-        return {name: None if None in c else tuple(sorted(c)) for name, c in columns.items()}
+            findings.append(labelled(tagged_tables(tags, self.withhold_tag), finding="withheld"))
+        columns = dict.fromkeys(tables, ())
+        for table_name, subjects, is_closed in _conclusions(union_all(findings)).collect():
+            columns[names[table_name]] = None if is_closed else tuple(sorted(subjects))
+        return columns
+
+
+def _conclusions(findings: DataFrame) -> DataFrame:
+    """Each table with its subject columns and whether it is closed."""
+    finding = F.col("finding")
+    is_broken = F.bool_or((finding == "filter") & F.col("subject_column").isNull())
+    lacks_policy = F.bool_and(finding == "withheld")
+    subjects = F.collect_set("subject_column")
+    return findings.groupBy("table_name").agg(subjects, is_broken | lacks_policy)
 
 
 def _policies_per_table(policies: DataFrame, schema: str, table_names: list[str]) -> DataFrame:

@@ -104,8 +104,8 @@ class RowFilter:
     """A set of hidden patients, looked up once and applied to any number of tables.
 
     A row is visible if none of its subject columns names one of them. While the set fits the
-    broadcast limit the filtered table is not shuffled. Beyond it, the table's subjects are scanned
-    for hot patients, whose rows stay where they are, so narrow a table before filtering it.
+    broadcast limit the filtered table is not shuffled. Beyond it, `hot_key_join` scans the subjects
+    first and shuffles only rows that may be hidden, so narrow a table before filtering it.
     """
 
     def __init__(self, patients: DataFrame):

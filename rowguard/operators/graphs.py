@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.operators.joins import lookup_join, one_to_one_join
-from rowguard.sources.scratch import materialize
+from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join
+from rowguard.sources.scratch import materialize, materialize_all
 
 _LONGEST_PATH = 2**31 - 1
 
@@ -64,9 +64,10 @@ def clusters_by_shared_value(memberships: DataFrame) -> DataFrame:
     Returns each distinct `member` with `cluster`, its smallest member, and `cluster_size`.
     The holders of a value are tied to one of them, not to each other, so edges stay linear.
     """
-    holders = memberships.where(F.col("value").isNotNull()).distinct()
-    anchors = holders.groupBy("value").agg(F.min("member").alias("target"), F.count("*").alias("n"))
-    edges = lookup_join(holders, anchors.where(F.col("n") > 1), "value", "inner")
+    holders = memberships.where(F.col("value").isNotNull())
+    first, is_shared = F.min("member"), F.min("member") != F.max("member")
+    anchors = holders.groupBy("value").agg(F.when(is_shared, first).alias("target")).dropna()
+    edges = hot_key_join(holders, materialize(anchors), "value", "inner")
     components = materialize(
         connected_components(edges.select(F.col("member").alias("source"), "target"))
     )
@@ -132,12 +133,12 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             F.col("target").alias("node"), F.struct(hops, "best.origin").alias("best")
         )
         known = nearest.withColumn("before", F.col("best"))
-        compared = materialize(
+        compared = (
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("best").alias("best"), F.min("before").alias("before"))
         )
+        compared, edges = materialize_all(compared, _skip_single_parents(edges))
         nearest = compared.drop("before")
         if compared.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
             return nearest.select("node", "best.*").withColumn("hops", F.col("hops").cast("int"))
-        edges = materialize(_skip_single_parents(edges))

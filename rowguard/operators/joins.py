@@ -7,8 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.functions.bloom import bit_mask, has_bits, word_number
 from rowguard.functions.text import as_column
-from rowguard.session import in_bounded_tasks, shuffle_partitions
+from rowguard.session import broadcast_limit, in_bounded_tasks, shuffle_partitions
+from rowguard.sources.scratch import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
@@ -19,6 +21,10 @@ _MOST_HOT_KEYS = 100
 # A sketch that tracks this many keys miscounts by at most 0.35% of the rows, so it lists them all.
 _TRACKED_KEYS = 500
 
+# Within a broadcast limit of 10 MB, a screen of ten million keys stops five in six absent ones.
+_SCREEN_BYTES_PER_WORD = 16
+_SCREEN_BITS_PER_KEY = 2
+
 
 def _key_columns(on: JoinKeys) -> dict[str, Column]:
     if isinstance(on, Mapping):
@@ -70,27 +76,68 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "le
 def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """`lookup_join` for rows that may be exact copies, with a lookup of one row per key.
 
-    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So if
-    `rows` has to be shuffled, one pass over its keys finds the hot ones. Their rows are joined in
-    place to a broadcast of at most a hundred lookup rows, and only the others are shuffled.
+    If neither side can be broadcast, two kinds of rows still stay where they are: those that a
+    Bloom filter of the lookup rules out, and those of hot keys, which adaptive execution overlooks
+    when copies compress to almost nothing. Both are joined to a broadcast of the at most hundred
+    hot lookup rows, and only the others are shuffled. One pass over the keys shows if that pays.
     """
-    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
+    if fits_broadcast(lookup) or (not rows.isStreaming and fits_broadcast(rows)):
         return lookup_join(rows, lookup, on, how)
     keys = _key_columns(on)
-    row_hash = _key_hash(keys, lookup)
-    hot_hashes = _hot_values(rows, row_hash)
-    if not hot_hashes:
+    row_hash, lookup_hash = _key_hash(keys, lookup), F.xxhash64(*keys)
+    screened, may_match = _screened(rows, row_hash, lookup, lookup_hash), F.col("_may_match")
+    hot_hashes, is_selective = _profile_keys(screened, F.when(may_match, row_hash))
+    if not hot_hashes and not is_selective:
         return lookup_join(rows, lookup, on, how)
-    is_hot = row_hash.isin(hot_hashes)
-    hot_lookup = F.broadcast(lookup.where(F.xxhash64(*keys).isin(hot_hashes)))
-    cold = lookup_join(rows.where(~is_hot), lookup, on, how)
-    return cold.union(lookup_join(rows.where(is_hot), hot_lookup, on, how))
+    moves = may_match & ~row_hash.isin(hot_hashes)
+    moving, staying = (screened.where(part).drop("_may_match") for part in (moves, ~moves))
+    hot_lookup = F.broadcast(lookup.where(lookup_hash.isin(hot_hashes)))
+    moved = _join_after_screen(moving, lookup, on, how)
+    return moved.union(lookup_join(staying, hot_lookup, on, how))
+
 
+def _screened(
+    rows: DataFrame, row_hash: Column, lookup: DataFrame, lookup_hash: Column
+) -> DataFrame:
+    """Add `_may_match`, which is false only if the lookup certainly lacks the row's key.
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    commonest = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    estimates, total = in_bounded_tasks(rows).agg(commonest, F.count("*")).first()
-    return [item for item, count in estimates if count * _MOST_HOT_KEYS >= total]
+    The filter has as many words as fit the broadcast limit, however large the lookup is.
+    """
+    word_count = broadcast_limit(rows.sparkSession) // _SCREEN_BYTES_PER_WORD
+    if word_count < 1:
+        return rows.withColumn("_may_match", F.lit(True))
+    words = lookup.groupBy(word_number(lookup_hash, word_count).alias("_word")).agg(
+        F.bit_or(bit_mask(lookup_hash, _SCREEN_BITS_PER_KEY)).alias("_bits")
+    )
+    is_own_word = word_number(row_hash, word_count) == F.col("_word")
+    probed = rows.join(F.broadcast(materialize(words)), is_own_word, "left")
+    may_match = has_bits("_bits", bit_mask(row_hash, _SCREEN_BITS_PER_KEY))
+    return probed.withColumn("_may_match", may_match).drop("_word", "_bits")
+
+
+def _profile_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], bool]:
+    """The hot values of `key_hash`, and whether it is null for most rows.
+
+    A stream cannot be looked at in advance, so it is always screened and has no known hot keys.
+    """
+    if rows.isStreaming:
+        return [], True
+    commonest = F.call_function(
+        "approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS)
+    )
+    summary = in_bounded_tasks(rows).agg(commonest, F.count(key_hash), F.count("*"))
+    estimates, keyed, total = summary.first()
+    # The sketch lists null like a value, and with a null in it NOT IN would be true for no row.
+    hot = [item for item, n in estimates if item is not None and n * _MOST_HOT_KEYS >= keyed]
+    return hot, 2 * keyed < total
+
+
+def _join_after_screen(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str) -> DataFrame:
+    """Avoids semi and anti joins, which the optimizer would move in front of the screen."""
+    if how not in ("left_semi", "left_anti"):
+        return lookup_join(rows, lookup, on, how)
+    marked = mark_matches(rows, lookup.select(*_key_columns(on)), on, "_is_match")
+    return marked.where(F.col("_is_match") == (how == "left_semi")).drop("_is_match")
 
 
 def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,4 +164,4 @@ def planned_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is known to be within the size up to which Spark broadcasts by itself."""
-    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(rows) <= broadcast_limit(rows.sparkSession)

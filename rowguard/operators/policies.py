@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.groups import existing_groups, groups_of
-from rowguard.operators.joins import lookup_join, mark_matches
-from rowguard.operators.rows import latest_per_key, union_all
+from rowguard.operators.joins import lookup_join
+from rowguard.operators.rows import labelled, latest_per_key, union_all
 from rowguard.operators.tags import (
     SUBJECT_COLUMN,
     Tag,
-    column_matchers,
     existing_column_tags,
     has_valid_key,
+    matchable_tags,
     normalised,
+    only_column,
 )
 
 POLICY_KEY = ("target_name", "policy_name")
@@ -110,27 +111,35 @@ def plan_rollout(
 
     It is refused unless exactly one column carries its tag and one of its grantees exists.
     """
-    with_key = tags.where(F.col("tag_key") == policy.column_tag.key)
-    is_wanted = F.col("tag_value") == policy.column_tag.value
-    matchers = column_matchers(existing_column_tags(with_key, catalog)).where(is_wanted)
+    matching = existing_column_tags(tags.where(policy.column_tag.matches()), catalog)
     candidates = F.lit(list(policy.grantee_candidates)).cast("array<string>")
     grantee = group_members.where(F.col("group_name").isin(*policy.grantee_candidates)).agg(
         F.min_by("group_name", F.array_position(candidates, F.col("group_name")))
     )
-    in_force = policies.where(F.col("policy_name") == policy.name).select("target_name").distinct()
-    tables = lookup_join(catalog.select("table_name"), matchers, "table_name")
-    tables = mark_matches(tables, in_force, {"target_name": "table_name"}, "has_policy")
+    in_force = policies.where(F.col("policy_name") == policy.name)
+    entries = [
+        labelled(catalog.select("table_name"), is_listed=True),
+        matching.select("table_name", "column_name"),
+        labelled(in_force.select(F.col("target_name").alias("table_name")), has_policy=True),
+    ]
+    tables = (
+        union_all(entries)
+        .groupBy("table_name")
+        .agg(
+            F.count("column_name").alias("matching_columns"),
+            only_column().alias("subject_column"),
+            F.bool_or("has_policy").alias("has_policy"),
+            F.bool_or("is_listed").alias("is_listed"),
+        )
+        .where("is_listed")
+    )
     outcome = (
         F.when(F.col("subject_column").isNull() | F.col("grantee").isNull(), "refused")
         .when(F.col("has_policy"), "replaced")
         .otherwise("created")
     )
     return tables.withColumn("grantee", grantee.scalar()).select(
-        "table_name",
-        F.coalesce("matching_columns", F.lit(0)).alias("matching_columns"),
-        "subject_column",
-        "grantee",
-        outcome.alias("outcome"),
+        "table_name", "matching_columns", "subject_column", "grantee", outcome.alias("outcome")
     )
 
 
@@ -160,9 +169,15 @@ def granted_to(policies: DataFrame, group_members: DataFrame, user: str) -> Data
 
 
 def filtered_columns(table_policies: DataFrame, column_tags: DataFrame) -> DataFrame:
-    """The distinct pairs of a policy's `table_name` and the `subject_column` that it filters on.
+    """For each tag that policies ask of a `table_name`, the `subject_column` that carries it.
 
-    A null `subject_column` stands for policies that match no column or several.
+    It is null if no column does, or several.
     """
-    matched = lookup_join(normalised(table_policies), column_matchers(column_tags), MATCHER_KEY)
-    return matched.select("table_name", "subject_column").distinct()
+    asked = labelled(normalised(table_policies).select(*MATCHER_KEY), is_asked=True)
+    return (
+        union_all([asked, matchable_tags(column_tags)])
+        .groupBy(*MATCHER_KEY)
+        .agg(F.bool_or("is_asked").alias("is_asked"), only_column().alias("subject_column"))
+        .where("is_asked")
+        .select("table_name", "subject_column")
+    )

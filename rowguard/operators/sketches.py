@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.functions.bloom import bit_mask, has_bits, word_number
 from rowguard.operators.joins import lookup_join
 from rowguard.session import in_bounded_tasks
 from rowguard.sources.folders import write_folder
@@ -44,13 +44,13 @@ def distinct_estimates(
 def frequent_values(
     events: DataFrame, value: str, event_id: str, min_share: float, precision: int = 20
 ) -> DataFrame:
-    """The values whose `estimate`d number of events is at least `min_share` of all events.
+    """The values whose `estimate`d number of events is at least `min_share` of all with a value.
 
     A first pass lists the values with enough rows, and a second sketches only their event ids,
     which counts a redelivered event once. No event is shuffled. If copies swamp the first pass,
     every value is sketched. The default's standard error is 0.1% of a count.
     """
-    events = in_bounded_tasks(events)
+    events = in_bounded_tasks(events.dropna(subset=[value]))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(event_id, precision))
     commonest = F.call_function("approx_top_k", F.col(value), F.lit(_LISTED_VALUES))
     listed, deliveries, total = events.agg(commonest, F.count("*"), estimate).first()
@@ -72,25 +72,9 @@ def set_fingerprint(member: Column | str) -> Column:
     return F.array(*(F.sum(part.cast("decimal(28,0)")) for part in parts))
 
 
-def _word_number(keys: Sequence[str], word_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(word_count))
-
-
-def _bit_mask(keys: Sequence[str]) -> Column:
-    entropy = F.xxhash64(F.lit("bits"), *keys)
-    one = F.lit(1).cast("bigint")
-    positions = (F.shiftright(entropy, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-
-
 @dataclass(frozen=True)
 class BloomFilter:
-    """A blocked Bloom filter held as a table of 64-bit words.
-
-    All bits of a key lie in one word, so building is one aggregation and probing is one lookup.
-    Being a table, it is broadcast while it is small and partitioned when it is not.
-    """
+    """A stored Bloom filter. Being a table, it is broadcast only while it is small."""
 
     words: DataFrame
     word_count: int
@@ -99,8 +83,9 @@ class BloomFilter:
     def build(cls, keys: DataFrame, folder: str) -> BloomFilter:
         """Summarise the distinct rows of `keys` and store the summary in `folder`."""
         word_count = keys.count() // _KEYS_PER_WORD + 1
-        words = keys.groupBy(_word_number(keys.columns, word_count).alias("word_no")).agg(
-            F.bit_or(_bit_mask(keys.columns)).alias("bits"),
+        key_hash = F.xxhash64(*keys.columns)
+        words = keys.groupBy(word_number(key_hash, word_count).alias("word_no")).agg(
+            F.bit_or(bit_mask(key_hash, _BITS_PER_KEY)).alias("bits"),
             F.lit(word_count).cast("bigint").alias("word_count"),
         )
         return cls(write_folder(words, folder), word_count)
@@ -115,6 +100,7 @@ class BloomFilter:
     def screen(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add `name`: true for every summarised key, and false for nearly all others."""
         words = self.words.select("word_no", F.col("bits").alias("_bits"))
-        probed = lookup_join(rows, words, {"word_no": _word_number(keys, self.word_count)})
-        unset = _bit_mask(keys).bitwiseAND(F.bitwise_not(F.coalesce("_bits", F.lit(0))))
-        return probed.withColumn(name, unset == 0).drop("_bits")
+        key_hash = F.xxhash64(*keys)
+        probed = lookup_join(rows, words, {"word_no": word_number(key_hash, self.word_count)})
+        may_be_present = has_bits("_bits", bit_mask(key_hash, _BITS_PER_KEY))
+        return probed.withColumn(name, may_be_present).drop("_bits")

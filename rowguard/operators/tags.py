@@ -106,18 +106,13 @@ def existing_column_tags(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(tags, catalog_columns(catalog), ["table_name", "column_name"], "left_semi")
 
 
-def column_matchers(column_tags: DataFrame) -> DataFrame:
-    """For each table, the tags that a policy could match its columns by.
-
-    One row per `table_name`, `tag_key` and `tag_value` (``''`` for the key alone), with the number
-    of `matching_columns` and the `subject_column`, which is null unless exactly one matches.
-    """
+def matchable_tags(column_tags: DataFrame) -> DataFrame:
+    """Each column tag as a policy could ask for it: by its value, and by ``''`` for its key."""
     values = F.explode(F.array_distinct(F.array("tag_value", F.lit("")))).alias("tag_value")
-    return (
-        column_tags.select("table_name", "column_name", "tag_key", values)
-        .groupBy("table_name", "tag_key", "tag_value")
-        .agg(
-            F.count("*").alias("matching_columns"),
-            F.when(F.count("*") == 1, F.min("column_name")).alias("subject_column"),
-        )
-    )
+    keyed = column_tags.where(F.col("tag_key").isNotNull())
+    return keyed.select("table_name", "column_name", "tag_key", values)
+
+
+def only_column() -> Column:
+    """Aggregate: the `column_name` if there is exactly one, else null."""
+    return F.when(F.count("column_name") == 1, F.min("column_name"))

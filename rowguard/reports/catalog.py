@@ -12,7 +12,7 @@ from rowguard.operators.access import exclusions
 from rowguard.operators.graphs import nearest_origins
 from rowguard.operators.groups import EVERYONE, nested_users
 from rowguard.operators.joins import lookup_join, mark_matches
-from rowguard.operators.policies import policy_targets
+from rowguard.operators.policies import MATCHER_KEY, policy_targets
 from rowguard.operators.rows import counts_by, labelled, row_count, union_all
 from rowguard.operators.tags import (
     PROTECTED_TABLE,
@@ -20,9 +20,9 @@ from rowguard.operators.tags import (
     TAG_SLOT,
     Tag,
     catalog_columns,
-    column_matchers,
     existing_column_tags,
     has_valid_key,
+    matchable_tags,
     normalised,
     tagged_tables,
 )
@@ -40,7 +40,8 @@ def policy_coverage(
     matcher = ["target_name", "tag_key", "tag_value"]
     targets = policy_targets(catalog)
     reaching = lookup_join(targets, counts_by(policies, "target_name", "reaching"), "target_name")
-    unambiguous = column_matchers(existing_column_tags(tags, catalog)).where("matching_columns = 1")
+    matchable = matchable_tags(existing_column_tags(tags, catalog))
+    unambiguous = counts_by(matchable, MATCHER_KEY, "matches").where("matches = 1")
     offered = lookup_join(unambiguous, targets, "table_name", "inner")
     wanted = counts_by(normalised(policies), matcher, "sound")
     sound = lookup_join(offered, wanted, matcher, "inner")

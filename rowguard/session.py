@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     """All rows, read by at most that many tasks and without a shuffle.
 

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowguard.concurrency import run_together
 from rowguard.errors import InvalidSetting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,3 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` for tables that do not depend on each other, side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

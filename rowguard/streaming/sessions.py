@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowguard.concurrency import run_together
 from rowguard.functions.text import is_filled
 from rowguard.functions.times import interval, slot_of
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import fits_broadcast, lookup_join
 from rowguard.operators.rows import labelled, union_all
 from rowguard.streaming.job import MicroBatchJob
 from rowguard.streaming.sinks import DailyLog, UpsertTable
@@ -98,6 +98,8 @@ class UserSessions(MicroBatchJob):
 
     def _recount(self, sessions: DataFrame, batch: DataFrame) -> DataFrame:
         logged = self._log.around(sessions, F.col("first_at"), F.col("last_at"))
+        if fits_broadcast(active := batch.select("user_email").distinct()):
+            logged = lookup_join(logged, active, "user_email", "left_semi")
         slots = F.sequence(slot_of("first_at", self._gap), slot_of("last_at", self._gap))
         covered = sessions.withColumn("slot", F.explode(slots))
         requests = logged.unionByName(batch).distinct()

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from rowguard.operators import graphs
+from rowguard.sources import scratch
 from tests.support import bag, table_of
 
 EDGES = "source string, target string"
@@ -84,7 +85,8 @@ def test_nearest_origins(spark, edges):
 
 def test_a_chain_of_thousands_takes_few_passes(spark, monkeypatch):
     stages, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows: stages.append(1) or materialize(rows))
+    for module in (graphs, scratch):
+        monkeypatch.setattr(module, "materialize", lambda t: stages.append(1) or materialize(t))
     start = table_of(spark, "node string", [["n0000"]])
     found = graphs.nearest_origins(table_of(spark, EDGES, chain(2000)), start)
     assert found.where("node = 'n2000'").first().hops == 2000

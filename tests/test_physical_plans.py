@@ -98,6 +98,31 @@ def test_taking_hot_keys_aside_changes_no_row(spark, how):
     assert bag(joined) == bag(rows.join(lookup, ["a", "b"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", ["16", "4k"], ids=["full screen", "sparse screen"])
+def test_screening_changes_no_row(spark, how, limit):
+    number = F.col("id")
+    key = F.when(number % 7 == 0, None).when(number % 3 == 0, number % 2).otherwise(number)
+    rows = materialize(spark.range(20_000).select(key.cast("int").alias("key"), "id"))
+    lookup = materialize(spark.range(0, 40_000, 20).select(number.alias("key"), -number))
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        joined = hot_key_join(rows, lookup, "key", how)
+        assert "_word" in executed_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
+
+
+def test_beyond_the_broadcast_limit_only_rows_that_may_be_hidden_are_shuffled(
+    spark, large_crosswalk
+):
+    in_one_task = spark.range(300_000, numPartitions=1).selectExpr("string(id) AS patient_id")
+    with session_settings(spark, {**SMALL_LIMITS, "spark.sql.adaptive.enabled": "false"}):
+        visible = visible_rows(materialize(in_one_task), large_crosswalk, "many")
+        rows_per_task = column(visible.select(F.spark_partition_id().alias("task")), "task")
+        assert "SortMergeJoin" in executed_plan(visible)
+    assert rows_per_task.total() == 300_000 - 29_997
+    assert max(rows_per_task.values()) > rows_per_task.total() * 2 / 3
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_key_is_split_between_two_aggregations_by_that_key(spark, skewed_claims, how):
     with session_settings(spark, {**SMALL_LIMITS, BROADCAST_LIMIT: "-1"}):

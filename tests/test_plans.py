@@ -7,11 +7,31 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rowguard.plans.registry import all_plans, sql_of
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, executed_plan, session_settings
 
 PLANS = all_plans()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# Plans that join in another way once their lookups outgrow the broadcast limit.
+SIZE_DEPENDENT_PLANS = (
+    "access_flag",
+    "caseload_only_filter",
+    "check_primary_key",
+    "duplicate_patient_clusters",
+    "group_safe_extract",
+    "merge_claim_files",
+    "merge_crosswalk_changes",
+    "point_in_time_access_audit",
+    "protected_copy_drift",
+    "request_decisions",
+    "row_filter",
+    "stacked_policy_read",
+    "stream_hidden_request_counts",
+    "stream_protected_claims",
+    "validated_claims_load",
+    "visibility_report",
+)
+
 
 def check(spark, plan, data_dir):
     result = plan(spark, data_dir)
@@ -37,5 +57,15 @@ def test_plan(checks, name):
     checks[name].result()
 
 
+def test_results_are_the_same_beyond_the_broadcast_limit(spark, clinic_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "600"}):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            runs = {
+                name: pool.submit(check, spark, PLANS[name], clinic_dir)
+                for name in SIZE_DEPENDENT_PLANS
+            }
+    assert not {name: run.exception() for name, run in runs.items() if run.exception()}
+
+
 def test_every_plan_says_what_it_does():
     assert not [name for name, plan in PLANS.items() if not plan.__doc__]
