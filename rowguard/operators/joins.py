@@ -81,7 +81,8 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
     when copies compress to almost nothing. Both are joined to a broadcast of the at most hundred
     hot lookup rows, and only the others are shuffled. One pass over the keys shows if that pays.
     """
-    if fits_broadcast(lookup) or (not rows.isStreaming and fits_broadcast(rows)):
+    # A stream is never split: it would count as two sources and no longer fit its checkpoint.
+    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
         return lookup_join(rows, lookup, on, how)
     keys = _key_columns(on)
     row_hash, lookup_hash = _key_hash(keys, lookup), F.xxhash64(*keys)
@@ -116,12 +117,7 @@ def _screened(
 
 
 def _profile_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], bool]:
-    """The hot values of `key_hash`, and whether it is null for most rows.
-
-    A stream cannot be looked at in advance, so it is always screened and has no known hot keys.
-    """
-    if rows.isStreaming:
-        return [], True
+    """The hot values of `key_hash`, and whether it is null for most rows."""
     commonest = F.call_function(
         "approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS)
     )

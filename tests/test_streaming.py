@@ -16,7 +16,15 @@ from rowguard.streaming.claims import ClaimUpserts, VisibleClaims
 from rowguard.streaming.exclusions import ExtractMaintenance
 from rowguard.streaming.sinks import DailyLog, UpsertTable
 from tests.awkward import READER, START, awkward_tables
-from tests.support import assert_matches_sql, bag, column, deliver, executed_plan, table_of
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    column,
+    deliver,
+    executed_plan,
+    session_settings,
+    table_of,
+)
 
 STREAMED_TABLES = {
     streams.stream_protected_claims: [CLAIMS],
@@ -70,6 +78,16 @@ def test_shuffled_deliveries_and_a_crash_give_the_batch_result(spark, tmp_path,
     assert not result.isEmpty()
 
 
+def test_a_filter_resumes_after_its_exclusions_cross_the_broadcast_limit(spark, tmp_path):
+    deliver(tmp_path, CROSSWALK, [("S2", "a", "1", READER)])
+    limits, job = ["10m", "100", "10m"], f"{tmp_path}/job"
+    for limit in limits:
+        deliver(tmp_path, CLAIMS, [("C", "a"), ("C", "b")])
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            passed = streams.stream_protected_claims(spark, str(tmp_path), output_dir=job)
+    assert column(passed, "patient_id") == {"b": len(limits)}
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     def arrive(*minutes):
         rows = [(m, START + timedelta(minutes=m), START, "u", "t", f"P{m % 60}") for m in minutes]
