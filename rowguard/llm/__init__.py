@@ -4,12 +4,9 @@ Unless an operator says otherwise, a null text counts as empty, an empty table g
 result, and an input column that has the name of a result column is replaced by it.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-from rowguard import errors
+import rowguard
 
-# Task code travels with its job, so executors need numpy and pyarrow but not rowguard itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(errors)
+# Task code travels with its job, so executors need the libraries it uses but not rowguard itself.
+cloudpickle.register_pickle_by_value(rowguard)

@@ -25,9 +25,11 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def by_slices(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def by_slices(
+    texts: pa.Array, compute: Callable[[pa.Array], pa.Array], size: int = _SLICE_BYTES
+) -> pa.Array:
     """One value per text, computed a slice at a time."""
-    return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    return pa.concat_arrays([compute(texts[part]) for part in slices(texts, size)])
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -40,6 +42,23 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """`as_strings` as an Arrow array, which is not copied unless a text needs mending."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(as_strings(texts), texts.type)
+    return texts.fill_null("")
+
+
+def search_texts(texts: pa.Array, clue: str, search: Callable[[str], list]) -> list[list]:
+    """Search each text in which the RE2 pattern `clue` occurs; it rules out the others quickly."""
+    texts, found = well_formed(texts), [[]] * len(texts)
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, clue)).to_pylist():
+        found[row] = search(texts[row].as_py())
+    return found
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

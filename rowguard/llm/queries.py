@@ -10,14 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.llm.exact_dedup import find_exact_copies
+from rowguard.llm.language import LanguageIdentifier
 from rowguard.llm.minmax_hash import MinMaxHash
 from rowguard.llm.mixing import schedule_sources
 from rowguard.llm.near_dedup import find_near_copies
 from rowguard.llm.packing import pack_batches
+from rowguard.llm.pii import replace_personal_data
 from rowguard.llm.quality import CompressionClassifier
+from rowguard.llm.secret_scan import SHAPE_KINDS, estimator_for, scan_secrets
+from rowguard.llm.substring_dedup import remove_repeated_passages
 from rowguard.llm.tokens import token_count
+from rowguard.llm.top_k import quantize, top_inner_products
 from rowguard.sources.dataset import Dataset
 
+# Spark keeps settings with "secret" in their name out of its logs.
+SURROGATE_KEY_SETTING = "spark.rowguard.surrogate.secret"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("documents")
@@ -50,6 +58,43 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_batches(_documents(spark, data_dir), token_count(F.col("text")))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    embeddings = Dataset(spark, data_dir).read("embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with stand-ins for its personal data.
+
+    The key is the setting ``spark.rowguard.surrogate.secret``. Without it a public one is used, which
+    is good for trials only.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "public trial key")
+    replaced = replace_personal_data(_documents(spark, data_dir).select("doc_id", "text"), key)
+    return replaced.select("doc_id", "text", "n_replaced", "replaced")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words or more that an earlier one has."""
+    return remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 80% of their four-word shingles."""
     return find_near_copies(_documents(spark, data_dir), MinMaxHash(shingle_words=4))
@@ -90,6 +135,13 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of them, and whether it was held out."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z; the last id stays."""
     return find_exact_copies(_documents(spark, data_dir), keep="largest", fold_case=True)
@@ -101,3 +153,27 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM (SELECT doc_id, {_LOWERED_TEXT} AS lowered FROM documents)
 WINDOW same AS (PARTITION BY lowered)
 """
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as spans, with counts and a digest of those known by their shape."""
+    docs, secrets = _documents(spark, data_dir), F.col("secrets")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(secrets, lambda found: found["kind"].isin(*kinds))
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(docs, estimator_for(docs)).select(
+        "doc_id",
+        *map(counted, SHAPE_KINDS),
+        F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+        counted("weak"),
+        counted("strong"),
+    )
