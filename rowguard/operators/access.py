@@ -7,7 +7,7 @@ Emails and ids compare as exact text, and null matches nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,15 @@ from rowguard.errors import InvalidSetting, UnreadableFlags
 from rowguard.functions.text import as_column, is_filled
 from rowguard.functions.values import as_flag, excludes
 from rowguard.operators.groups import EVERYONE, direct_users
-from rowguard.operators.joins import fits_broadcast, hot_key_join, lookup_join, mark_matches
+from rowguard.operators.joins import (
+    fits_broadcast,
+    hot_key_join,
+    hot_key_joins,
+    lookup_join,
+    mark_matches,
+)
 from rowguard.operators.rows import counts_by
-from rowguard.sources.scratch import materialize
+from rowguard.session import broadcast_limit
 
 PAIR = ("staff_email", "patient_id")
 
@@ -89,28 +95,29 @@ def _subject_key(column: str) -> dict[str, Column]:
     return {"patient_id": as_column(column).cast("string")}
 
 
-def _patient_keys(patients: DataFrame) -> DataFrame:
-    """Ids for a semi or anti join, in a form from which the planner can tell their true size.
-
-    It takes one user's slice of the crosswalk to be as large as the whole, and adaptive execution
-    corrects that only after the other side has been shuffled. Written out first, the ids are
-    broadcast if they prove small enough, and shuffled if not.
-    """
-    ids = patients.select(F.col("patient_id").cast("string"))
-    return ids if fits_broadcast(ids) else materialize(ids.distinct())
+def patient_id_bytes() -> Column:
+    """Aggregate: the size of the `patient_id`s, to be held against the broadcast limit."""
+    return F.zeroifnull(F.sum(F.octet_length(F.col("patient_id").cast("string"))))
 
 
 class RowFilter:
-    """A set of hidden patients, looked up once and applied to any number of tables.
+    """A set of hidden patients, measured once and applied to any number of tables.
 
     A row is visible if none of its subject columns names one of them. While the set fits the
     broadcast limit the filtered table is not shuffled. Beyond it, `hot_key_join` scans the subjects
     first and shuffles only rows that may be hidden, so narrow a table before filtering it.
+
+    The set is never copied. At every size a filtered table is an ordinary lazy join, which reads
+    `patients` when it is run.
     """
 
     def __init__(self, patients: DataFrame):
-        self.patients = _patient_keys(patients)
-        self.is_broadcast = fits_broadcast(self.patients)
+        ids = patients.select(F.col("patient_id").cast("string"))
+        # The planner takes one user's slice of the crosswalk to be as large as the whole, and
+        # adaptive execution corrects that only after the other side has been shuffled.
+        limit = broadcast_limit(ids.sparkSession)
+        self.is_broadcast = fits_broadcast(ids) or ids.agg(patient_id_bytes()).first()[0] <= limit
+        self.patients = F.broadcast(ids) if self.is_broadcast else ids.distinct()
 
     @classmethod
     def for_user(cls, crosswalk: DataFrame, user: str, *, strict: bool = False) -> RowFilter:
@@ -122,14 +129,17 @@ class RowFilter:
 
     def visible(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
         """The visible rows, unchanged and with their repeats. `rows` may be a stream."""
-        for column in subject_columns:
-            rows = hot_key_join(rows, self.patients, _subject_key(column), "left_anti")
-        return rows
+        return self._join(rows, subject_columns, "left_anti")
+
+    def matching(self, rows: DataFrame, subject_column: str) -> DataFrame:
+        """The other rows: those whose subject is in the set."""
+        return self._join(rows, [subject_column], "left_semi")
 
     def marked(self, rows: DataFrame, subject_column: str) -> DataFrame:
         """All rows, with the never-null column `is_visible`."""
         patients, subject = self.patients.distinct(), _subject_key(subject_column)
-        matched = mark_matches(rows, patients, subject, "_is_hidden", hot_key_join)
+        join = lookup_join if self.is_broadcast else hot_key_join
+        matched = mark_matches(rows, patients, subject, "_is_hidden", join)
         return matched.withColumn("is_visible", ~F.col("_is_hidden")).drop("_is_hidden")
 
     def visible_tally(self, rows: DataFrame, *subject_columns: str) -> DataFrame:
@@ -144,6 +154,14 @@ class RowFilter:
         subject = _subject_key(subject_column)
         return lookup_join(self._tally(rows), self.patients, subject, "left_semi")
 
+    def _join(self, rows: DataFrame, subject_columns: Sequence[str], how: str) -> DataFrame:
+        subjects = [_subject_key(column) for column in subject_columns]
+        if not self.is_broadcast:
+            return hot_key_joins(rows, self.patients, subjects, how)
+        for subject in subjects:
+            rows = lookup_join(rows, self.patients, subject, how)
+        return rows
+
     def _tally(self, rows: DataFrame) -> DataFrame:
         """If the rows have to be shuffled, equal ones are merged first; a hot patient is one."""
         if self.is_broadcast:
@@ -189,7 +207,7 @@ def caseload_rows(
 ) -> DataFrame:
     """The crosswalk as an allow list: rows of patients `user` is linked to and not barred from."""
     allowed = links(rows_of_user(crosswalk, user)).where(~F.col("is_hidden"))
-    return hot_key_join(rows, _patient_keys(allowed), _subject_key(subject_column), "left_semi")
+    return RowFilter(allowed).matching(rows, subject_column)
 
 
 def visible_to_group(

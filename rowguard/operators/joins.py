@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions.bloom import bit_mask, has_bits, word_number
 from rowguard.functions.text import as_column
-from rowguard.session import broadcast_limit, in_bounded_tasks, shuffle_partitions
-from rowguard.sources.scratch import materialize
+from rowguard.functions.top_values import merged_top_values, top_values_sketch
+from rowguard.session import broadcast_limit, by_task_group, shuffle_partitions
 
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 Join = Callable[[DataFrame, DataFrame, JoinKeys], DataFrame]
@@ -80,49 +82,67 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
     Bloom filter of the lookup rules out, and those of hot keys, which adaptive execution overlooks
     when copies compress to almost nothing. Both are joined to a broadcast of the at most hundred
     hot lookup rows, and only the others are shuffled. One pass over the keys shows if that pays.
+    It decides only where rows go, so the result follows later changes of either side like any join.
     """
+    return hot_key_joins(rows, lookup, [on], how)
+
+
+def hot_key_joins(
+    rows: DataFrame, lookup: DataFrame, each_on: Sequence[JoinKeys], how: str
+) -> DataFrame:
+    """`hot_key_join` on several keys in turn, with no more scans of `rows` than for one."""
+
+    def join_all(join: Callable[..., DataFrame], part: DataFrame, other: DataFrame) -> DataFrame:
+        return reduce(lambda joined, on: join(joined, other, on, how), each_on, part)
+
     # A stream is never split: it would count as two sources and no longer fit its checkpoint.
-    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
-        return lookup_join(rows, lookup, on, how)
-    keys = _key_columns(on)
-    row_hash, lookup_hash = _key_hash(keys, lookup), F.xxhash64(*keys)
-    screened, may_match = _screened(rows, row_hash, lookup, lookup_hash), F.col("_may_match")
-    hot_hashes, is_selective = _profile_keys(screened, F.when(may_match, row_hash))
+    if not each_on or rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
+        return join_all(lookup_join, rows, lookup)
+    row_hashes = [_key_hash(_key_columns(on), lookup) for on in each_on]
+    lookup_hash = F.xxhash64(*_key_columns(each_on[0]))
+    screened, suspects = _screened(rows, row_hashes, lookup, lookup_hash)
+    hot_hashes, is_selective = _profile_keys(screened, F.coalesce(*suspects))
     if not hot_hashes and not is_selective:
-        return lookup_join(rows, lookup, on, how)
-    moves = may_match & ~row_hash.isin(hot_hashes)
-    moving, staying = (screened.where(part).drop("_may_match") for part in (moves, ~moves))
+        return join_all(lookup_join, rows, lookup)
+    moves = reduce(or_, (F.isnotnull(name) & ~F.col(name).isin(hot_hashes) for name in suspects))
+    moving, staying = (screened.where(part).drop(*suspects) for part in (moves, ~moves))
     hot_lookup = F.broadcast(lookup.where(lookup_hash.isin(hot_hashes)))
-    moved = _join_after_screen(moving, lookup, on, how)
-    return moved.union(lookup_join(staying, hot_lookup, on, how))
+    moved = join_all(_join_after_screen, moving, lookup)
+    return moved.union(join_all(lookup_join, staying, hot_lookup))
 
 
 def _screened(
-    rows: DataFrame, row_hash: Column, lookup: DataFrame, lookup_hash: Column
-) -> DataFrame:
-    """Add `_may_match`, which is false only if the lookup certainly lacks the row's key.
+    rows: DataFrame, row_hashes: Sequence[Column], lookup: DataFrame, lookup_hash: Column
+) -> tuple[DataFrame, list[str]]:
+    """Add a column per hash, and name them: the hash, or null if the lookup certainly lacks it.
 
     The filter has as many words as fit the broadcast limit, however large the lookup is.
     """
+    suspects = {f"_suspect_{number}": row_hash for number, row_hash in enumerate(row_hashes)}
     word_count = broadcast_limit(rows.sparkSession) // _SCREEN_BYTES_PER_WORD
     if word_count < 1:
-        return rows.withColumn("_may_match", F.lit(True))
+        return rows.withColumns(suspects), list(suspects)
     words = lookup.groupBy(word_number(lookup_hash, word_count).alias("_word")).agg(
         F.bit_or(bit_mask(lookup_hash, _SCREEN_BITS_PER_KEY)).alias("_bits")
     )
-    is_own_word = word_number(row_hash, word_count) == F.col("_word")
-    probed = rows.join(F.broadcast(materialize(words)), is_own_word, "left")
-    may_match = has_bits("_bits", bit_mask(row_hash, _SCREEN_BITS_PER_KEY))
-    return probed.withColumn("_may_match", may_match).drop("_word", "_bits")
+    for name, row_hash in suspects.items():
+        is_own_word = word_number(row_hash, word_count) == F.col("_word")
+        may_match = has_bits("_bits", bit_mask(row_hash, _SCREEN_BITS_PER_KEY))
+        probed = rows.join(F.broadcast(words), is_own_word, "left")
+        rows = probed.withColumn(name, F.when(may_match, row_hash)).drop("_word", "_bits")
+    return rows, list(suspects)
 
 
 def _profile_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], bool]:
     """The hot values of `key_hash`, and whether it is null for most rows."""
-    commonest = F.call_function(
-        "approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS)
+    partial = by_task_group(rows).agg(
+        top_values_sketch(key_hash, _TRACKED_KEYS).alias("sketch"),
+        F.count(key_hash).alias("keyed"),
+        F.count("*").alias("total"),
     )
-    summary = in_bounded_tasks(rows).agg(commonest, F.count(key_hash), F.count("*"))
-    estimates, keyed, total = summary.first()
+    commonest = merged_top_values("sketch", _MOST_HOT_KEYS, _TRACKED_KEYS)
+    summary = partial.groupBy(F.lit(True)).agg(commonest, F.sum("keyed"), F.sum("total"))
+    _, estimates, keyed, total = summary.first() or (True, [], 0, 0)
     # The sketch lists null like a value, and with a null in it NOT IN would be true for no row.
     hot = [item for item, n in estimates if item is not None and n * _MOST_HOT_KEYS >= keyed]
     return hot, 2 * keyed < total

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.functions.bloom import bit_mask, has_bits, word_number
+from rowguard.functions.top_values import merged_top_values, top_values_sketch
 from rowguard.operators.joins import lookup_join
-from rowguard.session import in_bounded_tasks
+from rowguard.session import by_task_group
 from rowguard.sources.folders import write_folder
 
 # Two keys per 64-bit word and seven bits per key let about one absent key in 2,000 through.
@@ -18,7 +19,7 @@ _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 7
 
 # A list of this many commonest values is sure to hold all that have this share of the rows.
-_LISTED_VALUES = 2000
+_LISTED_VALUES, _TRACKED_VALUES = 2000, 10_000
 _SURELY_LISTED_SHARE = 0.001
 
 
@@ -50,16 +51,23 @@ def frequent_values(
     which counts a redelivered event once. No event is shuffled. If copies swamp the first pass,
     every value is sketched. The default's standard error is 0.1% of a count.
     """
-    events = in_bounded_tasks(events.dropna(subset=[value]))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(event_id, precision))
-    commonest = F.call_function("approx_top_k", F.col(value), F.lit(_LISTED_VALUES))
-    listed, deliveries, total = events.agg(commonest, F.count("*"), estimate).first()
+    events = events.dropna(subset=[value])
+    event_ids = F.hll_sketch_agg(event_id, precision).alias("event_ids")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("event_ids"))
+    partial = by_task_group(events).agg(
+        top_values_sketch(F.col(value), _TRACKED_VALUES).alias("values"),
+        F.count("*").alias("rows"),
+        event_ids,
+    )
+    commonest = merged_top_values("values", _LISTED_VALUES, _TRACKED_VALUES)
+    summary = partial.groupBy(F.lit(True)).agg(commonest, F.sum("rows"), estimate)
+    _, listed, deliveries, total = summary.first() or (True, [], 0, 0)
     needed = total * min_share
     if needed >= deliveries * _SURELY_LISTED_SHARE:
         candidates = [item for item, rows in listed if rows >= needed / 2]
         events = events.where(F.col(value).isin(candidates))
-    counts = events.groupBy(value).agg(estimate.alias("estimate"))
-    return counts.where(F.col("estimate") >= needed)
+    counts = by_task_group(events, value).agg(event_ids).groupBy(value)
+    return counts.agg(estimate.alias("estimate")).where(F.col("estimate") >= needed)
 
 
 def set_fingerprint(member: Column | str) -> Column:

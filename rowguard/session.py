@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
     # Adaptive execution is what splits the partition of a hot patient or user in a join.
@@ -43,10 +44,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def in_bounded_tasks(rows: DataFrame) -> DataFrame:
-    """All rows, read by at most that many tasks and without a shuffle.
+def by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
+    """Rows grouped by `keys` and by which of that many sets of tasks reads them.
 
-    Each task of a sketching aggregate sends a whole sketch to the one task that merges them, so
-    their number must not grow with the number of input files.
+    Each task of a sketching aggregate sends a whole sketch to the one task that merges them. Merging
+    within these groups first keeps that number from growing with the input.
     """
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    group = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_task_group", group).groupBy(*keys, "_task_group")

@@ -29,9 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    """The one parent of all that a Spark application leaves, to be expired when it has ended."""
+    return f"{shared_folder(spark)}/rowguard-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def reusable_folder(spark: SparkSession, purpose: str, *key: str, parent: str | None = None) -> str:
+    """A path that is the same for the same `key`, in `parent` or else in this application's folder."""
+    name = f"{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, repr(key)).hex}"
+    return f"{parent or _application_folder(spark)}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowguard.governance.sql import register_access_function
-from rowguard.operators.access import visible_rows
+from rowguard.operators.access import RowFilter, visible_rows
 from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join
 from rowguard.operators.rows import counts_by
 from rowguard.plans import models, reads, spending
@@ -66,6 +67,26 @@ def test_the_sql_function_spares_the_table_a_shuffle_too(spark, skewed_claims, l
     assert "Exchange" not in plan.partition("BroadcastQueryStage")[0]
 
 
+def test_stacked_filters_scan_no_more_often_than_one(spark, skewed_claims, large_crosswalk):
+    rows = skewed_claims.withColumn("payer_id", F.reverse("patient_id"))
+    with session_settings(spark, SMALL_LIMITS):
+        row_filter = RowFilter.for_user(large_crosswalk, "many")
+        single = row_filter.visible(rows, "patient_id")
+        stacked = row_filter.visible(rows, "patient_id", "payer_id")
+        scans = [len(re.findall("FileScan.*md5", executed_plan(read))) for read in (single, stacked)]
+        assert bag(stacked) == bag(row_filter.visible(single, "payer_id"))
+    assert scans == [2, 2]
+
+
+@pytest.mark.parametrize("user", ["few", "many"])
+def test_a_read_writes_no_scratch_table(spark, skewed_claims, large_crosswalk, user):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    with session_settings(spark, SMALL_LIMITS):
+        visible_rows(skewed_claims, large_crosswalk, user).count()
+    assert before and set(shared.glob("*/*")) == before
+
+
 def test_two_aggregates_by_one_key_are_joined_without_another_shuffle(spark, skewed_claims):
     with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
         sizes = counts_by(skewed_claims, "patient_id", "n")
