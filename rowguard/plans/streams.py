@@ -23,8 +23,10 @@ from rowguard.plans.fragments import (
 )
 from rowguard.schemas import ACCESS_REQUESTS, CLAIM_FILES, CLAIMS, CROSSWALK, CROSSWALK_CHANGES
 from rowguard.sources.dataset import Dataset
+from rowguard.sources.scratch import reusable_folder, shared_folder
 from rowguard.streaming.claims import ClaimUpserts, LiveVisibleClaims, VisibleClaims
-from rowguard.streaming.exclusions import CurrentExclusions, ExtractMaintenance
+from rowguard.streaming.exclusions import CurrentExclusions
+from rowguard.streaming.extracts import BucketedClaims, ExtractMaintenance
 from rowguard.streaming.monitoring import (
     HiddenRequestCounts,
     RepeatedDenialAlerts,
@@ -83,10 +85,14 @@ STREAM_EXCLUSION_STATE_SQL = f"""
 def stream_extract_maintenance(
     spark: SparkSession, data_dir: str, *, user: str = READER, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a user's written extract of claims correct as crosswalk edits arrive."""
+    """Keep a user's written extract of claims correct as crosswalk edits arrive.
+
+    Each run starts from the claims as they are then. All users' extracts share one snapshot of them.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    changes = data.stream(CROSSWALK_CHANGES)
-    return ExtractMaintenance(changes, data[CROSSWALK], data[CLAIMS], user, folder).catch_up()
+    snapshot = reusable_folder(spark, "claims", data.version(CLAIMS), parent=shared_folder(spark))
+    changes, claims = data.stream(CROSSWALK_CHANGES), BucketedClaims(data[CLAIMS], snapshot)
+    return ExtractMaintenance(changes, data[CROSSWALK], claims, user, folder).catch_up()
 
 
 STREAM_EXTRACT_MAINTENANCE_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowguard.errors import UnusableInput
 from rowguard.schemas import Table
@@ -36,13 +37,21 @@ class Dataset:
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, table: Table, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """A table's files as they arrive, under its declared schema."""
+        """A table's files as they arrive, however old they are, under its declared schema."""
         self._require(table.name)
-        reader = self.spark.readStream.schema(table.ddl)
+        # By default Spark silently skips a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "365000d")
         # The braces make the path a pattern, which may match one file as well as a folder.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
+    def version(self, *tables: Table) -> str:
+        """A name for the present state of some tables, from their files' names, sizes and times."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(table.name) for table in tables])
+        state = F.xxhash64("path", "length", "modificationTime")
+        return files.agg(F.hex(F.zeroifnull(F.bit_xor(state)))).first()[0]
+
     def _require(self, name: str) -> None:
         if not exists(self.spark, self.path(name)):
             raise UnusableInput(f"{self.path(name)} does not exist")

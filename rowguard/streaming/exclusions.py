@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from rowguard.operators.access import PAIR, RowFilter, rows_of_user
+from rowguard.operators.access import PAIR
 from rowguard.operators.edits import EDIT_ORDER, PAIR_STATE_DDL, edited_states, starting_states
-from rowguard.operators.joins import planned_bytes
-from rowguard.operators.rows import counts_by
-from rowguard.sources.folders import is_complete, names_in, write_folder
 from rowguard.streaming.job import MicroBatchJob
 from rowguard.streaming.sinks import UpsertTable
 
-_BUCKET_BYTES = 2**30
-_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 2**16
-
 
 def pair_state_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The last edit of each pair. Deletes stay in it, so a late older edit cannot undo them."""
@@ -41,81 +32,3 @@ class CurrentExclusions(MicroBatchJob):
     def result(self) -> DataFrame:
         """Each hidden pair with the `change_id` that last set it, null if none did."""
         return self._states.read().where("is_hidden").select(*PAIR, "change_id")
-
-
-class ExtractMaintenance(MicroBatchJob):
-    """Keeps the folder ``extract`` equal to the claims `user` may see as edits arrive.
-
-    Hidden rows are physically absent from it, so it can be shared as it is; the rest of the job's
-    folder must not be. The claims are laid out once in buckets by patient, about a gigabyte each
-    unless `buckets` is given. A micro-batch reads and rewrites only the buckets of patients whose
-    visibility it changed.
-    """
-
-    def __init__(
-        self,
-        changes: DataFrame,
-        crosswalk: DataFrame,
-        claims: DataFrame,
-        user: str,
-        folder: str,
-        buckets: int | None = None,
-    ):
-        super().__init__(edited_states(rows_of_user(changes, user)), folder)
-        fitting = 2 ** (planned_bytes(claims) // _BUCKET_BYTES).bit_length()
-        self._buckets = buckets or min(max(fitting, _FEWEST_BUCKETS), _MOST_BUCKETS)
-        # The count is part of the names, so a restart with another count starts a fresh layout.
-        self._bucket = f"bucket_of_{self._buckets}"
-        self._source, self._extract = f"{folder}/claims_in_{self._buckets}", f"{folder}/extract"
-        self._claims = claims.withColumn(self._bucket, self._bucket_of_patient())
-        self._crosswalk = rows_of_user(crosswalk, user)
-        self._states = pair_state_table(self.spark, f"{folder}/pairs")
-
-    def prepare(self) -> None:
-        self._states.start_with(starting_states(self._crosswalk))
-        if not is_complete(self.spark, self._source):
-            write_folder(self._claims.hint("rebalance", self._bucket), self._source, [self._bucket])
-        if not (is_complete(self.spark, self._extract) and self._buckets_in(self._extract)):
-            visible = self._without(self._hidden(), self._read(self._source))
-            write_folder(visible, self._extract, [self._bucket])
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._states.upsert(batch_id, batch)
-        before, after = self._hidden(batch_id), self._hidden(batch_id + 1)
-        flipped = counts_by(before.union(after), "patient_id", "n").where(F.col("n") == 1)
-        touched = self._buckets_of(flipped) & self._buckets_in(self._source)
-        if not touched:
-            return
-        visible = self._without(after, self._read(self._source, touched))
-        writer = visible.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._bucket).parquet(self._extract)
-        # Overwriting partitions leaves those alone for which there are no new rows.
-        for emptied in touched - self._buckets_of(visible):
-            write_folder(visible.drop(self._bucket).limit(0), f"{self._extract}/{emptied}")
-
-    def result(self) -> DataFrame:
-        return self._read(self._extract).drop(self._bucket)
-
-    def _hidden(self, before_batch: float = float("inf")) -> DataFrame:
-        return self._states.read(before_batch).where("is_hidden").select("patient_id")
-
-    def _without(self, hidden: DataFrame, claims: DataFrame) -> DataFrame:
-        """The visible claims, gathered by bucket again if the filter had to scatter them."""
-        row_filter = RowFilter(hidden)
-        visible = row_filter.visible(claims, "patient_id")
-        return visible if row_filter.is_broadcast else visible.hint("rebalance", self._bucket)
-
-    def _bucket_of_patient(self) -> Column:
-        return F.pmod(F.xxhash64("patient_id"), F.lit(self._buckets))
-
-    def _buckets_of(self, rows: DataFrame) -> set[str]:
-        numbers = rows.select(self._bucket_of_patient()).distinct().collect()
-        return {f"{self._bucket}={number}" for (number,) in numbers}
-
-    def _buckets_in(self, folder: str) -> set[str]:
-        names = names_in(self.spark, folder)
-        return {name for name in names if name.startswith(f"{self._bucket}=")}
-
-    def _read(self, folder: str, buckets: Collection[str] = ("",)) -> DataFrame:
-        reader = self.spark.read.schema(self._claims.schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{name}" for name in buckets))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from rowguard.plans import streams
 from rowguard.plans.registry import sql_of
 from rowguard.schemas import ACCESS_REQUESTS, CLAIM_FILES, CLAIMS, CROSSWALK, CROSSWALK_CHANGES
 from rowguard.streaming.claims import ClaimUpserts, VisibleClaims
-from rowguard.streaming.exclusions import ExtractMaintenance
+from rowguard.streaming.extracts import BucketedClaims, ExtractMaintenance
 from rowguard.streaming.sinks import DailyLog, UpsertTable
 from tests.awkward import READER, START, awkward_tables
 from tests.support import (
@@ -121,8 +123,9 @@ def test_an_extract_loses_hidden_rows_physically_and_keeps_its_other_files(spark
 
     def patients_after(edits, buckets=64):
         deliver(tmp_path, CROSSWALK_CHANGES, edits)
-        feeds = data.stream(CROSSWALK_CHANGES), data[CROSSWALK], data[CLAIMS]
-        ExtractMaintenance(*feeds, READER, str(extract.parent), buckets).catch_up()
+        claims = BucketedClaims(data[CLAIMS], str(tmp_path / "claims"), buckets)
+        feeds = data.stream(CROSSWALK_CHANGES), data[CROSSWALK], claims
+        ExtractMaintenance(*feeds, READER, str(extract.parent)).catch_up()
         return column(spark.read.parquet(str(extract)), "patient_id")
 
     assert patients_after([]) == {"a": 1, "b": 1, None: 1}
@@ -133,6 +136,34 @@ def test_an_extract_loses_hidden_rows_physically_and_keeps_its_other_files(spark
     assert patients_after([edit(3, "b", "1")], buckets=2) == {"a": 1, None: 1}
 
 
+def test_extracts_share_one_snapshot_and_take_in_new_claims(spark, tmp_path):
+    deliver(tmp_path, CROSSWALK, [("S1", "a", "1", "ann")])
+    deliver(tmp_path, CROSSWALK_CHANGES, [])
+    deliver(tmp_path, CLAIMS, [("C1", "a"), ("C2", "b")])
+
+    def claims_of(user):
+        options = {"user": user, "output_dir": str(tmp_path / user)}
+        return streams.stream_extract_maintenance(spark, str(tmp_path), **options).count()
+
+    def snapshots():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("claims-*")))
+
+    before = snapshots()
+    assert (claims_of("ann"), claims_of("bob"), snapshots()) == (1, 2, before + 1)
+    deliver(tmp_path, CLAIMS, [("C3", "a"), ("C4", "c")])
+    assert claims_of("ann") == 2
+
+
+def test_a_file_is_taken_in_however_old_it_is(spark, tmp_path):
+    deliver(tmp_path, CROSSWALK, [])
+    for number, days_old in enumerate((0, 365)):
+        deliver(tmp_path, CLAIMS, [(f"C{number}", "a")])
+        modified = time.time() - days_old * 86_400
+        os.utime(tmp_path / f"{CLAIMS.name}.parquet" / f"part-{number}.parquet", (modified, modified))
+        passed = streams.stream_protected_claims(spark, str(tmp_path), output_dir=f"{tmp_path}/job")
+        assert passed.count() == number + 1
+
+
 def test_records_without_an_id_are_set_aside_once(spark, tmp_path, monkeypatch):
     deliver(tmp_path, CLAIM_FILES, [(1, "f.csv", START, "claim_id,payer\n ,lost\nC1,kept\n")])
     job = ClaimUpserts(Dataset(spark, str(tmp_path)).stream(CLAIM_FILES), str(tmp_path / "job"))
