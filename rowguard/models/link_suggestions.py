@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowguard.functions.text import is_filled
 from rowguard.operators.access import PAIR, links
 from rowguard.operators.joins import lookup_join
-from rowguard.operators.rows import counts_by, union_all
+from rowguard.operators.rows import counts_by, labelled, union_all
 from rowguard.operators.timeline import with_running
 from rowguard.sources.scratch import materialize
 
@@ -49,18 +49,22 @@ def _plurality(votes: DataFrame, node: str, weight: str) -> DataFrame:
     return tallies.groupBy(node).agg(winner.alias("team"))
 
 
-def find_teams(caseloads: DataFrame, passes: int = 2) -> DataFrame:
+def find_teams(caseloads: DataFrame) -> DataFrame:
     """The `team` of every `staff_email` that shares a patient with someone.
 
     Each patient takes the commonest team of their staff, then each user that of their patients.
+    That goes on until a pass gives teams that were seen before: they have settled, or go in a circle.
     """
     ties = materialize(_weighted_ties(caseloads))
-    votes = ties.withColumn("team", F.col("staff_email"))
-    for _ in range(passes):
+    votes, seen = ties.withColumn("team", F.col("staff_email")), set()
+    while True:
         patients = _plurality(votes, "patient_id", "say")
         teams = _plurality(lookup_join(ties, patients, "patient_id"), "staff_email", "evidence")
+        teams = materialize(teams)
+        if (state := teams.agg(F.bit_xor(F.xxhash64(*teams.columns))).first()[0]) in seen:
+            return teams
+        seen.add(state)
         votes = lookup_join(ties, teams, "staff_email")
-    return teams
 
 
 def _order(votes: str) -> Column:
@@ -68,40 +72,38 @@ def _order(votes: str) -> Column:
     return F.pmod(F.xxhash64("patient_id"), F.lit(_TIE_BREAKS)) - F.col(votes) * _TIE_BREAKS
 
 
-def _team_candidates(known: DataFrame, caseloads: DataFrame, places: int) -> DataFrame:
-    """For each user, as many of the team's leading patients as it takes to fill `places`.
+def _leading_patients(users: DataFrame, tallies: DataFrame, votes: str, places: int) -> DataFrame:
+    """For each user, as many of their `team`'s leading patients as it takes to fill `places`.
 
-    A user with n links has at most n of them, so the first n + `places` always hold the best that
+    A user with n `links` has at most n of them, so the first n + `places` always hold the best that
     they lack. Ranks are grouped into tiers of doubling size to make that an equi-join.
     """
-    teams = materialize(find_teams(caseloads))
-    in_teams = lookup_join(caseloads, teams, "staff_email", "inner")
-    votes = counts_by(in_teams, ["team", "patient_id"], "team_votes")
     ranked = with_running(
-        votes, "rank", "sum", F.lit(1), ["team"], _order("team_votes"), _TIE_BREAKS // 1024
+        tallies, "rank", "sum", F.lit(1), ["team"], _order(votes), _TIE_BREAKS // 1024
     )
-    tiers = ranked.select(*votes.columns, F.ceil(F.log2("rank")).alias("tier"))
+    tiers = ranked.select(*tallies.columns, F.ceil(F.log2("rank")).alias("tier"))
     last_tier = F.ceil(F.log2(F.col("links") + places))
-    users = teams.join(counts_by(known, "staff_email", "links"), "staff_email")
     wanted = users.withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
-    return lookup_join(wanted, tiers, ["team", "tier"], "inner").select(*PAIR, "team_votes")
-
-
-def _common_candidates(known: DataFrame, places: int) -> DataFrame:
-    """For each user, the patients whom most staff see, to fill the places their team leaves."""
-    votes = known.groupBy("patient_id").agg(F.count_if(~F.col("is_hidden")).alias("all_votes"))
-    leaders = votes.orderBy(_order("all_votes"), "patient_id").limit(places)
-    listed = leaders.agg(F.collect_list(F.struct("patient_id", "all_votes"))).scalar()
-    users = known.select("staff_email").distinct().withColumn("leaders", listed)
-    return users.select("staff_email", F.inline("leaders"))
+    return lookup_join(wanted, tiers, ["team", "tier"], "inner").select(*PAIR, votes)
 
 
 def suggest_links(crosswalk: DataFrame, places: int = 5) -> DataFrame:
-    """Up to `places` patients per user with whom they have no row, the likeliest in `place` 1."""
+    """Up to `places` patients per user with whom they have no row, the likeliest in `place` 1.
+
+    Places that a user's team leaves open go to the patients whom most of all staff see.
+    """
     known = materialize(links(crosswalk.where(is_filled(*PAIR))))
     caseloads = known.where(~F.col("is_hidden")).select(*PAIR)
+    users, teams = counts_by(known, "staff_email", "links"), find_teams(caseloads)
+    in_teams = lookup_join(caseloads, teams, "staff_email", "inner")
+    team_votes = counts_by(in_teams, ["team", "patient_id"], "team_votes")
+    all_votes = known.groupBy("patient_id").agg(F.count_if(~F.col("is_hidden")).alias("all_votes"))
+    from_team = _leading_patients(teams.join(users, "staff_email"), team_votes, "team_votes", places)
+    from_all = _leading_patients(
+        labelled(users, team="everyone"), labelled(all_votes, team="everyone"), "all_votes", places
+    )
     candidates = (
-        union_all([_team_candidates(known, caseloads, places), _common_candidates(known, places)])
+        union_all([from_team, from_all])
         .groupBy(*PAIR)
         .agg(F.max("team_votes").alias("team_votes"), F.max("all_votes").alias("all_votes"))
     )

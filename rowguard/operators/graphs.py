@@ -83,48 +83,31 @@ def clusters_by_shared_value(memberships: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every `source`, each other `target` that it leads to, and the fewest `hops` between them.
-
-    Once all paths of up to n hops are known, extending those of exactly n by the known ones
-    gives all of up to 2n, so the number of passes is logarithmic in the depth.
-    """
-    paths = materialize(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        first_legs = longest.select(F.col("source").alias("start"), F.col("target").alias("via"))
-        extended = lookup_join(first_legs, paths, {"source": "via"}, "inner").select(
-            F.col("start").alias("source"), "target", (F.col("hops") + reach).alias("hops")
-        )
-        candidates = paths.unionByName(_without_loops(extended))
-        paths = materialize(candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        reach *= 2
-    return paths
-
-
 def _skip_single_parents(edges: DataFrame) -> DataFrame:
-    """Start each edge one step earlier if only one edge leads to its source."""
+    """The edges that can still bring news, each a step longer if only one leads to its source."""
     parents = edges.groupBy(F.col("target").alias("node")).agg(
         F.min("source").alias("parent"), F.min("length").alias("extra"), F.count("*").alias("n")
     )
-    skipping = lookup_join(edges, parents.where(F.col("n") == 1), {"node": "source"}).select(
-        F.coalesce("parent", "source").alias("source"),
+    is_only = F.col("n") == 1
+    skipping = lookup_join(edges, parents, {"node": "source"}, "inner").select(
+        F.when(is_only, F.col("parent")).otherwise(F.col("source")).alias("source"),
         "target",
-        (F.col("length") + F.coalesce("extra", F.lit(0))).alias("length"),
+        (F.col("length") + F.when(is_only, F.col("extra")).otherwise(0)).alias("length"),
     )
     # Edges that circle a cycle double forever; once longer than any path they are of no use.
-    return _without_loops(skipping).where(F.col("length") <= _LONGEST_PATH)
+    useful = _without_loops(skipping).where(F.col("length") <= _LONGEST_PATH)
+    return useful.groupBy("source", "target").agg(F.min("length").alias("length"))
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each `node` reachable from `origins`, the fewest `hops` and the smallest such `origin`.
+def _spread(edges: DataFrame, origins: DataFrame, *, per_origin: bool) -> DataFrame:
+    """Each `node` that is reached, with the least `hops` and `origin`, overall or per origin.
 
     Distances spread along the edges until none improves. After each pass the edges skip over
     nodes with a single parent, so long chains take logarithmically many passes while the number
     of edges never grows.
     """
-    edges = lookup_join(_without_loops(edges), origins, {"node": "target"}, "left_anti")
-    edges = materialize(edges.distinct().withColumn("length", F.lit(1).cast("bigint")))
+    edges = _without_loops(edges).distinct().withColumn("length", F.lit(1).cast("bigint"))
+    edges = materialize(edges)
     at_origin = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin"))
     nearest = origins.select("node", at_origin.alias("best"))
     while True:
@@ -135,10 +118,25 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         known = nearest.withColumn("before", F.col("best"))
         compared = (
             known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
+            .groupBy(["node", "best.origin"] if per_origin else ["node"])
             .agg(F.min("best").alias("best"), F.min("before").alias("before"))
         )
         compared, edges = materialize_all(compared, _skip_single_parents(edges))
-        nearest = compared.drop("before")
+        nearest = compared.select("node", "best")
         if compared.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
             return nearest.select("node", "best.*").withColumn("hops", F.col("hops").cast("int"))
+
+
+def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """From each `node` of `origins`, as `source`, the fewest `hops` to each other `target`.
+
+    No path that starts elsewhere is ever held, so the work follows the size of the result.
+    """
+    reached = _spread(edges, origins.select("node").distinct(), per_origin=True)
+    return _without_loops(reached.select("origin", "node", "hops").toDF("source", "target", "hops"))
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each `node` reachable from `origins`, the fewest `hops` and the smallest such `origin`."""
+    edges = lookup_join(edges, origins, {"node": "target"}, "left_anti")
+    return _spread(edges, origins, per_origin=False)

@@ -29,16 +29,23 @@ def groups_of(group_members: DataFrame, user: str) -> DataFrame:
     return group_members.where(holds_user).select("group_name").distinct()
 
 
-def nested_users(group_members: DataFrame) -> DataFrame:
+def nested_users(group_members: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Every user that a group holds through member groups, with the smallest `depth` (1 if direct).
 
-    Only the groups are iterated over; users are attached once at the end.
+    The search goes down from the `group_name`s in `groups`, or without those up from the groups that
+    list users. Only groups are iterated over; users are attached once at the end.
     """
-    nesting = group_members.where(F.col("member_kind") == "group").select(
-        F.col("group_name").alias("source"), F.col("member_name").alias("target")
-    )
-    direct = direct_users(group_members)
-    inherited = lookup_join(direct, shortest_paths(nesting), {"target": "group_name"}, "inner")
+    nesting = group_members.where(F.col("member_kind") == "group").select("group_name", "member_name")
+    direct = listed = direct_users(group_members)
+    if groups is None:
+        holders = listed.select(F.col("group_name").alias("node"))
+        paths = shortest_paths(nesting.toDF("target", "source"), holders)
+        paths = paths.toDF("target", "source", "hops")
+    else:
+        groups = groups.select("group_name").distinct()
+        paths = shortest_paths(nesting.toDF("source", "target"), groups.toDF("node"))
+        direct = lookup_join(listed, groups, "group_name", "left_semi")
+    inherited = lookup_join(listed, paths, {"target": "group_name"}, "inner")
     inherited = inherited.select(
         F.col("source").alias("group_name"), "user_email", (F.col("hops") + 1).alias("depth")
     )

@@ -1,9 +1,10 @@
 """An exact set-similarity self-join that never lists all pairs who share a popular item.
 
-It uses the prefix, length and position filters of Xiao, Wang, Lin and Yu (2008). Items are ordered
-from rare to popular, and two sets meet at the rarest item they share. That can only lead to a
-match if enough items from there on remain in both, which rules out a popular item for all but
-the sets that consist of little else.
+It uses the length and position filters of Xiao, Wang, Lin and Yu (2008) with the longer prefixes
+of Wang, Li and Feng (2012). Items are ordered from rare to popular, and two sets meet at the rarer
+half of the items that they would have to share. Enough items must remain in both from there on,
+which rules out a popular item for all but the sets that consist of little else. Only sets that
+meet often enough are compared in full.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({c: c + suffix for c in ("owner", "size", "remaining")})
 
 
-def _shared_items(members: DataFrame) -> DataFrame:
+def shared_items(members: DataFrame) -> DataFrame:
     """The memberships in items with several owners, each with the `size` of the owner's set and
     the number of its items, `remaining`, that are at least as popular as this one."""
     rated = lookup_join(members, counts_by(members, "item", "popularity"), "item")
@@ -41,7 +42,7 @@ def _shared_items(members: DataFrame) -> DataFrame:
     return lookup_join(shared, levels, ["owner", "popularity"]).drop("popularity")
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(shared: DataFrame, threshold: float) -> DataFrame:
     """The pairs that pass the filters; the set of `owner_a` is never the larger one.
 
     The filters depend only on `size` and `remaining`, so they are decided once per item and such
@@ -49,14 +50,14 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     dealt into shards, so that their pairs are produced by many tasks.
     """
     shape = ["item", "size", "remaining"]
-    prefixes = shared.where(F.col("remaining") >= F.col("size") * threshold)
+    prefixes = shared.where(F.col("remaining") > F.col("size") * threshold / 2)
     shapes = prefixes.groupBy(*shape).agg(F.floor(F.sqrt(F.count("*"))).alias("shards"))
-    needed = (F.col("size_a") + F.col("size_b")) * threshold / (1 + threshold)
-    smaller = shapes.where(F.col("remaining") >= F.col("size") * 2 * threshold / (1 + threshold))
+    needed = F.ceil((F.col("size_a") + F.col("size_b")) * threshold / (1 + threshold))
+    smaller = shapes.where(F.col("remaining") > F.col("size") * threshold / (1 + threshold))
     larger = _suffixed(shapes.drop("shards"), "_b")
     passing = lookup_join(_suffixed(smaller, "_a"), larger, "item", "inner").where(
         F.col("size_a").between(F.col("size_b") * threshold, F.col("size_b"))
-        & (F.least("remaining_a", "remaining_b") >= needed)
+        & (F.least("remaining_a", "remaining_b") * 2 > needed)
     )
     halves = lookup_join(passing, _suffixed(prefixes, "_b"), larger.columns, "inner")
     halves = halves.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
@@ -66,7 +67,8 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     own_shard = ["item", "size_a", "remaining_a", "shard"]
     pairs = multiplying_join(halves, _suffixed(dealt, "_a"), own_shard)
     is_ordered = (F.col("size_a") < F.col("size_b")) | (F.col("owner_a") < F.col("owner_b"))
-    return pairs.where(is_ordered).select("owner_a", "owner_b", "size_a", "size_b").distinct()
+    meetings = counts_by(pairs.where(is_ordered), ["owner_a", "owner_b", "size_a", "size_b"], "n")
+    return meetings.where(F.col("n") * 2 >= needed).drop("n")
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
@@ -78,9 +80,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise InvalidSetting("the similarity threshold must be above 0 and at most 1")
-    shared = materialize(_shared_items(members))
+    shared = materialize(shared_items(members))
     holdings = shared.select("owner", "item")
-    candidates = _candidates(shared, threshold * _SLACK)
+    candidates = candidate_pairs(shared, threshold * _SLACK)
     probes = lookup_join(candidates, holdings, {"owner": "owner_a"}, "inner")
     common = lookup_join(probes, holdings, {"owner": "owner_b", "item": "item"}, "left_semi")
     overlaps = counts_by(common, candidates.columns, "shared")

@@ -9,6 +9,8 @@ import pytest
 
 from rowguard.operators import graphs
 from rowguard.sources import scratch
+from rowguard.operators.groups import nested_users
+from rowguard.schemas import GROUP_MEMBERS
 from tests.support import bag, table_of
 
 EDGES = "source string, target string"
@@ -69,7 +71,23 @@ def test_shortest_paths(spark, edges):
         for target, hops in distances_from(source, edges).items()
         if hops > 0
     ]
-    assert bag(graphs.shortest_paths(table_of(spark, EDGES, edges))) == bag(expected)
+    rows = table_of(spark, EDGES, edges)
+    assert bag(graphs.shortest_paths(rows, rows.select("source").toDF("node"))) == bag(expected)
+
+
+def test_a_chain_of_groups_costs_no_more_than_its_memberships(spark, monkeypatch):
+    sizes, store = [], graphs.materialize_all
+
+    def store_and_measure(*tables):
+        stored = store(*tables)
+        sizes.extend(table.count() for table in stored)
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize_all", store_and_measure)
+    chain = [*((str(n), "group", str(n + 1)) for n in range(499)), ("499", "user", "ann")]
+    reached = nested_users(table_of(spark, GROUP_MEMBERS, chain))
+    assert bag(reached) == bag((str(n), "ann", 500 - n) for n in range(500))
+    assert max(sizes) <= 500 and len(sizes) <= 2 * 11
 
 
 def test_nearest_origins(spark, edges):

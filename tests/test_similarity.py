@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.operators.similarity import similar_sets
+from rowguard.operators.similarity import candidate_pairs, shared_items, similar_sets
 from tests.support import bag, table_of
 
 
@@ -36,6 +36,13 @@ def test_an_item_that_everyone_has_pairs_nobody(spark):
     assert similar_sets(members, 0.3).isEmpty()
 
 
+def test_few_pairs_are_compared_when_everyone_draws_from_one_pool(spark):
+    random = Random(3)
+    members = [(owner, item) for owner in range(1000) for item in random.sample(range(200), 20)]
+    shared = shared_items(table_of(spark, "owner int, item int", members))
+    assert candidate_pairs(shared, 0.3).count() < 0.02 * 1000 * 999 / 2
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(InvalidSetting):
         similar_sets(table_of(spark, "owner int, item int", []), 0)
