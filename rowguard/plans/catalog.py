@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.operators.access import require_user
@@ -35,6 +37,9 @@ from rowguard.schemas import (
 from rowguard.sources.dataset import Dataset
 from rowguard.sources.scratch import materialize
 
+# The tag keys that an account governs unless it names its own, and the values that each allows.
+GOVERNED_TAGS = {"abac": ("true",), "abac_pii_types": ("ssn", "address")}
+
 
 def policy_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table is protected, exposed, open or under a broken policy."""
@@ -229,3 +234,32 @@ UNTAGGED_COPY_LINEAGE_SQL = f"""
     )
     SELECT * FROM reached WHERE hops > 0
 """
+
+
+def check_governed_tags(
+    spark: SparkSession, data_dir: str, *, governed: Mapping[str, Iterable[str]] = GOVERNED_TAGS
+) -> DataFrame:
+    """Before a rollout, the tags, policies and statements whose key or value is not allowed."""
+    data = Dataset(spark, data_dir)
+    entries = data[TAG_ASSIGNMENTS], data[ROW_POLICIES], data[POLICY_CHANGES]
+    return reports.ungoverned_entries(*entries, governed)
+
+
+CHECK_GOVERNED_TAGS_SQL = f"""
+    WITH entries(kind, entry_id, target_name, tag_key, tag_value) AS (
+        SELECT 'tag', assignment_id, table_name, tag_key, tag_value FROM tag_assignments
+        UNION ALL
+        SELECT 'policy', policy_id, target_name, tag_key, tag_value FROM row_policies
+        UNION ALL
+        SELECT 'statement', statement_id, target_name, tag_key, tag_value FROM policy_changes
+        WHERE change_kind = 'create'
+    ), trimmed AS (
+        SELECT *, coalesce({stripped('tag_key')}, '') AS k, {tag_value('tag_value')} AS v FROM entries
+    )
+    SELECT * EXCLUDE (k, v),
+           CASE WHEN k NOT IN ('abac', 'abac_pii_types') THEN if(kind = 'tag', NULL, 'ungoverned_key')
+                WHEN v = '' AND kind <> 'tag' THEN NULL
+                WHEN if(k = 'abac', v <> 'true', v NOT IN ('ssn', 'address')) THEN 'value_not_allowed'
+           END AS reason
+    FROM trimmed WHERE reason IS NOT NULL
+"""

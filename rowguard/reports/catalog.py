@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,9 +84,8 @@ def grantee_reach(policies: DataFrame, group_members: DataFrame, crosswalk: Data
     grantee through a member group.
     """
     barred = exclusions(crosswalk).where(is_filled("staff_email")).select("staff_email").distinct()
-    members = mark_matches(
-        nested_users(group_members), barred, {"staff_email": "user_email"}, "is_barred"
-    )
+    held_users = nested_users(group_members, policies.select(F.col("grantee").alias("group_name")))
+    members = mark_matches(held_users, barred, {"staff_email": "user_email"}, "is_barred")
     is_direct = F.col("depth") == 1
     groups = members.groupBy(F.col("group_name").alias("grantee")).agg(
         F.min(F.when(F.col("user_email") == EVERYONE, F.col("depth"))).alias("depth_of_everyone"),
@@ -136,6 +135,40 @@ def stale_entries(
     return tags.unionByName(filters).where(F.col("reason").isNotNull())
 
 
+def ungoverned_entries(
+    assignments: DataFrame,
+    policies: DataFrame,
+    statements: DataFrame,
+    governed: Mapping[str, Iterable[str]],
+) -> DataFrame:
+    """The tag requests, policies and create statements that `governed` keys and values rule out.
+
+    A tag may have any key, but a governed one needs one of its values. A policy needs a governed
+    key, and either one of its values or none. Keys and values are returned as they were written.
+    """
+    allowed = [Tag(key, value) for key, values in governed.items() for value in values]
+    creating = statements.where(F.col("change_kind") == "create")
+    entries = union_all(
+        rows.select(F.lit(kind), number, target, "tag_key", "tag_value").toDF(
+            "kind", "entry_id", "target_name", "tag_key", "tag_value"
+        )
+        for kind, rows, number, target in (
+            ("tag", assignments, "assignment_id", "table_name"),
+            ("policy", policies, "policy_id", "target_name"),
+            ("statement", creating, "statement_id", "target_name"),
+        )
+    )
+    is_tag = F.col("kind") == "tag"
+    is_governed = F.col("tag_key").isin([Tag(key).key for key in governed]).eqNullSafe(True)
+    is_listed = F.array_contains(F.array(F.lit(False), *(tag.matches() for tag in allowed if tag.value)), True)
+    is_allowed = F.when(F.col("tag_value") == "", ~is_tag).otherwise(is_listed)
+    reason = F.when(~is_governed, F.when(~is_tag, "ungoverned_key")).when(
+        ~is_allowed, "value_not_allowed"
+    )
+    judged = normalised(entries.withColumn("written", F.struct("*")))
+    return judged.select("written.*", reason.alias("reason")).dropna(subset="reason")
+
+
 def ignored_corrections(
     assignments: DataFrame, table_tag: Tag = PROTECTED_TABLE, column_tag: Tag = SUBJECT_COLUMN
 ) -> DataFrame:
