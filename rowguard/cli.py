@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.errors import RowguardError
-from rowguard.governance.sql import ACCESS_FUNCTION, register_access_function, without_schema
+from rowguard.governance.sql import register_access_function
 from rowguard.jobs.seed import SEEDED_TABLES, seed_from_csv
 from rowguard.jobs.settings import JobSettings
 from rowguard.jobs.verify import PROBE_PATIENT, seed_and_verify, verify_schema
@@ -36,7 +36,7 @@ def _settings(args: argparse.Namespace) -> JobSettings:
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Sections:
-    loaded = seed_from_csv(spark, _settings(args), args.csv_dir, multiline=args.multiline)
+    loaded = seed_from_csv(spark, _settings(args), args.csv_dir)
     return {"loaded_counts": loaded.row_counts(), "protected_copies": loaded.copy_states()}
 
 
@@ -50,7 +50,6 @@ def _seed_and_verify(spark: SparkSession, args: argparse.Namespace) -> Sections:
         _settings(args),
         args.csv_dir,
         args.report_dir,
-        multiline=args.multiline,
         patient_id=args.patient,
     )
 
@@ -59,8 +58,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Sections:
     settings = _settings(args)
     schema, user = settings.open_schema(spark), settings.user(spark)
     register_access_function(schema.source.read(CROSSWALK.name), user)
-    query = without_schema(args.query, schema.source.schema, [ACCESS_FUNCTION])
-    return {"result": schema.sql(query, SEEDED_TABLES, user)}
+    return {"result": schema.sql(args.query, SEEDED_TABLES, user)}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Sections:
@@ -114,12 +112,6 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--csv-dir", required=True, help="folder of the three <table>.csv")
-    loading.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="whether fields may hold line breaks; if not, large files are read in parallel",
-    )
     verifying = argparse.ArgumentParser(add_help=False)
     verifying.add_argument("--patient", default=PROBE_PATIENT, help="the patient to look up")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_UNFINISHED = rf'\A(?:(?:{_QUOTED}"|[^",]*+),)*+{_QUOTED}\z'
+_UNFINISHED = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def csv_records(text: Column | str) -> Column:
@@ -29,7 +29,23 @@ def csv_fields(record: Column | str) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the first line of a record stops in the middle of a quoted field."""
-    return line.rlike(_UNFINISHED)
+    return line.contains('"') & line.rlike(_UNFINISHED)
+
+
+def stays_inside_quotes(line: Column) -> Column:
+    """The same for a line that begins in the middle of a quoted field."""
+    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_UNFINISHED)
+
+
+def csv_values(record: Column) -> Column:
+    """The values of one record. Where no value holds a quote, no pattern is needed to find them."""
+    inner = record.substr(F.lit(2), F.length(record) - 2)
+    is_all_quoted = record.like('"%"') & ~F.replace(inner, F.lit('","')).contains('"')
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(is_all_quoted, F.split(inner, '","'))
+        .otherwise(F.transform(csv_fields(record), unquoted))
+    )
 
 
 def unquoted(field: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -19,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """A text as a SQL literal, in which not even a ``${variable}`` is substituted."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def is_filled(*columns: Column | str) -> Column:
     """Whether every column holds something other than spaces. Never null."""
     values = map(as_column, columns)

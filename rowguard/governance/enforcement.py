@@ -1,7 +1,7 @@
 """Turning tags and policies into filters on actual tables.
 
 Which columns to filter is worked out by Spark from tag and policy tables of any size. Only the
-answer is collected, and it has at most one name per column of the tables being read.
+answer is collected, and it names only columns and grantees of the tables being read.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ class ProtectedTable:
         return self.tally().agg(tallied_rows().alias(name))
 
 
+class Demand(NamedTuple):
+    """What policies ask for the members of `grantees`: a filter on a column, or with None no rows."""
+
+    subject_column: str | None
+    grantees: list[str]
+
+
 @dataclass(frozen=True)
 class AccessRules:
     """Everything that decides what a user sees.
@@ -84,21 +92,19 @@ class AccessRules:
         """Each of a schema's `tables` as `user` gets it."""
         row_filter = RowFilter.for_user(self.crosswalk, user, strict=strict)
         protected = {}
-        for name, columns in self.subject_columns(schema, tables, user).items():
-            if columns is None:
+        for name, demands in self.demands(schema, tables, user).items():
+            columns = {None} if demands is None else {demand.subject_column for demand in demands}
+            if None in columns:
                 log.warning("Refusing to read %s.%s: its policy is missing or broken", schema, name)
                 protected[name] = ProtectedTable(tables[name].limit(0), row_filter, ())
             else:
-                protected[name] = ProtectedTable(tables[name], row_filter, columns)
+                protected[name] = ProtectedTable(tables[name], row_filter, tuple(sorted(columns)))
         return protected
 
-    def subject_columns(
+    def demands(
         self, schema: str, tables: Mapping[str, DataFrame], user: str | None
-    ) -> dict[str, tuple[str, ...] | None]:
-        """The columns that each table is filtered on, or None if it is closed.
-
-        Without a `user`, the policies of all grantees count.
-        """
+    ) -> dict[str, list[Demand] | None]:
+        """What the policies that reach `user`, or anyone, ask of each table; None if it is withheld."""
         names = {f"{schema}.{name}": name for name in tables}
         tags = self.tags.where(F.col("table_name").isin(*names))
         policies = _policies_per_table(self.policies, schema, list(names))
@@ -112,19 +118,18 @@ class AccessRules:
         ]
         if self.withhold_tag is not None:
             findings.append(labelled(tagged_tables(tags, self.withhold_tag), finding="withheld"))
-        columns = dict.fromkeys(tables, ())
-        for table_name, subjects, is_closed in _conclusions(union_all(findings)).collect():
-            columns[names[table_name]] = None if is_closed else tuple(sorted(subjects))
-        return columns
+        demands = {name: [] for name in tables}
+        for table_name, asked, is_withheld in _conclusions(union_all(findings)).collect():
+            demands[names[table_name]] = None if is_withheld else [Demand(*row) for row in asked]
+        return demands
 
 
 def _conclusions(findings: DataFrame) -> DataFrame:
-    """Each table with its subject columns and whether it is closed."""
+    """Each table with the demands on it and whether it is withheld."""
     finding = F.col("finding")
-    is_broken = F.bool_or((finding == "filter") & F.col("subject_column").isNull())
+    demand = F.when(finding == "filter", F.struct("subject_column", F.sort_array("grantees")))
     lacks_policy = F.bool_and(finding == "withheld")
-    subjects = F.collect_set("subject_column")
-    return findings.groupBy("table_name").agg(subjects, is_broken | lacks_policy)
+    return findings.groupBy("table_name").agg(F.sort_array(F.collect_set(demand)), lacks_policy)
 
 
 def _policies_per_table(policies: DataFrame, schema: str, table_names: list[str]) -> DataFrame:

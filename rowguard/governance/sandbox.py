@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowguard.errors import StatementRefused
 from rowguard.functions.text import as_column, quoted
 from rowguard.governance.sql import as_query
-from rowguard.sources.folders import write_folders
+from rowguard.sources.folders import is_complete, write_folders
 
 _LOCKED_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -69,16 +69,20 @@ def _reshuffled(rows: DataFrame) -> DataFrame:
 class SqlSandbox:
     """Answers queries from a private copy of `tables`, which hold what one user may see.
 
-    The copy is a snapshot: open a new sandbox after the crosswalk changes. The user must be able to
-    send nothing but SQL text, and nothing here limits the resources that a query takes.
+    A table is copied once, when a statement first names it: open a new sandbox after the crosswalk
+    changes. With `reuse`, copies that an earlier sandbox left in `folder` serve, so that folder must
+    belong to one user and one version of the data. The user must be able to send nothing but SQL
+    text, and nothing here limits the resources that a query takes.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], folder: str):
-        self._session = _isolated_session(spark)
-        copies = write_folders(folder, **{name: _reshuffled(rows) for name, rows in tables.items()})
-        for name, rows in copies.items():
-            copy = self._session.read.schema(rows.schema).parquet(f"{folder}/{name}")
-            copy.createTempView(quoted(name))
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, *, reuse: bool = False
+    ):
+        self._spark, self._session = spark, _isolated_session(spark)
+        self._folder, self._reuse = folder, reuse
+        self._uncopied = dict(tables)
+        for name, rows in tables.items():
+            self._session.createDataFrame([], rows.schema).createTempView(quoted(name))
         # What no setting of the session switches off, as it shows in a query's plan.
         shared_views = self._session.conf.get("spark.sql.globalTempDatabase")
         self._forbidden_steps = {
@@ -88,6 +92,13 @@ class SqlSandbox:
 
     def sql(self, query: str) -> DataFrame:
         """The result of a query over the sandbox's tables; anything else is refused."""
+        result, plan = self._analyse(query)
+        if named := [name for name in self._uncopied if f"view ({quoted(name).lower()}," in plan]:
+            self._copy(named)
+            result, _ = self._analyse(query)
+        return result
+
+    def _analyse(self, query: str) -> tuple[DataFrame, str]:
         try:
             result = self._session.sql(as_query(query))
         except (PySparkException, Py4JJavaError) as error:
@@ -96,7 +107,20 @@ class SqlSandbox:
         for step, what in self._forbidden_steps.items():
             if step in plan:
                 raise StatementRefused(f"{what} is not available in a sandbox")
-        return result
+        return result, plan
+
+    def _copy(self, names: list[str]) -> None:
+        """Put the visible rows behind names that so far stood for empty tables."""
+        missing = {
+            name: _reshuffled(self._uncopied[name])
+            for name in names
+            if not (self._reuse and is_complete(self._spark, f"{self._folder}/{name}"))
+        }
+        if missing:
+            write_folders(self._folder, **missing)
+        for name in names:
+            reader = self._session.read.schema(self._uncopied.pop(name).schema)
+            reader.parquet(f"{self._folder}/{name}").createOrReplaceTempView(quoted(name))
 
 
 def _first_line(error: Exception) -> str:

@@ -9,8 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.errors import StatementRefused
+from rowguard.governance import views
 from rowguard.governance.enforcement import AccessRules, ProtectedTable
-from rowguard.governance.sql import guard_condition, run_sql, store_access_function, without_schema
+from rowguard.governance.sql import (
+    ACCESS_FUNCTION,
+    depends_on_session_user,
+    run_sql,
+    store_access_function,
+)
 from rowguard.operators.access import session_user
 from rowguard.operators.groups import EVERYONE
 from rowguard.operators.policies import (
@@ -51,22 +58,34 @@ class ProtectedSchema:
     Tables are named without their schema. Every read looks at the policies and the crosswalk as
     they are at that moment, so an edit needs no rewrite of any protected rows. A table that
     carries `withhold_tag` and has no policy yet is served without rows rather than unfiltered.
+
+    In a `Warehouse`, plain SQL on a table's own name gives what `read` gives for the session's
+    identity. Tags and policies know the schema as `name`, by default as its source does.
     """
 
     def __init__(
-        self, source: Warehouse | Dataset, rules_folder: str, withhold_tag: Tag | None = None
+        self,
+        source: Warehouse | Dataset,
+        rules_folder: str,
+        withhold_tag: Tag | None = None,
+        name: str | None = None,
     ):
         self.source = source
+        self.name = name or source.schema
         self._spark = source.spark
         self._withhold_tag = withhold_tag
         self._tags, self._policies, self._groups = (
             VersionedTable(self._spark, f"{rules_folder}/{table.name}", table.ddl)
             for table in (TAGS, ROW_POLICIES, GROUP_MEMBERS)
         )
+        self._released = VersionedTable(self._spark, f"{rules_folder}/released", "table_name string")
+        # Without a lasting metastore, a new session has to be given the views again.
+        if isinstance(source, Warehouse) and self._tags.exists() and not self._has_function():
+            self.refresh_guards()
 
     def full_name(self, table: str) -> str:
         """The name by which tags and policies know a table."""
-        return f"{self.source.schema}.{self.source.stored_name(table)}"
+        return f"{self.name}.{self.source.stored_name(table)}"
 
     def tags(self) -> DataFrame:
         return self._tags.read()
@@ -82,10 +101,12 @@ class ProtectedSchema:
     def set_group_members(self, group_members: DataFrame) -> None:
         """Replace the groups that policies can be granted to."""
         self._groups.write(group_members.select(*GROUP_MEMBERS.columns))
+        self.refresh_guards()
 
     def assign_tags(self, assignments: DataFrame) -> None:
         """Store a table of tag requests; a key that already has a value keeps it."""
         self._tags.write(add_tags(self.tags(), assignments))
+        self.refresh_guards()
 
     def set_tags(self, tags: Iterable[tuple[str, str | None, Tag]]) -> None:
         """Store (table, column, tag) triples, the column being None for a table tag."""
@@ -114,7 +135,7 @@ class ProtectedSchema:
         decisions = {row.table_name: Decision(*row) for row in plan.collect()}
         targets = [name for name, decision in decisions.items() if decision.is_accepted]
         if len(targets) == len(decisions):
-            targets.append(self.source.schema)
+            targets.append(self.name)
         if targets:
             decided = (decision._asdict() for decision in decisions.values())
             rollout = literal_rows(self._spark, decided, plan.schema.toDDL())
@@ -126,31 +147,39 @@ class ProtectedSchema:
     def drop_policy(self, policy_name: str, table: str | None = None) -> None:
         """Drop a policy from a table, or without one from the schema; absence is no error.
 
-        Dropping a table's last policy is a decision to open it, so it loses `withhold_tag` too.
+        Dropping a table's last policy is a decision to open it, so it is no longer withheld. Its
+        tags stay, and audits and rollouts go on finding it.
         """
-        target = self.source.schema if table is None else self.full_name(table)
+        target = self.name if table is None else self.full_name(table)
         policies, dropped = self.policies(), self._policy_keys([target], [policy_name])
         if policies.join(dropped, list(POLICY_KEY)).isEmpty():
             return
-        remaining = self._policies.write(drop_policies(policies, dropped))
-        if self._withhold_tag and remaining.where(F.col("target_name") == target).isEmpty():
-            on_table = (F.col("table_name") == target) & F.col("column_name").isNull()
-            self._tags.write(self.tags().where(~(on_table & self._withhold_tag.matches())))
+        if table is not None:
+            released = literal_rows(self._spark, [{"table_name": target}], "table_name string")
+            self._released.write(self._released.read().union(released).distinct())
+        self._policies.write(drop_policies(policies, dropped))
         self.refresh_guards()
 
     def refresh_guards(self) -> None:
-        """Rebuild the catalog views of a warehouse's guarded tables from the stored rules.
+        """Put a view from the stored rules under the name of each table that they reach.
 
-        Through them plain SQL is filtered for the identity of the session that runs it. A view
-        applies all of its table's policies, whatever their grantees.
+        Every change made through this class does so. Call it after storing a table that already has
+        tags or policies, or new columns.
         """
-        if not isinstance(self.source, Warehouse):
+        warehouse = self.source
+        if not isinstance(warehouse, Warehouse) or not warehouse.has_table(CROSSWALK.name):
             return
-        if tables := self._unfiltered(sorted(filter(self.source.has_table, self.source.guarded))):
-            subjects = self._rules().subject_columns(self.source.schema, tables, user=None)
-            store_access_function(self.source)
-            for table, columns in subjects.items():
-                self.source.set_guard(table, guard_condition(self.source, columns))
+        if not warehouse.has_table(views.MANY_EXCLUSIONS):
+            views.refresh_exclusion_views(warehouse)
+        if memberships := self._groups.path():
+            warehouse.attach(views.MEMBERSHIPS, memberships)
+        of_everyone = [] if memberships else [ALL_USERS["group_name"]]
+        names = [name for name in warehouse.table_names() if name not in views.SUPPORTING_TABLES]
+        tables = names and self._rules().demands(self.name, self._unfiltered(names), user=None)
+        for table in names:
+            if tables[table] != [] or warehouse.is_guarded(table):
+                warehouse.set_guard(table, views.guard_clauses(warehouse, tables[table], of_everyone))
+        store_access_function(warehouse)
 
     def open_tables(
         self, tables: Sequence[str], user: str | None = None, *, strict: bool = False
@@ -158,7 +187,7 @@ class ProtectedSchema:
         """Tables as `user`, by default the session's identity, gets them at this moment."""
         user = session_user(self._spark) if user is None else user
         rows = self._unfiltered(tables)
-        opened = self._rules().apply(self.source.schema, rows, user, strict=strict)
+        opened = self._rules().apply(self.name, rows, user, strict=strict)
         return {table: opened[self.source.stored_name(table)] for table in tables}
 
     def read(self, table: str, user: str | None = None, *, strict: bool = False) -> DataFrame:
@@ -166,15 +195,29 @@ class ProtectedSchema:
         return self.open_tables([table], user, strict=strict)[table].visible()
 
     def sql(self, query: str, tables: Sequence[str], user: str | None = None) -> DataFrame:
-        """Run a query in which the names of `tables` mean what `user` may see of them."""
+        """Run a query in which the bare names of `tables` mean what `user` may see of them.
+
+        Any other way to a protected table leads to its view, which filters for the session's
+        identity. Unless that is `user`, such a query is refused.
+        """
         visible = {name: table.visible() for name, table in self.open_tables(tables, user).items()}
-        return run_sql(self._spark, without_schema(query, self.source.schema, tables), visible)
+        result = run_sql(self._spark, query, visible)
+        if depends_on_session_user(result) and user not in (None, session_user(self._spark)):
+            raise StatementRefused(
+                f"the query would be answered for the session's identity and not for {user}; "
+                "name protected tables without their schema"
+            )
+        return result
+
+    def _has_function(self) -> bool:
+        return self._spark.catalog.functionExists(self.source.qualified(ACCESS_FUNCTION))
 
     def _rules(self) -> AccessRules:
-        crosswalk = self.source.read(CROSSWALK.name)
-        return AccessRules(
-            self.tags(), self.policies(), self.group_members(), crosswalk, self._withhold_tag
-        )
+        tags, crosswalk = self.tags(), self.source.read(CROSSWALK.name)
+        if self._released.exists():
+            is_released = (F.col("table_name") == F.col("released")) & F.col("column_name").isNull()
+            tags = tags.join(self._released.read().toDF("released"), is_released, "left_anti")
+        return AccessRules(tags, self.policies(), self.group_members(), crosswalk, self._withhold_tag)
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return {self.source.stored_name(table): self.source.read(table) for table in tables}

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,20 +22,15 @@ _RULE = """(
     WHERE hidden.patient_id = pid AND hidden.patient_hash = hash(pid) {condition}
 ) IS NULL"""
 
-_STRING_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
-
 
 def as_query(text: str) -> str:
     """SQL in parentheses, where Spark's parser accepts a query and no other kind of statement."""
     return f"(\n{text.strip().removesuffix(';')}\n)"
 
 
-def without_schema(query: str, schema: str, tables: Iterable[str]) -> str:
-    """A query with ``schema.table`` and ``catalog.schema.table`` cut down to the table's name."""
-    names = "|".join(map(re.escape, tables))
-    qualifier = rf"(?:(?:\w+|`[^`]+`)\s*\.\s*)?`?{re.escape(schema)}`?\s*\.\s*"
-    pattern = rf"({_STRING_OR_COMMENT})|(?<![\w`]){qualifier}(?=`?(?:{names})\b)"
-    return re.sub(pattern, r"\1", query, flags=re.IGNORECASE | re.DOTALL)
+def depends_on_session_user(result: DataFrame) -> bool:
+    """Whether a query asks who runs the session, by itself or through any view or function."""
+    return "current_user()" in result._jdf.queryExecution().analyzed().treeString()
 
 
 def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,8 +55,9 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
 def register_access_function(crosswalk: DataFrame, user: str, name: str = ACCESS_FUNCTION) -> None:
     """Create or replace the session function ``name(pid)``: may `user` see this patient?
 
-    It answers by `crosswalk` as it is now. The hidden patients are looked up first, so that a table
-    is not shuffled where they are few. `store_access_function` follows later edits instead.
+    Every call reads `crosswalk` itself, whatever its size. The user's exclusions are measured now,
+    so that a table is not shuffled where they are few. For a crosswalk that is replaced by new
+    versions, `store_access_function` refers to it by name.
     """
     view = quoted(f"{name}_hidden_patients")
     RowFilter.for_user(crosswalk, user).patients.createOrReplaceTempView(view)
@@ -83,11 +78,3 @@ def store_access_function(warehouse: Warehouse, name: str = ACCESS_FUNCTION) ->
         f"CREATE OR REPLACE FUNCTION {warehouse.qualified(name)}"
         f"(pid STRING, reader STRING DEFAULT current_user()) RETURNS BOOLEAN RETURN {rule}"
     )
-
-
-def guard_condition(warehouse: Warehouse, subject_columns: Sequence[str] | None) -> str:
-    """SQL that keeps the rows the calling session may see; None closes the table."""
-    if subject_columns is None:
-        return "false"
-    function = warehouse.qualified(ACCESS_FUNCTION)
-    return " AND ".join(f"{function}({quoted(name)})" for name in subject_columns) or "true"

@@ -67,5 +67,5 @@ def refresh_snapshot(warehouse: Warehouse, table: str, files: DataFrame) -> Data
     snapshot = warehouse.read(table)
     versions = materialize(current_versions(claim_records(files)))
     drift = materialize(drifted_claims(snapshot, versions))
-    warehouse.publish(table, merge_versions(snapshot, versions).drop("origin"))
+    warehouse.overwrite(table, merge_versions(snapshot, versions).drop("origin"))
     return drift

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rowguard.governance.views import refresh_exclusion_views
 from rowguard.operators.edits import apply_edits
 from rowguard.schemas import CROSSWALK
 from rowguard.sources.warehouse import Warehouse
 
 
-def store_crosswalk(warehouse: Warehouse, crosswalk: DataFrame) -> None:
-    """Replace the stored crosswalk in one step.
+def store_crosswalk(warehouse: Warehouse, crosswalk: DataFrame, **together: DataFrame) -> None:
+    """Replace the stored crosswalk in one step, and then any tables that go `together` with it.
 
     Every protected read looks one user up in it. Each file is therefore sorted by user, which
     takes no shuffle and lets Parquet's statistics skip the pages of all others.
     """
-    warehouse.publish(CROSSWALK.name, crosswalk.sortWithinPartitions("staff_email"))
+    by_user = crosswalk.sortWithinPartitions("staff_email")
+    warehouse.overwrite_all({CROSSWALK.name: by_user, **together})
+    refresh_exclusion_views(warehouse)
 
 
 def edit_stored_crosswalk(warehouse: Warehouse, changes: DataFrame) -> None:

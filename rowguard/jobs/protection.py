@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.functions.text import quoted
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.operators.policies import Policy, apply_rollout, plan_rollout
 from rowguard.operators.rows import labelled, row_count, side_by_side, union_all
@@ -26,14 +25,12 @@ def protect_tagged(
 ) -> DataFrame:
     """Protect those of `tables` that carry `table_tag`.
 
-    Each becomes readable in this session as the view ``protected_<table>``, filtered for `user`.
+    From then on each is filtered under its own name, for whoever reads it and as of that moment.
     Returns each table's `status` (protected, refused or untagged), its subject column, and how many
     of its rows `user` then reads.
     """
     decisions = schema.protect(schema.tagged(tables, table_tag), policy)
     opened = schema.open_tables(tables, user)
-    for table in decisions:
-        opened[table].visible().createOrReplaceTempView(quoted(f"protected_{table}"))
 
     def describe(table: str) -> DataFrame:
         status, column = "untagged", None
@@ -63,11 +60,14 @@ def roll_out_policy(
 ) -> DataFrame:
     """Upsert `policy` for all tagged tables of a catalog of any size; nothing is collected.
 
-    Stores the new ``row_policies`` and the ``rollout``, which has each table's outcome.
+    Stores the ``rollout``, which has each table's outcome, and upserts into ``row_policies``. That
+    table starts as `policies`; once it exists, a rerun keeps whatever has been put in it since.
     """
+    stored = VersionedTable(catalog.sparkSession, f"{output_dir}/row_policies", ROW_POLICIES.ddl)
+    if stored.exists():
+        policies = stored.read()
     tagged = catalog.join(tagged_tables(tags, table_tag), "table_name", "left_semi")
     plan = plan_rollout(tagged, tags, policies, group_members, policy)
     rollout = write_folder(plan, f"{output_dir}/rollout")
-    stored = VersionedTable(plan.sparkSession, f"{output_dir}/row_policies", ROW_POLICIES.ddl)
     stored.write(apply_rollout(policies, rollout, policy))
     return rollout

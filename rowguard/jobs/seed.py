@@ -1,7 +1,7 @@
 """Loading the patient tables into a schema and protecting a copy of each.
 
 Every step replaces what it wrote before, so a run that stopped anywhere is finished by running
-the job again.
+the job again. Until a step is complete, readers keep the earlier rows and their filter.
 """
 
 from __future__ import annotations
@@ -84,7 +84,6 @@ def seed_from_csv(
     settings: JobSettings,
     csv_dir: str,
     *,
-    multiline: bool = True,
     on_step: StepListener = _log_step,
 ) -> SeedResult:
     """Load ``<csv_dir>/<table>.csv`` for the three source tables; each may be a file or a folder.
@@ -92,8 +91,8 @@ def seed_from_csv(
     All three are checked before anything is written.
     """
     reads = (
-        partial(read_csv_table, spark, f"{csv_dir}/{t.name}.csv", t.required, multiline=multiline)
-        for t in SOURCE_TABLES
+        partial(read_csv_table, spark, f"{csv_dir}/{table.name}.csv", table.required)
+        for table in SOURCE_TABLES
     )
     tables = dict(zip((table.name for table in SOURCE_TABLES), run_together(spark, *reads)))
     return seed_from_tables(spark, settings, tables, on_step=on_step)
@@ -117,16 +116,13 @@ def seed_from_tables(
     warehouse = schema.source
     bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
 
-    run_together(
-        spark,
-        partial(store_crosswalk, warehouse, bind_identity(tables[CROSSWALK.name], user)),
-        *(partial(warehouse.overwrite, base, tables[base]) for base in bases.values()),
-        partial(_tag_copies, schema, settings),
-    )
+    _tag_copies(schema, settings)
+    crosswalk = bind_identity(tables[CROSSWALK.name], user)
+    store_crosswalk(warehouse, crosswalk, **{base: tables[base] for base in bases.values()})
     on_step("tables and tags")
 
     # Only now, so that new rows are never read under the old crosswalk.
-    run_together(spark, *(partial(warehouse.copy, base, copy) for copy, base in bases.items()))
+    warehouse.overwrite_all({copy: warehouse.read(base) for copy, base in bases.items()})
     on_step("copies")
 
     policy = Policy(settings.column_tag)
@@ -144,11 +140,8 @@ def seed_in_place(spark: SparkSession, settings: JobSettings, data: Dataset) ->
     user = settings.user(spark)
     schema = settings.open_schema(spark)
     warehouse = schema.source
-    run_together(
-        spark,
-        partial(store_crosswalk, warehouse, bind_identity(data[CROSSWALK], user)),
-        partial(_tag_copies, schema, settings),
-    )
+    _tag_copies(schema, settings)
+    store_crosswalk(warehouse, bind_identity(data[CROSSWALK], user))
     for copy, base in PROTECTED_COPIES.items():
         for name in (base.name, copy):
             warehouse.attach(name, data.path(base.name))

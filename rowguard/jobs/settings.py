@@ -15,6 +15,9 @@ from rowguard.sources.warehouse import Warehouse, require_name
 # Each protected copy and the base table that it is made from.
 PROTECTED_COPIES = {f"{table.name}_with_abac": table for table in (DEMOGRAPHICS, CLAIMS)}
 
+# Where a schema keeps its tags, policies and groups, inside its own folder.
+RULES_FOLDER = "access-rules"
+
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -48,4 +51,4 @@ class JobSettings:
     def open_schema(self, spark: SparkSession) -> ProtectedSchema:
         """The schema behind its stored rules."""
         warehouse = self.open_warehouse(spark)
-        return ProtectedSchema(warehouse, f"{warehouse.location}/access-rules", self.table_tag)
+        return ProtectedSchema(warehouse, f"{warehouse.location}/{RULES_FOLDER}", self.table_tag)

@@ -51,7 +51,6 @@ def seed_and_verify(
     csv_dir: str,
     report_dir: str,
     *,
-    multiline: bool = True,
     patient_id: str = PROBE_PATIENT,
 ) -> dict[str, DataFrame]:
     """Load, and only if that succeeds verify, with the same settings.
@@ -59,6 +58,6 @@ def seed_and_verify(
     The load's five counts, the four verified counts and the four lookups are stored in
     `report_dir` and returned by name.
     """
-    loaded = seed_from_csv(spark, settings, csv_dir, multiline=multiline)
+    loaded = seed_from_csv(spark, settings, csv_dir)
     verified = verify_schema(spark, settings, patient_id)
     return write_folders(report_dir, loaded_counts=loaded.row_counts(), **verified.sections())

@@ -171,13 +171,17 @@ def granted_to(policies: DataFrame, group_members: DataFrame, user: str) -> Data
 def filtered_columns(table_policies: DataFrame, column_tags: DataFrame) -> DataFrame:
     """For each tag that policies ask of a `table_name`, the `subject_column` that carries it.
 
-    It is null if no column does, or several.
+    It is null if no column does, or several. `grantees` are the groups of the policies that ask.
     """
-    asked = labelled(normalised(table_policies).select(*MATCHER_KEY), is_asked=True)
+    asked = labelled(normalised(table_policies).select(*MATCHER_KEY, "grantee"), is_asked=True)
     return (
         union_all([asked, matchable_tags(column_tags)])
         .groupBy(*MATCHER_KEY)
-        .agg(F.bool_or("is_asked").alias("is_asked"), only_column().alias("subject_column"))
+        .agg(
+            F.bool_or("is_asked").alias("is_asked"),
+            only_column().alias("subject_column"),
+            F.collect_set("grantee").alias("grantees"),
+        )
         .where("is_asked")
-        .select("table_name", "subject_column")
+        .select("table_name", "subject_column", "grantees")
     )

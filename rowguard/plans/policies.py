@@ -12,6 +12,7 @@ from rowguard.concurrency import run_together
 from rowguard.governance.enforcement import AccessRules, filter_by_tag
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.jobs.protection import protect_tagged, roll_out_policy
+from rowguard.jobs.settings import RULES_FOLDER
 from rowguard.operators.policies import (
     POLICY_KEY,
     apply_statements,
@@ -26,7 +27,7 @@ from rowguard.operators.tags import (
     effective_tags,
     has_valid_key,
 )
-from rowguard.plans.defaults import READER, output_folder
+from rowguard.plans.defaults import READER, output_folder, own_schema
 from rowguard.plans.fragments import (
     EFFECTIVE_TAGS,
     TAGGED_TABLES,
@@ -114,12 +115,15 @@ def protect_tagged_tables(
 ) -> DataFrame:
     """Put the policy on every tagged table of the schema, and count what a user then sees.
 
-    The rules are stored in the output folder; a `ProtectedSchema` on it reads the tables by name.
+    The tables are registered where they lie in a catalog schema, whose rules go to the output folder.
     """
-    data = Dataset(spark, data_dir)
-    schema = ProtectedSchema(data, output_folder(spark, output_dir), PROTECTED_TABLE)
+    data, warehouse = Dataset(spark, data_dir), own_schema(spark, output_dir).open_warehouse(spark)
+    rules_folder = f"{warehouse.location}/{RULES_FOLDER}"
+    schema = ProtectedSchema(warehouse, rules_folder, PROTECTED_TABLE, data.schema)
     schema.assign_tags(data[TAG_ASSIGNMENTS])
-    return protect_tagged(schema, [table.name for table in (*PATIENT_TABLES, CROSSWALK)], user)
+    tables = [table.name for table in (*PATIENT_TABLES, CROSSWALK)]
+    run_together(spark, *(partial(warehouse.attach, name, data.path(name)) for name in tables))
+    return protect_tagged(schema, tables, user)
 
 
 PROTECT_TAGGED_TABLES_SQL = " UNION ALL ".join(

@@ -12,7 +12,7 @@ from rowguard.governance.sql import register_access_function, run_sql
 from rowguard.jobs.verify import PROBE_PATIENT
 from rowguard.operators import access
 from rowguard.operators.rows import labelled, row_count, rows_of_patients, union_all
-from rowguard.plans.defaults import LOADER, READER, output_folder
+from rowguard.plans.defaults import LOADER, READER
 from rowguard.plans.fragments import (
     BOUND_CROSSWALK,
     EXCLUSIONS,
@@ -22,6 +22,7 @@ from rowguard.plans.fragments import (
 )
 from rowguard.schemas import CLAIMS, CROSSWALK, DEMOGRAPHICS, ENCOUNTERS
 from rowguard.sources.dataset import Dataset
+from rowguard.sources.scratch import reusable_folder
 
 
 def row_filter(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
@@ -217,11 +218,16 @@ def leak_proof_user_queries(
     query: str = CLAIMS_BY_STATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """An untrusted user's SQL, run where the rows hidden from them do not exist."""
+    """An untrusted user's SQL, run where the rows hidden from them do not exist.
+
+    Their copy of a table is made once and serves until one of the input tables changes.
+    """
     data = Dataset(spark, data_dir)
     tables = {table.name: data[table] for table in (DEMOGRAPHICS, CLAIMS)}
     visible = access.visible_tables(tables, data[CROSSWALK], user)
-    return SqlSandbox(spark, visible, output_folder(spark, output_dir)).sql(query)
+    version = data.version(DEMOGRAPHICS, CLAIMS, CROSSWALK)
+    folder = reusable_folder(spark, "sandbox", user, version, parent=output_dir)
+    return SqlSandbox(spark, visible, folder, reuse=True).sql(query)
 
 
 LEAK_PROOF_USER_QUERIES_SQL = f"""

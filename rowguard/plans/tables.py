@@ -120,11 +120,11 @@ def live_crosswalk_read(
     """What a user sees of one protected table before and after the stored crosswalk is edited."""
     data = Dataset(spark, data_dir)
     schema = own_schema(spark, output_dir).open_schema(spark)
+    schema.set_tags([(CLAIMS.name, CLAIMS.subject_column, SUBJECT_COLUMN)])
     run_together(
         spark,
         partial(schema.source.attach, CLAIMS.name, data.path(CLAIMS.name)),
         partial(store_crosswalk, schema.source, data[CROSSWALK]),
-        partial(schema.set_tags, [(CLAIMS.name, CLAIMS.subject_column, SUBJECT_COLUMN)]),
     )
     schema.protect([CLAIMS.name])
 

@@ -1,131 +1,169 @@
-"""CSV files with a header, read in parallel and kept as text."""
+"""CSV files with a header, read in parallel and kept as text.
+
+Spark's own reader takes a file with line breaks in its fields in a single task, and assumes one
+line ending for all of it. Here files of any size are read as lines, and only the blocks of lines
+that a quoted line break runs through are shuffled and put together again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import UnusableInput
-from rowguard.functions.csv_text import csv_fields, ends_inside_quotes, unquoted
-from rowguard.operators.joins import planned_bytes
-from rowguard.session import shuffle_partitions
+from rowguard.functions.csv_text import (
+    csv_records,
+    csv_values,
+    ends_inside_quotes,
+    stays_inside_quotes,
+)
+from rowguard.operators.joins import hot_key_join
 from rowguard.sources.folders import exists
 from rowguard.sources.scratch import materialize
 
-# Reading in pieces is several times the work, so it is kept for a file that would hold the job up:
-# one that is large in itself and is that many times a task's fair share of the input.
-_LARGE_FILE_BYTES = 2**30
-_COST_OF_PIECES = 8
-
-# Quotes are escaped by doubling. Without the second option Spark drops NUL from quoted fields.
-DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 _PIECE = ("file", "piece_start")
+_BLOCK = (*_PIECE, "block")
+_BLOCK_BITS = 8
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    needed_columns: Sequence[str] = (),
-    *,
-    multiline: bool = True,
-    large_file_bytes: int | None = None,
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str] = ()) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of such files with equal headers.
 
-    Every column is a string, nothing is trimmed and an empty field is ``''``.
-
-    Spark reads a file whose quoted fields may span lines in a single task. If one is larger than
-    `large_file_bytes`, by default if it would hold the job up, the lines are read in parallel and
-    put together again instead. Pass ``multiline=False`` where no field holds a line break.
+    LF or CRLF ends any record outside quotes, and empty lines are skipped. A quote is special only
+    at the start of a field. Every column is a string, nothing is trimmed, and an empty or absent
+    field is ``''``. Input without data rows, or with a quote that is never closed, is refused.
     """
     if not exists(spark, path):
         raise UnusableInput(f"{path} does not exist")
-    lines = spark.read.text(path, lineSep="\n")
-    reader = spark.read.options(header=True, multiLine=multiline, enforceSchema=False, **DIALECT)
-    # Left to detect CRLF by itself, Spark also turns it into LF inside quoted fields.
-    rows = reader.csv(path, lineSep="\r\n" if multiline and _uses_crlf(lines) else None)
-    if multiline and _has_file_over(lines, large_file_bytes):
-        rows = _read_in_pieces(lines, rows.columns)
-    elif rows.isEmpty():
+    lines = _placed(spark.read.text(path, lineSep="\n"))
+    opening = lines.where((F.col("piece_start") == 0) & _is_filled())
+    header = opening.select(csv_values(_as_record())).first()
+    if header is None:
         raise UnusableInput(f"{path} has no data rows")
-    missing = [name for name in needed_columns if name not in rows.columns]
-    if missing:
+    columns = header[0]
+    is_plain = _survey(lines, columns, path)
+    if missing := [name for name in needed_columns if name not in columns]:
         raise UnusableInput(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.fillna("")
-
-
-def _uses_crlf(lines: DataFrame) -> bool:
-    line = lines.first()
-    return line is not None and line.value.endswith("\r")
-
-
-def _has_file_over(lines: DataFrame, size: int | None) -> bool:
-    total = planned_bytes(lines)
-    if size is None:
-        tasks = shuffle_partitions(lines.sparkSession)
-        size = max(_LARGE_FILE_BYTES, _COST_OF_PIECES * total // tasks)
-    return total > size and not lines.where(F.col("_metadata.file_size") > size).isEmpty()
+    if is_plain:
+        records = lines.where(_is_filled() & ~_is_like_header(columns)).select(_as_record())
+    else:
+        records = _reassembled(lines)
+    parsed = records.select(F.explode(F.array(csv_values(F.col("record")))).alias("values"))
+    places = {name: place for place, name in enumerate(columns)}
+    return parsed.select(
+        *(F.coalesce(F.get("values", place), F.lit("")).alias(name) for name, place in places.items())
+    )
 
 
 def _placed(lines: DataFrame) -> DataFrame:
-    """Each line with the piece of its file that it starts in, its `order` there, and `turn`.
-
-    That is 1 for a line with an odd count of quotes, which turns into or out of a quoted field.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    """Each line with the piece of its file that it starts in, and its `order` there."""
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.monotonically_increasing_id().alias("order"),
-        "value",
-        (quotes % 2).alias("turn"),
+        F.col("value").alias("line"),
+    )
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _as_record() -> Column:
+    line = F.col("line")
+    ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return ended.otherwise(line).alias("record")
+
+
+def _is_like_header(columns: list[str]) -> Column:
+    has_last_name = F.col("line").contains(columns[-1].partition('"')[0])
+    return has_last_name & (csv_values(_as_record()) == F.lit(columns))
+
+
+def _first_where(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("order")))
+
+
+def _survey(lines: DataFrame, columns: list[str], path: str) -> bool:
+    """Check every file, and tell whether each line is a whole record and only headers look like one."""
+    is_like_header = _is_like_header(columns)
+    pieces = lines.where(_is_filled()).groupBy(*_PIECE).agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_like_header | ends_inside_quotes(F.col("line"))).alias("special"),
+        _first_where(is_like_header).eqNullSafe(F.min("order")).alias("has_header"),
+    )
+    files = pieces.groupBy("file").agg(
+        (F.sum("lines") > 1).alias("has_rows"),
+        (F.sum("special") == 1).alias("is_plain"),
+        F.min_by("has_header", "piece_start").alias("has_header"),
     )
+    odd_file = F.min(F.when(~F.col("has_header"), F.col("file")))
+    odd_file, has_rows, is_plain = files.agg(odd_file, F.max("has_rows"), F.min("is_plain")).first()
+    if odd_file:
+        raise UnusableInput(f"{odd_file} has another header")
+    if not has_rows:
+        raise UnusableInput(f"{path} has no data rows")
+    return is_plain
+
 
+def _tangled_blocks(lines: DataFrame) -> DataFrame:
+    """The blocks that hold a header or part of a record of several lines.
+
+    A line, and so a block, ends inside or outside quotes depending only on where it begins. Working
+    out both outcomes for each block leaves a short scan over blocks to settle which one holds.
+    """
+    opens, stays = F.col("opens"), F.col("stays")
+    turns = F.collect_list(F.when(opens | ~stays, F.struct("order", opens, stays)))
 
-def _turns_before_pieces(placed: DataFrame, columns: list[str]) -> DataFrame:
-    """A first pass, which checks each file and counts the turns `before` each of its pieces."""
-    names = F.transform(csv_fields(F.btrim("value", F.lit("\N{BYTE ORDER MARK}\r"))), unquoted)
-    may_be_header = (F.col("piece_start") == 0) & F.col("value").contains(columns[-1])
-    is_header = may_be_header & (names == F.lit(columns))
-    header_is_first = F.min(F.when(is_header, F.col("order"))) == F.min("order")
-    pieces = materialize(
-        placed.groupBy(*_PIECE).agg(F.sum("turn").alias("own"), header_is_first.alias("has_header"))
+    def outcome(is_inside: bool) -> Column:
+        def after(inside: Column, line: Column) -> Column:
+            return F.when(inside, line["stays"]).otherwise(line["opens"])
+
+        return F.aggregate(F.sort_array(turns), F.lit(is_inside), after)
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        outcome(False).alias("opens"),
+        outcome(True).alias("stays"),
+        F.bool_or(opens).alias("has_opening"),
+        _first_where(~stays).alias("first_closing"),
+        _first_where(_is_filled()).alias("first_filled"),
     )
-    problem = F.when(F.count_if("has_header") == 0, "has another header").when(
-        F.sum("own") % 2 == 1, "has a quote that is never closed"
+    along = Window.partitionBy("file").orderBy("piece_start", "block")
+    # A block either fixes the state, keeps it or swaps it, so the last that fixes it decides.
+    swapped = F.count_if(opens & ~stays).over(along) % 2 == 1
+    fixed = F.last(F.when(opens == stays, opens != F.col("swapped")), ignorenulls=True).over(along)
+    starts_record = ~F.col("begins_inside") | F.col("first_closing").isNotNull()
+    is_first_filled = F.count("first_filled").over(along) == 1
+    placed = (
+        blocks.withColumn("swapped", swapped)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != F.col("swapped"))
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(along))
+        .withColumn("header", F.when(is_first_filled, F.col("first_filled")))
+        .withColumn("stretch", F.count_if(starts_record).over(along))
+        .withColumn("is_unclosed", F.col("ends_inside") & F.lead("block").over(along).isNull())
     )
-    if faulty := pieces.groupBy("file").agg(problem.alias("problem")).dropna().first():
-        raise UnusableInput(f"{faulty.file} {faulty.problem}")
-    so_far = F.sum("own").over(Window.partitionBy("file").orderBy("piece_start"))
-    return pieces.select(*_PIECE, (so_far - F.col("own")).alias("before"))
+    return placed.where(F.col("begins_inside") | F.col("has_opening") | F.col("header").isNotNull())
 
 
-def _read_in_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """The data records. The lines from a file's first turn through its second form one record,
-    those from the third through the fourth another, and so on; all others are records already."""
+def _reassembled(lines: DataFrame) -> DataFrame:
+    """The data records. A `stretch` runs from one block's first whole record to the next one's."""
+    line, order = F.col("line"), F.col("order")
+    facts = {"opens": ends_inside_quotes(line), "stays": stays_inside_quotes(line)}
     # Stored, because where Spark cuts a file depends on the executors it has at that moment.
-    placed = materialize(_placed(lines))
-    in_piece = Window.partitionBy(*_PIECE).orderBy("order")
-    numbered = placed.join(_turns_before_pieces(placed, columns), list(_PIECE)).withColumns(
-        {
-            "turns": F.col("before") + F.sum("turn").over(in_piece),
-            "is_header": (F.col("piece_start") == 0) & (F.row_number().over(in_piece) == 1),
-        }
-    )
-    line, is_turn, is_open = F.col("value"), F.col("turn") == 1, F.col("turns") % 2 == 1
-    is_stray = is_turn & is_open & ~ends_inside_quotes(line)
-    complaint = F.concat("file", F.lit(" has a quote inside a plain field"))
-    body = numbered.where(F.when(is_stray, F.raise_error(complaint)).otherwise(~F.col("is_header")))
-    in_order = F.sort_array(F.collect_list(F.struct("piece_start", "order", "value")))
-    joined = (
-        body.where(is_turn | is_open)
-        .groupBy("file", F.shiftright(F.col("turns") + 1, 1))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    lines = materialize(lines.withColumns({"block": F.shiftright(order, _BLOCK_BITS), **facts}))
+    tangled = materialize(_tangled_blocks(lines))
+    if unclosed := tangled.where("is_unclosed").first():
+        raise UnusableInput(f"{unclosed.file} has a quote that is never closed")
+    lines = lines.drop(*facts)
+    whole = hot_key_join(lines, tangled, _BLOCK, "left_anti").where(_is_filled()).select(_as_record())
+    ends_earlier_record = F.col("begins_inside") & (order <= F.col("first_closing"))
+    in_order = F.sort_array(F.collect_list(F.struct("piece_start", order, line)))["line"]
+    stretches = (
+        hot_key_join(lines, tangled, _BLOCK, "inner")
+        .where(~order.eqNullSafe(F.col("header")))
+        .groupBy("file", F.col("stretch") - F.when(ends_earlier_record, 1).otherwise(0))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
     )
-    records = body.where(~is_turn & ~is_open).select("value").union(joined.select("value"))
-    fields = F.explode(F.array(csv_fields(F.rtrim(line, F.lit("\r"))))).alias("fields")
-    values = (unquoted(F.get("fields", number)).alias(name) for number, name in enumerate(columns))
-    return records.where(~line.isin("", "\r")).select(fields).select(*values)
+    return whole.union(stretches.select(F.explode(csv_records("text"))))

@@ -46,9 +46,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the mark `is_complete` looks for, even where that is switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def marking_writer(rows: DataFrame, marks: bool = True) -> DataFrameWriter:
+    """A writer that leaves the mark `is_complete` looks for, or not, whatever the session does."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marks)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave that mark on a folder that was written without it."""
+    file_system, location = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(location).close()
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

@@ -57,9 +57,13 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    def path(self) -> str | None:
+        """The folder of the current rows, if there are any yet."""
+        return self._versions.latest_path()
+
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the returned DataFrame."""
-        if folder := self._versions.latest_path():
+        if folder := self.path():
             return self._spark.read.schema(self._ddl).parquet(folder)
         return no_rows(self._spark, self._ddl)
 

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from rowguard.concurrency import run_together
 from rowguard.errors import InvalidSetting, UnusableInput
 from rowguard.functions.text import quoted
-from rowguard.sources.folders import (
-    absolute,
-    is_complete,
-    marking_writer,
-    require_not_input,
-    require_replaceable,
-)
+from rowguard.sources.folders import absolute, is_complete, mark_complete, marking_writer, names_in
 from rowguard.sources.versioned import Versions
 
 SESSION_CATALOG = "spark_catalog"
 
+_UNFILTERED = "_unfiltered"
+
 
 def require_name(name: str | None, what: str) -> str:
     """A catalog or schema name without surrounding white space; a blank one is refused."""
@@ -35,8 +33,9 @@ class Warehouse:
     Each table lies in a folder of its own name under the schema's `location`. A session without a
     lasting metastore finds the tables of earlier runs there and registers them again.
 
-    In the catalog, the name of a `guarded` table belongs to a filtering view, and its rows go by
-    ``<name>_unfiltered``. The methods here take the plain name and always mean all the rows.
+    In the catalog, the name of a guarded table belongs to a filtering view, and its rows go by
+    ``<name>_unfiltered``. Those listed in `guarded` never have their rows under the plain name.
+    The methods here take the plain name and always mean all the rows.
     """
 
     def __init__(
@@ -65,6 +64,18 @@ class Warehouse:
         """The three-part SQL name of a table, view or function in this schema."""
         return f"{self._namespace}.{quoted(name)}"
 
+    def table_names(self) -> list[str]:
+        """The plain names of all tables, also of those that the catalog has forgotten."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self._namespace}").collect()
+        names = {row.tableName.removesuffix(_UNFILTERED) for row in listed if not row.isTemporary}
+        names.update(filter(str.isidentifier, names_in(self.spark, self.location)))
+        return sorted(name for name in names if self.has_table(name) and not self._is_view(name))
+
+    def is_guarded(self, name: str) -> bool:
+        """Whether the plain name is reserved for a filtering view."""
+        is_listed = self.stored_name(name) in self.guarded
+        return is_listed or self.spark.catalog.tableExists(self.qualified(name + _UNFILTERED))
+
     def has_table(self, name: str) -> bool:
         """Whether the table exists; one that the catalog has forgotten is registered again."""
         if self._is_registered(name):
@@ -98,37 +109,45 @@ class Warehouse:
         self.spark.catalog.createTable(table, location, self._format)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows and columns. Reads fail until the new rows are complete."""
-        versions = self._versions(name)
-        if not versions.numbers():
-            require_replaceable(self.spark, versions.folder)
-        require_not_input(rows, versions.folder)
-        writer = marking_writer(rows).option("path", versions.folder)
-        writer.saveAsTable(self._rows_of(name), self._format, "overwrite")
+        """Replace a table's rows and columns with ones that may derive from it.
+
+        The name moves to the new rows only when they are complete, and the earlier version is kept.
+        Readers get all the old rows or all the new ones, and a failure loses nothing.
+        """
+        self.overwrite_all({name: rows})
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables at once, and replace them in order only if all were written."""
+        folders = {name: self._versions(name).next_path() for name in tables}
+        writers = {name: marking_writer(rows, marks=False) for name, rows in tables.items()}
+        run_together(self.spark, *(partial(writers[n].save, folders[n], self._format) for n in tables))
+        for name, folder in folders.items():
+            mark_complete(self.spark, folder)
+            self.attach(name, folder)
 
     def copy(self, source: str, target: str) -> None:
         """Create or replace `target` as a snapshot that later changes to `source` do not reach."""
+        if self.stored_name(source) == self.stored_name(target):
+            raise InvalidSetting(f"{target} is the input of the copy that would replace it")
         self.overwrite(target, self.read(source))
 
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Replace a table with rows that may derive from it, keeping the earlier version.
+    def set_view(self, name: str, query: str) -> None:
+        """Create a view, or give it a new query without a moment in which it is absent."""
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
 
-        The name moves to the new rows only when they are complete, so a stop loses nothing.
-        """
-        folder = self._versions(name).next_path()
-        marking_writer(rows).save(folder, self._format)
-        self.attach(name, folder)
-
-    def set_guard(self, name: str, condition: str) -> None:
-        """Make the SQL name of a guarded table show the rows that meet a SQL `condition`."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
-            f"AS SELECT * FROM {self._rows_of(name)} WHERE {condition}"
-        )
+    def set_guard(self, name: str, clauses: str) -> None:
+        """Make a table's SQL name show what joins and conditions leave of its rows, ``guarded``."""
+        if not self.is_guarded(name):
+            hidden_name = f"{quoted(self.schema)}.{quoted(name + _UNFILTERED)}"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {hidden_name}")
+        self.set_view(name, f"SELECT guarded.* FROM {self._rows_of(name)} AS guarded {clauses}")
 
     def _rows_of(self, name: str) -> str:
-        is_guarded = self.stored_name(name) in self.guarded
-        return self.qualified(f"{name}_unfiltered" if is_guarded else name)
+        return self.qualified(name + _UNFILTERED if self.is_guarded(name) else name)
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(self._rows_of(name)).tableType == "VIEW"
 
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._rows_of(name))

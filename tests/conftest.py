@@ -15,7 +15,7 @@ from tests.practice import write_small_practice
 
 settings.register_profile(
     "spark",
-    max_examples=5,
+    max_examples=12,
     deadline=None,
     database=None,
     derandomize=True,
@@ -45,6 +45,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def clinic_dir() -> str:
     """A clinic of 2,000 patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

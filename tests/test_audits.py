@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
+
+from rowguard.plans import catalog
+from rowguard.plans.policies import catalog_policy_rollout
 from rowguard.reports.catalog import ignored_corrections
 from rowguard.reports.crosswalk import intended_exclusions
 from rowguard.reports.requests import requests_ahead_of_exclusions, unenforced_requests
 from rowguard.schemas import (
     ACCESS_REQUESTS,
+    CATALOG_TABLES,
     CROSSWALK,
     CROSSWALK_CHANGES,
     DEMOGRAPHICS,
     GROUP_MEMBERS,
+    POLICY_CHANGES,
     ROW_POLICIES,
     TAG_ASSIGNMENTS,
 )
+from rowguard.sources.versioned import VersionedTable
 from tests.awkward import START
-from tests.support import bag, table_of
+from tests.support import bag, column, deliver, table_of
 
 
 def at(hour):
@@ -110,3 +117,76 @@ def test_a_correction_counts_unless_it_was_taken_back(spark):
             ("restored", "id", "abac_pii_types", "ssn", "", 6, False),
         ]
     )
+
+
+@pytest.fixture
+def small_catalog(spark, tmp_path):
+    """Three tagged tables with a subject column, of which two have a policy, and one other table."""
+    names = ["s.all", "s.ward", "s.bare", "s.other"]
+    tags = [(None, "abac", "true"), ("id", "abac_pii_types", "ssn")]
+    requests = [(name, *tag) for name in names[:3] for tag in tags]
+    policies = [("s.all", "p", "account users"), ("s.ward", "p", "ward")]
+    members = [
+        ("account users", "user", "*"),
+        ("ward", "user", "ann"),
+        ("ward", "group", "nights"),
+        ("nights", "user", "bob"),
+        ("nights", "user", "dee"),
+    ]
+    statements = [
+        (1, "drop", "s.all", "p"),
+        (2, "create", "s.bare", "p", ["ward"], "abac_pii_types", "ssn"),
+        (3, "create", "s.other", "p", ["ward"], "abac_pii_types", "ssn"),
+        (4, "create", "s.ward", "p", ["no such group"], "no_such_tag", ""),
+    ]
+    flags = {"ann": "1", "bob": "1", "cat": "1", "dee": "0"}
+    deliver(tmp_path, CATALOG_TABLES, [(name, "s", ["id"]) for name in names])
+    deliver(tmp_path, TAG_ASSIGNMENTS, [(n, *request) for n, request in enumerate(requests)])
+    deliver(tmp_path, ROW_POLICIES, [(n, *policy, *tags[1][1:]) for n, policy in enumerate(policies)])
+    deliver(tmp_path, GROUP_MEMBERS, members)
+    deliver(tmp_path, POLICY_CHANGES, statements)
+    deliver(tmp_path, CROSSWALK, [("S1", "a", flag, user) for user, flag in flags.items()])
+    return str(tmp_path)
+
+
+def test_a_user_is_covered_only_by_policies_that_reach_them(spark, small_catalog):
+    for user, on_the_ward in (("ann", "protected"), ("bob", "exposed")):
+        coverage = catalog.user_policy_coverage(spark, small_catalog, user=user)
+        expected = {"s.all": "protected", "s.ward": on_the_ward, "s.bare": "exposed", "s.other": "open"}
+        assert dict(coverage.select("table_name", "status").collect()) == expected
+
+
+def test_the_impact_of_statements_leaves_out_refused_ones(spark, small_catalog):
+    expected = [
+        ("s.all", "protected", "exposed"),
+        ("s.bare", "exposed", "protected"),
+        ("s.other", "open", "broken"),
+    ]
+    assert bag(catalog.policy_change_impact(spark, small_catalog)) == bag(expected)
+
+
+def test_a_grantee_reaches_its_direct_members_only(spark, small_catalog):
+    expected = [("account users", 1, 3, 0, 0), ("ward", 1, 1, 2, 1)]
+    assert bag(catalog.grantee_reach_audit(spark, small_catalog)) == bag(expected)
+
+
+def test_tags_may_have_any_key_but_policies_need_a_governed_one(spark, small_catalog):
+    def findings(**governed):
+        found = catalog.check_governed_tags(spark, small_catalog, governed=governed)
+        return bag(found.select("kind", "reason"))
+
+    assert findings(abac=["TRUE"], abac_pii_types=["ssn"]) == {("statement", "ungoverned_key"): 1}
+    assert findings(abac=["false"], no_such_tag=[]) == {
+        ("tag", "value_not_allowed"): 3,
+        ("policy", "ungoverned_key"): 2,
+        ("statement", "ungoverned_key"): 2,
+    }
+
+
+def test_a_rollout_keeps_policies_added_since_the_last_one(spark, small_catalog):
+    output_dir = f"{small_catalog}/output"
+    stored = VersionedTable(spark, f"{output_dir}/row_policies", ROW_POLICIES.ddl)
+    catalog_policy_rollout(spark, small_catalog, output_dir=output_dir)
+    stored.write(stored.read().union(table_of(spark, ROW_POLICIES, [(9, "s.other", "added")])))
+    catalog_policy_rollout(spark, small_catalog, output_dir=output_dir)
+    assert column(stored.read(), "policy_name") == {"p": 2, "patient_row_filter": 3, "added": 1}

@@ -93,7 +93,7 @@ def test_files_survive_a_round_trip(spark, tmp_path, line_end, quoting):
 @pytest.fixture
 def read_in_small_pieces(spark):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        yield lambda path: read_csv_table(spark, str(path), large_file_bytes=1)
+        yield lambda path: read_csv_table(spark, str(path))
 
 
 @pytest.mark.parametrize(("line_end", "quoting"), DIALECTS)
@@ -114,7 +114,6 @@ def test_large_files_are_cut_into_pieces_even_inside_fields(
     ("second_file", "complaint"),
     [
         ('a,b\n"1,2\n', "never closed"),
-        ('a,b\n5" pipe,1\n6" pipe,2\n', "quote inside a plain field"),
         ("b,a\n1,2\n", "another header"),
     ],
 )
@@ -130,13 +129,19 @@ def test_pieces_are_not_put_together_by_guessing(
 def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('a,b\r\n 1 ,"x, ""y"""\r\n,\r\n')
-    rows = read_csv_table(spark, str(path), multiline=False)
+    rows = read_csv_table(spark, str(path))
     assert bag(rows) == bag([(" 1 ", 'x, "y"'), ("", "")])
 
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [(None, "does not exist"), ("", "no data rows"), ("a,b\n", "no data rows"), ("a\n1", "lacks")],
+    [
+        (None, "does not exist"),
+        ("", "no data rows"),
+        ("a,b\n", "no data rows"),
+        ("a,b\n\n\r\n\n", "no data rows"),
+        ("a\n1", "lacks"),
+    ],
 )
 def test_unusable_files_are_refused(spark, tmp_path, content, complaint):
     path = tmp_path / "table.csv"
@@ -144,3 +149,33 @@ def test_unusable_files_are_refused(spark, tmp_path, content, complaint):
         path.write_text(content)
     with pytest.raises(UnusableInput, match=complaint):
         read_csv_table(spark, str(path), ["a", "b"])
+
+
+def as_python_reads(text: str) -> list[list[str]]:
+    header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [(record + [""] * len(header))[: len(header)] for record in records]
+
+
+def mixed_text(seed: int, count: int) -> str:
+    """Records with either line ending, stray quotes, empty lines and fields of many lines."""
+    random = Random(seed)
+    fields = ["", "a", "b", '5" pipe', '"x,"', '",y"', '""', '"\n"', '"1\r\n""2"",\n"', '"\n\n,"']
+    records = (",".join(random.choices(fields, k=random.randint(0, 3))) for _ in range(count))
+    return "".join(record + random.choice(["\n", "\r\n"]) for record in ("a,b", *records))
+
+
+FOLDERS = {
+    "plain": ["a,b\r\n1,2\n3,4\n5,6\r\n7,8", "a,b\n1,x@y\r\n", '\n\r\n"a",b\n5" x,1\n6" y,"2"\n', ""],
+    "tangled": [mixed_text(1, 3000), mixed_text(2, 40), "a,b\n" + '1,"2\n3"\n' * 900, "a,b\n"],
+}
+
+
+@pytest.mark.parametrize("piece_bytes", ["1500", "128m"])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_files_are_read_as_python_reads_them_however_they_are_cut(spark, tmp_path, folder, piece_bytes):
+    for number, text in enumerate(FOLDERS[folder]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig" if number == 1 else "utf-8"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
+        rows = read_csv_table(spark, str(tmp_path))
+        assert bag(rows) == bag(row for text in FOLDERS[folder] if text for row in as_python_reads(text))
+        assert ("Exchange" in executed_plan(rows)) == (folder == "tangled")

@@ -96,8 +96,7 @@ def test_tagged_tables_are_protected_whatever_their_column_is_called(spark, data
         ("clinic.staff_patient_crosswalk", "untagged", None, 1, 1),
     ]
     assert bag(protect_tagged(schema, tables, "u")) == bag(expected)
-    views = (spark.table(f"protected_{table}") for table in tables[:2])
-    assert [view.count() for view in views] == [2, 0]
+    assert [schema.read(table, "u").count() for table in tables[:2]] == [2, 0]
     reopened = ProtectedSchema(data, folder)
     assert column(reopened.policies(), "target_name") == {VISITS: 1}
     query = "SELECT count(*) FROM patient_encounters"

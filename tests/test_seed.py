@@ -14,12 +14,20 @@ from rowguard import (
     Tag,
     seed_and_verify,
     seed_from_csv,
+    seed_from_tables,
     seed_in_place,
     verify_schema,
 )
 from rowguard.errors import InvalidSetting, PolicyRefused, UnusableInput
 from rowguard.jobs.crosswalk import edit_stored_crosswalk
-from rowguard.schemas import CLAIMS, CROSSWALK, CROSSWALK_CHANGES, DEMOGRAPHICS, GROUP_MEMBERS
+from rowguard.schemas import (
+    CLAIMS,
+    CROSSWALK,
+    CROSSWALK_CHANGES,
+    DEMOGRAPHICS,
+    GROUP_MEMBERS,
+    SOURCE_TABLES,
+)
 from tests.awkward import START
 from tests.practice import CLERK, LOADER, NURSE
 from tests.support import bag, column, deliver, table_of
@@ -74,7 +82,7 @@ def test_names_in_another_case_are_protected_too(spark, settings, practice_csv_d
     seed_from_csv(spark, settings, practice_csv_dir)
     shouted = replace(settings, schema=settings.schema.upper()).open_schema(spark)
     assert shouted.read(CLAIM_COPY.upper(), LOADER).count() == 87
-    query = f"SELECT * FROM spark_catalog.{settings.schema}.{CLAIM_COPY.upper()}"
+    query = f"SELECT * FROM {CLAIM_COPY.upper()}"
     assert shouted.sql(query, [CLAIM_COPY], LOADER).count() == 87
 
 
@@ -139,6 +147,23 @@ def test_a_stopped_load_exposes_nothing_and_is_finished_by_a_rerun(
     assert bag(counts) == bag([(CHART_COPY, 10, 9, 2, 1), (CLAIM_COPY, 100, 87, 2, 1)])
 
 
+def test_a_failed_reload_leaves_the_old_rows_readable_and_filtered(spark, settings, practice_csv_dir):
+    settings = replace(settings, identity=None)
+    warehouse = seed_from_csv(spark, settings, practice_csv_dir).schema.source
+    tables = {table.name: warehouse.read(table.name).limit(1) for table in SOURCE_TABLES}
+    tables[CLAIMS.name] = tables[CLAIMS.name].where("raise_error('made-up failure') IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        seed_from_tables(spark, settings, tables)
+    names = (CROSSWALK.name, DEMOGRAPHICS.name, CLAIMS.name, CLAIM_COPY)
+    assert [spark.table(warehouse.qualified(name)).count() for name in names] == [3, 10, 100, 87]
+
+
+def test_an_exclusion_with_another_line_ending_still_hides(spark, settings, practice_csv_dir):
+    links = "staff_id,patient_id,is_excluded,staff_email\nS1,P0001,1,a@x\r\nS1,P0003,1,a@x\n"
+    Path(practice_csv_dir, f"{CROSSWALK.name}.csv").write_bytes(links.encode())
+    assert seed_from_csv(spark, settings, practice_csv_dir).schema.read(CLAIM_COPY, "a@x").count() == 83
+
+
 def test_a_reload_with_another_tag_value_keeps_the_first(spark, settings, practice_csv_dir):
     seen = []
     for value in ("ssn", "address", " "):

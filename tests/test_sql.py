@@ -6,10 +6,12 @@ import pytest
 
 from rowguard import Dataset, SqlSandbox, Warehouse
 from rowguard.errors import StatementRefused
-from rowguard.governance.sql import run_sql, store_access_function, without_schema
-from rowguard.operators.access import visible_tables
-from rowguard.schemas import CLAIMS, CROSSWALK
-from tests.support import bag, deliver
+from rowguard.functions.text import sql_string
+from rowguard.governance.sql import register_access_function, run_sql, store_access_function
+from rowguard.operators.access import visible_rows, visible_tables
+from rowguard.plans.reads import leak_proof_user_queries
+from rowguard.schemas import CLAIMS, CROSSWALK, DEMOGRAPHICS
+from tests.support import bag, deliver, session_settings
 
 ERROR_PROBE = "SELECT claim_id FROM claims WHERE if(payer = 'secret', raise_error(claim_id), true)"
 
@@ -45,18 +47,22 @@ def test_users_in_one_session_keep_their_own_view(spark, data):
     assert not spark.catalog.tableExists("claims")
 
 
-@pytest.mark.parametrize(
-    ("query", "expected"),
-    [
-        ("FROM clinic.claims JOIN main . Clinic . CLAIMS", "FROM claims JOIN CLAIMS"),
-        ("FROM `main`.`clinic`.`claims`", "FROM `claims`"),
-        ("SELECT clinic.claims.payer", "SELECT claims.payer"),
-        ("-- it's\nFROM clinic.claims -- it's", "-- it's\nFROM claims -- it's"),
-        ("SELECT 'clinic.claims' FROM my_clinic.claims, clinic.claims_2", None),
-    ],
-)
-def test_only_the_schemas_own_tables_lose_their_qualifier(query, expected):
-    assert without_schema(query, "clinic", ["claims"]) == (expected or query)
+@pytest.mark.parametrize("limit", ["10m", "100", "-1"])
+def test_functions_and_filters_follow_an_edit_at_every_size(spark, data, schema_name, limit):
+    spark.sql(f"CREATE SCHEMA {schema_name}")
+    data[CROSSWALK].write.saveAsTable(links := f"{schema_name}.links")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        register_access_function(spark.table(links), "u", "may_read")
+        visible_rows(data[CLAIMS], spark.table(links), "u").createOrReplaceTempView("own_claims")
+        query = "SELECT may_read('b'), (SELECT count(*) FROM own_claims)"
+        assert spark.sql(query).first() == (True, 1)
+        spark.sql(f"INSERT INTO {links} VALUES ('S1', 'b', '1', 'u')")
+        assert spark.sql(query).first() == (False, 0)
+
+
+def test_any_text_survives_as_a_literal(spark):
+    text = "it's \\ ${system:user.dir} {x} \\' -- \n"
+    assert spark.sql(f"SELECT {sql_string(text)}").first()[0] == text
 
 
 def test_a_lazy_filter_alone_leaks_through_errors(spark, data):
@@ -126,3 +132,23 @@ def test_the_layout_of_a_sandbox_does_not_depend_on_hidden_rows(spark, tmp_path)
 
 def test_a_sandbox_does_not_expand_settings(sandbox):
     assert sandbox.sql("SELECT '${system:user.dir}'").first()[0] == "${system:user.dir}"
+
+
+def test_a_table_is_copied_when_first_named_and_again_only_after_a_change(spark, tmp_path):
+    deliver(tmp_path, CROSSWALK, [("S1", "a", "1", "u")])
+    deliver(tmp_path, DEMOGRAPHICS, [("a",), ("b",)])
+    deliver(tmp_path, CLAIMS, [("C1", "a"), ("C2", "b"), ("C3", "c")])
+    copies = tmp_path / "copies"
+
+    def answer(query, user="u"):
+        options = {"user": user, "query": query, "output_dir": str(copies)}
+        return leak_proof_user_queries(spark, str(tmp_path), **options).first()[0]
+
+    assert answer("SELECT count(*) FROM patient_claims") == 2
+    written = set(copies.rglob("*.parquet"))
+    assert {path.parent.name for path in written} == {CLAIMS.name}
+    assert answer("SELECT (SELECT min(claim_id) FROM IDENTIFIER('Patient_' || 'Claims'))") == "C2"
+    assert set(copies.rglob("*.parquet")) == written
+    assert answer("SELECT count(*) FROM patient_claims", user="v") == 3
+    deliver(tmp_path, CROSSWALK, [("S1", "b", "1", "u")])
+    assert answer("SELECT count(*) FROM patient_claims") == 1

@@ -80,14 +80,22 @@ def test_an_overwrite_replaces_rows_and_columns_but_not_a_copy(spark, warehouse)
     assert bag(warehouse.read("snapshot")) == bag([(0,), (1,)])
 
 
-def test_a_failed_publication_leaves_the_table_as_it_was(spark, warehouse):
-    warehouse.publish("links", spark.range(2))
+def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.overwrite("links", spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.publish("links", failing(warehouse.read("links")))
-    warehouse.publish("links", warehouse.read("links").where("id = 1"))
+        warehouse.overwrite("links", failing(warehouse.read("links")))
+    warehouse.overwrite("links", warehouse.read("links").where("id = 1"))
     assert bag(warehouse.read("links")) == bag([(1,)])
 
 
+def test_tables_written_together_are_replaced_only_if_all_were_written(spark, warehouse):
+    warehouse.overwrite_all({"first": spark.range(1), "second": spark.range(2)})
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.overwrite_all({"first": spark.range(5), "second": failing(spark.range(5))})
+    for name, size in (("first", 1), ("second", 2)):
+        assert warehouse.read(name).count() == spark.table(warehouse.qualified(name)).count() == size
+
+
 def test_attached_files_outlive_their_name(spark, warehouse, tmp_path):
     sources = [spark.range(1), spark.range(2), spark.range(3).toDF("other")]
     stored = [write_folder(rows, f"{tmp_path}/{n}") for n, rows in enumerate(sources)]
@@ -106,7 +114,7 @@ def test_a_managed_table_is_not_pointed_at_other_files(spark, warehouse):
 
 
 def test_a_table_is_not_overwritten_from_itself(spark, warehouse):
-    warehouse.publish("links", spark.range(2))
+    warehouse.overwrite("links", spark.range(2))
     with pytest.raises(InvalidSetting, match="input"):
         warehouse.copy("links", "links")
     assert warehouse.read("links").count() == 2
@@ -115,7 +123,7 @@ def test_a_table_is_not_overwritten_from_itself(spark, warehouse):
 def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, warehouse, tmp_path):
     warehouse.overwrite("plain", spark.range(1))
     for size in (5, 2):
-        warehouse.publish("versioned", spark.range(size))
+        warehouse.overwrite("versioned", spark.range(size))
     spark.sql(f"DROP TABLE {warehouse.qualified('plain')}")
     spark.sql(f"DROP TABLE {warehouse.qualified('versioned')}")
     assert [warehouse.read(name).count() for name in ("plain", "versioned")] == [1, 2]
@@ -127,7 +135,7 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, wareh
 def test_a_read_follows_what_another_session_wrote(spark, warehouse):
     other = Warehouse(spark.newSession(), "spark_catalog", warehouse.schema)
     for size in (1, 2):
-        other.publish("versioned", other.spark.range(size))
+        other.overwrite("versioned", other.spark.range(size))
         other.overwrite("plain", other.spark.range(size))
         assert [warehouse.read(name).count() for name in ("versioned", "plain")] == [size, size]
 
