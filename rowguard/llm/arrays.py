@@ -32,6 +32,18 @@ def by_slices(
     return pa.concat_arrays([compute(texts[part]) for part in slices(texts, size)])
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `size` bytes, but for the last."""
+    gathered, total = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        if (total := total + batch.nbytes) >= size:
+            yield pa.concat_batches(gathered)
+            gathered, total = [], 0
+    if gathered:
+        yield pa.concat_batches(gathered)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null gives none."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]

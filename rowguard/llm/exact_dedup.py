@@ -1,7 +1,7 @@
 """Exact deduplication: Patricia tries over the full bytes of each text elect its owner.
 
-Every input batch goes through a trie of its own, so that a text with millions of copies is
-shuffled once per batch. Texts are then dealt out by length and content hash, and each task merges
+Each task first merges its own copies in a small trie, so that a text with millions of them is
+shuffled once per task. Texts are then dealt out by length and content hash, and each task merges
 its share in one trie. Subtrees that a task cannot hold are spilled to shared storage and dealt out
 anew, so memory stays bounded however wrong the estimate of the input's size was.
 """
@@ -27,7 +27,8 @@ from rowguard.sources.scratch import materialize
 
 TRIE_BYTES = 64 * 2**20
 
-_OUTPUT_BATCH_BYTES = 2**22
+_COMBINER_BYTES = 2**23
+_OUTPUT_BATCH_BYTES = 2**20
 
 
 def _keys(texts: pa.Array, fold_case: bool) -> list[bytes]:
@@ -64,11 +65,23 @@ def _write_entries(entries: Iterable[Entry], *, settled: bool) -> Iterator[pa.Re
 
 
 def _combine(batches: Iterator[pa.RecordBatch], fold_case: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Merge a task's copies in a small trie, whose most repeated texts stay when it is emptied."""
+
+    def merged() -> Iterator[Entry]:
         trie = RadixTrie()
-        for entry in _read_entries(batch, fold_case):
-            trie.insert(entry)
-        yield from _write_entries(trie.entries(), settled=False)
+        for batch in batches:
+            for entry in _read_entries(batch, fold_case):
+                trie.insert(entry)
+            if trie.weight > _COMBINER_BYTES:
+                entries, trie = sorted(trie.entries(), key=lambda entry: -entry.copies), RadixTrie()
+                for entry in entries:
+                    if entry.copies > 1 and trie.weight < _COMBINER_BYTES // 4:
+                        trie.insert(entry)
+                    else:
+                        yield entry
+        yield from trie.entries()
+
+    return _write_entries(merged(), settled=False)
 
 
 def _settle(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:

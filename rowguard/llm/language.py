@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.llm.arrays import Words, as_bytes, by_slices, enumerate_groups, offsets_of, slices
+from rowguard.llm.arrays import (
+    Words,
+    as_bytes,
+    by_slices,
+    enumerate_groups,
+    offsets_of,
+    regrouped,
+    slices,
+)
 from rowguard.llm.word_counts import count_words, letters_only
 from rowguard.sources.scratch import materialize
 
@@ -42,20 +50,9 @@ def _ngrams(words: Words, chosen: np.ndarray, order: int) -> tuple[np.ndarray, n
     return word, words.hash_spans(characters[place], characters[place + order])
 
 
-def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(part.nbytes for part in gathered) >= 8 * _SPELLED_AT_ONCE_BYTES:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
-
-
 def _features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> Iterator[pa.RecordBatch]:
     """Words with their counts, and n-grams counted once per word, as suits words never seen."""
-    for table in _large_tables(batches):
+    for table in regrouped(batches, 8 * _SPELLED_AT_ONCE_BYTES):
         for label in pc.unique(table["label"]):
             own = table.filter(pc.equal(table["label"], label))
             for part in slices(own["word"], _SPELLED_AT_ONCE_BYTES):

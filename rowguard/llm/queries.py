@@ -26,8 +26,16 @@ from rowguard.sources.dataset import Dataset
 # Spark keeps settings with "secret" in their name out of its logs.
 SURROGATE_KEY_SETTING = "spark.rowguard.surrogate.secret"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, which go to Python in small batches unless the session says otherwise.
+
+    Spark's 64 MB would be buffered several times over by every task, outside the JVM's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
     return Dataset(spark, data_dir).read("documents")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.llm.arrays import Words, as_bytes, as_strings, random_words, slices
+from rowguard.llm.arrays import Words, as_bytes, as_strings, random_words, regrouped, slices
 from rowguard.llm.rows import look_up, row_key
 from rowguard.sources.scratch import materialize
 
@@ -26,6 +26,8 @@ from rowguard.sources.scratch import materialize
 _GEAR_BITS = 16
 _GEAR = random_words(256, seed=3).astype(np.uint16)
 
+_BATCH_BYTES = 2**24
+
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,7 +85,7 @@ class GearChunker:
 
     def chunk_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Chunks as rows. One that an earlier document of its own batch has needs no `digest`."""
-        for batch in batches:
+        for batch in regrouped(batches, _BATCH_BYTES):
             keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
             distinct = {(doc_id is None, doc_id, hashed): n for n, (doc_id, hashed) in enumerate(keys)}
             batch = batch.take([distinct[key] for key in sorted(distinct)])

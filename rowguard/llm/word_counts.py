@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.llm.arrays import slices, well_formed
+from rowguard.llm.arrays import regrouped, slices, well_formed
 
 _COUNTED_AT_ONCE_BYTES = 2**23
 
@@ -20,7 +20,7 @@ def letters_only(texts: pa.Array) -> pa.Array:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in regrouped(batches, _COUNTED_AT_ONCE_BYTES):
         for label in pc.unique(batch["label"]):
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for part in slices(texts, _COUNTED_AT_ONCE_BYTES):
