@@ -42,4 +42,6 @@ def components_of(edges: DataFrame, edges_per_task: int = 2**20) -> DataFrame:
     edges = materialize(edges.where("source != target"))
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     stars = edges.repartition(tasks).mapInArrow(_contract, "source bigint, target bigint")
-    return materialize(connected_components(stars) if tasks > 1 else stars.toDF("node", "component"))
+    return materialize(
+        connected_components(stars) if tasks > 1 else stars.toDF("node", "component")
+    )

@@ -23,7 +23,7 @@ GIVEN_NAMES = {
         michael miguel paul peter pierre rahul richard robert stefan steven thomas william wolfgang
     """,
     ("cyrillic", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
-    ("cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
+    ("cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай сергей",
     ("greek", "female"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία",
     ("greek", "male"): "γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης",
 }
@@ -46,10 +46,16 @@ _PATTERNS = (
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
     ("ipv4", r"(?<!\w)(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.\d)"),
-    ("phone", r"(?<!\w)(?:\+?1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})" + _NO_NUMBER_AFTER),
+    (
+        "phone",
+        r"(?<!\w)(?:\+?1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})" + _NO_NUMBER_AFTER,
+    ),
     ("ssn", _NO_NUMBER_BEFORE + r"(\d{3}-\d{2}-\d{4})" + _NO_NUMBER_AFTER),
     ("card", _NO_NUMBER_BEFORE + r"(?<!\+)(\d{13,19})" + _NO_NUMBER_AFTER),
-    ("card", _NO_NUMBER_BEFORE + r"(\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))" + _NO_NUMBER_AFTER),
+    (
+        "card",
+        _NO_NUMBER_BEFORE + r"(\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))" + _NO_NUMBER_AFTER,
+    ),
     ("phone", r"(?<![\w+])\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d{1,4}\)?(?:[ .-]?\d){6,10})(?!\w)"),
 )
 

@@ -139,7 +139,11 @@ def _verdicts(docs: DataFrame, keep: str, fold_case: bool, trie_bytes: int) -> D
 
 
 def find_exact_copies(
-    docs: DataFrame, *, keep: str = "smallest", fold_case: bool = False, trie_bytes: int = TRIE_BYTES
+    docs: DataFrame,
+    *,
+    keep: str = "smallest",
+    fold_case: bool = False,
+    trie_bytes: int = TRIE_BYTES,
 ) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`), the row that stays of those with its text.
 
@@ -155,7 +159,11 @@ def find_exact_copies(
 
 
 def drop_exact_copies(
-    docs: DataFrame, *, keep: str = "smallest", fold_case: bool = False, trie_bytes: int = TRIE_BYTES
+    docs: DataFrame,
+    *,
+    keep: str = "smallest",
+    fold_case: bool = False,
+    trie_bytes: int = TRIE_BYTES,
 ) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all columns; of repeated rows only one."""
     verdicts = _verdicts(docs, keep, fold_case, trie_bytes)

@@ -22,7 +22,7 @@ pass hello freedom whatever starwars hunter summer winter spring autumn access c
 
 SHORTEST_WORD, LONGEST_WORD = 3, 24
 
-# A US keyboard from the top row down, plain and with shift. Each row starts half a key further right.
+# A US keyboard from the top down, plain and with shift. Each row starts half a key further right.
 _KEY_ROWS = ("`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./")
 _SHIFTED_KEY_ROWS = ("~!@#$%^&*()_+", " QWERTYUIOP{}|", ' ASDFGHJKL:"', " ZXCVBNM<>?")
 _KEY_STEPS = {(0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1)}
@@ -90,7 +90,8 @@ def _keyboard_walks(value: str, start: int) -> Iterator[Segment]:
         step = previous and key and (key[0] - previous[0], key[1] - previous[1])
         if step not in _KEY_STEPS:
             return
-        guesses *= (1 if step == direction else len(_KEY_STEPS)) * (1 if key[2] == previous[2] else 2)
+        guesses *= 1 if step == direction else len(_KEY_STEPS)
+        guesses *= 1 if key[2] == previous[2] else 2
         previous, direction = key, step
         if length >= 3:
             yield Segment("walk", start, start + length, math.log10(guesses * length))

@@ -75,7 +75,9 @@ def _most_frequent(features: DataFrame, words: int, ngrams: int) -> DataFrame:
     """
     table = ["label", "order"]
     features = features.withColumn("level", F.col("count") * 256 + F.pmod("feature", 256))
-    levels = features.groupBy(*table, "level").agg(F.count("*").alias("n"), F.sum("count").alias("sum"))
+    levels = features.groupBy(*table, "level").agg(
+        F.count("*").alias("n"), F.sum("count").alias("sum")
+    )
     each = Window.partitionBy(*table)
     rank = F.sum("n").over(each.orderBy(F.desc("level")))
     ranked = levels.withColumns({"rank": rank, "total": F.sum("sum").over(each)})
@@ -103,8 +105,10 @@ class _FeatureTable:
         """The number of each feature, or -1 if no language has it."""
         return self._index.get_indexer(hashes.view(np.int64))
 
-    def add(self, totals: np.ndarray, texts: np.ndarray, found: np.ndarray, weights: np.ndarray) -> None:
-        """Add weighted features to the totals, which have a row per text and a column per language."""
+    def add(
+        self, totals: np.ndarray, texts: np.ndarray, found: np.ndarray, weights: np.ndarray
+    ) -> None:
+        """Add weighted features to the totals: a row per text and a column per language."""
         which, place = enumerate_groups(self._holders[found])
         entries = self._offsets[found][which] + place
         cells = texts[which] * totals.shape[1] + self._languages[entries]

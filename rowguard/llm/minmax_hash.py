@@ -87,7 +87,7 @@ class MinMaxHash:
         return F.arrow_udf(lambda texts: by_slices(texts, compute), "array<bigint>")(text)
 
     def sketch(self, text: Column) -> Column:
-        """A text's `n_shingles`, a 128-bit `set_digest` and its `bands`, of which no words give none."""
+        """A text's `n_shingles`, a 128-bit `set_digest` and its `bands`: none without words."""
         result = "n_shingles bigint, set_digest binary, bands array<bigint>"
         return F.arrow_udf(lambda texts: by_slices(texts, self._sketches), result)(text)
 

@@ -43,7 +43,7 @@ def _deadline(block: Column, turns: Column, period: int) -> Column:
 
 
 def _turns_per_period(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' proportions, rounded if they add up to too much."""
+    """The smallest whole numbers in the weights' proportions, rounded if their sum is too large."""
     exact = [Fraction(weight / max(weights)).limit_denominator(10**9) for weight in weights]
     total = sum(exact)
     period = min(math.lcm(*((share / total).denominator for share in exact)), _LONGEST_PERIOD)
@@ -60,7 +60,9 @@ def one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
             return F.when(_release(block, all_turns[stream], period) <= slot, due)
 
         def serve(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda n, other: n + (other == stream).cast("int"))
+            served = F.transform(
+                state["served"], lambda n, other: n + (other == stream).cast("int")
+            )
             order = F.array_append(state["order"], stream)
             return F.struct(served.alias("served"), order.alias("order"))
 
@@ -106,62 +108,75 @@ def _per_source(values: Mapping[str | None, int | None]) -> Column:
     return F.when(source.isin(named), by_name[source]).otherwise(F.lit(values.get(None)))
 
 
-def _schedule(
-    docs: DataFrame, weights: Weights | None, size: Column | None, block_size: int, seed: int
-) -> tuple[DataFrame, dict[str | None, int | None]]:
-    """The pieces with their slots, and the stream of each source; None if it gets no turns."""
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise InvalidSetting("weights must be finite and not negative, and blocks not empty")
+def _measured(docs: DataFrame, size: Column | None, seed: int) -> DataFrame:
     size = F.greatest((F.length("text") + 1 if size is None else size).cast("bigint"), F.lit(1))
     measured = docs.select("doc_id", F.col("source").cast("string"), size, _shuffle_key(seed))
-    measured = materialize(measured.toDF("doc_id", "source", "size", "shuffle_key"))
-    if weights is None:
-        weights = _tempered_weights(measured, block_size)
-
-    names = sorted(weights, key=lambda name: (name is None, name))
-    number = _per_source({name: n for n, name in enumerate(names)})
-    totals = dict(measured.groupBy(number).agg(ceil_div(F.sum("size"), block_size)).collect())
-    blocks = {name: totals[n] for n, name in enumerate(names) if n in totals and weights[name]}
-    streams = {**dict.fromkeys(names), **{name: n for n, name in enumerate(blocks)}}
-    turns = _turns_per_period([weights[name] for name in blocks] or [1])
-    phases = materialize(one_period(docs.sparkSession, turns))
-    period, own_turns, block = sum(turns), F.lit(turns)[F.col("stream")], F.col("block")
-
-    def with_slots(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("turn", block % own_turns).join(F.broadcast(phases), ["stream", "turn"])
-        return rows.withColumn("slot", floor_div(block, own_turns) * period + F.col("phase"))
-
-    first_lacking = F.posexplode(F.lit(list(blocks.values())).cast("array<bigint>"))
-    lacking = docs.sparkSession.range(1).select(first_lacking.alias("stream", "block"))
-    first_empty_slot = with_slots(lacking).agg(F.min("slot")).first()[0] or 0
-
-    measured = measured.withColumn("stream", _per_source(streams).cast("int"))
-    size, offset = F.col("size"), F.col("offset")
-    placed = with_offsets(measured.dropna(subset="stream"), "stream", size, ["doc_id", "source", "size"])
-    spanned = F.sequence(floor_div(offset, block_size), floor_div(offset + size - 1, block_size))
-    pieces = with_slots(placed.withColumn("block", F.explode(spanned))).select(
-        "doc_id",
-        "source",
-        F.greatest(block * block_size - offset, F.lit(0)).alias("piece_start"),
-        F.least((block + 1) * block_size - offset, size).alias("piece_end"),
-        (own_turns / period).alias("weight"),
-        "block",
-        _release(block, own_turns, period).alias("release"),
-        _deadline(block, own_turns, period).alias("deadline"),
-        "slot",
-        (F.col("slot") < first_empty_slot).alias("in_mix"),
-        "stream",
-        "shuffle_key",
-    )
-    unweighted = measured.where(F.col("stream").isNull()).select(
-        "doc_id",
-        "source",
-        F.lit(0).alias("piece_start"),
-        size.alias("piece_end"),
-        F.lit(0.0).alias("weight"),
-        F.lit(False).alias("in_mix"),
-    )
-    return pieces.unionByName(unweighted, allowMissingColumns=True), streams
+    return materialize(measured.toDF("doc_id", "source", "size", "shuffle_key"))
+
+
+class _Schedule:
+    """The slots of measured documents. Each source with weight and documents is a `stream`."""
+
+    def __init__(self, measured: DataFrame, weights: Weights | None, block_size: int) -> None:
+        if block_size < 1 or not all(0 <= w < math.inf for w in (weights or {}).values()):
+            raise InvalidSetting("weights must be finite and not negative, and blocks not empty")
+        if weights is None:
+            weights = _tempered_weights(measured, block_size)
+        names = sorted(weights, key=lambda name: (name is None, name))
+        by_name = measured.groupBy(_per_source({name: n for n, name in enumerate(names)}))
+        totals = dict(by_name.agg(ceil_div(F.sum("size"), block_size)).collect())
+        blocks = {name: totals[n] for n, name in enumerate(names) if n in totals and weights[name]}
+        turns = _turns_per_period([weights[name] for name in blocks] or [1])
+
+        self.streams = {**dict.fromkeys(names), **{name: n for n, name in enumerate(blocks)}}
+        self._documents = measured.withColumn("stream", _per_source(self.streams).cast("int"))
+        self._block_size, self._block_counts = block_size, list(blocks.values())
+        self._period, self._own_turns = sum(turns), F.lit(turns)[F.col("stream")]
+        self._phases = materialize(one_period(measured.sparkSession, turns))
+
+    def pieces(self) -> DataFrame:
+        """Each piece of a document in a block, with that block's place in the schedule."""
+        size, offset, block = F.col("size"), F.col("offset"), F.col("block")
+        width, turns, period = self._block_size, self._own_turns, self._period
+        weighted = self._documents.dropna(subset="stream")
+        placed = with_offsets(weighted, "stream", size, ["doc_id", "source", "size"])
+        spanned = F.sequence(floor_div(offset, width), floor_div(offset + size - 1, width))
+        return self._with_slots(placed.withColumn("block", F.explode(spanned))).select(
+            "doc_id",
+            "source",
+            F.greatest(block * width - offset, F.lit(0)).alias("piece_start"),
+            F.least((block + 1) * width - offset, size).alias("piece_end"),
+            (turns / period).alias("weight"),
+            "block",
+            _release(block, turns, period).alias("release"),
+            _deadline(block, turns, period).alias("deadline"),
+            "slot",
+            (F.col("slot") < self._first_empty_slot()).alias("in_mix"),
+            "stream",
+            "shuffle_key",
+        )
+
+    def unscheduled(self) -> DataFrame:
+        """The documents of sources without weight, each as one piece."""
+        return self._documents.where(F.col("stream").isNull()).select(
+            "doc_id",
+            "source",
+            F.lit(0).alias("piece_start"),
+            F.col("size").alias("piece_end"),
+            F.lit(0.0).alias("weight"),
+            F.lit(False).alias("in_mix"),
+        )
+
+    def _with_slots(self, blocks: DataFrame) -> DataFrame:
+        block, turns = F.col("block"), self._own_turns
+        slot = floor_div(block, turns) * self._period + F.col("phase")
+        blocks = blocks.withColumn("turn", block % turns)
+        return blocks.join(F.broadcast(self._phases), ["stream", "turn"]).withColumn("slot", slot)
+
+    def _first_empty_slot(self) -> int:
+        first_lacking = F.posexplode(F.lit(self._block_counts).cast("array<bigint>"))
+        lacking = self._phases.sparkSession.range(1).select(first_lacking.alias("stream", "block"))
+        return self._with_slots(lacking).agg(F.min("slot")).first()[0] or 0
 
 
 def schedule_sources(
@@ -189,7 +204,9 @@ def schedule_sources(
     Repeated rows follow each other, ids may be null, and equal deadlines go by source name. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _schedule(docs, weights, size, block_size, seed)[0].drop("stream", "shuffle_key")
+    schedule = _Schedule(_measured(docs, size, seed), weights, block_size)
+    pieces = schedule.pieces().drop("stream", "shuffle_key")
+    return pieces.unionByName(schedule.unscheduled(), allowMissingColumns=True)
 
 
 def mix_sources(
@@ -205,7 +222,8 @@ def mix_sources(
     They are a prefix of each source's shuffled order, so one comparison per row selects them.
     Repeated rows stay or go together.
     """
-    pieces, streams = _schedule(docs, weights, size, block_size, seed)
-    last_keys = dict(pieces.where("in_mix").groupBy("stream").agg(F.max("shuffle_key")).collect())
-    last_key = _per_source({name: last_keys.get(stream) for name, stream in streams.items()})
-    return docs.where(_shuffle_key(seed) <= last_key)
+    schedule = _Schedule(_measured(docs, size, seed), weights, block_size)
+    mixed = schedule.pieces().where("in_mix")
+    last_keys = dict(mixed.groupBy("stream").agg(F.max("shuffle_key")).collect())
+    by_source = {name: last_keys.get(stream) for name, stream in schedule.streams.items()}
+    return docs.where(_shuffle_key(seed) <= _per_source(by_source))

@@ -27,7 +27,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
-        .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+        .agg(
+            F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")
+        )
     )
 
 
@@ -98,10 +100,11 @@ def find_near_copies(
 ) -> DataFrame:
     """Group the rows of `docs` (`doc_id`, `text`) that are similar, directly or through others.
 
-    A text's set holds its distinct runs of `hashing.shingle_words` words, split at ASCII white space
-    and with A-Z lower-cased; a shorter text is one shingle. Two texts are linked if the Jaccard
-    similarity of their sets is at least `threshold`. For one below 0.8, use shorter or more bands.
-    `block_size` bounds how many sets a task compares at once, and does not affect the result.
+    A text's set holds its distinct runs of `hashing.shingle_words` words, split at ASCII white
+    space and with A-Z lower-cased; a shorter text is one shingle. Two texts are linked if the
+    Jaccard similarity of their sets is at least `threshold`. For one below 0.8, use shorter or more
+    bands. `block_size` bounds how many sets a task compares at once, and does not affect the
+    result.
 
     Returns, per row, `doc_id`, `n_shingles`, `component_id` (the group's smallest id), `kept`
     (whether that is the row's own) and `component_size`.

@@ -61,7 +61,9 @@ def assign_surrogates(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
     return reduce(DataFrame.union, settled).select(*_ENTITY, "surrogate", "attempt")
 
 
-def _rewrite(text: str, mentions: list[Mention], redrawn: list[dict], surrogates: Surrogates) -> dict:
+def _rewrite(
+    text: str, mentions: list[Mention], redrawn: list[dict], surrogates: Surrogates
+) -> dict:
     chosen = {(row["kind"], row["value"]): row["surrogate"] for row in redrawn}
     pieces, spans, read, written = [], [], 0, 0
     for start, end, kind, value in mentions:
@@ -81,7 +83,8 @@ def _rewrite_all(texts: pa.Array, redrawn: pa.Array, surrogates: Surrogates) ->
         mentions = search_texts(texts[part], CLUE, mentions_in)
         rows = zip(as_strings(texts[part]), mentions, redrawn[part].to_pylist())
         rewritten = [
-            _rewrite(text, found, own or [], surrogates) if found else None for text, found, own in rows
+            _rewrite(text, found, own or [], surrogates) if found else None
+            for text, found, own in rows
         ]
         parts.append(pa.array(rewritten, _REWRITTEN))
     return pa.concat_arrays(parts)
@@ -89,29 +92,32 @@ def _rewrite_all(texts: pa.Array, redrawn: pa.Array, surrogates: Surrogates) ->
 
 def _redrawn_by_document(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
     search = F.arrow_udf(
-        lambda texts: by_slices(texts, _entities, _SEARCHED_AT_ONCE_BYTES), from_arrow_type(_ENTITIES)
+        lambda texts: by_slices(texts, _entities, _SEARCHED_AT_ONCE_BYTES),
+        from_arrow_type(_ENTITIES),
     )
     found = docs.select(row_key().alias("row_key"), F.inline(search("text")))
     # Given names are swapped among themselves, which cannot collide.
     found = materialize(found.where(F.col("kind") != "given_name"))
     redrawn = materialize(assign_surrogates(found, surrogates).where(F.col("attempt") > 0))
     affected = hot_key_join(found, redrawn, _ENTITY, "inner").groupBy("row_key")
-    return materialize(affected.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("redrawn")))
+    return materialize(
+        affected.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("redrawn"))
+    )
 
 
 def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     """Replace names, emails, phones, cards, accounts, social security numbers and IP addresses.
 
-    An entity gets one surrogate in all documents, however it is spaced or capitalised, and different
-    entities get different ones. Layout, check digits, script and gender are kept. Names are known
-    only after a title or a common given name, in scripts that have capitals. Anyone with the `key`
-    can test guesses, and the checkpoint folder will hold real values: protect both.
+    An entity gets one surrogate in all documents, however it is spaced or capitalised, and
+    different entities get different ones. Layout, check digits, script and gender are kept. Names
+    are known only after a title or a common given name, in scripts that have capitals. Anyone with
+    the `key` can test guesses, and the checkpoint folder will hold real values: protect both.
 
     Returns all rows and columns with the new `text`, and adds `n_replaced` and `replaced` (`kind`,
     and `start` and `end` in code points of the new text), in place of any columns of those names.
 
-    Null, empty and clean texts stay as they are, and repeated rows are rewritten alike. `doc_id` may
-    be null or repeated, and an empty table gives no rows.
+    Null, empty and clean texts stay as they are, and repeated rows are rewritten alike. `doc_id`
+    may be null or repeated, and an empty table gives no rows.
     """
     surrogates = Surrogates(key)
     rewrite = F.arrow_udf(

@@ -60,7 +60,7 @@ def _train_dictionaries(texts: Sequence[Blocks], labels: Sequence[int]) -> tuple
 
 
 def _evidence(dictionaries: Sequence[bytes], texts: Sequence[Blocks]) -> np.ndarray:
-    """Per text: 1, the bytes saved as good text per raw and per compressed byte, and its brevity."""
+    """Per text: 1, bytes saved as good text per raw and per compressed byte, and its brevity."""
     sizes = []
     for dictionary in dictionaries:
         compressor = zstandard.ZstdCompressor(
@@ -70,7 +70,9 @@ def _evidence(dictionaries: Sequence[bytes], texts: Sequence[Blocks]) -> np.ndar
     as_bad, as_good = np.array(sizes, dtype=np.float64)
     raw = np.array([sum(map(len, text)) for text in texts]) + _PRIOR_BYTES
     saved, compressed = as_bad - as_good, as_bad + as_good + _PRIOR_BYTES
-    return np.column_stack([np.ones(len(texts)), saved / raw, saved / compressed, _PRIOR_BYTES / raw])
+    return np.column_stack(
+        [np.ones(len(texts)), saved / raw, saved / compressed, _PRIOR_BYTES / raw]
+    )
 
 
 def _logistic(evidence: np.ndarray, weights: Sequence[float]) -> np.ndarray:
@@ -135,9 +137,9 @@ class CompressionClassifier:
         `blocks_per_text` blocks of 1 KiB from all over each text. The calibration sees each example
         under dictionaries trained without it, and is corrected for the sampling.
 
-        Null, other and contradictory labels are ignored, and copies of an example count once. Without
-        examples of both labels there is nothing to compare: every text then scores the share of
-        good labels, or 1 if there are none, so that nothing is rejected for no reason.
+        Null, other and contradictory labels are ignored, and copies of an example count once.
+        Without examples of both labels there is nothing to compare: every text then scores the
+        share of good labels, or 1 if there are none, so that nothing is rejected for no reason.
         """
         quality = F.col("quality").cast("int")
         good_share = labels.where(quality.isin(0, 1)).agg(F.avg(quality)).first()[0]

@@ -90,8 +90,8 @@ FROM scores QUALIFY rank <= 5
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with stand-ins for its personal data.
 
-    The key is the setting ``spark.rowguard.surrogate.secret``. Without it a public one is used, which
-    is good for trials only.
+    The key is the setting ``spark.rowguard.surrogate.secret``. Without it a public one is used,
+    which is good for trials only.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, "public trial key")
     replaced = replace_personal_data(_documents(spark, data_dir).select("doc_id", "text"), key)
@@ -120,7 +120,8 @@ WITH RECURSIVE worded AS (
     FROM worded
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w)
+               AS shingle
     FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 3, 1)
 ), sizes AS (

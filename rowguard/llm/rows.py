@@ -34,7 +34,9 @@ def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     members = materialize(members.groupBy("row_key", "group", "kept").count())
     winners = members.where("kept").groupBy("group").agg(F.min("row_key").alias("row_key"))
-    decisions = members.join(winners.select("row_key", F.lit(True).alias("wins")), "row_key", "left")
+    decisions = members.join(
+        winners.select("row_key", F.lit(True).alias("wins")), "row_key", "left"
+    )
     decisions = materialize(
         decisions.where(F.col("wins").isNull() | (F.col("count") > 1)).select("row_key", "wins")
     )

@@ -31,7 +31,8 @@ from rowguard.llm.word_counts import commonest_words
 # Kinds of finding that are known by shape: the pattern, the group that is measured, its least size.
 _SHAPES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         2,
         8,
     ),
@@ -59,7 +60,11 @@ _CONTEXTS = (
     ("prose", rf"(?ai){_PASSWORD}\x20(?:is|was):?\x20+{_VALUE}"),
 )
 _CLUE = r"(?i:pass|pwd|pin|secret|token|key|authorization)|AKIA|://|[0-9a-f]{32}"
-_PLACEHOLDER = r"(?ai)\$[{(].*|\$[a-z_]+|[<{\[%].*[>}\]%]|[\w.]+[(\[].*|null|none|nil|true|false|[*x.#•]+"
+
+# Variables, template slots, calls, constants and masks, which stand where a credential would.
+_PLACEHOLDER = (
+    r"(?ai)\$[{(].*|\$[a-z_]+|[<{\[%].*[>}\]%]|[\w.]+[(\[].*|null|none|nil|true|false|[*x.#•]+"
+)
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -128,15 +133,17 @@ def scan_secrets(docs: DataFrame, estimator: GuessEstimator) -> DataFrame:
     """Add `secrets`, the findings in each whole `text`, without their values. Nothing is shuffled.
 
     Each has a `kind`, and a `start` and exclusive `end` in code points from 0. The kinds `assign`,
-    `access` and `hex` are whole matches of fixed shapes. The kinds `weak` and `strong` are values in
-    a credential's context, with their `log10_guesses` and the `patterns` that they are made of.
+    `access` and `hex` are whole matches of fixed shapes. The kinds `weak` and `strong` are values
+    in a credential's context, with their `log10_guesses` and the `patterns` that they are made of.
 
     Null and empty texts have no findings, and repeated rows the same ones. A column named `secrets`
     is replaced, others are not looked at, and an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(search_texts(texts, _CLUE, partial(findings_in, estimator=estimator)), _FINDINGS)
+        return pa.array(
+            search_texts(texts, _CLUE, partial(findings_in, estimator=estimator)), _FINDINGS
+        )
 
     secrets = F.arrow_udf(lambda texts: by_slices(texts, scan), from_arrow_type(_FINDINGS))("text")
     return docs.withColumn("secrets", secrets)

@@ -46,7 +46,8 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
-    shingles, holders = shingles[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+    holders = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    shingles, holders = shingles[order], holders[order]
     starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
     counts = np.diff(starts, append=len(shingles))
     patterns = group_sums(random_words(len(sets), seed=0)[holders], counts)
@@ -104,7 +105,7 @@ class SetLinker:
     block_size: int
 
     def components(self, neighbours: DataFrame) -> DataFrame:
-        """`node` and `component` for the linked ones of `neighbours` (`pivot`, `node`, `n_shingles`)."""
+        """The `component` of each linked `node` of `neighbours` (pivot, node, n_shingles)."""
         sizes = materialize(neighbours.groupBy("pivot").agg(self._blocks(F.sum(_places()))))
         members = lookup_join(neighbours, sizes, "pivot", "inner")
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -62,7 +62,7 @@ class GearChunker:
         return 2 * (self.window_words - 1) + _GEAR_BITS // 2
 
     def chunks(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """For every chunk: the number of its text, its first word, the word after it, its digest."""
+        """For every chunk: its text's number, its first word, the word after it, its digest."""
         words = Words([b" " * _GEAR_BITS + text.translate(_TO_SPACES) for text in texts])
         text_of = np.repeat(np.arange(len(texts)), words.counts)
         marks = gear_hashes(words.data)[words.ends - 1].astype(np.int64) << 32
@@ -87,7 +87,9 @@ class GearChunker:
         """Chunks as rows. One that an earlier document of its own batch has needs no `digest`."""
         for batch in regrouped(batches, _BATCH_BYTES):
             keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
-            distinct = {(doc_id is None, doc_id, hashed): n for n, (doc_id, hashed) in enumerate(keys)}
+            distinct = {
+                (doc_id is None, doc_id, hashed): n for n, (doc_id, hashed) in enumerate(keys)
+            }
             batch = batch.take([distinct[key] for key in sorted(distinct)])
             parts = []
             for part in slices(batch["text"]):
@@ -113,7 +115,9 @@ def _repeated_chunks(docs: DataFrame, chunker: GearChunker) -> DataFrame:
     chunks = keyed.mapInArrow(chunker.chunk_rows, columns)
     known = F.col("digest").isNull()
     route = F.coalesce("digest", F.xxhash64("doc_id", "text_hash"))
-    chunks = chunks.select("doc_id", "text_hash", "words", route.alias("digest"), known.alias("known"))
+    chunks = chunks.select(
+        "doc_id", "text_hash", "words", route.alias("digest"), known.alias("known")
+    )
     by_age = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash")
     ranked = chunks.withColumn("rank", F.rank().over(by_age))
     return ranked.where(F.col("known") | (F.col("rank") > 1)).select(
@@ -130,7 +134,9 @@ def _long_runs(chunks: DataFrame, least_words: int) -> DataFrame:
     numbered = chunks.withColumn("after_gap", F.col("first") > reached).withColumn(
         "run", F.count_if("after_gap").over(along)
     )
-    runs = numbered.groupBy("row_key", "run").agg(F.array(F.min("first"), F.max("end")).alias("span"))
+    runs = numbered.groupBy("row_key", "run").agg(
+        F.array(F.min("first"), F.max("end")).alias("span")
+    )
     long = runs.where(F.col("span")[1] - F.col("span")[0] >= least_words)
     return long.groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("runs"))
 

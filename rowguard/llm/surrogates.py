@@ -29,7 +29,7 @@ _ATTEMPTS_IN_FORMAT = 8
 
 
 def _class_of(character: str) -> str:
-    """The characters that may replace one: for other scripts, the like ones of its Unicode block."""
+    """What may replace a character: in other scripts, the like ones of its Unicode block."""
     base = unicodedata.normalize("NFD", character)[0]
     if known := next((members for members in _CLASSES if base in members), None):
         return known
@@ -64,7 +64,7 @@ def in_style_of(written: str, kind: str, surrogate: str) -> str:
 
 
 class Surrogates:
-    """Draws stand-ins with HMAC-SHA256, so they repeat under one `key` and say nothing without it."""
+    """Stand-ins drawn by HMAC-SHA256, which repeat under one `key` and say nothing without it."""
 
     def __init__(self, key: str | bytes) -> None:
         if not key:
@@ -110,7 +110,9 @@ class Surrogates:
             return self._given_names.get(part[0]) or self.draw("family_name", part[0], attempt)
 
         mailbox, host, top_level = re.fullmatch(r"(.*)@(.*)\.(.*)", address).groups()
-        host = _respell(host + host[-1] * (attempt // _ATTEMPTS_IN_FORMAT), self._draws(attempt, host))
+        host = _respell(
+            host + host[-1] * (attempt // _ATTEMPTS_IN_FORMAT), self._draws(attempt, host)
+        )
         return re.sub(r"[^\W\d_]+|\d+", replace, mailbox) + f"@{host}.{top_level}"
 
     def _draws(self, *subject: object) -> Iterator[int]:

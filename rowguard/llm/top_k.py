@@ -23,7 +23,7 @@ from rowguard.errors import InvalidSetting
 from rowguard.session import shuffle_partitions
 from rowguard.sources.scratch import materialize
 
-_SCORES_AT_ONCE = 2**20
+_SCORES_AT_ONCE, _QUERIES_AT_ONCE = 2**20, 256
 _LONG = np.iinfo(np.int64)
 
 # What a row weighs in a block besides its components.
@@ -68,7 +68,8 @@ def _score_strips(
     if not len(queries) or not len(candidates):
         return
     groups, ids = list(_matrices(candidates["vector"])), candidates["vec_id"].to_numpy()
-    states, step = queries.drop_columns("query_vector"), min(max(1, _SCORES_AT_ONCE // len(ids)), 256)
+    states = queries.drop_columns("query_vector")
+    step = min(max(1, _SCORES_AT_ONCE // len(ids)), _QUERIES_AT_ONCE)
     for rows, matrix in _matrices(queries["query_vector"]):
         for first in range(0, len(rows), step):
             strip = states.take(rows[first : first + step])
@@ -159,7 +160,12 @@ def _bins_of_kth_scores(histograms: DataFrame) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, bin_bits: int = 10, block_size: int = 2**20
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    bin_bits: int = 10,
+    block_size: int = 2**20,
 ) -> DataFrame:
     """For each query, the `k` candidates with another id that score highest; all, if fewer.
 
@@ -180,7 +186,10 @@ def top_inner_products(
     magnitude_bits = min(int(asking.norm * offered.norm * 1.001).bit_length(), 63)
     vectors = asking.rows.toDF("query", "query_id", "query_vector")
     state = vectors.withColumns(
-        {"first_bin": F.lit(-(2 ** (bin_bits - 1))).cast("bigint"), "wanted": F.lit(k).cast("bigint")}
+        {
+            "first_bin": F.lit(-(2 ** (bin_bits - 1))).cast("bigint"),
+            "wanted": F.lit(k).cast("bigint"),
+        }
     )
     for shift in range(magnitude_bits // bin_bits * bin_bits, -1, -bin_bits):
         count = partial(_histograms, shift=shift, bins=2**bin_bits)
