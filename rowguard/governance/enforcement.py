@@ -65,7 +65,7 @@ class ProtectedTable:
 
 
 class Demand(NamedTuple):
-    """What policies ask for the members of `grantees`: a filter on a column, or with None no rows."""
+    """What policies ask for members of `grantees`: a filter on a column, or with None no rows."""
 
     subject_column: str | None
     grantees: list[str]
@@ -104,7 +104,7 @@ class AccessRules:
     def demands(
         self, schema: str, tables: Mapping[str, DataFrame], user: str | None
     ) -> dict[str, list[Demand] | None]:
-        """What the policies that reach `user`, or anyone, ask of each table; None if it is withheld."""
+        """What the policies that reach `user`, or anyone, ask of each table; None if withheld."""
         names = {f"{schema}.{name}": name for name in tables}
         tags = self.tags.where(F.col("table_name").isin(*names))
         policies = _policies_per_table(self.policies, schema, list(names))

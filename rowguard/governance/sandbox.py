@@ -70,13 +70,18 @@ class SqlSandbox:
     """Answers queries from a private copy of `tables`, which hold what one user may see.
 
     A table is copied once, when a statement first names it: open a new sandbox after the crosswalk
-    changes. With `reuse`, copies that an earlier sandbox left in `folder` serve, so that folder must
-    belong to one user and one version of the data. The user must be able to send nothing but SQL
-    text, and nothing here limits the resources that a query takes.
+    changes. With `reuse`, copies that an earlier sandbox left in `folder` serve, so that folder
+    must belong to one user and one version of the data. The user must be able to send nothing but
+    SQL text, and nothing here limits the resources that a query takes.
     """
 
     def __init__(
-        self, spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, *, reuse: bool = False
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        folder: str,
+        *,
+        reuse: bool = False,
     ):
         self._spark, self._session = spark, _isolated_session(spark)
         self._folder, self._reuse = folder, reuse

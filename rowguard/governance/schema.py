@@ -78,7 +78,9 @@ class ProtectedSchema:
             VersionedTable(self._spark, f"{rules_folder}/{table.name}", table.ddl)
             for table in (TAGS, ROW_POLICIES, GROUP_MEMBERS)
         )
-        self._released = VersionedTable(self._spark, f"{rules_folder}/released", "table_name string")
+        self._released = VersionedTable(
+            self._spark, f"{rules_folder}/released", "table_name string"
+        )
         # Without a lasting metastore, a new session has to be given the views again.
         if isinstance(source, Warehouse) and self._tags.exists() and not self._has_function():
             self.refresh_guards()
@@ -178,7 +180,9 @@ class ProtectedSchema:
         tables = names and self._rules().demands(self.name, self._unfiltered(names), user=None)
         for table in names:
             if tables[table] != [] or warehouse.is_guarded(table):
-                warehouse.set_guard(table, views.guard_clauses(warehouse, tables[table], of_everyone))
+                warehouse.set_guard(
+                    table, views.guard_clauses(warehouse, tables[table], of_everyone)
+                )
         store_access_function(warehouse)
 
     def open_tables(
@@ -217,7 +221,9 @@ class ProtectedSchema:
         if self._released.exists():
             is_released = (F.col("table_name") == F.col("released")) & F.col("column_name").isNull()
             tags = tags.join(self._released.read().toDF("released"), is_released, "left_anti")
-        return AccessRules(tags, self.policies(), self.group_members(), crosswalk, self._withhold_tag)
+        return AccessRules(
+            tags, self.policies(), self.group_members(), crosswalk, self._withhold_tag
+        )
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return {self.source.stored_name(table): self.source.read(table) for table in tables}

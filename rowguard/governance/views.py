@@ -3,7 +3,8 @@
 A table's view takes its name and anti-joins the reader's exclusions, which are views of the stored
 crosswalk itself. Spark cannot tell from the crosswalk's size whether one reader's exclusions may be
 broadcast, so that is measured whenever it is stored. One view broadcasts them and the other serves
-the readers who have too many; for any one reader the optimizer removes the view that does not apply.
+the readers who have too many; for any one reader the optimizer removes the view that does not
+apply.
 """
 
 from __future__ import annotations
@@ -71,7 +72,8 @@ def guard_clauses(
             return "false"
         return (
             f"EXISTS (SELECT 1 FROM {warehouse.qualified(MEMBERSHIPS)} WHERE member_kind = 'user' "
-            f"AND member_name IN (current_user(), '{EVERYONE}') AND {_among('group_name', grantees)})"
+            f"AND member_name IN (current_user(), '{EVERYONE}') "
+            f"AND {_among('group_name', grantees)})"
         )
 
     joins, conditions = [], ["true"]
@@ -82,10 +84,10 @@ def guard_clauses(
         subject = f"CAST(guarded.{quoted(column)} AS STRING)"
         for view in (FEW_EXCLUSIONS, MANY_EXCLUSIONS):
             hidden = f"hidden_{len(joins)}"
+            applying = f"SELECT * FROM {warehouse.qualified(view)} WHERE {is_member(grantees)}"
             # The hash serves as it does in `lookup_join`.
             joins.append(
-                f"ANTI JOIN (SELECT * FROM {warehouse.qualified(view)} WHERE {is_member(grantees)}) "
-                f"AS {hidden} ON hash({hidden}.patient_id) = hash({subject}) "
-                f"AND {hidden}.patient_id = {subject}"
+                f"ANTI JOIN ({applying}) AS {hidden}(id) "
+                f"ON hash({hidden}.id) = hash({subject}) AND {hidden}.id = {subject}"
             )
     return f"{' '.join(joins)} WHERE {' AND '.join(conditions)}"

@@ -42,9 +42,9 @@ def _weighted_ties(caseloads: DataFrame) -> DataFrame:
     return ties.where(F.col("evidence") > 0)
 
 
-def _plurality(votes: DataFrame, node: str, weight: str) -> DataFrame:
+def _plurality(votes: DataFrame, node: str) -> DataFrame:
     """The `team` with the greatest total weight for each node; a hash settles ties."""
-    tallies = votes.groupBy(node, "team").agg(F.sum(weight).alias("weight"))
+    tallies = votes.groupBy(node, "team").agg(F.sum("weight").alias("weight"))
     winner = F.max_by("team", F.struct("weight", F.xxhash64("team")))
     return tallies.groupBy(node).agg(winner.alias("team"))
 
@@ -52,19 +52,19 @@ def _plurality(votes: DataFrame, node: str, weight: str) -> DataFrame:
 def find_teams(caseloads: DataFrame) -> DataFrame:
     """The `team` of every `staff_email` that shares a patient with someone.
 
-    Each patient takes the commonest team of their staff, then each user that of their patients.
-    That goes on until a pass gives teams that were seen before: they have settled, or go in a circle.
+    Each patient takes the commonest team of their staff, then each user that of their patients,
+    until nobody moves. That must come, because a link weighs the same in both directions and so
+    every move adds to the weight of the links within teams, or breaks a tie in one fixed direction.
     """
-    ties = materialize(_weighted_ties(caseloads))
-    votes, seen = ties.withColumn("team", F.col("staff_email")), set()
-    while True:
-        patients = _plurality(votes, "patient_id", "say")
-        teams = _plurality(lookup_join(ties, patients, "patient_id"), "staff_email", "evidence")
-        teams = materialize(teams)
-        if (state := teams.agg(F.bit_xor(F.xxhash64(*teams.columns))).first()[0]) in seen:
-            return teams
-        seen.add(state)
+    weight = (F.col("say") * F.col("evidence")).alias("weight")
+    ties = materialize(_weighted_ties(caseloads).select(*PAIR, weight))
+    votes, states = ties.withColumn("team", F.col("staff_email")), []
+    while len(states) < 2 or states[-1] != states[-2]:
+        patients = _plurality(votes, "patient_id")
+        teams = materialize(_plurality(lookup_join(ties, patients, "patient_id"), "staff_email"))
+        states.append(teams.agg(F.bit_xor(F.xxhash64(*teams.columns))).first())
         votes = lookup_join(ties, teams, "staff_email")
+    return teams
 
 
 def _order(votes: str) -> Column:
@@ -98,7 +98,9 @@ def suggest_links(crosswalk: DataFrame, places: int = 5) -> DataFrame:
     in_teams = lookup_join(caseloads, teams, "staff_email", "inner")
     team_votes = counts_by(in_teams, ["team", "patient_id"], "team_votes")
     all_votes = known.groupBy("patient_id").agg(F.count_if(~F.col("is_hidden")).alias("all_votes"))
-    from_team = _leading_patients(teams.join(users, "staff_email"), team_votes, "team_votes", places)
+    from_team = _leading_patients(
+        teams.join(users, "staff_email"), team_votes, "team_votes", places
+    )
     from_all = _leading_patients(
         labelled(users, team="everyone"), labelled(all_votes, team="everyone"), "all_votes", places
     )

@@ -33,6 +33,9 @@ PLACEHOLDER_STAFF_ID = "S003"
 
 _TALLY = "_rows"
 
+# What Spark's planner counts for a row besides its values.
+_BYTES_PER_ROW = 8
+
 
 def require_user(user: str | None) -> str:
     """Refuse a blank identity, which has no exclusions of its own and would see everything."""
@@ -97,7 +100,8 @@ def _subject_key(column: str) -> dict[str, Column]:
 
 def patient_id_bytes() -> Column:
     """Aggregate: the size of the `patient_id`s, to be held against the broadcast limit."""
-    return F.zeroifnull(F.sum(F.octet_length(F.col("patient_id").cast("string"))))
+    length = F.zeroifnull(F.octet_length(F.col("patient_id").cast("string")))
+    return F.zeroifnull(F.sum(length + _BYTES_PER_ROW))
 
 
 class RowFilter:

@@ -137,6 +137,6 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each `node` reachable from `origins`, the fewest `hops` and the smallest such `origin`."""
+    """For each `node` reached from `origins`, the fewest `hops` and the smallest such `origin`."""
     edges = lookup_join(edges, origins, {"node": "target"}, "left_anti")
     return _spread(edges, origins, per_origin=False)

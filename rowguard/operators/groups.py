@@ -32,10 +32,12 @@ def groups_of(group_members: DataFrame, user: str) -> DataFrame:
 def nested_users(group_members: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Every user that a group holds through member groups, with the smallest `depth` (1 if direct).
 
-    The search goes down from the `group_name`s in `groups`, or without those up from the groups that
-    list users. Only groups are iterated over; users are attached once at the end.
+    The search goes down from the `group_name`s in `groups`, or without those up from the groups
+    that list users. Only groups are iterated over; users are attached once at the end.
     """
-    nesting = group_members.where(F.col("member_kind") == "group").select("group_name", "member_name")
+    nesting = group_members.where(F.col("member_kind") == "group").select(
+        "group_name", "member_name"
+    )
     direct = listed = direct_users(group_members)
     if groups is None:
         holders = listed.select(F.col("group_name").alias("node"))

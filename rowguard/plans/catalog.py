@@ -254,12 +254,13 @@ CHECK_GOVERNED_TAGS_SQL = f"""
         SELECT 'statement', statement_id, target_name, tag_key, tag_value FROM policy_changes
         WHERE change_kind = 'create'
     ), trimmed AS (
-        SELECT *, coalesce({stripped('tag_key')}, '') AS k, {tag_value('tag_value')} AS v FROM entries
+        SELECT *, coalesce({stripped('tag_key')}, '') AS k, {tag_value('tag_value')} AS v
+        FROM entries
     )
-    SELECT * EXCLUDE (k, v),
-           CASE WHEN k NOT IN ('abac', 'abac_pii_types') THEN if(kind = 'tag', NULL, 'ungoverned_key')
-                WHEN v = '' AND kind <> 'tag' THEN NULL
-                WHEN if(k = 'abac', v <> 'true', v NOT IN ('ssn', 'address')) THEN 'value_not_allowed'
-           END AS reason
+    SELECT * EXCLUDE (k, v), CASE
+        WHEN k NOT IN ('abac', 'abac_pii_types') THEN if(kind = 'tag', NULL, 'ungoverned_key')
+        WHEN v = '' AND kind <> 'tag' THEN NULL
+        WHEN if(k = 'abac', v <> 'true', v NOT IN ('ssn', 'address')) THEN 'value_not_allowed'
+    END AS reason
     FROM trimmed WHERE reason IS NOT NULL
 """

@@ -115,7 +115,8 @@ def protect_tagged_tables(
 ) -> DataFrame:
     """Put the policy on every tagged table of the schema, and count what a user then sees.
 
-    The tables are registered where they lie in a catalog schema, whose rules go to the output folder.
+    The tables are registered where they lie in a catalog schema, whose rules go to the output
+    folder.
     """
     data, warehouse = Dataset(spark, data_dir), own_schema(spark, output_dir).open_warehouse(spark)
     rules_folder = f"{warehouse.location}/{RULES_FOLDER}"

@@ -87,7 +87,8 @@ def stream_extract_maintenance(
 ) -> DataFrame:
     """Keep a user's written extract of claims correct as crosswalk edits arrive.
 
-    Each run starts from the claims as they are then. All users' extracts share one snapshot of them.
+    Each run starts from the claims as they are then. All users' extracts share one snapshot of
+    them.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     snapshot = reusable_folder(spark, "claims", data.version(CLAIMS), parent=shared_folder(spark))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,7 +162,7 @@ def ungoverned_entries(
     )
     is_tag = F.col("kind") == "tag"
     is_governed = F.col("tag_key").isin([Tag(key).key for key in governed]).eqNullSafe(True)
-    is_listed = F.array_contains(F.array(F.lit(False), *(tag.matches() for tag in allowed if tag.value)), True)
+    is_listed = reduce(or_, (tag.matches() for tag in allowed if tag.value), F.lit(False))
     is_allowed = F.when(F.col("tag_value") == "", ~is_tag).otherwise(is_listed)
     reason = F.when(~is_governed, F.when(~is_tag, "ungoverned_key")).when(
         ~is_allowed, "value_not_allowed"

@@ -47,8 +47,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
     """Rows grouped by `keys` and by which of that many sets of tasks reads them.
 
-    Each task of a sketching aggregate sends a whole sketch to the one task that merges them. Merging
-    within these groups first keeps that number from growing with the input.
+    Each task of a sketching aggregate sends a whole sketch to the one task that merges them.
+    Merging within these groups first keeps that number from growing with the input.
     """
     group = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_task_group", group).groupBy(*keys, "_task_group")

@@ -39,10 +39,12 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
         raise UnusableInput(f"{path} does not exist")
     lines = _placed(spark.read.text(path, lineSep="\n"))
     opening = lines.where((F.col("piece_start") == 0) & _is_filled())
-    header = opening.select(csv_values(_as_record())).first()
+    header = opening.select(csv_values(_as_record()), ends_inside_quotes(F.col("line"))).first()
     if header is None:
         raise UnusableInput(f"{path} has no data rows")
-    columns = header[0]
+    columns, is_unfinished = header
+    if is_unfinished:
+        raise UnusableInput(f"{path} has a line break in a column name")
     is_plain = _survey(lines, columns, path)
     if missing := [name for name in needed_columns if name not in columns]:
         raise UnusableInput(f"{path} lacks the columns {', '.join(missing)}")
@@ -53,7 +55,10 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
     parsed = records.select(F.explode(F.array(csv_values(F.col("record")))).alias("values"))
     places = {name: place for place, name in enumerate(columns)}
     return parsed.select(
-        *(F.coalesce(F.get("values", place), F.lit("")).alias(name) for name, place in places.items())
+        *(
+            F.coalesce(F.get("values", place), F.lit("")).alias(name)
+            for name, place in places.items()
+        )
     )
 
 
@@ -87,7 +92,7 @@ def _first_where(condition: Column) -> Column:
 
 
 def _survey(lines: DataFrame, columns: list[str], path: str) -> bool:
-    """Check every file, and tell whether each line is a whole record and only headers look like one."""
+    """Check every file; true if each line is a whole record and only headers look like one."""
     is_like_header = _is_like_header(columns)
     pieces = lines.where(_is_filled()).groupBy(*_PIECE).agg(
         F.count("*").alias("lines"),
@@ -157,7 +162,8 @@ def _reassembled(lines: DataFrame) -> DataFrame:
     if unclosed := tangled.where("is_unclosed").first():
         raise UnusableInput(f"{unclosed.file} has a quote that is never closed")
     lines = lines.drop(*facts)
-    whole = hot_key_join(lines, tangled, _BLOCK, "left_anti").where(_is_filled()).select(_as_record())
+    untangled = hot_key_join(lines, tangled, _BLOCK, "left_anti")
+    whole = untangled.where(_is_filled()).select(_as_record())
     ends_earlier_record = F.col("begins_inside") & (order <= F.col("first_closing"))
     in_order = F.sort_array(F.collect_list(F.struct("piece_start", order, line)))["line"]
     stretches = (

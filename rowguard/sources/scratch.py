@@ -40,7 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def reusable_folder(spark: SparkSession, purpose: str, *key: str, parent: str | None = None) -> str:
-    """A path that is the same for the same `key`, in `parent` or else in this application's folder."""
+    """A path that is the same for the same `key`, in `parent` or this application's folder."""
     name = f"{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, repr(key)).hex}"
     return f"{parent or _application_folder(spark)}/{name}"
 

@@ -120,7 +120,9 @@ class Warehouse:
         """Write several tables at once, and replace them in order only if all were written."""
         folders = {name: self._versions(name).next_path() for name in tables}
         writers = {name: marking_writer(rows, marks=False) for name, rows in tables.items()}
-        run_together(self.spark, *(partial(writers[n].save, folders[n], self._format) for n in tables))
+        run_together(
+            self.spark, *(partial(writers[n].save, folders[n], self._format) for n in tables)
+        )
         for name, folder in folders.items():
             mark_complete(self.spark, folder)
             self.attach(name, folder)

@@ -42,7 +42,9 @@ class BucketedClaims:
         bucketed = claims.withColumn(self.bucket_column, self._bucket_of_patient())
         self._schema = bucketed.schema
         if not is_stored:
-            write_folder(bucketed.hint("rebalance", self.bucket_column), folder, [self.bucket_column])
+            write_folder(
+                bucketed.hint("rebalance", self.bucket_column), folder, [self.bucket_column]
+            )
 
     def bucket_names(self) -> set[str]:
         """The folders of the buckets that hold claims."""
@@ -69,11 +71,17 @@ class ExtractMaintenance(MicroBatchJob):
 
     Hidden rows are physically absent from it, so it can be shared as it is; the rest of the job's
     folder must not be. A micro-batch rewrites only the buckets with claims of a patient whose
-    visibility it changed. The whole extract is written anew only for another snapshot of the claims.
+    visibility it changed. The whole extract is written anew only for another snapshot of the
+    claims.
     """
 
     def __init__(
-        self, changes: DataFrame, crosswalk: DataFrame, claims: BucketedClaims, user: str, folder: str
+        self,
+        changes: DataFrame,
+        crosswalk: DataFrame,
+        claims: BucketedClaims,
+        user: str,
+        folder: str,
     ):
         super().__init__(edited_states(rows_of_user(changes, user)), folder)
         self._claims, self._bucket = claims, claims.bucket_column

@@ -121,7 +121,7 @@ def test_a_correction_counts_unless_it_was_taken_back(spark):
 
 @pytest.fixture
 def small_catalog(spark, tmp_path):
-    """Three tagged tables with a subject column, of which two have a policy, and one other table."""
+    """Three tagged tables with a subject column, two of them with a policy, and one other."""
     names = ["s.all", "s.ward", "s.bare", "s.other"]
     tags = [(None, "abac", "true"), ("id", "abac_pii_types", "ssn")]
     requests = [(name, *tag) for name in names[:3] for tag in tags]
@@ -142,7 +142,9 @@ def small_catalog(spark, tmp_path):
     flags = {"ann": "1", "bob": "1", "cat": "1", "dee": "0"}
     deliver(tmp_path, CATALOG_TABLES, [(name, "s", ["id"]) for name in names])
     deliver(tmp_path, TAG_ASSIGNMENTS, [(n, *request) for n, request in enumerate(requests)])
-    deliver(tmp_path, ROW_POLICIES, [(n, *policy, *tags[1][1:]) for n, policy in enumerate(policies)])
+    deliver(
+        tmp_path, ROW_POLICIES, [(n, *policy, *tags[1][1:]) for n, policy in enumerate(policies)]
+    )
     deliver(tmp_path, GROUP_MEMBERS, members)
     deliver(tmp_path, POLICY_CHANGES, statements)
     deliver(tmp_path, CROSSWALK, [("S1", "a", flag, user) for user, flag in flags.items()])
@@ -152,7 +154,9 @@ def small_catalog(spark, tmp_path):
 def test_a_user_is_covered_only_by_policies_that_reach_them(spark, small_catalog):
     for user, on_the_ward in (("ann", "protected"), ("bob", "exposed")):
         coverage = catalog.user_policy_coverage(spark, small_catalog, user=user)
-        expected = {"s.all": "protected", "s.ward": on_the_ward, "s.bare": "exposed", "s.other": "open"}
+        expected = {
+            "s.all": "protected", "s.ward": on_the_ward, "s.bare": "exposed", "s.other": "open"
+        }
         assert dict(coverage.select("table_name", "status").collect()) == expected
 
 

@@ -141,6 +141,7 @@ def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
         ("a,b\n", "no data rows"),
         ("a,b\n\n\r\n\n", "no data rows"),
         ("a\n1", "lacks"),
+        ('a,b,"c\nd"\n1,2,3', "line break in a column name"),
     ],
 )
 def test_unusable_files_are_refused(spark, tmp_path, content, complaint):
@@ -165,17 +166,25 @@ def mixed_text(seed: int, count: int) -> str:
 
 
 FOLDERS = {
-    "plain": ["a,b\r\n1,2\n3,4\n5,6\r\n7,8", "a,b\n1,x@y\r\n", '\n\r\n"a",b\n5" x,1\n6" y,"2"\n', ""],
+    "plain": [
+        "a,b\r\n1,2\n3,4\n5,6\r\n7,8", "a,b\n1,x@y\r\n", '\n\r\n"a",b\n5" x,1\n6" y,"2"\n', ""
+    ],
     "tangled": [mixed_text(1, 3000), mixed_text(2, 40), "a,b\n" + '1,"2\n3"\n' * 900, "a,b\n"],
 }
 
 
 @pytest.mark.parametrize("piece_bytes", ["1500", "128m"])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_files_are_read_as_python_reads_them_however_they_are_cut(spark, tmp_path, folder, piece_bytes):
+def test_files_are_read_as_python_reads_them_however_they_are_cut(
+    spark, tmp_path, folder, piece_bytes
+):
     for number, text in enumerate(FOLDERS[folder]):
-        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig" if number == 1 else "utf-8"))
+        (tmp_path / f"{number}.csv").write_bytes(
+            text.encode("utf-8-sig" if number == 1 else "utf-8")
+        )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
         rows = read_csv_table(spark, str(tmp_path))
-        assert bag(rows) == bag(row for text in FOLDERS[folder] if text for row in as_python_reads(text))
+        assert bag(rows) == bag(
+            row for text in FOLDERS[folder] if text for row in as_python_reads(text)
+        )
         assert ("Exchange" in executed_plan(rows)) == (folder == "tangled")

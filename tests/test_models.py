@@ -146,3 +146,11 @@ def test_a_held_out_link_comes_first_however_many_the_user_has(spark):
     suggested = suggest_links(table_of(spark, CROSSWALK, rows)).where("staff_email = 'a0'")
     patients = [row.patient_id for row in suggested.orderBy("place").collect()]
     assert patients[0] == "a7" and "a8" not in patients
+
+
+def test_a_user_without_a_team_gets_the_commonest_patients_that_they_lack(spark):
+    common = [("S", f"p{n}", "0", f"user{k}") for n in range(8) for k in range(12 - n)]
+    barred = [("S", f"p{n}", "1", "loner") for n in range(5)]
+    suggested = suggest_links(table_of(spark, CROSSWALK, common + barred))
+    own = suggested.where("staff_email = 'loner'").select("patient_id", "place")
+    assert bag(own) == bag([("p5", 1), ("p6", 2), ("p7", 3)])

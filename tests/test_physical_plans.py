@@ -73,7 +73,9 @@ def test_stacked_filters_scan_no_more_often_than_one(spark, skewed_claims, large
         row_filter = RowFilter.for_user(large_crosswalk, "many")
         single = row_filter.visible(rows, "patient_id")
         stacked = row_filter.visible(rows, "patient_id", "payer_id")
-        scans = [len(re.findall("FileScan.*md5", executed_plan(read))) for read in (single, stacked)]
+        scans = [
+            len(re.findall("FileScan.*md5", executed_plan(read))) for read in (single, stacked)
+        ]
         assert bag(stacked) == bag(row_filter.visible(single, "payer_id"))
     assert scans == [2, 2]
 

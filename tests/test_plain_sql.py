@@ -24,12 +24,14 @@ def settings(schema_name, tmp_path):
 
 @pytest.fixture
 def schema(spark, settings):
-    """Visits of the patients a, b and c under a policy for the ward; the reader is barred from a."""
+    """Visits of patients a, b and c under a policy for the ward; the reader is barred from a."""
     schema, reader = settings.open_schema(spark), session_user(spark)
     schema.set_group_members(table_of(spark, GROUP_MEMBERS, [("the ward's", "user", reader)]))
     schema.set_tags([("visits", None, PROTECTED_TABLE), ("visits", "who", SUBJECT_COLUMN)])
     visits = table_of(spark, "who string, payer string", [("a", "b"), ("b", "c"), ("c", "a")])
-    store_crosswalk(schema.source, table_of(spark, CROSSWALK, [("S1", "a", "1", reader)]), visits=visits)
+    store_crosswalk(
+        schema.source, table_of(spark, CROSSWALK, [("S1", "a", "1", reader)]), visits=visits
+    )
     protect_tagged(schema, ["visits"], reader, policy=Policy(grantee_candidates=("the ward's",)))
     return schema
 
@@ -76,7 +78,9 @@ def test_dropping_the_policy_opens_the_table_and_keeps_its_tags(spark, schema):
 def test_a_catalog_that_forgot_the_schema_gets_its_views_again(spark, schema, settings):
     for row in spark.catalog.listTables(schema.name):
         if not row.isTemporary:
-            spark.sql(f"DROP {'VIEW' if row.tableType == 'VIEW' else 'TABLE'} {schema.name}.{row.name}")
+            spark.sql(
+                f"DROP {'VIEW' if row.tableType == 'VIEW' else 'TABLE'} {schema.name}.{row.name}"
+            )
     spark.sql(f"DROP FUNCTION {schema.name}.check_patient_access")
     assert patients_seen(spark, settings.open_schema(spark)) == "bc"
 

@@ -140,14 +140,17 @@ def test_a_stopped_load_exposes_nothing_and_is_finished_by_a_rerun(
 ):
     with pytest.raises(Stopped):
         seed_from_csv(spark, settings, practice_csv_dir, on_step=stop_after("copies"))
-    assert settings.open_schema(spark).read(CLAIM_COPY, LOADER).isEmpty()
     assert not spark.catalog.tableExists(f"{settings.schema}.{CLAIM_COPY}")
+    assert settings.open_schema(spark).read(CLAIM_COPY, LOADER).isEmpty()
+    assert spark.table(f"{settings.schema}.{CLAIM_COPY}").isEmpty()
     states = seed_from_csv(spark, settings, practice_csv_dir).copy_states()
     counts = states.select("table_name", "stored_rows", "visible_rows", "tag_count", "policy_count")
     assert bag(counts) == bag([(CHART_COPY, 10, 9, 2, 1), (CLAIM_COPY, 100, 87, 2, 1)])
 
 
-def test_a_failed_reload_leaves_the_old_rows_readable_and_filtered(spark, settings, practice_csv_dir):
+def test_a_failed_reload_leaves_the_old_rows_readable_and_filtered(
+    spark, settings, practice_csv_dir
+):
     settings = replace(settings, identity=None)
     warehouse = seed_from_csv(spark, settings, practice_csv_dir).schema.source
     tables = {table.name: warehouse.read(table.name).limit(1) for table in SOURCE_TABLES}
@@ -161,7 +164,9 @@ def test_a_failed_reload_leaves_the_old_rows_readable_and_filtered(spark, settin
 def test_an_exclusion_with_another_line_ending_still_hides(spark, settings, practice_csv_dir):
     links = "staff_id,patient_id,is_excluded,staff_email\nS1,P0001,1,a@x\r\nS1,P0003,1,a@x\n"
     Path(practice_csv_dir, f"{CROSSWALK.name}.csv").write_bytes(links.encode())
-    assert seed_from_csv(spark, settings, practice_csv_dir).schema.read(CLAIM_COPY, "a@x").count() == 83
+    assert seed_from_csv(spark, settings, practice_csv_dir).schema.read(
+        CLAIM_COPY, "a@x"
+    ).count() == 83
 
 
 def test_a_reload_with_another_tag_value_keeps_the_first(spark, settings, practice_csv_dir):

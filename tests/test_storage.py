@@ -93,7 +93,9 @@ def test_tables_written_together_are_replaced_only_if_all_were_written(spark, wa
     with pytest.raises(Exception, match="made-up failure"):
         warehouse.overwrite_all({"first": spark.range(5), "second": failing(spark.range(5))})
     for name, size in (("first", 1), ("second", 2)):
-        assert warehouse.read(name).count() == spark.table(warehouse.qualified(name)).count() == size
+        assert warehouse.read(name).count() == spark.table(
+            warehouse.qualified(name)
+        ).count() == size
 
 
 def test_attached_files_outlive_their_name(spark, warehouse, tmp_path):

@@ -159,7 +159,9 @@ def test_a_file_is_taken_in_however_old_it_is(spark, tmp_path):
     for number, days_old in enumerate((0, 365)):
         deliver(tmp_path, CLAIMS, [(f"C{number}", "a")])
         modified = time.time() - days_old * 86_400
-        os.utime(tmp_path / f"{CLAIMS.name}.parquet" / f"part-{number}.parquet", (modified, modified))
+        os.utime(
+            tmp_path / f"{CLAIMS.name}.parquet" / f"part-{number}.parquet", (modified, modified)
+        )
         passed = streams.stream_protected_claims(spark, str(tmp_path), output_dir=f"{tmp_path}/job")
         assert passed.count() == number + 1
 
