@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Unless an operator says otherwise, a null text counts as empty, an empty table gives an empty
-result, and an input column that has the name of a result column is replaced by it.
+Documents have an integer `doc_id` and a `text`. Unless an operator says otherwise, a null text
+counts as empty, an empty table gives an empty result, and an input column that has the name of a
+result column is replaced by it.
 """
 
 from pyspark import cloudpickle

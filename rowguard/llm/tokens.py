@@ -37,7 +37,7 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
 
 
 def token_count(text: Column, vocabulary_path: str | None = None) -> Column:
-    """The number of tokens in a whole text, 0 for null. Only the driver needs the file."""
+    """The number of tokens in a whole text, 0 for null. Executors do not need the file."""
     ranks = read_vocabulary(vocabulary_path)
 
     def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,7 +3,7 @@
 Blocks of queries are scored against blocks of candidates, but scores never leave their task. A
 pass returns only histograms, whose sums show which bin holds each query's kth score, and the next
 pass divides that bin, until it is one value wide. A last pass keeps what reaches that value.
-Shuffles therefore carry vectors and about k rows per query and block, and the driver sees neither.
+Shuffles therefore carry vectors and about k rows per query and block, and neither is collected.
 """
 
 from __future__ import annotations
