@@ -45,7 +45,7 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
     columns, is_unfinished = header
     if is_unfinished:
         raise UnusableInput(f"{path} has a line break in a column name")
-    is_plain = _survey(lines, columns, path)
+    is_plain = _inspect(lines, columns, path)
     if missing := [name for name in needed_columns if name not in columns]:
         raise UnusableInput(f"{path} lacks the columns {', '.join(missing)}")
     if is_plain:
@@ -91,7 +91,7 @@ def _first_where(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("order")))
 
 
-def _survey(lines: DataFrame, columns: list[str], path: str) -> bool:
+def _inspect(lines: DataFrame, columns: list[str], path: str) -> bool:
     """Check every file; true if each line is a whole record and only headers look like one."""
     is_like_header = _is_like_header(columns)
     pieces = lines.where(_is_filled()).groupBy(*_PIECE).agg(

@@ -67,8 +67,9 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The plain names of all tables, also of those that the catalog has forgotten."""
         listed = self.spark.sql(f"SHOW TABLES IN {self._namespace}").collect()
-        names = {row.tableName.removesuffix(_UNFILTERED) for row in listed if not row.isTemporary}
-        names.update(filter(str.isidentifier, names_in(self.spark, self.location)))
+        registered = (row.tableName for row in listed if not row.isTemporary)
+        stored = filter(str.isidentifier, names_in(self.spark, self.location))
+        names = {name.removesuffix(_UNFILTERED) for name in (*registered, *stored)}
         return sorted(name for name in names if self.has_table(name) and not self._is_view(name))
 
     def is_guarded(self, name: str) -> bool:
@@ -89,8 +90,9 @@ class Warehouse:
         """A whole table, unfiltered, as it is stored now even if another process wrote it."""
         if not self.has_table(name):
             raise UnusableInput(f"{self.catalog}.{self.schema} has no table {name}")
-        if published := self._versions(name).latest_path():
-            return self.spark.read.load(published, self._format)
+        versions = self._versions(name)
+        if (latest := versions.latest_path()) and self._lies_in(name, versions.folder):
+            return self.spark.read.load(latest, self._format)
         self.spark.catalog.refreshTable(self._rows_of(name))
         return self.spark.table(self._rows_of(name))
 
@@ -98,9 +100,7 @@ class Warehouse:
         """Make `name` stand for existing files, which are not copied and never changed."""
         table, location = self._rows_of(name), absolute(self.spark, path)
         if self._is_registered(name):
-            # Spark deletes the files of a managed table together with its name.
-            if self.spark.catalog.getTable(table).tableType == "MANAGED":
-                raise InvalidSetting(f"{self.schema}.{name} is a managed table; drop it first")
+            self._require_unmanaged(name)
             stored = self.spark.read.load(location, self._format)
             if stored.dtypes == self.spark.table(table).dtypes:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": location})
@@ -118,6 +118,8 @@ class Warehouse:
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables at once, and replace them in order only if all were written."""
+        for name in filter(self._is_registered, tables):
+            self._require_unmanaged(name)
         folders = {name: self._versions(name).next_path() for name in tables}
         writers = {name: marking_writer(rows, marks=False) for name, rows in tables.items()}
         run_together(
@@ -149,7 +151,20 @@ class Warehouse:
         return self.qualified(name + _UNFILTERED if self.is_guarded(name) else name)
 
     def _is_view(self, name: str) -> bool:
-        return self.spark.catalog.getTable(self._rows_of(name)).tableType == "VIEW"
+        return self._details(name)["Type"] == "VIEW"
+
+    def _lies_in(self, name: str, folder: str) -> bool:
+        location = absolute(self.spark, self._details(name)["Location"])
+        return any(f"{path}/".startswith(f"{folder}/") for path in (location, unquote(location)))
+
+    def _require_unmanaged(self, name: str) -> None:
+        """Spark deletes the files of a managed table together with its name."""
+        if self._details(name)["Type"] == "MANAGED":
+            raise InvalidSetting(f"{self.schema}.{name} is a managed table; drop it first")
+
+    def _details(self, name: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._rows_of(name)}").collect()
+        return {row.col_name: row.data_type for row in described}
 
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._rows_of(name))

@@ -106,12 +106,16 @@ def test_attached_files_outlive_their_name(spark, warehouse, tmp_path):
         assert bag(warehouse.read("links").select(*rows.columns)) == bag(rows)
     warehouse.overwrite("links", spark.range(4))
     assert [rows.count() for rows in (*stored, warehouse.read("links"))] == [1, 2, 3, 4]
+    warehouse.attach("links", f"{tmp_path}/0")
+    assert warehouse.read("links").count() == 1
 
 
 def test_a_managed_table_is_not_pointed_at_other_files(spark, warehouse):
     spark.range(2).write.saveAsTable(warehouse.qualified("managed"))
     with pytest.raises(InvalidSetting, match="managed table"):
         warehouse.attach("managed", materialize(spark.range(1)).inputFiles()[0])
+    with pytest.raises(InvalidSetting, match="managed table"):
+        warehouse.overwrite("managed", spark.range(1))
     assert warehouse.read("managed").count() == 2
 
 
@@ -142,6 +146,12 @@ def test_a_read_follows_what_another_session_wrote(spark, warehouse):
         assert [warehouse.read(name).count() for name in ("versioned", "plain")] == [size, size]
 
 
+def test_a_read_follows_a_version_that_the_catalog_has_not_heard_of(spark, warehouse):
+    warehouse.overwrite("links", spark.range(1))
+    write_folder(spark.range(2), f"{warehouse.location}/links/v1")
+    assert warehouse.read("links").count() == 2
+
+
 def test_a_schema_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
     with pytest.raises(InvalidSetting, match="already"):
         Warehouse(spark, "spark_catalog", warehouse.schema, str(tmp_path / "elsewhere"))
