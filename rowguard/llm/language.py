@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
@@ -28,7 +28,7 @@ from rowguard.llm.arrays import (
     regrouped,
     slices,
 )
-from rowguard.llm.word_counts import count_words, letters_only
+from rowguard.llm.word_counts import count_words, letters_only, most_frequent
 from rowguard.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -67,27 +67,6 @@ def _features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> Iterator
                     yield pa.record_batch(columns, ["label", "order", "feature", "count"])
 
 
-def _most_frequent(features: DataFrame, words: int, ngrams: int) -> DataFrame:
-    """The top features of each language and order, with their relative `frequency`.
-
-    The cut-off is read from a histogram of counts, so no language is sorted in one task. A few bits
-    of the hash break ties, which would otherwise be most features of a small corpus.
-    """
-    table = ["label", "order"]
-    features = features.withColumn("level", F.col("count") * 256 + F.pmod("feature", 256))
-    levels = features.groupBy(*table, "level").agg(
-        F.count("*").alias("n"), F.sum("count").alias("sum")
-    )
-    each = Window.partitionBy(*table)
-    rank = F.sum("n").over(each.orderBy(F.desc("level")))
-    ranked = levels.withColumns({"rank": rank, "total": F.sum("sum").over(each)})
-    room = F.when(F.col("order") == _WHOLE_WORD, words).otherwise(ngrams)
-    within = ranked.where(F.col("rank") <= room).groupBy(*table, "total")
-    cut_offs = F.broadcast(within.agg(F.min("level").alias("cut_off")))
-    kept = features.join(cut_offs, table).where(F.col("level") >= F.col("cut_off"))
-    return kept.select(*table, "feature", (F.col("count") / F.col("total")).alias("frequency"))
-
-
 class _FeatureTable:
     """For the features of one order, by how much each language's log frequency beats not having it.
 
@@ -143,8 +122,9 @@ class LanguageIdentifier:
         features = counts.mapInArrow(partial(_features, longest_ngram=longest_ngram), columns)
         features = features.groupBy("label", "order", "feature").agg(F.sum("count").alias("count"))
         words = model_size // (2 * max(len(sizes), 1))
-        kept = _most_frequent(materialize(features), words, words // longest_ngram)
-        rows = kept.toArrow().to_pandas()
+        room = F.when(F.col("order") == _WHOLE_WORD, words).otherwise(words // longest_ngram)
+        rows = most_frequent(features, ["label", "order"], "feature", room).toArrow().to_pandas()
+        rows["frequency"] = rows["count"] / rows["total"]
         rows["language"] = pd.Index(list(sizes)).get_indexer(rows["label"])
         tables = {int(order): _FeatureTable(part) for order, part in rows.groupby("order")}
         return cls(tuple(sizes), np.log([n / sum(sizes.values()) for n in sizes.values()]), tables)

@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.arrays import regrouped, slices, well_formed
+from rowguard.sources.scratch import materialize
 
 _COUNTED_AT_ONCE_BYTES = 2**23
 
@@ -37,7 +38,24 @@ def count_words(docs: DataFrame, label: Column) -> DataFrame:
     return counts.groupBy("label", "word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, by: list[str], item: str, room: Column) -> DataFrame:
+    """In each of a bounded number of groups, up to `room` items of the highest `count`.
+
+    Each gets its group's `total`. The cut-off is read from a histogram of counts, so no group is
+    sorted or gathered. A few bits of a hash break ties, which are most items of a small corpus.
+    """
+    level = F.col("count") * 256 + F.pmod(F.xxhash64(item), 256)
+    counts, each = materialize(counts).withColumn("level", level), Window.partitionBy(*by)
+    levels = counts.groupBy(*by, "level").agg(F.count("*").alias("n"), F.sum("count").alias("sum"))
+    rank = F.sum("n").over(each.orderBy(F.desc("level")))
+    ranked = levels.withColumns({"rank": rank, "total": F.sum("sum").over(each)})
+    within = ranked.where(F.col("rank") <= room).groupBy(*by, "total")
+    cut_offs = F.broadcast(within.agg(F.min("level").alias("cut_off")))
+    return counts.join(cut_offs, by).where("level >= cut_off").drop("level", "cut_off")
+
+
 def commonest_words(docs: DataFrame, limit: int, shortest: int, longest: int) -> list[str]:
-    """Up to `limit` words of these lengths, from the most frequent down; ties go by spelling."""
+    """Up to `limit` words of these lengths, from the most frequent down."""
     counts = count_words(docs, F.lit("")).where(F.length("word").between(shortest, longest))
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    commonest = most_frequent(counts, ["label"], "word", F.lit(limit)).collect()
+    return [row.word for row in sorted(commonest, key=lambda row: (-row["count"], row.word))]
