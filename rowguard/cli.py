@@ -57,7 +57,7 @@ def _seed_and_verify(spark: SparkSession, args: argparse.Namespace) -> Sections:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Sections:
     settings = _settings(args)
     schema, user = settings.open_schema(spark), settings.user(spark)
-    register_access_function(schema.source.read(CROSSWALK.name), user)
+    register_access_function(spark, schema.source.qualified(CROSSWALK.name), user)
     return {"result": schema.sql(args.query, SEEDED_TABLES, user)}
 
 

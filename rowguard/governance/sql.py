@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowguard.functions.text import quoted
+from rowguard.functions.text import quoted, sql_string
 from rowguard.functions.values import EXCLUDING_FLAG
 from rowguard.operators.access import RowFilter
 from rowguard.schemas import CROSSWALK
@@ -52,16 +52,29 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
     return spark.sql(f"WITH {bindings} {literally(as_query(query))}", **slots)
 
 
-def register_access_function(crosswalk: DataFrame, user: str, name: str = ACCESS_FUNCTION) -> None:
+def exclusions_query(crosswalk: str, reader: str, *, broadcast: bool) -> str:
+    """SQL for the `patient_id`s that a named table hides from the SQL expression `reader`."""
+    hint = "/*+ BROADCAST(own) */" if broadcast else ""
+    return (
+        f"SELECT {hint} CAST(patient_id AS STRING) AS patient_id FROM {crosswalk} AS own "
+        f"WHERE staff_email = {reader} AND is_excluded RLIKE r'{EXCLUDING_FLAG}'"
+    )
+
+
+def register_access_function(
+    spark: SparkSession, crosswalk: str, user: str, name: str = ACCESS_FUNCTION
+) -> None:
     """Create or replace the session function ``name(pid)``: may `user` see this patient?
 
-    Every call reads `crosswalk` itself, whatever its size. The user's exclusions are measured now,
-    so that a table is not shuffled where they are few. For a crosswalk that is replaced by new
-    versions, `store_access_function` refers to it by name.
+    `crosswalk` is the SQL name of a table, which every statement looks up anew; a DataFrame would
+    keep to the files it first saw. The user's exclusions are measured now, so that a table is not
+    shuffled where they are few.
     """
+    are_few = RowFilter.for_user(spark.sql(f"FROM {crosswalk}"), user).is_broadcast
     view = quoted(f"{name}_hidden_patients")
-    RowFilter.for_user(crosswalk, user).patients.createOrReplaceTempView(view)
-    crosswalk.sparkSession.sql(
+    query = exclusions_query(crosswalk, sql_string(user), broadcast=are_few)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+    spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(pid STRING) RETURNS BOOLEAN "
         f"RETURN {_RULE.format(source=view, condition='')}"
     )

@@ -14,8 +14,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import functions as F
 
 from rowguard.functions.text import quoted, sql_string
-from rowguard.functions.values import EXCLUDING_FLAG, excludes
+from rowguard.functions.values import excludes
 from rowguard.governance.enforcement import Demand
+from rowguard.governance.sql import exclusions_query
 from rowguard.operators.access import patient_id_bytes
 from rowguard.operators.groups import EVERYONE
 from rowguard.schemas import CROSSWALK
@@ -46,16 +47,10 @@ def refresh_exclusion_views(warehouse: Warehouse) -> None:
     too_large = sizes.where(F.col("bytes") > broadcast_limit(warehouse.spark))
     readers = [row.staff_email for row in too_large.take(_MOST_LISTED_READERS + 1)]
     has_many = "true" if len(readers) > _MOST_LISTED_READERS else _among("current_user()", readers)
-    for view, hint, applies in (
-        (FEW_EXCLUSIONS, "/*+ BROADCAST(own) */", f"NOT {has_many}"),
-        (MANY_EXCLUSIONS, "", has_many),
-    ):
-        warehouse.set_view(
-            view,
-            f"SELECT {hint} CAST(patient_id AS STRING) AS patient_id "
-            f"FROM {warehouse.qualified(CROSSWALK.name)} AS own WHERE {applies} "
-            f"AND staff_email = current_user() AND is_excluded RLIKE r'{EXCLUDING_FLAG}'",
-        )
+    crosswalk = warehouse.qualified(CROSSWALK.name)
+    for view, applies in ((FEW_EXCLUSIONS, f"NOT {has_many}"), (MANY_EXCLUSIONS, has_many)):
+        own = exclusions_query(crosswalk, "current_user()", broadcast=view == FEW_EXCLUSIONS)
+        warehouse.set_view(view, f"{own} AND {applies}")
 
 
 def guard_clauses(

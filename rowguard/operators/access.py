@@ -111,8 +111,8 @@ class RowFilter:
     broadcast limit the filtered table is not shuffled. Beyond it, `hot_key_join` scans the subjects
     first and shuffles only rows that may be hidden, so narrow a table before filtering it.
 
-    The set is never copied. At every size a filtered table is an ordinary lazy join, which reads
-    `patients` when it is run.
+    The set is never copied. At every size a filtered table is an ordinary lazy join, which sees
+    what `patients` sees: the files listed when that was read. Read and filter again after an edit.
     """
 
     def __init__(self, patients: DataFrame):

@@ -82,7 +82,7 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
     Bloom filter of the lookup rules out, and those of hot keys, which adaptive execution overlooks
     when copies compress to almost nothing. Both are joined to a broadcast of the at most hundred
     hot lookup rows, and only the others are shuffled. One pass over the keys shows if that pays.
-    It decides only where rows go, so the result follows later changes of either side like any join.
+    It decides only where rows go, and nothing is stored.
     """
     return hot_key_joins(rows, lookup, [on], how)
 

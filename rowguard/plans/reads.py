@@ -142,7 +142,7 @@ PROTECTED_COUNT_SQL = f"SELECT count(*) AS row_count FROM {VISIBLE_CLAIMS}"
 def sql_access_function(spark: SparkSession, data_dir: str, *, user: str = READER) -> DataFrame:
     """The rule as a SQL function, used on the subject and on the guarantor of each encounter."""
     data = Dataset(spark, data_dir)
-    register_access_function(data[CROSSWALK], user)
+    register_access_function(spark, data.sql_name(CROSSWALK.name), user)
     query = """
         SELECT encounter_id, subject_ref, check_patient_access(guarantor_ref) AS guarantor_visible
         FROM patient_encounters

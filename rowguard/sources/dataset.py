@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.errors import UnusableInput
+from rowguard.functions.text import quoted
 from rowguard.schemas import Table
 from rowguard.sources.folders import exists
 
@@ -31,6 +32,11 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def sql_name(self, name: str) -> str:
+        """How SQL names a table's files."""
+        self._require(name)
+        return f"parquet.{quoted(self.path(name))}"
+
     def read(self, name: str) -> DataFrame:
         """A whole table, unfiltered."""
         self._require(name)

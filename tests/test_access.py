@@ -40,7 +40,8 @@ ROWS = "patient_id string, n int"
 )
 def test_all_three_forms_of_the_rule_agree(spark, links, patient, is_visible):
     crosswalk, rows = table_of(spark, LINKS, links), table_of(spark, ROWS, [(patient, 1)] * 2)
-    register_access_function(crosswalk, "u")
+    crosswalk.createOrReplaceTempView("own_links")
+    register_access_function(spark, "own_links", "u")
     assert visible_rows(rows, crosswalk, "u").count() == 2 * is_visible
     assert rows.where("check_patient_access(patient_id)").count() == 2 * is_visible
     assert column(with_visibility(rows, crosswalk, "u"), "is_visible") == {is_visible: 2}
@@ -97,7 +98,8 @@ def test_the_crosswalk_can_filter_itself(spark):
 def test_the_function_is_replaced_and_takes_any_user_name(spark):
     crosswalk = table_of(spark, LINKS, [("o'neil\\", "k", "1")])
     for user, is_visible in (("o'neil\\", False), ("' OR '1'='1", True)):
-        register_access_function(crosswalk, user)
+        crosswalk.createOrReplaceTempView("own_links")
+        register_access_function(spark, "own_links", user)
         assert spark.sql("SELECT check_patient_access('k')").first()[0] is is_visible
 
 

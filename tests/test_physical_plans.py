@@ -58,7 +58,8 @@ def test_few_exclusions_in_a_large_crosswalk_spare_the_table_a_shuffle(
 
 def test_the_sql_function_spares_the_table_a_shuffle_too(spark, skewed_claims, large_crosswalk):
     with session_settings(spark, SMALL_LIMITS):
-        register_access_function(large_crosswalk, "few", "may_see")
+        large_crosswalk.createOrReplaceTempView("large_crosswalk")
+        register_access_function(spark, "large_crosswalk", "few", "may_see")
         visible = skewed_claims.where("may_see(patient_id)")
         plan = executed_plan(visible)
         rows_per_task = column(visible.select(F.spark_partition_id().alias("task")), "task")

@@ -52,12 +52,12 @@ def test_functions_and_filters_follow_an_edit_at_every_size(spark, data, schema_
     spark.sql(f"CREATE SCHEMA {schema_name}")
     data[CROSSWALK].write.saveAsTable(links := f"{schema_name}.links")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        register_access_function(spark.table(links), "u", "may_read")
-        visible_rows(data[CLAIMS], spark.table(links), "u").createOrReplaceTempView("own_claims")
-        query = "SELECT may_read('b'), (SELECT count(*) FROM own_claims)"
-        assert spark.sql(query).first() == (True, 1)
-        spark.sql(f"INSERT INTO {links} VALUES ('S1', 'b', '1', 'u')")
-        assert spark.sql(query).first() == (False, 0)
+        register_access_function(spark, links, "u", "may_read")
+        for answer, claims in ((True, 1), (False, 0)):
+            assert spark.sql("SELECT may_read('b')").first()[0] is answer
+            assert visible_rows(data[CLAIMS], spark.table(links), "u").count() == claims
+            spark.catalog.refreshTable(links)
+            spark.sql(f"INSERT INTO {links} VALUES ('S1', 'b', '1', 'u')")
 
 
 def test_any_text_survives_as_a_literal(spark):
