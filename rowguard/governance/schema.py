@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowguard.concurrency import run_together
 from rowguard.errors import StatementRefused
 from rowguard.governance import views
 from rowguard.governance.enforcement import AccessRules, ProtectedTable
@@ -226,7 +228,9 @@ class ProtectedSchema:
         )
 
     def _unfiltered(self, tables: Sequence[str]) -> dict[str, DataFrame]:
-        return {self.source.stored_name(table): self.source.read(table) for table in tables}
+        names = list(dict.fromkeys(map(self.source.stored_name, tables)))
+        reads = (partial(self.source.read, name) for name in names)
+        return dict(zip(names, run_together(self._spark, *reads)))
 
     def _catalog(self, tables: Sequence[str]) -> DataFrame:
         entries = (

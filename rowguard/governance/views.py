@@ -19,6 +19,7 @@ from rowguard.governance.enforcement import Demand
 from rowguard.governance.sql import exclusions_query
 from rowguard.operators.access import patient_id_bytes
 from rowguard.operators.groups import EVERYONE
+from rowguard.operators.joins import fits_broadcast
 from rowguard.schemas import CROSSWALK
 from rowguard.session import broadcast_limit
 from rowguard.sources.warehouse import Warehouse
@@ -42,10 +43,12 @@ def refresh_exclusion_views(warehouse: Warehouse) -> None:
 
     If more users are over the broadcast limit than a view can list, nobody's are broadcast.
     """
-    barred = warehouse.read(CROSSWALK.name).where(excludes()).dropna(subset="staff_email")
+    links = warehouse.read(CROSSWALK.name)
+    barred = links.where(excludes()).dropna(subset="staff_email")
     sizes = barred.groupBy("staff_email").agg(patient_id_bytes().alias("bytes"))
     too_large = sizes.where(F.col("bytes") > broadcast_limit(warehouse.spark))
-    readers = [row.staff_email for row in too_large.take(_MOST_LISTED_READERS + 1)]
+    found = [] if fits_broadcast(links) else too_large.take(_MOST_LISTED_READERS + 1)
+    readers = [row.staff_email for row in found]
     has_many = "true" if len(readers) > _MOST_LISTED_READERS else _among("current_user()", readers)
     crosswalk = warehouse.qualified(CROSSWALK.name)
     for view, applies in ((FEW_EXCLUSIONS, f"NOT {has_many}"), (MANY_EXCLUSIONS, has_many)):

@@ -19,7 +19,6 @@ from rowguard.errors import PolicyRefused
 from rowguard.governance.schema import ProtectedSchema
 from rowguard.jobs.crosswalk import store_crosswalk
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
-from rowguard.operators.access import bind_identity
 from rowguard.operators.policies import Policy
 from rowguard.operators.rows import labelled, row_count, side_by_side, union_all
 from rowguard.schemas import CROSSWALK, SOURCE_TABLES
@@ -117,7 +116,7 @@ def seed_from_tables(
     bases = {copy: base.name for copy, base in PROTECTED_COPIES.items()}
 
     _tag_copies(schema, settings)
-    crosswalk = bind_identity(tables[CROSSWALK.name], user)
+    crosswalk = settings.bound(tables[CROSSWALK.name])
     store_crosswalk(warehouse, crosswalk, **{base: tables[base] for base in bases.values()})
     on_step("tables and tags")
 
@@ -141,7 +140,7 @@ def seed_in_place(spark: SparkSession, settings: JobSettings, data: Dataset) ->
     schema = settings.open_schema(spark)
     warehouse = schema.source
     _tag_copies(schema, settings)
-    store_crosswalk(warehouse, bind_identity(data[CROSSWALK], user))
+    store_crosswalk(warehouse, settings.bound(data[CROSSWALK]))
     for copy, base in PROTECTED_COPIES.items():
         for name in (base.name, copy):
             warehouse.attach(name, data.path(base.name))

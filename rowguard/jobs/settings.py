@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowguard.governance.schema import ProtectedSchema
-from rowguard.operators.access import require_user, session_user
+from rowguard.operators.access import (
+    PLACEHOLDER_STAFF_ID,
+    bind_identity,
+    require_user,
+    session_user,
+)
 from rowguard.operators.tags import PROTECTED_TABLE, SUBJECT_COLUMN, Tag
 from rowguard.schemas import CLAIMS, DEMOGRAPHICS
 from rowguard.sources.warehouse import Warehouse, require_name
@@ -24,7 +29,8 @@ class JobSettings:
     """Where the tables live, who runs the job, and which tags mark the protected copies.
 
     Without an `identity` the session's own is used. `location` is the folder of a schema that does
-    not exist yet, by default inside Spark's warehouse folder.
+    not exist yet, by default inside Spark's warehouse folder. The links of `placeholder_staff_id`
+    become that identity's; with None the crosswalk is stored as it is given.
     """
 
     catalog: str
@@ -33,6 +39,7 @@ class JobSettings:
     location: str | None = None
     table_tag: Tag = PROTECTED_TABLE
     column_tag: Tag = SUBJECT_COLUMN
+    placeholder_staff_id: str | None = PLACEHOLDER_STAFF_ID
 
     def __post_init__(self) -> None:
         require_name(self.catalog, "catalog")
@@ -44,6 +51,13 @@ class JobSettings:
         """The one identity that is both bound in the crosswalk and filtered for."""
         return session_user(spark) if self.identity is None else self.identity
 
+    def bound(self, crosswalk: DataFrame) -> DataFrame:
+        """The crosswalk as it is to be stored."""
+        if self.placeholder_staff_id is None:
+            return crosswalk
+        user = self.user(crosswalk.sparkSession)
+        return bind_identity(crosswalk, user, self.placeholder_staff_id)
+
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The schema's unfiltered tables; the schema is created if it is absent."""
         return Warehouse(spark, self.catalog, self.schema, self.location, PROTECTED_COPIES)

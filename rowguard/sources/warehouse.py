@@ -90,9 +90,8 @@ class Warehouse:
         """A whole table, unfiltered, as it is stored now even if another process wrote it."""
         if not self.has_table(name):
             raise UnusableInput(f"{self.catalog}.{self.schema} has no table {name}")
-        versions = self._versions(name)
-        if (latest := versions.latest_path()) and self._lies_in(name, versions.folder):
-            return self.spark.read.load(latest, self._format)
+        if newer := self._unregistered_version(name):
+            return self.spark.read.load(newer, self._format)
         self.spark.catalog.refreshTable(self._rows_of(name))
         return self.spark.table(self._rows_of(name))
 
@@ -153,9 +152,15 @@ class Warehouse:
     def _is_view(self, name: str) -> bool:
         return self._details(name)["Type"] == "VIEW"
 
-    def _lies_in(self, name: str, folder: str) -> bool:
+    def _unregistered_version(self, name: str) -> str | None:
+        """The latest version, if the catalog has an earlier one and not files attached since."""
+        versions = self._versions(name)
+        if (latest := versions.latest_path()) is None:
+            return None
         location = absolute(self.spark, self._details(name)["Location"])
-        return any(f"{path}/".startswith(f"{folder}/") for path in (location, unquote(location)))
+        spellings = {location, unquote(location)}
+        is_own = any(f"{path}/".startswith(f"{versions.folder}/") for path in spellings)
+        return latest if is_own and latest not in spellings else None
 
     def _require_unmanaged(self, name: str) -> None:
         """Spark deletes the files of a managed table together with its name."""
