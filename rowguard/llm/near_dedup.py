@@ -42,14 +42,11 @@ def _neighbours(sketches: DataFrame) -> DataFrame:
     return shared.select("pivot", "node", "n_shingles").distinct()
 
 
-def _full_sets(
-    docs: DataFrame, sketches: DataFrame, neighbours: DataFrame, hashing: MinMaxHash
-) -> DataFrame:
+def _candidate_texts(docs: DataFrame, sketches: DataFrame, neighbours: DataFrame) -> DataFrame:
     candidates = neighbours.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     wanted = materialize(sketches.join(candidates, "node").select("row_key", "node"))
     texts = look_up(docs.select("doc_id", "text"), wanted, "inner").select("node", "row.text")
-    texts = texts.dropDuplicates(["node"])
-    return texts.select("node", hashing.shingles(F.col("text")).alias("shingles"))
+    return texts.dropDuplicates(["node"])
 
 
 def _groups(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def _verdicts(docs: DataFrame, hashing: MinMaxHash, threshold: float, block_size
     sets = materialize(_distinct_sets(sketches))
     representatives = materialize(sketches.join(sets, "node", "left_semi"))
     neighbours = materialize(_neighbours(representatives))
-    full_sets = materialize(_full_sets(docs, representatives, neighbours, hashing))
-    linker = SetLinker(full_sets, Fraction(threshold).limit_denominator(10**6), block_size)
+    texts = materialize(_candidate_texts(docs, representatives, neighbours))
+    linker = SetLinker(texts, hashing, Fraction(threshold).limit_denominator(10**6), block_size)
     groups = materialize(_groups(sets, linker.components(neighbours)))
     component_id = F.coalesce("component_id", "doc_id")
     return hot_key_join(sketches.drop("bands"), groups, "set_digest").select(

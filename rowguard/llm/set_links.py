@@ -26,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowguard.llm.arrays import enumerate_groups, group_sums, random_words
+from rowguard.llm.arrays import enumerate_groups, group_sums, random_words, slices
 from rowguard.llm.components import components_of, lowest_reachable
+from rowguard.llm.minmax_hash import MinMaxHash, shingle_sets
 from rowguard.llm.rows import ceil_div
-from rowguard.operators.joins import lookup_join
+from rowguard.operators.joins import hot_key_join, lookup_join
 from rowguard.session import shuffle_partitions
 from rowguard.sources.scratch import materialize
 
@@ -63,15 +64,19 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return overlaps.astype(np.int64)
 
 
-def _seated_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    for batch in batches:
-        values, offsets = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_pylist()
-        sets = (values[start:end] for start, end in zip(offsets, offsets[1:]))
-        yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), sets)
+def _seated_sets(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        shingles, sizes = shingle_sets(rows["text"], width)
+        sets = np.split(shingles, np.cumsum(sizes)[:-1])
+        yield from zip(rows["tile"].to_pylist(), rows["node"].to_pylist(), sets)
 
 
-def _forests(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    for _, seats in groupby(_seated_sets(batches), itemgetter(0)):
+def _forests(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    for _, seats in groupby(_seated_sets(batches, width), itemgetter(0)):
         _, nodes, sets = zip(*seats)
         nodes, sizes, overlaps = np.array(nodes), np.array(list(map(len, sets))), _overlaps(sets)
         unions = sizes[:, None] + sizes - overlaps
@@ -95,12 +100,14 @@ def _has_several_components() -> Column:
 
 @dataclass(frozen=True)
 class SetLinker:
-    """Links `sets` (`node`, `shingles`) of at least `threshold` similarity.
+    """Links the `texts` (`node`, `text`) whose shingle sets have at least `threshold` similarity.
 
-    A block holds about `block_size` sets, and fewer long ones. It does not affect the result.
+    Sets travel as their texts, which compress to half the size of their hashes. A block holds about
+    `block_size` sets, and fewer long ones. It does not affect the result.
     """
 
-    sets: DataFrame
+    texts: DataFrame
+    hashing: MinMaxHash
     threshold: Fraction
     block_size: int
 
@@ -128,11 +135,10 @@ class SetLinker:
 
     def _links(self, seats: DataFrame, tile: Column) -> DataFrame:
         """A spanning forest of the links among the nodes of each tile."""
-        seated = lookup_join(seats.select(tile.alias("tile"), "node"), self.sets, "node", "inner")
+        seated = lookup_join(seats.select(tile.alias("tile"), "node"), self.texts, "node", "inner")
         tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile")
-        return tiles.sortWithinPartitions("tile").mapInArrow(
-            partial(_forests, threshold=self.threshold), "source bigint, target bigint"
-        )
+        link = partial(_forests, width=self.hashing.shingle_words, threshold=self.threshold)
+        return tiles.sortWithinPartitions("tile").mapInArrow(link, "source bigint, target bigint")
 
     @staticmethod
     def _crowds(neighbours: DataFrame, components: DataFrame) -> DataFrame:
@@ -148,10 +154,11 @@ class SetLinker:
         This is the prefix filter of Xiao, Wang, Lin and Yu (2008). With shingles ordered from rare
         to common, the short prefix of the smaller set of a similar pair meets the other's long one.
         """
-        nodes = crowds.select("node", "component", "n_shingles").distinct()
-        held = nodes.join(self.sets, "node").select(
-            *nodes.columns, F.explode("shingles").alias("shingle")
-        )
+        nodes = materialize(crowds.select("node", "component", "n_shingles").distinct())
+        shingles = self.hashing.shingles(F.col("text")).alias("shingles")
+        texts = hot_key_join(self.texts, nodes, "node", "inner")
+        sets = materialize(texts.select(*nodes.columns, shingles))
+        held = sets.select(*nodes.columns, F.explode("shingles").alias("shingle"))
         shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         own, size = Window.partitionBy("node"), F.col("n_shingles")
         from_end = F.row_number().over(own.orderBy(F.desc("count"), "shingle"))
