@@ -71,7 +71,8 @@ def _verdicts(docs: DataFrame, hashing: MinMaxHash, threshold: float, block_size
         )
     )
     sets = materialize(_distinct_sets(sketches))
-    representatives = materialize(sketches.join(sets, "node", "left_semi"))
+    copies = materialize(sketches.select("node").join(sets, "node", "left_anti"))
+    representatives = materialize(hot_key_join(sketches, copies, "node", "left_anti"))
     neighbours = materialize(_neighbours(representatives))
     texts = materialize(_candidate_texts(docs, representatives, neighbours))
     linker = SetLinker(texts, hashing, Fraction(threshold).limit_denominator(10**6), block_size)
