@@ -101,6 +101,17 @@ def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(running[offsets_of(counts)])
 
 
+def window_hashes(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of the `width` 64-bit values from each start, by prefix sums."""
+    powers, inverses = (
+        np.cumprod(np.full(len(values), pow(int(_GOLDEN), sign, 2**64), dtype=np.uint64))
+        for sign in (1, -1)
+    )
+    running = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers, out=running[1:])
+    return mix((running[starts + width] - running[starts]) * inverses[starts])
+
+
 class Words:
     """Texts side by side in one buffer, split at ASCII white space, with a space around each.
 

@@ -1,144 +1,156 @@
 """Removing passages that an earlier document has, found by content-defined chunking.
 
-A gear hash rolls over each text, and the text is cut after the word at which the hash is lowest
-in any window of words. Cuts thus depend on nearby content only, so an insertion shifts no chunk
-beyond its surroundings, and unlike cuts at a bit pattern they are never far apart. Chunks are
-deduplicated by digest, and a long enough run of duplicate chunks is a repeated passage.
+Chunks are deduplicated by digest. A stretch of chunks that follow each other in one earlier
+document too is a copy, and goes if it is as long as a passage. Passages do not begin and end where
+chunks do, so an exact check follows: around runs of shared chunks, and nowhere else, each span of
+a passage's length that lies in no such copy is deduplicated by a digest of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.llm.arrays import Words, as_bytes, as_strings, random_words, regrouped, slices
+from rowguard.llm.arrays import Words, as_bytes, as_strings, regrouped, slices, window_hashes
+from rowguard.llm.gear_chunks import GearChunker
 from rowguard.llm.rows import look_up, row_key
 from rowguard.sources.scratch import materialize
 
-# A byte is shifted out of a hash of this many bits by as many later ones.
-_GEAR_BITS = 16
-_GEAR = random_words(256, seed=3).astype(np.uint16)
+# Gives the spans of some documents: their row's number, first word, word after them and digest.
+_Spans = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 
-_BATCH_BYTES = 2**24
+# The text that is combined at once, which gives about half a million spans of either kind.
+_CHUNKED_BYTES, _CHECKED_BYTES = 2**24, 2**22
 
-_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The state `(state << 1) + gear[byte]` after every byte, computed by doubling its reach."""
-    states, reach = _GEAR[data], 1
-    while reach < _GEAR_BITS:
-        states[reach:] += states[:-reach] << reach
-        reach *= 2
-    return states
+def _oldest_first(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
+    distinct = {(doc_id is None, doc_id, hashed): n for n, (doc_id, hashed) in enumerate(keys)}
+    return batch.take([distinct[key] for key in sorted(distinct)])
+
+
+def _span_rows(
+    batches: Iterator[pa.RecordBatch], spans: _Spans, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Spans as rows. One shared within its batch has an `origin`, and a `digest` only at first."""
+    for batch in map(_oldest_first, regrouped(batches, size)):
+        parts = []
+        for part in slices(batch["text"]):
+            text, *rest = spans(batch[part])
+            parts.append((text + part.start, *rest))
+        text, first, end, digests = map(np.concatenate, zip(*parts))
+        _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
+        earliest, text_hashes = earliest[same], batch["text_hash"].to_numpy()[text]
+        is_later = text[earliest] != text
+        is_alone = np.bincount(same[is_later], minlength=len(same))[same] == 0
+        origins = text_hashes[earliest] ^ (first - first[earliest])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "text_hash": text_hashes,
+                "words": first << 32 | end,
+                "origin": pa.array(origins, mask=is_alone),
+                "digest": pa.array(digests, mask=is_later),
+            }
+        )
 
 
-@dataclass(frozen=True)
-class GearChunker:
-    """Chunks of at most `window_words` words.
+def _shared_spans(keyed: DataFrame, spans: _Spans, size: int) -> DataFrame:
+    """The spans that several documents have. A digest is shuffled for one in `size` bytes.
 
-    Where cuts are closer than `least_words`, a chunk reaches into its neighbour, because a few
-    words would repeat by chance.
+    `origin` is null in the earliest document. In the others it stands for an earlier text with the
+    span and for how far the span has moved, so it stays the same all along a copied stretch.
     """
-
-    window_words: int = 10
-    least_words: int = 6
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.least_words <= self.window_words:
-            raise InvalidSetting("chunks need from one word to a whole window")
-
-    @property
-    def slack(self) -> int:
-        """The most words at a shared passage's two ends that may lie in no shared chunk."""
-        return 2 * (self.window_words - 1) + _GEAR_BITS // 2
-
-    def chunks(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """For every chunk: its text's number, its first word, the word after it, its digest."""
-        words = Words([b" " * _GEAR_BITS + text.translate(_TO_SPACES) for text in texts])
-        text_of = np.repeat(np.arange(len(texts)), words.counts)
-        marks = gear_hashes(words.data)[words.ends - 1].astype(np.int64) << 32
-        marks |= np.arange(len(marks))
-        windows = max(len(marks) - self.window_words + 1, 0)
-        lowest = marks[:windows].copy()
-        for place in range(1, self.window_words):
-            np.minimum(lowest, marks[place : place + windows], out=lowest)
-        in_one_text = text_of[:windows] == text_of[len(marks) - windows :]
-        is_cut = np.zeros(len(marks) + 1, dtype=bool)
-        is_cut[(lowest[in_one_text] & 0xFFFFFFFF) + 1] = is_cut[words.first] = True
-
-        cuts = np.flatnonzero(is_cut)
-        text = text_of[cuts[:-1]]
-        text_first, text_end = words.first[text], words.first[text + 1]
-        end = np.minimum(np.maximum(cuts[1:], cuts[:-1] + self.least_words), text_end)
-        first = np.maximum(np.minimum(cuts[:-1], end - self.least_words), text_first)
-        digests = words.hash_spans(words.starts[first], words.ends[end - 1])
-        return text, first - text_first, end - text_first, digests.view(np.int64)
-
-    def chunk_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunks as rows. One that an earlier document of its own batch has needs no `digest`."""
-        for batch in regrouped(batches, _BATCH_BYTES):
-            keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
-            distinct = {
-                (doc_id is None, doc_id, hashed): n for n, (doc_id, hashed) in enumerate(keys)
-            }
-            batch = batch.take([distinct[key] for key in sorted(distinct)])
-            parts = []
-            for part in slices(batch["text"]):
-                text, *rest = self.chunks(as_bytes(batch["text"][part]))
-                parts.append((text + part.start, *rest))
-            text, first, end, digests = map(np.concatenate, zip(*parts))
-            _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(text),
-                    "text_hash": batch["text_hash"].take(text),
-                    "words": first << 32 | end,
-                    "digest": pa.array(digests, mask=text[earliest][same] != text),
-                }
-            )
-
-
-def _repeated_chunks(docs: DataFrame, chunker: GearChunker) -> DataFrame:
-    """The chunks that an earlier document has. A digest is shuffled for one document per batch."""
-    keyed = docs.select(row_key().alias("row_key"), "text").select("row_key.*", "text")
-    id_type = keyed.schema[0].dataType.simpleString()
-    columns = f"doc_id {id_type}, text_hash bigint, words bigint, digest bigint"
-    chunks = keyed.mapInArrow(chunker.chunk_rows, columns)
-    known = F.col("digest").isNull()
-    route = F.coalesce("digest", F.xxhash64("doc_id", "text_hash"))
-    chunks = chunks.select(
-        "doc_id", "text_hash", "words", route.alias("digest"), known.alias("known")
+    id_type = keyed.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {id_type}, text_hash bigint, words bigint, origin bigint, digest bigint"
+    rows = keyed.mapInArrow(partial(_span_rows, spans=spans, size=size), columns).withColumns(
+        {
+            "is_later": F.col("digest").isNull(),
+            "digest": F.coalesce("digest", F.xxhash64("doc_id", "text_hash")),
+        }
+    )
+    by_age = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "words")
+    holders = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    oldest, newest = (
+        F.struct(*(pick(name).over(holders).alias(name) for name in ("doc_id", "text_hash")))
+        for pick in (F.first, F.last)
+    )
+    placed = rows.withColumns(
+        {"oldest": oldest, "newest": newest, "oldest_words": F.first("words").over(holders)}
+    )
+    own, first = F.struct("doc_id", "text_hash"), F.shiftright("words", 32)
+    moved = first - F.shiftright("oldest_words", 32)
+    origin = F.when(F.col("is_later"), F.col("origin")).when(
+        F.col("oldest") != own, moved.bitwiseXOR(F.col("oldest.text_hash"))
     )
-    by_age = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash")
-    ranked = chunks.withColumn("rank", F.rank().over(by_age))
-    return ranked.where(F.col("known") | (F.col("rank") > 1)).select(
-        F.struct("doc_id", "text_hash").alias("row_key"),
-        F.shiftright("words", 32).alias("first"),
+    return placed.where(F.col("origin").isNotNull() | (F.col("oldest") != F.col("newest"))).select(
+        own.alias("row_key"),
+        origin.alias("origin"),
+        first.alias("first"),
         F.col("words").bitwiseAND(0xFFFFFFFF).alias("end"),
     )
 
 
-def _long_runs(chunks: DataFrame, least_words: int) -> DataFrame:
-    """Per document, the `runs` of adjoining chunks that cover at least so many words."""
-    along = Window.partitionBy("row_key").orderBy("first", "end")
+def _merged(spans: DataFrame, *alike: str) -> DataFrame:
+    """Each document's spans, with those made one that adjoin and agree in the columns `alike`."""
+    along = Window.partitionBy("row_key", *alike).orderBy("first", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = chunks.withColumn("after_gap", F.col("first") > reached).withColumn(
+    numbered = spans.withColumn("after_gap", F.col("first") > reached).withColumn(
         "run", F.count_if("after_gap").over(along)
     )
-    runs = numbered.groupBy("row_key", "run").agg(
-        F.array(F.min("first"), F.max("end")).alias("span")
+    runs = numbered.groupBy("row_key", *alike, "run")
+    return runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
+
+
+def _doubtful_passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The spans of `length` words that fit in one of a text's `regions`, but in no copied one."""
+    words, text = Words(as_bytes(rows["text"])), pc.list_parent_indices(rows["regions"]).to_numpy()
+    first, end, is_copied = map(np.asarray, pc.list_flatten(rows["regions"]).flatten())
+    low = words.first[text] + np.maximum(first, 0)
+    high = np.maximum(words.first[text] + np.minimum(end, words.counts[text]) - length + 1, low)
+
+    def starts_in(chosen: np.ndarray) -> np.ndarray:
+        count = partial(np.bincount, minlength=len(words.starts) + 1)
+        return np.cumsum(count(low[chosen]) - count(high[chosen])) > 0
+
+    starts = np.flatnonzero(starts_in(~is_copied) & ~starts_in(is_copied))
+    text = np.searchsorted(words.first, starts, side="right") - 1
+    first, digests = starts - words.first[text], window_hashes(words.hashes(), starts, length)
+    return text, first, first + length, digests.view(np.int64)
+
+
+def _repeated_runs(docs: DataFrame, passage_words: int, chunker: GearChunker) -> DataFrame:
+    """Per document, the `runs` of words that lie in a passage of an earlier one."""
+    docs, length = docs.select("doc_id", "text"), F.col("end") - F.col("first")
+    keyed = docs.select(row_key().alias("row_key"), "text").select("row_key.*", "text")
+    chunks = _shared_spans(keyed, lambda rows: chunker.chunks(as_bytes(rows["text"])), _CHUNKED_BYTES)
+    stretches = materialize(_merged(chunks, "origin"))
+    copied = stretches.dropna(subset="origin").where(length >= passage_words).drop("origin")
+
+    before, after = chunker.margins
+    suspect = _merged(stretches).where(length >= passage_words - chunker.slack)
+    suspect = suspect.withColumns({"first": F.col("first") - before, "end": F.col("end") + after})
+    regions = copied.withColumn("is_copied", F.lit(True)).union(suspect.select("*", F.lit(False)))
+    listed = F.collect_list(F.struct("first", "end", "is_copied")).alias("regions")
+    doubted = look_up(docs, materialize(regions.groupBy("row_key").agg(listed)), "inner")
+    passages = _shared_spans(
+        doubted.select("row_key.*", "row.text", "regions"),
+        partial(_doubtful_passages, length=passage_words),
+        _CHECKED_BYTES,
     )
-    long = runs.where(F.col("span")[1] - F.col("span")[0] >= least_words)
-    return long.groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("runs"))
+    runs = _merged(copied.union(passages.dropna(subset="origin").drop("origin")))
+    in_order = F.sort_array(F.collect_list(F.array("first", "end")))
+    return runs.groupBy("row_key").agg(in_order.alias("runs"))
 
 
 def _cut(text: str, runs: list[list[int]]) -> dict:
@@ -161,20 +173,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out of each `text` the passages that a document with a smaller `doc_id` has.
 
-    Every such passage of `passage_words` words or more goes, but for at most `chunker.slack` words
-    at its ends, and usually half that. Nothing shorter than the difference of the two is touched.
-    Case matters, and line breaks and tabs count as spaces. Repeats within one text stay.
+    Every such passage of `passage_words` words or more goes, from its first word to its last, and
+    nothing shorter is touched. The `chunker` affects the work but not the result. Case matters, and
+    the kind and amount of white space between words do not. Repeats within one text stay.
 
     Returns all rows and columns with the new `text`, and adds `removed_words` and `removed_spans`
     (`start`, `end` in code points of the old text), replacing any columns of those names.
 
-    Null and empty texts stay as they are, and a full copy becomes empty. Repeated rows count as one
-    document and are cut alike. Null ids come last, and texts that share an id go by their hash. An
-    empty table gives no rows.
+    Null and empty texts stay as they are, and a full copy becomes empty if it is as long as a
+    passage. Repeated rows count as one document and are cut alike. Null ids come last, and texts
+    that share an id go by their hash. An empty table gives no rows.
     """
     if passage_words <= chunker.slack:
         raise InvalidSetting(f"these chunks only find passages of over {chunker.slack} words")
-    runs = materialize(_long_runs(_repeated_chunks(docs, chunker), passage_words - chunker.slack))
+    runs = materialize(_repeated_runs(docs, passage_words, chunker))
     spans = "array<struct<start: bigint, end: bigint>>"
     cut = F.arrow_udf(_cut_all, f"text string, spans {spans}, words bigint")(
         F.when(F.col("runs").isNotNull(), F.col("row.text")), "runs"

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from rowguard.errors import InvalidSetting
-from rowguard.llm.substring_dedup import GearChunker, gear_hashes, remove_repeated_passages
+from rowguard.llm.gear_chunks import GearChunker, gear_hashes
+from rowguard.llm.substring_dedup import remove_repeated_passages
+from rowguard.sources.dataset import Dataset
 from tests.llm.corpus import documents, keeps_other_columns, prose, with_clashing_columns, words
 from tests.support import bag
 
@@ -17,6 +19,22 @@ def digests(text):
     return GearChunker().chunks([text.encode()])[-1].tolist()
 
 
+def words_by_id(result):
+    return {row.doc_id: (row.text or "").encode().split() for row in result.collect()}
+
+
+def words_left_by_brute_force(rows, length):
+    seen, left = set(), {}
+    for doc_id, text in sorted(rows):
+        own = (text or "").encode().split()
+        passages = [b" ".join(own[n : n + length]) for n in range(len(own) - length + 1)]
+        repeated = [n for n, passage in enumerate(passages) if passage in seen]
+        gone = {place for n in repeated for place in range(n, n + length)}
+        left[doc_id] = [word for place, word in enumerate(own) if place not in gone]
+        seen.update(passages)
+    return left
+
+
 def test_the_hash_is_that_of_rolling_byte_by_byte():
     data = np.frombuffer(Random(1).randbytes(200), dtype=np.uint8)
     state, states = 0, []
@@ -69,10 +87,41 @@ def test_every_long_passage_is_cut_from_later_documents_and_nothing_else(spark):
             continue
         ((start, end),) = row.removed_spans
         assert row.text == text[:start] + text[end:]
-        assert " ".join(text[start:end].split()) in " ".join(passage)
-        assert row.removed_words == len(
-            text[start:end].split()
-        ) >= len(passage) - GearChunker().slack
+        assert text[start:end].split() == passage
+        assert row.removed_words == len(passage)
+
+
+def test_a_passage_one_word_short_stays_though_a_longer_one_around_it_goes(spark):
+    passage = words(Random(6), 50)
+    held = [passage[1:], passage[:-1], passage, passage, passage[1:]]
+    texts = [" ".join([f"<{n}", *own, f">{n}"]) for n, own in enumerate(held)]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate([*texts[:3], "<3 >3", texts[4]]))
+
+
+@pytest.mark.parametrize(
+    "length, chunker", [(50, GearChunker()), (27, GearChunker()), (50, GearChunker(20, 12))]
+)
+def test_patchworks_of_earlier_texts_are_cut_as_by_brute_force(spark, length, chunker):
+    random = Random(7)
+    texts = [words(random, 200), random.choices("abc", k=200), ["a", "b"] * 60, ["ко"] * 80]
+    for _ in range(300):
+        texts.append([])
+        for earlier in random.choices(texts[:-1], k=random.randint(1, 4)):
+            first = random.randrange(len(earlier))
+            texts[-1] += earlier[first : first + random.randint(20, 120)]
+            texts[-1] += words(random, random.choice([0, 0, 1, 40]), "east")
+    random.shuffle(texts)
+    gaps = [" "] * 20 + ["\n", "  ", "\r\n\t"]
+    texts = ["".join(word + random.choice(gaps) for word in text) for text in texts]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)), length, chunker)
+    assert words_by_id(result) == words_left_by_brute_force(enumerate(texts), length)
+
+
+def test_the_sample_corpus_is_cut_as_by_brute_force(spark, clinic_dir):
+    docs = Dataset(spark, clinic_dir).read("documents").select("doc_id", "text")
+    expected = words_left_by_brute_force(docs.collect(), 50)
+    assert words_by_id(remove_repeated_passages(docs)) == expected
 
 
 def test_odd_rows(spark):
