@@ -27,6 +27,9 @@ _TRACKED_KEYS = 500
 _SCREEN_BYTES_PER_WORD = 16
 _SCREEN_BITS_PER_KEY = 2
 
+# A key with a third of a micro-batch of 64 GB then leaves a task under 1 GB.
+_MOST_SALTS = 32
+
 
 def _key_columns(on: JoinKeys) -> dict[str, Column]:
     if isinstance(on, Mapping):
@@ -82,7 +85,8 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "l
     Bloom filter of the lookup rules out, and those of hot keys, which adaptive execution overlooks
     when copies compress to almost nothing. Both are joined to a broadcast of the at most hundred
     hot lookup rows, and only the others are shuffled. One pass over the keys shows if that pays.
-    It decides only where rows go, and nothing is stored.
+    It decides only where rows go, and nothing is stored. The keys of a stream are not known in
+    advance, so all of them are salted instead.
     """
     return hot_key_joins(rows, lookup, [on], how)
 
@@ -95,9 +99,11 @@ def hot_key_joins(
     def join_all(join: Callable[..., DataFrame], part: DataFrame, other: DataFrame) -> DataFrame:
         return reduce(lambda joined, on: join(joined, other, on, how), each_on, part)
 
-    # A stream is never split: it would count as two sources and no longer fit its checkpoint.
-    if not each_on or rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
+    if not each_on or fits_broadcast(lookup) or not rows.isStreaming and fits_broadcast(rows):
         return join_all(lookup_join, rows, lookup)
+    # A stream is never split: it would count as two sources and no longer fit its checkpoint.
+    if rows.isStreaming:
+        return join_all(_salted_join, rows, lookup)
     row_hashes = [_key_hash(_key_columns(on), lookup) for on in each_on]
     lookup_hash = F.xxhash64(*_key_columns(each_on[0]))
     screened, suspects = _screened(rows, row_hashes, lookup, lookup_hash)
@@ -111,6 +117,14 @@ def hot_key_joins(
     return moved.union(join_all(lookup_join, staying, hot_lookup))
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str) -> DataFrame:
+    """Spread every key over several tasks by where its rows were read, which parts copies too."""
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return lookup_join(salted, copies, {**_key_columns(on), "_salt": "_salt"}, how).drop("_salt")
+
+
 def _screened(
     rows: DataFrame, row_hashes: Sequence[Column], lookup: DataFrame, lookup_hash: Column
 ) -> tuple[DataFrame, list[str]]:

@@ -14,6 +14,7 @@ from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join
 from rowguard.operators.rows import counts_by
 from rowguard.plans import models, reads, spending
 from rowguard.sources.scratch import materialize
+from rowguard.streaming.claims import VisibleClaims
 from tests.support import bag, column, executed_plan, session_settings, table_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -172,3 +173,15 @@ def test_a_protected_count_reads_only_the_subject_column(spark, clinic_dir):
 @pytest.mark.parametrize("plan", [spending.protected_top_patients, models.missing_link_suggestions])
 def test_rankings_are_cut_before_their_shuffle(spark, clinic_dir, plan):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(plan(spark, clinic_dir)))
+
+
+def test_a_stream_spreads_copies_of_a_hot_patient_over_tasks(spark, large_crosswalk, tmp_path):
+    patient = F.when(F.col("id") % 3 == 0, "walk-in").otherwise(F.col("id").cast("string"))
+    claims = spark.range(90_000, numPartitions=8).select(patient.alias("patient_id"))
+    claims.write.parquet(arrivals := str(tmp_path / "arrivals"))
+    stream = spark.readStream.schema(claims.schema).parquet(arrivals)
+    with session_settings(spark, {**SMALL_LIMITS, "spark.sql.adaptive.enabled": "false"}):
+        visible = VisibleClaims(stream, large_crosswalk, "many", str(tmp_path / "job")).catch_up()
+    assert bag(visible) == bag(visible_rows(claims, large_crosswalk, "many"))
+    hot = visible.where(F.col("patient_id") == "walk-in")
+    assert max(column(hot.select(F.input_file_name().alias("file")), "file").values()) < 15_000
