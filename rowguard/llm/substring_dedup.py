@@ -8,14 +8,13 @@ a passage's length that lies in no such copy is deduplicated by a digest of its
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
@@ -30,7 +29,8 @@ _Spans = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 # The text that is combined at once, which gives about half a million spans of either kind.
 _CHUNKED_BYTES, _CHECKED_BYTES = 2**24, 2**22
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# The parts of a row key. Spark sorts plain columns much faster than a struct of them.
+_DOCUMENT = ("doc_id", "text_hash")
 
 
 def _oldest_first(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -76,25 +76,25 @@ def _shared_spans(keyed: DataFrame, spans: _Spans, size: int) -> DataFrame:
     rows = keyed.mapInArrow(partial(_span_rows, spans=spans, size=size), columns).withColumns(
         {
             "is_later": F.col("digest").isNull(),
-            "digest": F.coalesce("digest", F.xxhash64("doc_id", "text_hash")),
+            "digest": F.coalesce("digest", F.xxhash64(*_DOCUMENT)),
         }
     )
     by_age = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "words")
     holders = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     oldest, newest = (
-        F.struct(*(pick(name).over(holders).alias(name) for name in ("doc_id", "text_hash")))
+        F.struct(*(pick(name).over(holders).alias(name) for name in _DOCUMENT))
         for pick in (F.first, F.last)
     )
     placed = rows.withColumns(
         {"oldest": oldest, "newest": newest, "oldest_words": F.first("words").over(holders)}
     )
-    own, first = F.struct("doc_id", "text_hash"), F.shiftright("words", 32)
+    own, first = F.struct(*_DOCUMENT), F.shiftright("words", 32)
     moved = first - F.shiftright("oldest_words", 32)
     origin = F.when(F.col("is_later"), F.col("origin")).when(
         F.col("oldest") != own, moved.bitwiseXOR(F.col("oldest.text_hash"))
     )
     return placed.where(F.col("origin").isNotNull() | (F.col("oldest") != F.col("newest"))).select(
-        own.alias("row_key"),
+        *_DOCUMENT,
         origin.alias("origin"),
         first.alias("first"),
         F.col("words").bitwiseAND(0xFFFFFFFF).alias("end"),
@@ -103,13 +103,17 @@ def _shared_spans(keyed: DataFrame, spans: _Spans, size: int) -> DataFrame:
 
 def _merged(spans: DataFrame, *alike: str) -> DataFrame:
     """Each document's spans, with those made one that adjoin and agree in the columns `alike`."""
-    along = Window.partitionBy("row_key", *alike).orderBy("first", "end")
+    along = Window.partitionBy(*_DOCUMENT, *alike).orderBy("first")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("after_gap", F.col("first") > reached).withColumn(
-        "run", F.count_if("after_gap").over(along)
-    )
-    runs = numbered.groupBy("row_key", *alike, "run")
-    return runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
+    opening = F.when(F.col("first") > F.coalesce(reached, F.lit(-1)), F.col("first"))
+    run_first = F.max("opening").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    runs = spans.withColumn("opening", opening).withColumn("first", run_first)
+    return runs.groupBy(*_DOCUMENT, *alike, "first").agg(F.max("end").alias("end"))
+
+
+def _by_row_key(spans: DataFrame, name: str, listing: Column) -> DataFrame:
+    listed = spans.groupBy(*_DOCUMENT).agg(listing.alias(name))
+    return materialize(listed.select(F.struct(*_DOCUMENT).alias("row_key"), name))
 
 
 def _doubtful_passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
@@ -133,29 +137,31 @@ def _repeated_runs(docs: DataFrame, passage_words: int, chunker: GearChunker) ->
     """Per document, the `runs` of words that lie in a passage of an earlier one."""
     docs, length = docs.select("doc_id", "text"), F.col("end") - F.col("first")
     keyed = docs.select(row_key().alias("row_key"), "text").select("row_key.*", "text")
-    chunks = _shared_spans(keyed, lambda rows: chunker.chunks(as_bytes(rows["text"])), _CHUNKED_BYTES)
-    stretches = materialize(_merged(chunks, "origin"))
+    chunks = _shared_spans(
+        keyed, lambda rows: chunker.chunks(as_bytes(rows["text"])), _CHUNKED_BYTES
+    )
+    stretches = materialize(_merged(chunks.repartition(*_DOCUMENT), "origin"))
     copied = stretches.dropna(subset="origin").where(length >= passage_words).drop("origin")
 
     before, after = chunker.margins
     suspect = _merged(stretches).where(length >= passage_words - chunker.slack)
     suspect = suspect.withColumns({"first": F.col("first") - before, "end": F.col("end") + after})
     regions = copied.withColumn("is_copied", F.lit(True)).union(suspect.select("*", F.lit(False)))
-    listed = F.collect_list(F.struct("first", "end", "is_copied")).alias("regions")
-    doubted = look_up(docs, materialize(regions.groupBy("row_key").agg(listed)), "inner")
+    listing = F.collect_list(F.struct("first", "end", "is_copied"))
+    doubted = look_up(docs, _by_row_key(regions, "regions", listing), "inner")
     passages = _shared_spans(
         doubted.select("row_key.*", "row.text", "regions"),
         partial(_doubtful_passages, length=passage_words),
         _CHECKED_BYTES,
     )
     runs = _merged(copied.union(passages.dropna(subset="origin").drop("origin")))
-    in_order = F.sort_array(F.collect_list(F.array("first", "end")))
-    return runs.groupBy("row_key").agg(in_order.alias("runs"))
+    return _by_row_key(runs, "runs", F.sort_array(F.collect_list(F.array("first", "end"))))
 
 
 def _cut(text: str, runs: list[list[int]]) -> dict:
-    starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]
-    spans = [(starts[first], starts[end]) for first, end in runs]
+    # With one byte for each character, byte offsets count code points.
+    starts = np.append(Words([text.encode("ascii", "replace")]).starts - 1, len(text))
+    spans = list(map(tuple, starts[runs].tolist()))
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return {"text": rest, "spans": spans, "words": sum(end - first for first, end in runs)}
@@ -186,7 +192,7 @@ def remove_repeated_passages(
     """
     if passage_words <= chunker.slack:
         raise InvalidSetting(f"these chunks only find passages of over {chunker.slack} words")
-    runs = materialize(_repeated_runs(docs, passage_words, chunker))
+    runs = _repeated_runs(docs, passage_words, chunker)
     spans = "array<struct<start: bigint, end: bigint>>"
     cut = F.arrow_udf(_cut_all, f"text string, spans {spans}, words bigint")(
         F.when(F.col("runs").isNotNull(), F.col("row.text")), "runs"
