@@ -7,7 +7,7 @@ then had w * t blocks, give or take less than one.
 
 The schedule repeats once every source has had its whole number of turns. One period of it is
 therefore all that is worked out in sequence, and every block finds its slot by arithmetic. Only
-built-in functions are used, and no text is shuffled.
+built-in functions are used, and text is shuffled only to write the blocks themselves out.
 """
 
 from __future__ import annotations
@@ -108,10 +108,11 @@ def _per_source(values: Mapping[str | None, int | None]) -> Column:
     return F.when(source.isin(named), by_name[source]).otherwise(F.lit(values.get(None)))
 
 
-def _measured(docs: DataFrame, size: Column | None, seed: int) -> DataFrame:
+def _measured(docs: DataFrame, size: Column | None, seed: int, *carried: str) -> DataFrame:
     size = F.greatest((F.length("text") + 1 if size is None else size).cast("bigint"), F.lit(1))
-    measured = docs.select("doc_id", F.col("source").cast("string"), size, _shuffle_key(seed))
-    return materialize(measured.toDF("doc_id", "source", "size", "shuffle_key"))
+    source = F.col("source").cast("string")
+    measured = docs.select("doc_id", source, size, _shuffle_key(seed), *carried)
+    return materialize(measured.toDF("doc_id", "source", "size", "shuffle_key", *carried))
 
 
 class _Schedule:
@@ -138,10 +139,8 @@ class _Schedule:
         """Each piece of a document in a block, with that block's place in the schedule."""
         size, offset, block = F.col("size"), F.col("offset"), F.col("block")
         width, turns, period = self._block_size, self._own_turns, self._period
-        weighted = self._documents.dropna(subset="stream")
-        placed = with_offsets(weighted, "stream", size, ["doc_id", "source", "size"])
         spanned = F.sequence(floor_div(offset, width), floor_div(offset + size - 1, width))
-        return self._with_slots(placed.withColumn("block", F.explode(spanned))).select(
+        return self._with_slots(self._placed().withColumn("block", F.explode(spanned))).select(
             "doc_id",
             "source",
             F.greatest(block * width - offset, F.lit(0)).alias("piece_start"),
@@ -167,6 +166,29 @@ class _Schedule:
             F.lit(False).alias("in_mix"),
         )
 
+    def blocks(self, separator: str) -> DataFrame:
+        """The text of each block, from documents that were measured in characters."""
+        width, offset = self._block_size, F.col("offset")
+        ended = F.concat_ws("", "text", F.lit(separator))
+        room = (width - offset % width).cast("int")
+        # One pattern cuts a text in linear time, where each substring would scan it from its start.
+        rest = F.regexp_extract_all(F.substr(ended, room + 1), F.lit(f"(?s).{{1,{width}}}+"), 0)
+        cuts = F.posexplode(F.array_prepend(rest, F.left(ended, room))).alias("number", "piece")
+        pieces = self._placed().select("stream", "offset", "doc_id", "source", cuts)
+        block = (floor_div(offset, width) + F.col("number")).alias("block")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "source", "piece")))
+        return self._with_slots(pieces.groupBy("stream", block).agg(in_order.alias("own"))).select(
+            "slot",
+            (F.col("slot") < self._first_empty_slot()).alias("in_mix"),
+            F.col("own.doc_id").alias("doc_ids"),
+            F.col("own.source").alias("sources"),
+            F.array_join("own.piece", "").alias("text"),
+        )
+
+    def _placed(self) -> DataFrame:
+        weighted = self._documents.dropna(subset="stream")
+        return with_offsets(weighted, "stream", F.col("size"), ["doc_id", "source", "size"])
+
     def _with_slots(self, blocks: DataFrame) -> DataFrame:
         block, turns = F.col("block"), self._own_turns
         slot = floor_div(block, turns) * self._period + F.col("phase")
@@ -227,3 +249,22 @@ def mix_sources(
     last_keys = dict(mixed.groupBy("stream").agg(F.max("shuffle_key")).collect())
     by_source = {name: last_keys.get(stream) for name, stream in schedule.streams.items()}
     return docs.where(_shuffle_key(seed) <= _per_source(by_source))
+
+
+def interleave_blocks(
+    docs: DataFrame,
+    weights: Weights | None = None,
+    *,
+    block_size: int = BLOCK_SIZE,
+    separator: str = "\n",
+    seed: int = 0,
+) -> DataFrame:
+    """The blocks of `schedule_sources` with their text, to be read in the order of their slots.
+
+    Returns `slot`, `in_mix`, `text`, and the `doc_ids` and `sources` of its pieces. The character
+    `separator` ends each document. Every block but a source's last has `block_size` characters.
+    Sources of no weight have no blocks, and other odd rows fare as in `schedule_sources`.
+    """
+    if len(separator) != 1:
+        raise InvalidSetting("the separator must be one character")
+    return _Schedule(_measured(docs, None, seed, "text"), weights, block_size).blocks(separator)

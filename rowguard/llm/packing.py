@@ -19,6 +19,10 @@ from rowguard.llm.arrays import offsets_of
 from rowguard.llm.rows import floor_div, with_offsets
 from rowguard.sources.scratch import materialize
 
+CONTEXT, BUCKETS, TOKEN_BUDGET = 4096, 16, 65536
+
+_SEQUENCE = ("doc_id", "token_start", "n_tokens")
+
 
 def optimal_widths(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most `buckets` widths, in order, that pad sequences of these lengths and counts least.
@@ -49,16 +53,55 @@ def optimal_widths(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return [lengths[end - 1] for end in reversed(ends) if end]
 
 
+def _document_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("document_key")
+
+
+def _sequence_key() -> Column:
+    return F.xxhash64("document_key", "token_start").alias("shuffle_key")
+
+
+def _starts(total: Column, context: int) -> Column:
+    return F.sequence(F.lit(0), total - 1, F.lit(context))
+
+
 def _sequences(docs: DataFrame, tokens: Column, context: int, seed: int) -> DataFrame:
     total = F.greatest(tokens.cast("bigint"), F.lit(0)) + 1
-    measured = docs.select("doc_id", total, F.xxhash64(F.lit(seed), "doc_id", "text"))
-    measured = materialize(measured.toDF("doc_id", "total", "document_key"))
-    starts = F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(context)))
-    return measured.withColumn("token_start", starts).select(
+    measured = docs.select("doc_id", total.alias("total"), _document_key(seed))
+    starts = F.explode(_starts(F.col("total"), context))
+    return materialize(measured).withColumn("token_start", starts).select(
         "doc_id",
         "token_start",
         F.least(F.col("total") - F.col("token_start"), F.lit(context)).alias("n_tokens"),
-        F.xxhash64("document_key", "token_start").alias("shuffle_key"),
+        _sequence_key(),
+    )
+
+
+def _require_room(context: int, buckets: int, token_budget: int) -> None:
+    if not 1 <= context <= token_budget or buckets < 1:
+        raise InvalidSetting("there must be a bucket, and a batch must hold a whole context")
+
+
+def _in_batches(sequences: DataFrame, context: int, buckets: int, token_budget: int) -> DataFrame:
+    """Each sequence with its bucket, batch and row, in place of its `shuffle_key`."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    widths = optimal_widths(histogram, buckets) or [context]
+    counts = [0] * len(widths)
+    for length, count in histogram.items():
+        counts[bisect_left(widths, length)] += count
+    batches = (-(-count // (token_budget // width)) for count, width in zip(counts, widths))
+    first_batch = F.lit(list(accumulate(batches, initial=0)))[F.col("bucket")]
+
+    bucket = F.size(F.filter(F.lit(widths), lambda width: width < F.col("n_tokens")))
+    placed = with_offsets(sequences.withColumn("bucket", bucket), "bucket", F.lit(1), _SEQUENCE)
+    width = F.lit(widths)[F.col("bucket")]
+    batch_rows = floor_div(F.lit(token_budget), width)
+    return placed.select(
+        *sequences.drop("shuffle_key").columns,
+        "bucket",
+        width.alias("padded_length"),
+        (first_batch + floor_div(F.col("offset"), batch_rows)).alias("batch_id"),
+        (F.col("offset") % batch_rows).cast("int").alias("batch_row"),
     )
 
 
@@ -66,9 +109,9 @@ def pack_batches(
     docs: DataFrame,
     tokens: Column,
     *,
-    context: int = 4096,
-    buckets: int = 16,
-    token_budget: int = 65536,
+    context: int = CONTEXT,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
     seed: int = 0,
 ) -> DataFrame:
     """Assign all tokens of `docs` (`doc_id`, `text`) to batches of at most `token_budget`.
@@ -84,26 +127,44 @@ def pack_batches(
     null. Of equally good boundaries the lower ones are taken. Other columns are ignored, and an
     empty table gives no rows.
     """
-    if not 1 <= context <= token_budget or buckets < 1:
-        raise InvalidSetting("there must be a bucket, and a batch must hold a whole context")
-    sequences = _sequences(docs, tokens, context, seed)
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    widths = optimal_widths(histogram, buckets) or [context]
-    counts = [0] * len(widths)
-    for length, count in histogram.items():
-        counts[bisect_left(widths, length)] += count
-    batches = (-(-count // (token_budget // width)) for count, width in zip(counts, widths))
-    first_batch = F.lit(list(accumulate(batches, initial=0)))[F.col("bucket")]
+    _require_room(context, buckets, token_budget)
+    return _in_batches(_sequences(docs, tokens, context, seed), context, buckets, token_budget)
 
-    bucket = F.size(F.filter(F.lit(widths), lambda width: width < F.col("n_tokens")))
-    ties = ["doc_id", "token_start", "n_tokens"]
-    placed = with_offsets(sequences.withColumn("bucket", bucket), "bucket", F.lit(1), ties)
-    width = F.lit(widths)[F.col("bucket")]
-    batch_rows = floor_div(F.lit(token_budget), width)
-    return placed.select(
-        *ties,
-        "bucket",
-        width.alias("padded_length"),
-        (first_batch + floor_div(F.col("offset"), batch_rows)).alias("batch_id"),
-        (F.col("offset") % batch_rows).cast("int").alias("batch_row"),
+
+def padded_batches(
+    docs: DataFrame,
+    token_ids: Column,
+    end_token: int,
+    *,
+    context: int = CONTEXT,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches that `pack_batches` lays out, filled with each document's `token_ids`.
+
+    Returns a row per batch: `batch_id`, `bucket`, `padded_length`, the matrix `input_ids`, and for
+    each of its rows an entry in `doc_ids`, `token_starts` and `lengths`. `end_token` ends every
+    document, counted in its length, and pads the rows. Odd rows fare as in `pack_batches`.
+    """
+    _require_room(context, buckets, token_budget)
+    ids, end = F.col("ids"), F.lit(end_token)
+    ended = F.array_append(F.coalesce(token_ids, F.array()), end)
+    # Cut before they are exploded, so that a long document is not copied for each sequence.
+    cuts = F.transform(
+        _starts(F.size(ids).cast("bigint"), context),
+        lambda start: F.struct(start, F.slice(ids, (start + 1).cast("int"), context)),
+    )
+    sequences = materialize(
+        docs.select("doc_id", ended.alias("ids"), _document_key(seed))
+        .select("doc_id", "document_key", F.inline(cuts).alias("token_start", "ids"))
+        .select("doc_id", "token_start", F.size(ids).alias("n_tokens"), _sequence_key(), ids)
+    )
+    padding = F.array_repeat(end, F.col("padded_length") - F.col("n_tokens"))
+    placed = _in_batches(sequences, context, buckets, token_budget)
+    row = F.struct("batch_row", *_SEQUENCE, F.concat(ids, padding).alias("ids"))
+    batches = placed.groupBy("batch_id", "bucket", "padded_length").agg(
+        F.sort_array(F.collect_list(row)).alias("rows")
     )
+    names = zip(("input_ids", "doc_ids", "token_starts", "lengths"), ("ids", *_SEQUENCE))
+    return batches.withColumns({name: F.col("rows")[field] for name, field in names}).drop("rows")

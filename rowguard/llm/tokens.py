@@ -5,19 +5,24 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowguard.errors import InvalidSetting
 from rowguard.llm.arrays import as_strings, by_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The id that follows that vocabulary's last one, and by custom ends a document.
+END_OF_TEXT = 50256
+
 # How that vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,19 +41,35 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def token_count(text: Column, vocabulary_path: str | None = None) -> Column:
-    """The number of tokens in a whole text, 0 for null. Executors do not need the file."""
+def _tokenized(
+    text: Column,
+    vocabulary_path: str | None,
+    combine: Callable[[Iterator[list[int]]], object],
+    result: pa.DataType,
+) -> Column:
+    """What `combine` makes of the tokens of each text's pieces. Executors do not need the file."""
     ranks = read_vocabulary(vocabulary_path)
 
-    def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tiktoken.Encoding(
             "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
-        def count(texts: pa.Array) -> pa.Array:
+        def compute(texts: pa.Array) -> pa.Array:
             pieces = map(_PIECE.findall, as_strings(texts))
-            return pa.array([sum(map(len, map(encode, text))) for text in pieces], pa.int64())
+            return pa.array([combine(map(encode, text)) for text in pieces], result)
+
+        return (by_slices(texts, compute) for texts in batches)
+
+    return F.arrow_udf(encode_all, from_arrow_type(result))(text)
+
+
+def token_count(text: Column, vocabulary_path: str | None = None) -> Column:
+    """The number of tokens in a whole text, 0 for null."""
+    return _tokenized(text, vocabulary_path, lambda pieces: sum(map(len, pieces)), pa.int64())
 
-        return (by_slices(texts, count) for texts in batches)
 
-    return F.arrow_udf(count_all, "bigint")(text)
+def token_ids(text: Column, vocabulary_path: str | None = None) -> Column:
+    """The tokens of a whole text, none for null."""
+    ids = pa.list_(pa.int32())
+    return _tokenized(text, vocabulary_path, lambda pieces: list(chain.from_iterable(pieces)), ids)
