@@ -117,6 +117,13 @@ def hot_key_joins(
     return moved.union(join_all(lookup_join, staying, hot_lookup))
 
 
+def possible_matches(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
+    """The rows whose key is in `lookup` and some others, in one scan and without moving them."""
+    keys = _key_columns(on)
+    screened, (suspect,) = _screened(rows, [_key_hash(keys, lookup)], lookup, F.xxhash64(*keys))
+    return screened.dropna(subset=suspect).drop(suspect)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     """Spread every key over several tasks by where its rows were read, which parts copies too."""
     salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)

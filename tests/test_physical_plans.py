@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowguard.governance.sql import register_access_function
 from rowguard.operators.access import RowFilter, visible_rows
-from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join
+from rowguard.operators.joins import hot_key_join, lookup_join, one_to_one_join, possible_matches
 from rowguard.operators.rows import counts_by
 from rowguard.plans import models, reads, spending
 from rowguard.sources.scratch import materialize
@@ -185,3 +185,9 @@ def test_a_stream_spreads_copies_of_a_hot_patient_over_tasks(spark, large_crossw
     assert bag(visible) == bag(visible_rows(claims, large_crosswalk, "many"))
     hot = visible.where(F.col("patient_id") == "walk-in")
     assert max(column(hot.select(F.input_file_name().alias("file")), "file").values()) < 15_000
+
+
+def test_possible_matches_are_all_the_true_ones_and_few_others(spark):
+    with session_settings(spark, SMALL_LIMITS):
+        found = column(possible_matches(spark.range(9000), spark.range(0, 9000, 3), "id"), "id")
+    assert all(found[number] == 1 for number in range(0, 9000, 3)) and len(found) < 3300
