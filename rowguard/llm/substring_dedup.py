@@ -14,13 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
 from rowguard.llm.arrays import Words, as_bytes, as_strings, regrouped, slices, window_hashes
 from rowguard.llm.gear_chunks import GearChunker
 from rowguard.llm.rows import look_up, row_key
+from rowguard.operators.joins import one_to_one_join, possible_matches
 from rowguard.sources.scratch import materialize
 
 # Gives the spans of some documents: their row's number, first word, word after them and digest.
@@ -111,9 +112,16 @@ def _merged(spans: DataFrame, *alike: str) -> DataFrame:
     return runs.groupBy(*_DOCUMENT, *alike, "first").agg(F.max("end").alias("end"))
 
 
-def _by_row_key(spans: DataFrame, name: str, listing: Column) -> DataFrame:
-    listed = spans.groupBy(*_DOCUMENT).agg(listing.alias(name))
-    return materialize(listed.select(F.struct(*_DOCUMENT).alias("row_key"), name))
+def _texts_with_regions(keyed: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each document that has `regions`, with their list. Repeated rows merge before they move."""
+    listing = F.collect_list(F.struct("first", "end", "is_copied")).alias("regions")
+    listed = materialize(regions.groupBy(*_DOCUMENT).agg(listing))
+    key = F.struct(*_DOCUMENT).alias("row_key")
+    texts = possible_matches(keyed, listed, _DOCUMENT).select(key, "text")
+    joined = one_to_one_join(
+        texts.dropDuplicates(["row_key"]), listed.select(key, "regions"), "row_key", "inner"
+    )
+    return joined.select("row_key.*", "text", "regions")
 
 
 def _doubtful_passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
@@ -135,7 +143,7 @@ def _doubtful_passages(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, .
 
 def _repeated_runs(docs: DataFrame, passage_words: int, chunker: GearChunker) -> DataFrame:
     """Per document, the `runs` of words that lie in a passage of an earlier one."""
-    docs, length = docs.select("doc_id", "text"), F.col("end") - F.col("first")
+    length = F.col("end") - F.col("first")
     keyed = docs.select(row_key().alias("row_key"), "text").select("row_key.*", "text")
     chunks = _shared_spans(
         keyed, lambda rows: chunker.chunks(as_bytes(rows["text"])), _CHUNKED_BYTES
@@ -147,15 +155,15 @@ def _repeated_runs(docs: DataFrame, passage_words: int, chunker: GearChunker) ->
     suspect = _merged(stretches).where(length >= passage_words - chunker.slack)
     suspect = suspect.withColumns({"first": F.col("first") - before, "end": F.col("end") + after})
     regions = copied.withColumn("is_copied", F.lit(True)).union(suspect.select("*", F.lit(False)))
-    listing = F.collect_list(F.struct("first", "end", "is_copied"))
-    doubted = look_up(docs, _by_row_key(regions, "regions", listing), "inner")
     passages = _shared_spans(
-        doubted.select("row_key.*", "row.text", "regions"),
+        _texts_with_regions(keyed, regions),
         partial(_doubtful_passages, length=passage_words),
         _CHECKED_BYTES,
     )
     runs = _merged(copied.union(passages.dropna(subset="origin").drop("origin")))
-    return _by_row_key(runs, "runs", F.sort_array(F.collect_list(F.array("first", "end"))))
+    in_order = F.sort_array(F.collect_list(F.array("first", "end"))).alias("runs")
+    listed = runs.groupBy(*_DOCUMENT).agg(in_order)
+    return materialize(listed.select(F.struct(*_DOCUMENT).alias("row_key"), "runs"))
 
 
 def _cut(text: str, runs: list[list[int]]) -> dict:
