@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
-from rowguard.llm.arrays import Words, as_bytes, as_strings, regrouped, slices, window_hashes
+from rowguard.llm.arrays import (
+    Words,
+    as_bytes,
+    as_strings,
+    offsets_of,
+    regrouped,
+    slices,
+    window_hashes,
+)
 from rowguard.llm.gear_chunks import GearChunker
 from rowguard.llm.rows import look_up, row_key
 from rowguard.operators.joins import one_to_one_join, possible_matches
@@ -43,7 +51,10 @@ def _oldest_first(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _span_rows(
     batches: Iterator[pa.RecordBatch], spans: _Spans, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Spans as rows. One shared within its batch has an `origin`, and a `digest` only at first."""
+    """Spans as rows, with an `origin` if they are shared within their batch.
+
+    Only the first of equal spans has its `digest`, and lists where its own text has it `again`.
+    """
     for batch in map(_oldest_first, regrouped(batches, size)):
         parts = []
         for part in slices(batch["text"]):
@@ -55,25 +66,34 @@ def _span_rows(
         is_later = text[earliest] != text
         is_alone = np.bincount(same[is_later], minlength=len(same))[same] == 0
         origins = text_hashes[earliest] ^ (first - first[earliest])
+        words, is_listed = first << 32 | end, ~is_later & (earliest != np.arange(len(same)))
+        again = words[is_listed][np.argsort(earliest[is_listed], kind="stable")]
+        bounds = offsets_of(np.bincount(earliest[is_listed], minlength=len(same)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
                 "text_hash": text_hashes,
-                "words": first << 32 | end,
+                "words": words,
+                "again": pa.ListArray.from_arrays(
+                    bounds.astype(np.int32), again, mask=pa.array(np.diff(bounds) == 0)
+                ),
                 "origin": pa.array(origins, mask=is_alone),
                 "digest": pa.array(digests, mask=is_later),
             }
-        )
+        ).filter(~is_listed)
 
 
 def _shared_spans(keyed: DataFrame, spans: _Spans, size: int) -> DataFrame:
-    """The spans that several documents have. A digest is shuffled for one in `size` bytes.
+    """The spans that several documents have. A digest is shuffled once per `size` bytes.
 
     `origin` is null in the earliest document. In the others it stands for an earlier text with the
     span and for how far the span has moved, so it stays the same all along a copied stretch.
     """
     id_type = keyed.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, text_hash bigint, words bigint, origin bigint, digest bigint"
+    columns = (
+        f"doc_id {id_type}, text_hash bigint, words bigint, again array<bigint>, "
+        "origin bigint, digest bigint"
+    )
     rows = keyed.mapInArrow(partial(_span_rows, spans=spans, size=size), columns).withColumns(
         {
             "is_later": F.col("digest").isNull(),
@@ -94,7 +114,9 @@ def _shared_spans(keyed: DataFrame, spans: _Spans, size: int) -> DataFrame:
     origin = F.when(F.col("is_later"), F.col("origin")).when(
         F.col("oldest") != own, moved.bitwiseXOR(F.col("oldest.text_hash"))
     )
-    return placed.where(F.col("origin").isNotNull() | (F.col("oldest") != F.col("newest"))).select(
+    shared = placed.where(F.col("origin").isNotNull() | (F.col("oldest") != F.col("newest")))
+    every_place = F.explode(F.array_prepend(F.coalesce("again", F.array()), F.col("words")))
+    return shared.withColumn("words", every_place).select(
         *_DOCUMENT,
         origin.alias("origin"),
         first.alias("first"),
