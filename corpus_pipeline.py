@@ -47,7 +47,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Temper the large sources: keep what a Pfair schedule takes before any source runs out.
 
-    Null and very small sources are mixed as one pool, and repeated rows share their fate.
+    Every source has its own weight, null ones count as one, and repeated rows share their fate.
     """
     return mix_sources(docs)
 

@@ -6,8 +6,8 @@ Each slot goes to the released block with the earliest deadline. After any t slo
 then had w * t blocks, give or take less than one.
 
 The schedule repeats once every source has had its whole number of turns. One period of it is
-therefore all that is worked out in sequence, and every block finds its slot by arithmetic. Only
-built-in functions are used, and text is shuffled only to write the blocks themselves out.
+therefore all that is worked out, and every block finds its slot by arithmetic. Only built-in
+functions are used, and text is shuffled only to write the blocks themselves out.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
+from rowguard.llm.pfair import Pfair
 from rowguard.llm.rows import ceil_div, floor_div, with_offsets
+from rowguard.operators.joins import hot_key_join
 from rowguard.sources.scratch import materialize
 
 # Weights by source. The key None stands for one pool of all sources not named, and of null.
@@ -28,18 +30,10 @@ Weights = Mapping[str | None, float]
 
 BLOCK_SIZE = 4096
 
-_LONGEST_PERIOD = 4096
-
-# A source gets a weight of its own if it has one in this many blocks, so no more than this many do.
-_MOST_NAMED_SOURCES = 256
-
-
-def _release(block: Column, turns: Column, period: int) -> Column:
-    return floor_div(block * period, turns)
+# The keys of streams begin with these, so that the pool differs from every name and sorts last.
+_NAMED, _POOL = "+", "-"
 
-
-def _deadline(block: Column, turns: Column, period: int) -> Column:
-    return ceil_div((block + 1) * period, turns)
+_LONGEST_PERIOD = 4096
 
 
 def _turns_per_period(weights: Sequence[float]) -> list[int]:
@@ -50,62 +44,37 @@ def _turns_per_period(weights: Sequence[float]) -> list[int]:
     return [max(1, round(share / total * period)) for share in exact]
 
 
-def one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
-    """The slot, or `phase`, that earliest-deadline-first gives to each `turn` of each `stream`."""
-    period, all_turns = sum(turns), F.lit(list(turns)).cast("array<bigint>")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def urgency(block: Column, stream: Column) -> Column:
-            due = F.struct(_deadline(block, all_turns[stream], period), stream.alias("stream"))
-            return F.when(_release(block, all_turns[stream], period) <= slot, due)
+def _given_turns(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Add `turns` in proportion to `weights`, and leave out the streams that have none."""
+    given = {_POOL if name is None else _NAMED + name: w for name, w in weights.items() if w}
+    streams = [row.stream for row in sizes.where(F.col("stream").isin(list(given))).collect()]
+    turns = _turns_per_period([given[stream] for stream in streams]) if streams else []
+    by_stream = F.map_from_arrays(
+        F.lit(streams).cast("array<string>"), F.lit(turns).cast("array<bigint>")
+    )
+    return sizes.withColumn("turns", F.try_element_at(by_stream, F.col("stream"))).dropna()
 
-        def serve(stream: Column) -> Column:
-            served = F.transform(
-                state["served"], lambda n, other: n + (other == stream).cast("int")
-            )
-            order = F.array_append(state["order"], stream)
-            return F.struct(served.alias("served"), order.alias("order"))
 
-        most_urgent = F.array_min(F.transform(state["served"], urgency))["stream"]
-        return F.transform(F.array(most_urgent), serve)[0]
+def _tempered_turns(sizes: DataFrame) -> DataFrame:
+    """Add `turns`: a stream's blocks, or their geometric mean with the average if this is less.
 
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), len(turns)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.col("id"), F.lit(period - 1)), start, fill_slot)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("phase", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    return slots.withColumn("turn", turn.cast("bigint"))
-
-
-def _tempered_weights(measured: DataFrame, block_size: int) -> Weights:
-    """Each source's size, but the geometric mean of that and the average size if this is less."""
-    sizes = materialize(measured.groupBy("source").agg(F.sum("size").alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = sizes.dropna().where(F.col("size") * _MOST_NAMED_SOURCES >= total)
-    named = sorted(large.collect(), key=lambda row: (-row.size, row.source))
-    # A pool of almost nothing would run dry at once, so the smallest named source joins it.
-    if 0 < (total - sum(row.size for row in named)) * _MOST_NAMED_SOURCES < total:
-        named.pop()
-    streams = {**dict(named), None: total - sum(row.size for row in named)}
-    blocks = {source: math.ceil(size / block_size) for source, size in streams.items() if size}
-    average = sum(blocks.values()) / max(len(blocks), 1)
-    return {source: min(count, math.sqrt(count * average)) for source, count in blocks.items()}
+    They are whole blocks, so one period takes all of every stream that is not above the average.
+    """
+    blocks, average = F.col("blocks"), sizes.agg(F.avg("blocks")).first()[0] or 0
+    tempered = F.round(F.sqrt(blocks * average)).cast("bigint")
+    return sizes.withColumn("turns", F.least(blocks, tempered))
 
 
 def _shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def _per_source(values: Mapping[str | None, int | None]) -> Column:
-    """The value given for a row's source, or else that for the pool."""
-    source, named = F.col("source").cast("string"), [name for name in values if name is not None]
-    by_name = F.map_from_arrays(
-        F.lit(named).cast("array<string>"),
-        F.lit([values[name] for name in named]).cast("array<bigint>"),
-    )
-    return F.when(source.isin(named), by_name[source]).otherwise(F.lit(values.get(None)))
+def _stream(weights: Weights | None) -> Column:
+    """A key that is never null for a row's source, or for the pool if `weights` do not name it."""
+    source = F.col("source").cast("string")
+    if weights is not None:
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+    return F.coalesce(F.concat(F.lit(_NAMED), source), F.lit(_POOL)).alias("stream")
 
 
 def _measured(docs: DataFrame, size: Column | None, seed: int, *carried: str) -> DataFrame:
@@ -121,24 +90,26 @@ class _Schedule:
     def __init__(self, measured: DataFrame, weights: Weights | None, block_size: int) -> None:
         if block_size < 1 or not all(0 <= w < math.inf for w in (weights or {}).values()):
             raise InvalidSetting("weights must be finite and not negative, and blocks not empty")
-        if weights is None:
-            weights = _tempered_weights(measured, block_size)
-        names = sorted(weights, key=lambda name: (name is None, name))
-        by_name = measured.groupBy(_per_source({name: n for n, name in enumerate(names)}))
-        totals = dict(by_name.agg(ceil_div(F.sum("size"), block_size)).collect())
-        blocks = {name: totals[n] for n, name in enumerate(names) if n in totals and weights[name]}
-        turns = _turns_per_period([weights[name] for name in blocks] or [1])
-
-        self.streams = {**dict.fromkeys(names), **{name: n for n, name in enumerate(blocks)}}
-        self._documents = measured.withColumn("stream", _per_source(self.streams).cast("int"))
-        self._block_size, self._block_counts = block_size, list(blocks.values())
-        self._period, self._own_turns = sum(turns), F.lit(turns)[F.col("stream")]
-        self._phases = materialize(one_period(measured.sparkSession, turns))
+        documents = measured.select("*", _stream(weights))
+        blocks = ceil_div(F.sum("size"), block_size).alias("blocks")
+        sizes = materialize(documents.groupBy("stream").agg(blocks))
+        streams = _tempered_turns(sizes) if weights is None else _given_turns(sizes, weights)
+        by_turns = streams.groupBy("turns").agg(F.count("*"), F.max("blocks"), F.min("stream"))
+        by_first_name = sorted(by_turns.collect(), key=lambda row: row[3])
+        self._pfair = Pfair([row[:3] for row in by_first_name] or [(1, 1, 0)])
+
+        cohort = Window.partitionBy("turns")
+        member = (F.row_number().over(cohort.orderBy("stream")) - 1).alias("member")
+        members = F.count("*").over(cohort).alias("members")
+        self._streams = materialize(streams.select("*", member, members))
+        self._documents = hot_key_join(documents, self._streams, "stream", "left")
+        self._phases = materialize(self._pfair.phases(measured.sparkSession))
+        self._block_size = block_size
 
     def pieces(self) -> DataFrame:
         """Each piece of a document in a block, with that block's place in the schedule."""
         size, offset, block = F.col("size"), F.col("offset"), F.col("block")
-        width, turns, period = self._block_size, self._own_turns, self._period
+        width, turns, period = self._block_size, F.col("turns"), self._pfair.period
         spanned = F.sequence(floor_div(offset, width), floor_div(offset + size - 1, width))
         return self._with_slots(self._placed().withColumn("block", F.explode(spanned))).select(
             "doc_id",
@@ -147,8 +118,8 @@ class _Schedule:
             F.least((block + 1) * width - offset, size).alias("piece_end"),
             (turns / period).alias("weight"),
             "block",
-            _release(block, turns, period).alias("release"),
-            _deadline(block, turns, period).alias("deadline"),
+            self._pfair.release(block, turns).alias("release"),
+            self._pfair.deadline(block, turns).alias("deadline"),
             "slot",
             (F.col("slot") < self._first_empty_slot()).alias("in_mix"),
             "stream",
@@ -157,7 +128,7 @@ class _Schedule:
 
     def unscheduled(self) -> DataFrame:
         """The documents of sources without weight, each as one piece."""
-        return self._documents.where(F.col("stream").isNull()).select(
+        return self._documents.where(F.col("turns").isNull()).select(
             "doc_id",
             "source",
             F.lit(0).alias("piece_start"),
@@ -174,10 +145,11 @@ class _Schedule:
         # One pattern cuts a text in linear time, where each substring would scan it from its start.
         rest = F.regexp_extract_all(F.substr(ended, room + 1), F.lit(f"(?s).{{1,{width}}}+"), 0)
         cuts = F.posexplode(F.array_prepend(rest, F.left(ended, room))).alias("number", "piece")
-        pieces = self._placed().select("stream", "offset", "doc_id", "source", cuts)
+        stream = ["stream", "turns", "member", "members"]
+        pieces = self._placed().select(*stream, "offset", "doc_id", "source", cuts)
         block = (floor_div(offset, width) + F.col("number")).alias("block")
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "source", "piece")))
-        return self._with_slots(pieces.groupBy("stream", block).agg(in_order.alias("own"))).select(
+        return self._with_slots(pieces.groupBy(*stream, block).agg(in_order.alias("own"))).select(
             "slot",
             (F.col("slot") < self._first_empty_slot()).alias("in_mix"),
             F.col("own.doc_id").alias("doc_ids"),
@@ -186,18 +158,17 @@ class _Schedule:
         )
 
     def _placed(self) -> DataFrame:
-        weighted = self._documents.dropna(subset="stream")
+        weighted = self._documents.dropna(subset="turns")
         return with_offsets(weighted, "stream", F.col("size"), ["doc_id", "source", "size"])
 
     def _with_slots(self, blocks: DataFrame) -> DataFrame:
-        block, turns = F.col("block"), self._own_turns
-        slot = floor_div(block, turns) * self._period + F.col("phase")
-        blocks = blocks.withColumn("turn", block % turns)
-        return blocks.join(F.broadcast(self._phases), ["stream", "turn"]).withColumn("slot", slot)
+        block, turns = F.col("block"), F.col("turns")
+        slot = floor_div(block, turns) * self._pfair.period + F.col("phase")
+        blocks = blocks.withColumn("turn", block % turns * F.col("members") + F.col("member"))
+        return blocks.join(self._phases, ["turns", "turn"]).withColumn("slot", slot)
 
     def _first_empty_slot(self) -> int:
-        first_lacking = F.posexplode(F.lit(self._block_counts).cast("array<bigint>"))
-        lacking = self._phases.sparkSession.range(1).select(first_lacking.alias("stream", "block"))
+        lacking = self._streams.withColumnRenamed("blocks", "block")
         return self._with_slots(lacking).agg(F.min("slot")).first()[0] or 0
 
 
@@ -213,18 +184,20 @@ def schedule_sources(
 
     `size` measures a document in the unit of `block_size`: by default its characters and one for a
     separator, but it may be a token count, or 1 to mix by documents. Without `weights`, sources
-    larger than average are tempered by a square root, and those with under 1/256 of the corpus are
-    pooled. Weights that need a period of over 4,096 slots are rounded, to at least one turn in it.
+    larger than average are tempered by a square root, to a whole number of blocks, and all others
+    are in the mix in full. Every source has a weight of its own then, however small or many.
+    Given weights that need a period of over 4,096 slots are rounded, to at least one turn in it.
 
     Returns a row for each piece of a document in a block: `doc_id`, `source`, `piece_start`,
     `piece_end`, the `weight` in effect, and the source's `block` with its `release`, `deadline` and
     `slot`. `in_mix` is true until the first slot for which a source has nothing left. No document
     is lost: the other sources go on at their own rates after that.
 
-    A null source belongs to the pool. Sources of no weight get no slot, and weights of sources
-    without documents are ignored. Null and empty texts have size 1, and long ones span blocks.
-    Repeated rows follow each other, ids may be null, and equal deadlines go by source name. Other
-    columns are ignored, and an empty table gives no rows.
+    Null sources count as one, or belong to the pool of given weights. Sources of no weight get no
+    slot, and weights of sources without documents are ignored. Null and empty texts have size 1,
+    and long ones span blocks. Repeated rows follow each other, and ids may be null. Equal deadlines
+    go by source name, with sources of equal weight following the first of them. Other columns are
+    ignored, and an empty table gives no rows.
     """
     schedule = _Schedule(_measured(docs, size, seed), weights, block_size)
     pieces = schedule.pieces().drop("stream", "shuffle_key")
@@ -246,9 +219,12 @@ def mix_sources(
     """
     schedule = _Schedule(_measured(docs, size, seed), weights, block_size)
     mixed = schedule.pieces().where("in_mix")
-    last_keys = dict(mixed.groupBy("stream").agg(F.max("shuffle_key")).collect())
-    by_source = {name: last_keys.get(stream) for name, stream in schedule.streams.items()}
-    return docs.where(_shuffle_key(seed) <= _per_source(by_source))
+    last_keys = materialize(mixed.groupBy("stream").agg(F.max("shuffle_key").alias("last_key")))
+    keyed = docs.select(
+        F.struct("*").alias("row"), _stream(weights), _shuffle_key(seed).alias("shuffle_key")
+    )
+    joined = hot_key_join(keyed, last_keys, "stream", "inner")
+    return joined.where(F.col("shuffle_key") <= F.col("last_key")).select("row.*")
 
 
 def interleave_blocks(

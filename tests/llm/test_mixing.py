@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowguard.errors import InvalidSetting
 from rowguard.llm.mixing import mix_sources, schedule_sources
+from rowguard.llm.pfair import Pfair
 from tests.llm.corpus import documents, keeps_other_columns, with_clashing_columns
 from tests.support import bag, column, executed_plan, session_settings
 
@@ -64,14 +65,18 @@ def skewed(spark):
 
 def test_pieces_cover_every_text_and_fill_their_blocks_however_work_is_split(spark, skewed):
     pieces = schedule_sources(skewed, block_size=500).collect()
-    covered, filled, wanted = Counter(), Counter(), Counter()
+    covered, filled, wanted, totals = Counter(), Counter(), Counter(), Counter()
     for piece in pieces:
         covered[piece.doc_id] += piece.piece_end - piece.piece_start
         filled[piece.slot] += piece.piece_end - piece.piece_start
     for row in skewed.collect():
         wanted[row.doc_id] += len(row.text or "") + 1
+        totals[row.source] += len(row.text or "") + 1
     assert covered == wanted
-    assert max(filled.values()) == 500 and sum(size < 500 for size in filled.values()) <= 5
+    assert max(filled.values()) == 500
+    assert {(p.source, p.block, filled[p.slot]) for p in pieces if filled[p.slot] < 500} == {
+        (source, *divmod(total, 500)) for source, total in totals.items() if total % 500
+    }
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert bag(schedule_sources(skewed.repartition(5), block_size=500)) == bag(pieces)
 
@@ -97,3 +102,49 @@ def test_sources_without_weight_get_no_slot_and_weights_without_source_none_eith
 def test_a_negative_weight_is_refused(skewed):
     with pytest.raises(InvalidSetting):
         schedule_sources(skewed, {"a": -1})
+
+
+def one_block_documents(spark, counts):
+    sources = [source for source, count in counts.items() for _ in range(count)]
+    return documents(spark, [(n, "x", None, source) for n, source in enumerate(sources)])
+
+
+def assert_within_one_block(mixed, shares):
+    """A source is furthest behind just before one of its slots, and furthest ahead just after."""
+    served = Counter()
+    for slot, row in enumerate(sorted(mixed, key=lambda row: row.slot)):
+        assert row.slot == slot and shares[row.source] * slot - served[row.source] < 1
+        served[row.source] += 1
+        assert served[row.source] - shares[row.source] * (slot + 1) < 1
+    assert all(share * len(mixed) - served[source] < 1 for source, share in shares.items())
+
+
+def test_a_hot_source_is_tempered_among_three_hundred_small_ones(spark):
+    small = {f"small{n}": 4 for n in range(300)}
+    docs = one_block_documents(spark, {"hot": 600, **small})
+    kept = {"hot": round((600 * 1800 / 301) ** 0.5), **small}
+    shares = {source: Fraction(count, sum(kept.values())) for source, count in kept.items()}
+    mixed = schedule_sources(docs, block_size=2).where("in_mix").collect()
+    assert {row.source: row.weight for row in mixed} == {s: float(w) for s, w in shares.items()}
+    assert_within_one_block(mixed, shares)
+    # The hot source also opens the second period, before the first small one is found empty.
+    kept["hot"] += 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert column(mix_sources(docs, block_size=2), "source") == kept
+
+
+@pytest.mark.parametrize("span", [1, 7, 64])
+def test_spans_worked_out_apart_equal_the_schedule_slot_by_slot(spark, span):
+    random = Random(span)
+    weights = random.sample([1, 2, 3, 211, *random.sample(range(4, 60), 8)], 12)
+    cohorts = [(turns, random.randint(1, 4), turns) for turns in weights]
+    pfair = Pfair(cohorts, span)
+    shares = {
+        (cohort, member): Fraction(turns, pfair.period)
+        for cohort, (turns, members, _) in enumerate(cohorts)
+        for member in range(members)
+    }
+    assert bag(pfair.phases(spark)) == bag(
+        (weights[cohort], block * cohorts[cohort][1] + member, slot)
+        for slot, (cohort, member), block in earliest_deadline_first(shares, pfair.period)
+    )
