@@ -33,15 +33,23 @@ BLOCK_SIZE = 4096
 # The keys of streams begin with these, so that the pool differs from every name and sorts last.
 _NAMED, _POOL = "+", "-"
 
-_LONGEST_PERIOD = 4096
+# Shares of this many slots are finer than a float tells apart, and slots still fit in 64 bits.
+_FINEST_PERIOD = 10**18
+
+
+def _simplest(ratio: Fraction) -> Fraction:
+    """The plain fraction, such as 1/3 for 0.1 / 0.3, if it differs only by the error of floats."""
+    plain = ratio.limit_denominator(10**9)
+    return plain if math.isclose(plain, ratio, rel_tol=1e-15) else ratio
 
 
 def _turns_per_period(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' proportions, rounded if their sum is too large."""
-    exact = [Fraction(weight / max(weights)).limit_denominator(10**9) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((share / total).denominator for share in exact)), _LONGEST_PERIOD)
-    return [max(1, round(share / total * period)) for share in exact]
+    """The smallest whole numbers in the weights' proportions, to the precision of floats."""
+    largest = Fraction(float(max(weights)))
+    ratios = [_simplest(Fraction(float(weight)) / largest) for weight in weights]
+    unit = math.lcm(*(ratio.denominator for ratio in ratios))
+    unit = min(unit, int(_FINEST_PERIOD / math.fsum(ratios)))
+    return [max(1, round(ratio * unit)) for ratio in ratios]
 
 
 def _given_turns(sizes: DataFrame, weights: Weights) -> DataFrame:
@@ -186,7 +194,8 @@ def schedule_sources(
     separator, but it may be a token count, or 1 to mix by documents. Without `weights`, sources
     larger than average are tempered by a square root, to a whole number of blocks, and all others
     are in the mix in full. Every source has a weight of its own then, however small or many.
-    Given weights that need a period of over 4,096 slots are rounded, to at least one turn in it.
+    Given weights hold to the precision of floats. Work grows with the slots of one period, empty
+    ones too, so a weight far below a source's share of the corpus is slow.
 
     Returns a row for each piece of a document in a block: `doc_id`, `source`, `piece_start`,
     `piece_end`, the `weight` in effect, and the source's `block` with its `release`, `deadline` and

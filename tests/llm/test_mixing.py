@@ -148,3 +148,21 @@ def test_spans_worked_out_apart_equal_the_schedule_slot_by_slot(spark, span):
         (weights[cohort], block * cohorts[cohort][1] + member, slot)
         for slot, (cohort, member), block in earliest_deadline_first(shares, pfair.period)
     )
+
+
+def test_given_weights_do_not_drift_over_a_long_mix(spark):
+    weights = {"a": 2**0.5, "b": 3**0.5, "c": 0.7**0.5, "rare": 0.0005}
+    total = sum(map(Fraction, weights.values()))
+    shares = {source: Fraction(weight) / total for source, weight in weights.items()}
+    docs = one_block_documents(spark, {s: ceil(share * 30_000) for s, share in shares.items()})
+    blocks = schedule_sources(docs, weights, block_size=2).collect()
+    mixed = [row for row in blocks if row.in_mix]
+    assert len({row.slot for row in blocks}) == docs.count() >= len(mixed) >= 30_000
+    assert all(row.release <= row.slot < row.deadline for row in blocks)
+    assert_within_one_block(mixed, shares)
+
+
+def test_sources_below_the_average_stay_whole_in_a_long_mix(spark):
+    small = {f"small{n}": 110 + n % 7 for n in range(100)}
+    docs = one_block_documents(spark, {"hot": 5000, **small})
+    assert Counter(small) - column(mix_sources(docs, block_size=2), "source") == {}
