@@ -49,8 +49,8 @@ _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.)]))"""
 _ASSIGNED = r"""["']?\x20*(?::=|=>|[:=])\x20*"""
 _PASSWORD = r"(?:pass(?:word|wd|phrase|code|wort)|(?<![a-z])(?:pwd|pass|pin))"
 
-# Where credentials are written. A password may be anything, but keys are made by machines, and
-# what follows "the password is" is most often just the rest of a sentence.
+# Where credentials are written. A password may be anything, but a lone word after "token:" is no
+# key, and what follows "the password is" is most often just the rest of a sentence.
 _CONTEXTS = (
     ("password", rf"(?ai){_PASSWORD}{_ASSIGNED}{_VALUE}"),
     ("password", rf"(?ai)--{_PASSWORD}\x20+(?!-){_VALUE}"),
@@ -89,9 +89,17 @@ class Finding(NamedTuple):
     patterns: list[str] | None = None
 
 
+def _is_ordinary_word(value: str, segments: list[Segment]) -> bool:
+    """One plainly written word that is no common password: a known one, or a short unknown one."""
+    is_plain = value.isalpha() and (value[1:].islower() or value == value.upper())
+    if not is_plain or len(segments) > 1 or value.lower() in COMMON_PASSWORDS:
+        return False
+    return segments[0].pattern in ("word", "brute") and segments[0].cost < STRONG_FROM
+
+
 def _is_credential(context: str, value: str, segments: list[Segment]) -> bool:
     if context == "key":
-        return sum(part.cost for part in segments if part.pattern == "brute") >= STRONG_FROM
+        return not _is_ordinary_word(value, segments)
     if context == "prose" and value.isalpha() and value[1:].islower():
         is_one_pattern = len(segments) == 1 and segments[0].pattern not in ("word", "brute")
         return is_one_pattern or value.lower() in COMMON_PASSWORDS

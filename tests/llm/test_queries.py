@@ -104,8 +104,9 @@ def test_the_digest_covers_the_secrets_known_by_shape(spark, tmp_path):
     # The token and the password are made up for the test.
     docs = [(1, f"é token={'ab' * 16} pwd=qwerty1"), (2, None)]
     base = "assign:2:40,hex:8:40"
+    spans = f"{base},weak:8:40,weak:45:52"
     assert bag(queries.secret_findings(spark, write_corpus(tmp_path, docs))) == {
-        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},weak:45:52", 1, 0): 1,
+        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), spans, 2, 0): 1,
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0, 0): 1,
     }
 

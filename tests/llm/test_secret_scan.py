@@ -53,8 +53,8 @@ def test_each_pattern_is_recognised(value, patterns):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("é API_key': 'abcdefgh'", [("assign", "API_key': 'abcdefgh")]),
-        ("token=short secret = 1234567 paſſword=abcdefghij", []),
+        ("é API_key': 'abcdefgh'", [("assign", "API_key': 'abcdefgh"), ("weak", "abcdefgh")]),
+        ("token=short secret = 1234567 paſſword=abcdefghij", [("weak", "1234567")]),
         (f"AKIA{'A' * 11} xAKIA{'B' * 12}c", [("access", f"AKIA{'B' * 12}")]),
         (f"{'a' * 31} g{'0f' * 16}F", [("hex", "0f" * 16)]),
         ("pwd: Summer2019!", [("weak", "Summer2019!")]),
@@ -70,6 +70,25 @@ def test_findings(text, expected):
     assert [(f.kind, text[f.start : f.end]) for f in findings_in(text, ESTIMATOR)] == expected
 
 
+@pytest.mark.parametrize("name", ["secret", "token", "api_key"])
+@pytest.mark.parametrize(
+    "value", ["P@ssw0rd123", "hunter2", "letmein", "horsebattery", "h0rse", "24.12.1987", "zxcvbn"]
+)
+def test_a_cheap_key_is_weak(name, value):
+    text = f'{name}: "{value}"'
+    found = findings_in(text, ESTIMATOR)
+    assert [text[f.start : f.end] for f in found if f.kind == "weak"] == [value]
+
+
+@pytest.mark.parametrize("value", ["horse", "Battery", "TODO", "${API_KEY}", "<yours>", "none"])
+def test_an_ordinary_word_or_a_placeholder_is_no_key(value):
+    assert findings_in(f"token: {value}", ESTIMATOR) == []
+
+
+def test_a_key_of_random_letters_is_no_ordinary_word():
+    assert [f.kind for f in findings_in("token=xkqzvmwhtb", ESTIMATOR)] == ["assign", "strong"]
+
+
 def test_words_of_the_corpus_make_a_password_weak(spark):
     docs = documents(
         spark, [(1, "Vorthumbrel, vorthumbrel and zanquipor."), (2, "pwd=zanquiporvorthumbrel7")]
