Stop copying CSV lines to scratch on every load

Symptom: Each of the three loads of reseed_with_other_tags rewrote every line of a CSV table to scratch if one field held a line break.
Evidence: On the large input that extra pass read 1.53M lines and wrote 74 MB per load, only to keep line positions stable between scans.
Fix: Scan the files under fixed split settings, so that a line has the same place each time and needs no copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2102 -> 1483 s, shuffle 0.97 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 16.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 8797 -> 6082 s, shuffle 5.86 -> 4.09 GB, spill 1.49 -> 0.00 GB, read 115.28 -> 102.69 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2118 -> 1538 s, shuffle 0.94 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 16.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -34,6 +34,18 @@ def open_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_fixed_file_cuts(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose tables are cut into the same pieces on every scan.
+
+    Otherwise the cuts follow the settings and the number of executors at the moment of the scan.
+    """
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+    if fixed.conf.get(parallelism, None) is None:
+        fixed.conf.set(parallelism, spark.sparkContext.defaultParallelism)
+    return fixed
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large job."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,9 @@ from rowguard.functions.csv_text import (
     stays_inside_quotes,
 )
 from rowguard.operators.joins import hot_key_join
+from rowguard.session import with_fixed_file_cuts
 from rowguard.sources.folders import exists
+from rowguard.sources.literals import no_rows
 from rowguard.sources.scratch import materialize
 
 _PIECE = ("file", "piece_start")
@@ -34,10 +36,11 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
     LF or CRLF ends any record outside quotes, and empty lines are skipped. A quote is special only
     at the start of a field. Every column is a string, nothing is trimmed, and an empty or absent
     field is ``''``. Input without data rows, or with a quote that is never closed, is refused.
+    The result reads the files themselves, so they must not change until it has been used.
     """
     if not exists(spark, path):
         raise UnusableInput(f"{path} does not exist")
-    lines = _placed(spark.read.text(path, lineSep="\n"))
+    lines = _read_lines(spark, path)
     opening = lines.where((F.col("piece_start") == 0) & _is_filled())
     header = opening.select(csv_values(_as_record()), ends_inside_quotes(F.col("line"))).first()
     if header is None:
@@ -62,6 +65,13 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
     )
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, each in the same place on every scan."""
+    lines = _placed(with_fixed_file_cuts(spark).read.text(path, lineSep="\n"))
+    # A union belongs to the session of its left side, so only the scan keeps the fixed settings.
+    return no_rows(spark, lines.schema.toDDL()).union(lines)
+
+
 def _placed(lines: DataFrame) -> DataFrame:
     """Each line with the piece of its file that it starts in, and its `order` there."""
     return lines.select(
@@ -156,12 +166,10 @@ def _reassembled(lines: DataFrame) -> DataFrame:
     """The data records. A `stretch` runs from one block's first whole record to the next one's."""
     line, order = F.col("line"), F.col("order")
     facts = {"opens": ends_inside_quotes(line), "stays": stays_inside_quotes(line)}
-    # Stored, because where Spark cuts a file depends on the executors it has at that moment.
-    lines = materialize(lines.withColumns({"block": F.shiftright(order, _BLOCK_BITS), **facts}))
-    tangled = materialize(_tangled_blocks(lines))
+    lines = lines.withColumn("block", F.shiftright(order, _BLOCK_BITS))
+    tangled = materialize(_tangled_blocks(lines.withColumns(facts)))
     if unclosed := tangled.where("is_unclosed").first():
         raise UnusableInput(f"{unclosed.file} has a quote that is never closed")
-    lines = lines.drop(*facts)
     untangled = hot_key_join(lines, tangled, _BLOCK, "left_anti")
     whole = untangled.where(_is_filled()).select(_as_record())
     ends_earlier_record = F.col("begins_inside") & (order <= F.col("first_closing"))

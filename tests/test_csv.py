@@ -10,6 +10,7 @@ import pytest
 
 from rowguard.errors import UnusableInput
 from rowguard.schemas import CLAIM_FILES, CLAIMS
+from rowguard.session import with_fixed_file_cuts
 from rowguard.sources.claim_files import claim_records, inspect_files
 from rowguard.sources.csv_files import read_csv_table
 from tests.support import bag, executed_plan, session_settings, table_of
@@ -188,3 +189,35 @@ def test_files_are_read_as_python_reads_them_however_they_are_cut(
             row for text in FOLDERS[folder] if text for row in as_python_reads(text)
         )
         assert ("Exchange" in executed_plan(rows)) == (folder == "tangled")
+
+
+def test_lines_are_not_copied_to_put_records_together(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text("a,b\n" + "1,2\n" * 3000 + '3,"4\n5"\n')
+    files = set(read_csv_table(spark, str(path)).inputFiles())
+    assert path.as_uri() in files
+    assert spark.read.parquet(*files - {path.as_uri()}).count() == 2
+
+
+@pytest.mark.parametrize(
+    "later",
+    [
+        {"spark.sql.leafNodeDefaultParallelism": "37"},
+        {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.autoBroadcastJoinThreshold": "500"},
+    ],
+)
+def test_records_stay_whole_when_the_session_would_cut_the_files_elsewhere(spark, tmp_path, later):
+    text = mixed_text(3, 200) + ",\n1,2\n1,2\n" * 900 + mixed_text(4, 200)
+    (tmp_path / "table.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        rows = read_csv_table(spark, str(tmp_path))
+        assert rows.sparkSession is spark
+        with session_settings(spark, later):
+            assert bag(rows) == bag(as_python_reads(text))
+
+
+def test_fixed_cuts_do_not_follow_the_executors_or_change_the_session(spark):
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    fixed = with_fixed_file_cuts(spark)
+    assert int(fixed.conf.get(setting)) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting, None) is None
