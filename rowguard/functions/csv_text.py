Check CSV files and find their records in one scan

Symptom: Each of the three loads of seed_restart_after_stop scanned a CSV table with quoted line breaks twice before parsing it.
Evidence: The file check and the search for records matched the same quote pattern on every line, and the search shuffled an entry for each quoted line.
Fix: One scan stores a small summary per block of lines, which both steps read. A line that plainly ends in a closing quote skips the patterns in that scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2214 -> 1489 s, shuffle 0.97 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 16.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9430 -> 5920 s, shuffle 5.86 -> 4.09 GB, spill 0.97 -> 0.00 GB, read 114.75 -> 102.16 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2051 -> 1413 s, shuffle 0.94 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 16.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -29,12 +29,19 @@ def csv_fields(record: Column | str) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the first line of a record stops in the middle of a quoted field."""
-    return line.contains('"') & line.rlike(_UNFINISHED)
+    return line.contains('"') & ~_ends_with_closing_quote(line) & line.rlike(_UNFINISHED)
 
 
 def stays_inside_quotes(line: Column) -> Column:
     """The same for a line that begins in the middle of a quoted field."""
-    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_UNFINISHED)
+    is_unfinished = F.concat(F.lit('"'), line).rlike(_UNFINISHED)
+    return ~line.contains('"') | (~_ends_with_closing_quote(line) & is_unfinished)
+
+
+def _ends_with_closing_quote(line: Column) -> Column:
+    """A last quote that neither starts a field nor is doubled settles a line without a pattern."""
+    may_be_open = (line == '"') | line.endswith(',"') | line.endswith('""')
+    return line.endswith('"') & ~may_be_open
 
 
 def csv_values(record: Column) -> Column:

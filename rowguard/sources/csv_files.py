@@ -48,13 +48,14 @@ def read_csv_table(spark: SparkSession, path: str, needed_columns: Sequence[str]
     columns, is_unfinished = header
     if is_unfinished:
         raise UnusableInput(f"{path} has a line break in a column name")
-    is_plain = _inspect(lines, columns, path)
+    summary = materialize(_summary(lines, columns))
+    is_plain = _inspect(summary, path)
     if missing := [name for name in needed_columns if name not in columns]:
         raise UnusableInput(f"{path} lacks the columns {', '.join(missing)}")
     if is_plain:
         records = lines.where(_is_filled() & ~_is_like_header(columns)).select(_as_record())
     else:
-        records = _reassembled(lines)
+        records = _reassembled(lines, summary)
     parsed = records.select(F.explode(F.array(csv_values(F.col("record")))).alias("values"))
     places = {name: place for place, name in enumerate(columns)}
     return parsed.select(
@@ -73,13 +74,14 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _placed(lines: DataFrame) -> DataFrame:
-    """Each line with the piece of its file that it starts in, and its `order` there."""
-    return lines.select(
+    """Each line with the piece of its file that it starts in, and its `order` and `block` there."""
+    placed = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
     )
+    return placed.withColumn("block", F.shiftright("order", _BLOCK_BITS))
 
 
 def _is_filled() -> Column:
@@ -101,36 +103,67 @@ def _first_where(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("order")))
 
 
-def _inspect(lines: DataFrame, columns: list[str], path: str) -> bool:
+def _summary(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """What it takes to check the files and to find their records, gathered in one scan.
+
+    Each `opening` line, which would leave a quote open, has a row. A block's other lines share one.
+    """
+    line, order = F.col("line"), F.col("order")
+    facts = {
+        "is_filled": _is_filled(),
+        "is_like_header": _is_filled() & _is_like_header(columns),
+        "opens": ends_inside_quotes(line),
+        "stays": stays_inside_quotes(line),
+    }
+    is_filled, is_like_header, opens, stays = map(F.col, facts)
+    groups = lines.withColumns(facts).groupBy(*_BLOCK, F.when(opens, order).alias("opening"))
+    return groups.agg(
+        F.count_if(is_filled).alias("lines"),
+        F.count_if(is_like_header | opens).alias("special"),
+        _first_where(is_filled).alias("first_filled"),
+        _first_where(is_like_header).alias("first_like_header"),
+        _first_where(~stays).alias("first_closing"),
+        F.max(F.when(~stays, order)).alias("last_closing"),
+    )
+
+
+def _inspect(summary: DataFrame, path: str) -> bool:
     """Check every file; true if each line is a whole record and only headers look like one."""
-    is_like_header = _is_like_header(columns)
-    pieces = lines.where(_is_filled()).groupBy(*_PIECE).agg(
-        F.count("*").alias("lines"),
-        F.count_if(is_like_header | ends_inside_quotes(F.col("line"))).alias("special"),
-        _first_where(is_like_header).eqNullSafe(F.min("order")).alias("has_header"),
+    pieces = summary.where(F.col("lines") > 0).groupBy(*_PIECE).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("special").alias("special"),
+        F.min("first_like_header").eqNullSafe(F.min("first_filled")).alias("has_header"),
     )
     files = pieces.groupBy("file").agg(
         (F.sum("lines") > 1).alias("has_rows"),
         (F.sum("special") == 1).alias("is_plain"),
         F.min_by("has_header", "piece_start").alias("has_header"),
     )
-    odd_file = F.min(F.when(~F.col("has_header"), F.col("file")))
-    odd_file, has_rows, is_plain = files.agg(odd_file, F.max("has_rows"), F.min("is_plain")).first()
-    if odd_file:
-        raise UnusableInput(f"{odd_file} has another header")
-    if not has_rows:
+    odd_file = F.when(~F.col("has_header"), F.col("file"))
+    # One file speaks for all, since a file that has its header and is not plain also has rows.
+    worst = files.orderBy(odd_file.asc_nulls_last(), "is_plain", F.desc("has_rows")).first()
+    if not worst.has_header:
+        raise UnusableInput(f"{worst.file} has another header")
+    if not worst.has_rows:
         raise UnusableInput(f"{path} has no data rows")
-    return is_plain
+    return worst.is_plain
 
 
-def _tangled_blocks(lines: DataFrame) -> DataFrame:
+def _tangled_blocks(summary: DataFrame) -> DataFrame:
     """The blocks that hold a header or part of a record of several lines.
 
     A line, and so a block, ends inside or outside quotes depending only on where it begins. Working
     out both outcomes for each block leaves a short scan over blocks to settle which one holds.
     """
     opens, stays = F.col("opens"), F.col("stays")
-    turns = F.collect_list(F.when(opens | ~stays, F.struct("order", opens, stays)))
+    # A line that closes a quote and opens none always ends outside, so only the last one counts.
+    turns = F.collect_list(
+        F.struct(
+            F.coalesce("opening", "last_closing").alias("order"),
+            F.isnotnull("opening").alias("opens"),
+            F.isnull("last_closing").alias("stays"),
+        )
+    )
 
     def outcome(is_inside: bool) -> Column:
         def after(inside: Column, line: Column) -> Column:
@@ -138,12 +171,12 @@ def _tangled_blocks(lines: DataFrame) -> DataFrame:
 
         return F.aggregate(F.sort_array(turns), F.lit(is_inside), after)
 
-    blocks = lines.groupBy(*_BLOCK).agg(
+    blocks = summary.groupBy(*_BLOCK).agg(
         outcome(False).alias("opens"),
         outcome(True).alias("stays"),
-        F.bool_or(opens).alias("has_opening"),
-        _first_where(~stays).alias("first_closing"),
-        _first_where(_is_filled()).alias("first_filled"),
+        (F.count("opening") > 0).alias("has_opening"),
+        F.min("first_closing").alias("first_closing"),
+        F.min("first_filled").alias("first_filled"),
     )
     along = Window.partitionBy("file").orderBy("piece_start", "block")
     # A block either fixes the state, keeps it or swaps it, so the last that fixes it decides.
@@ -162,12 +195,10 @@ def _tangled_blocks(lines: DataFrame) -> DataFrame:
     return placed.where(F.col("begins_inside") | F.col("has_opening") | F.col("header").isNotNull())
 
 
-def _reassembled(lines: DataFrame) -> DataFrame:
+def _reassembled(lines: DataFrame, summary: DataFrame) -> DataFrame:
     """The data records. A `stretch` runs from one block's first whole record to the next one's."""
     line, order = F.col("line"), F.col("order")
-    facts = {"opens": ends_inside_quotes(line), "stays": stays_inside_quotes(line)}
-    lines = lines.withColumn("block", F.shiftright(order, _BLOCK_BITS))
-    tangled = materialize(_tangled_blocks(lines.withColumns(facts)))
+    tangled = materialize(_tangled_blocks(summary))
     if unclosed := tangled.where("is_unclosed").first():
         raise UnusableInput(f"{unclosed.file} has a quote that is never closed")
     untangled = hot_key_join(lines, tangled, _BLOCK, "left_anti")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import product
 from random import Random
 
 import pytest
 
 from rowguard.errors import UnusableInput
+from rowguard.functions.csv_text import ends_inside_quotes, stays_inside_quotes
 from rowguard.schemas import CLAIM_FILES, CLAIMS
 from rowguard.session import with_fixed_file_cuts
 from rowguard.sources.claim_files import claim_records, inspect_files
 from rowguard.sources.csv_files import read_csv_table
-from tests.support import bag, executed_plan, session_settings, table_of
+from tests.support import bag, executed_plan, rows_read, session_settings, table_of
 
 # Made-up pieces of text that are hard on a CSV reader.
 PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', *" \t\0\uffff#aé霧", "null"]
@@ -221,3 +223,28 @@ def test_fixed_cuts_do_not_follow_the_executors_or_change_the_session(spark):
     fixed = with_fixed_file_cuts(spark)
     assert int(fixed.conf.get(setting)) == spark.sparkContext.defaultParallelism
     assert spark.conf.get(setting, None) is None
+
+
+def test_one_scan_checks_a_file_and_finds_its_records(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text("a,b\n" + '"1","2"\n' * 3000 + '3,"4\n5"\n')
+    assert 3000 < rows_read(spark, lambda: read_csv_table(spark, str(path))) < 3100
+
+
+def test_blank_repeated_and_header_like_rows_are_kept_beside_files_without_rows(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n")
+    (tmp_path / "2.csv").write_text("\n" * 600 + 'a,b\n,\n""\n1,2\n1,2\na,b\n')
+    (tmp_path / "3.csv").write_text("\n\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = read_csv_table(spark, str(tmp_path))
+    assert bag(rows) == bag([("", ""), ("", ""), ("1", "2"), ("1", "2"), ("a", "b")])
+
+
+def test_every_short_line_ends_where_python_says_it_does(spark):
+    def is_open(text: str) -> bool:
+        return list(csv.reader([f"{text}\n", "next"]))[-1] != ["next"]
+
+    texts = ["".join(marks) for size in range(7) for marks in product('",a', repeat=size)]
+    lines = table_of(spark, "line string", zip(texts))
+    found = lines.select("line", ends_inside_quotes(lines.line), stays_inside_quotes(lines.line))
+    assert bag(found) == bag((text, is_open(text), is_open(f'"{text}')) for text in texts)
