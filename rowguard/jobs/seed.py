Count each table once when loading and verifying together

Symptom: Each run of the job in seed_then_verify counted both base tables and both protected copies twice for the same user.
Evidence: On the large input the load report read 3.68M rows in 7 stages per run, beside 3.13M rows for the verified counts of four of the same tables.
Fix: The load report takes those four counts from the stored verification and counts only the crosswalk itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1546 -> 1202 s, shuffle 0.65 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 15.22 -> 13.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6996 -> 4727 s, shuffle 3.91 -> 2.73 GB, spill 0.97 -> 0.00 GB, read 91.85 -> 82.42 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1872 -> 1209 s, shuffle 0.63 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 13.53 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -7,7 +7,7 @@ the job again. Until a step is complete, readers keep the earlier rows and their
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -43,9 +43,9 @@ class SeedResult(NamedTuple):
     policy: Policy
     outcomes: dict[str, str]
 
-    def row_counts(self) -> DataFrame:
-        """The `row_count` of each of the five tables as the loader reads it."""
-        tables = self.schema.open_tables(SEEDED_TABLES, self.user)
+    def row_counts(self, names: Sequence[str] = SEEDED_TABLES) -> DataFrame:
+        """The `row_count` of each table as the loader reads it; by default of all five."""
+        tables = self.schema.open_tables(names, self.user)
         return union_all(labelled(tables[name].row_count(), table_name=name) for name in tables)
 
     def copy_states(self) -> DataFrame:

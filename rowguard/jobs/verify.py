@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.jobs.seed import seed_from_csv
+from rowguard.jobs.seed import SEEDED_TABLES, seed_from_csv
 from rowguard.jobs.settings import PROTECTED_COPIES, JobSettings
 from rowguard.operators.access import tallied_rows
 from rowguard.operators.rows import labelled, union_all
@@ -56,8 +56,12 @@ def seed_and_verify(
     """Load, and only if that succeeds verify, with the same settings.
 
     The load's five counts, the four verified counts and the four lookups are stored in
-    `report_dir` and returned by name.
+    `report_dir` and returned by name. Both tasks read as the same user, so a table that is in both
+    reports is counted once.
     """
     loaded = seed_from_csv(spark, settings, csv_dir)
     verified = verify_schema(spark, settings, patient_id)
-    return write_folders(report_dir, loaded_counts=loaded.row_counts(), **verified.sections())
+    report = write_folders(report_dir, **verified.sections())
+    counted = report["verified_counts"].select("table_name", "row_count")
+    others = loaded.row_counts([name for name in SEEDED_TABLES if name not in verified.lookups])
+    return write_folders(report_dir, loaded_counts=union_all([counted, others])) | report

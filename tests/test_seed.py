@@ -30,7 +30,7 @@ from rowguard.schemas import (
 )
 from tests.awkward import START
 from tests.practice import CLERK, LOADER, NURSE
-from tests.support import bag, column, deliver, table_of
+from tests.support import bag, column, deliver, rows_read, table_of
 
 CHART_COPY, CLAIM_COPY = "patient_demographics_with_abac", "patient_claims_with_abac"
 
@@ -78,6 +78,35 @@ def test_each_user_sees_their_own_share(spark, settings, practice_csv_dir, tmp_p
         assert spark.sql(query, args={"user": user}).count() == claims
 
 
+def test_the_two_reports_share_their_counts(spark, settings, practice_csv_dir, tmp_path):
+    # Made-up odd rows: blank and absent patient ids, repeated claims and a repeated exclusion.
+    odd_rows = [(CLAIMS, "C0,\nC0\nC1,P0001\nC1,P0001\n"), (CROSSWALK, "S003,,1,\n" * 2)]
+    for table, text in odd_rows:
+        with Path(practice_csv_dir, f"{table.name}.csv").open("a") as file:
+            file.write(text)
+    report = {}
+
+    def as_one_job():
+        report.update(seed_and_verify(spark, settings, practice_csv_dir, str(tmp_path / "report")))
+
+    def without_load_counts():
+        other = replace(settings, schema=f"{settings.schema}_b", location=str(tmp_path / "other"))
+        seed_from_csv(spark, other, practice_csv_dir)
+        for rows in verify_schema(spark, other).sections().values():
+            rows.collect()
+
+    for_load_counts = rows_read(spark, as_one_job) - rows_read(spark, without_load_counts)
+    expected = {
+        DEMOGRAPHICS.name: 10,
+        CLAIMS.name: 104,
+        CROSSWALK.name: 5,
+        CHART_COPY: 9,
+        CLAIM_COPY: 89,
+    }
+    assert bag(report["loaded_counts"]) == bag(expected.items())
+    assert for_load_counts < expected[CLAIMS.name]
+
+
 def test_names_in_another_case_are_protected_too(spark, settings, practice_csv_dir):
     seed_from_csv(spark, settings, practice_csv_dir)
     shouted = replace(settings, schema=settings.schema.upper()).open_schema(spark)
